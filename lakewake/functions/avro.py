@@ -100,23 +100,21 @@ class _Cursors:
         bounds = np.frombuffer(offsets, np.int64)[payloads.offset :][: len(payloads) + 1]
         # Padding lets a read overshoot the last payload before the overshoot is noticed.
         self.data = np.concatenate([np.frombuffer(data or b"", np.uint8), np.zeros(16, np.uint8)])
-        self.at = bounds[:-1].copy()
+        self.at = bounds[:-1]
         self.end = bounds[1:]
         self.intact = payloads.is_valid().to_numpy(zero_copy_only=False)
 
     def varints(self, present: np.ndarray, kind: str) -> np.ndarray:
         zigzag = np.zeros(len(self.at), np.uint64)
-        rows = np.flatnonzero(present & self.intact)
+        reading = present & self.intact
         for index in range(_MAX_VARINT_BYTES[kind]):
-            if not rows.size:
+            if not reading.any():
                 break
-            at = self.at[rows]
-            byte = self.data[at]
-            self.at[rows] = at + 1
-            zigzag[rows] |= (byte & 0x7F).astype(np.uint64) << np.uint64(7 * index)
-            rows = rows[byte >= 0x80]
-        self.intact[rows] = False
-        self.intact &= self.at <= self.end
+            byte = self.data.take(self.at) * reading
+            self.at = self.at + reading
+            zigzag |= (byte & 0x7F).astype(np.uint64) << np.uint64(7 * index)
+            reading = byte >= 0x80
+        self.intact &= ~reading & (self.at <= self.end)
         self.at = np.minimum(self.at, self.end)
         return (zigzag >> np.uint64(1)).view(np.int64) ^ -(zigzag & np.uint64(1)).view(np.int64)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LOG_POSITION = r"\A([0-9A-Fa-f]+)/([0-9A-Fa-f]+)\z"
+_LOG_POSITION = r"\A0*[0-9A-Fa-f]{1,16}/0*[0-9A-Fa-f]{1,16}\z"
 
 # A size is shown in the first of these units in which it stays below the limit.
 _SIZE_UNITS = ("bytes", "kB", "MB", "GB", "TB", "PB")
@@ -15,13 +15,10 @@ def log_position(text: Column | str) -> Column:
 
     The result is a decimal, because positions use all 64 bits without a sign.
     """
-
-    def half(group: int) -> Column:
-        digits = F.regexp_extract(text, _LOG_POSITION, group)
-        fits = digits.rlike(r"\A0*.{1,16}\z")
-        return F.when(fits, F.conv(digits, 16, 10)).cast("decimal(20,0)")
-
-    return half(1) * 2**32 + half(2)
+    high, low = (
+        F.conv(F.substring_index(text, "/", side), 16, 10).cast("decimal(20,0)") for side in (1, -1)
+    )
+    return F.when(F.rlike(text, F.lit(_LOG_POSITION)), high * 2**32 + low)
 
 
 def readable_size(size: Column) -> Column:

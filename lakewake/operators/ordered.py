@@ -18,7 +18,11 @@ from lakewake.operators.skew import SLICE, slice_hot_groups, slice_rows
 from lakewake.small_tables import small_table
 from lakewake.storage import checkpoint
 
+# The struct of the keys lets null keys match in a join; the hash before it makes sorting cheap.
+_GROUP_HASH = "_group_hash"
 _GROUP = "_group"
+_SLICE_KEY = [_GROUP_HASH, SLICE, _GROUP]
+_IS_HOT = f"{SLICE} > 0"
 
 
 @dataclass(frozen=True)
@@ -104,7 +108,8 @@ class OrderedGroups:
     _rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    sliced: bool
+    # The part of the rows that lies in hot groups, if there are any.
+    _hot: DataFrame | None = None
 
     @classmethod
     def of(
@@ -117,22 +122,28 @@ class OrderedGroups:
         """Look for hot groups in ``rows``, or in ``like``, a cheaper table that contains them."""
         sliced = slice_hot_groups(rows, keys, order, like)
         if sliced is None:
-            return cls(rows, keys, order, sliced=False)
-        return cls(sliced.withColumn(_GROUP, F.struct(*keys)), keys, order, sliced=True)
+            return cls(rows, keys, order)
+        sliced = sliced.withColumns({_GROUP_HASH: F.xxhash64(*keys), _GROUP: F.struct(*keys)})
+        return cls(sliced, keys, order, sliced.where(_IS_HOT))
+
+    @property
+    def sliced(self) -> bool:
+        return self._hot is not None
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_GROUP, SLICE)
+        return self._rows.drop(*_SLICE_KEY)
 
     def without_copies(self) -> OrderedGroups:
         """Keep one of each set of identical rows."""
-        rows = self._rows
+        rows, hot = self._rows, None
         if self.sliced:
             # Copies cannot be cut apart, so in hot groups they are merged before the shuffle.
-            rows = rows.where(f"{SLICE} = 0").unionByName(rows.where(f"{SLICE} > 0").distinct())
+            hot = self._hot.distinct()
+            rows = rows.where(f"NOT {_IS_HOT}").unionByName(hot)
         place = F.struct(*self.order)
         marked = rows.withColumn("_copy", F.lag(place).over(self._window()).eqNullSafe(place))
-        return replace(self, _rows=marked.where("NOT _copy").drop("_copy"))
+        return replace(self, _rows=marked.where("NOT _copy").drop("_copy"), _hot=hot)
 
     def scan(self, **measures: Measure) -> OrderedGroups:
         """Add one column for each measure, under its keyword."""
@@ -143,22 +154,21 @@ class OrderedGroups:
 
         carried = {name: f"_carried_{name}" for name in measures}
         order = F.struct(*self.order)
-        summaries = (
-            self._rows.where(f"{SLICE} > 0")
-            .groupBy(_GROUP, SLICE)
-            .agg(*(measure.summary(order).alias(name) for name, measure in measures.items()))
+        summaries = self._hot.groupBy(*_SLICE_KEY).agg(
+            *(measure.summary(order).alias(name) for name, measure in measures.items())
         )
         slices = Window.partitionBy(_GROUP).orderBy(SLICE)
         carries = summaries.withColumns(
             {carried[name]: measures[name].from_other_slices(name, slices) for name in measures}
         ).drop(*measures)
-        combined = self._rows.join(carries, [_GROUP, SLICE], "left").withColumns(
+        combined = self._rows.join(carries, _SLICE_KEY, "left").withColumns(
             {name: measures[name].combine(own[name], F.col(carried[name])) for name in measures}
         )
-        return replace(self, _rows=combined.drop(*carried.values()))
+        rows = combined.drop(*carried.values())
+        return replace(self, _rows=rows, _hot=rows.where(_IS_HOT))
 
     def _window(self) -> WindowSpec:
-        partition = (_GROUP, SLICE) if self.sliced else self.keys
+        partition = _SLICE_KEY if self.sliced else self.keys
         return Window.partitionBy(*partition).orderBy(*self.order)
 
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewake.functions.barrier import computed_once
 from lakewake.small_tables import small_table
 from lakewake.storage import checkpoint
 
@@ -63,6 +64,10 @@ def _with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumn("_key_hash", F.xxhash64(*keys))
 
 
+def has_hot_groups(rows: DataFrame, keys: Sequence[str]) -> bool:
+    return bool(_plan_slices(rows, keys)[0])
+
+
 def lookup(
     many: DataFrame,
     few: DataFrame,
@@ -125,4 +130,4 @@ def slice_hot_groups(
         step = 2**power
         passed = f"try_element_at(_cuts, greatest({SLICE}, 1) + {step - 1}) < {place}"
         sliced = sliced.withColumn(SLICE, F.expr(f"if({passed}, {SLICE} + {step}, {SLICE})"))
-    return sliced.drop("_key_hash", "_cuts")
+    return sliced.select(*rows.columns, computed_once(F.col(SLICE)).alias(SLICE))

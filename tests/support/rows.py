@@ -4,7 +4,9 @@ import json
 import math
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,6 +75,13 @@ def local(folder: str) -> Path:
     return Path(folder.removeprefix("file:"))
 
 
+def plan_text(rows: DataFrame) -> str:
+    """The physical plan of ``rows``."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def dicts(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
@@ -88,7 +97,7 @@ def without(rows: Iterable[dict], *names: str) -> list[dict]:
     return [{name: value for name, value in row.items() if name not in names} for row in rows]
 
 
-def _comparable(row: dict) -> tuple:
+def comparable(row: dict) -> tuple:
     return tuple(
         (name, "NaN" if isinstance(value, float) and math.isnan(value) else value)
         for name, value in sorted(row.items())
@@ -96,7 +105,7 @@ def _comparable(row: dict) -> tuple:
 
 
 def assert_same_rows(actual: Iterable[dict], expected: Iterable[dict]) -> None:
-    found, wanted = Counter(map(_comparable, actual)), Counter(map(_comparable, expected))
+    found, wanted = Counter(map(comparable, actual)), Counter(map(comparable, expected))
     surplus, missing = list(found - wanted), list(wanted - found)
     assert not surplus and not missing, (
         f"{len(surplus)} surplus, such as {surplus[:3]}; {len(missing)} missing: {missing[:3]}"

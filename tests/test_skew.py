@@ -10,7 +10,7 @@ from lakewake.operators.updates import apply_requests, random_requests, sample_r
 from lakewake.schemas import EVENT_TYPES, SOURCE_ROW, UPDATE_REQUEST
 from lakewake.small_tables import small_table
 from tests.support.expected import cents, grouped
-from tests.support.rows import assert_same_rows, dicts, frame_of, values
+from tests.support.rows import assert_same_rows, dicts, frame_of, plan_text, values
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +65,13 @@ def test_a_group_with_a_third_of_the_rows_is_cut_into_even_consecutive_slices(sp
     assert all(earlier[2] < later[1] for earlier, later in zip(hot, hot[1:], strict=False))
 
 
+def test_a_filter_on_a_thousand_slices_does_not_repeat_the_search_for_them(tiny_slices):
+    rows = tiny_slices.range(8_000).selectExpr("0 AS key", "id")
+    last_slices = slice_hot_groups(rows, ["key"], ["id"]).where(f"{SLICE} > 998")
+    assert plan_text(last_slices).count("element_at") <= 12
+    assert values(last_slices, "id") == list(range(7_984, 8_000))
+
+
 def test_without_hot_groups_nothing_is_sliced(spark):
     assert slice_hot_groups(spark.range(1000).selectExpr("id", "1 AS key"), ["key"], ["id"]) is None
 
