@@ -1,11 +1,14 @@
 """Groups of shoppers who view, cart and buy about equally much."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewake import storage
+from lakewake.concurrency import side_by_side
 from lakewake.operators.state import live_rows
 
 _ACTIVITY = {"views": "view", "carts": "cart", "purchases": "purchase"}
@@ -28,6 +31,7 @@ def segment_users(changes: DataFrame, segments: int = 5, starts: int = 3) -> Dat
         return users.withColumn("segment", F.lit(0))
 
     learner = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=50)
-    models = [learner.setSeed(seed).fit(points) for seed in range(starts)]
+    fits = (partial(learner.copy({learner.seed: seed}).fit, points) for seed in range(starts))
+    models = side_by_side(changes.sparkSession, *fits)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(users.select("*", point)).drop("features")

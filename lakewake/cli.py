@@ -1,225 +1,155 @@
-"""Load a source table, publish its rows, ingest a topic, and query or maintain the lake."""
+"""Load a source table, publish its changes, ingest a topic, and query or maintain the lake."""
 
 import argparse
+import inspect
 import logging
-import random
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
-
-from lakewake import storage
-from lakewake.feed import SHOP_EVENTS, Feed
-from lakewake.jobs import capture, maintenance
-from lakewake.jobs.ingest import IngestJob, Outputs
-from lakewake.jobs.load import DEFAULT_BATCH_SIZE, load_csv, load_csv_paced
-from lakewake.jobs.update import DEFAULT_SAMPLE_SIZE, update_random_rows
+from lakewake import commands
+from lakewake.feed import SHOP_EVENTS
+from lakewake.jobs.ingest import IngestJob
+from lakewake.jobs.load import DEFAULT_BATCH_SIZE
+from lakewake.jobs.maintenance import DEFAULT_ROWS_PER_FILE
+from lakewake.jobs.update import DEFAULT_SAMPLE_SIZE
+from lakewake.operators.monitoring import LAG_LIMIT_BYTES
 from lakewake.plans.catalog import PLANS
 from lakewake.session import build_session
-from lakewake.sources.csv_file import read_csv_lines
-from lakewake.sources.database import SourceDatabase
-from lakewake.sources.lake import DEFAULT_DATABASE, LakeTable
-from lakewake.sources.registry import HttpRegistry, Registry, TableRegistry
-from lakewake.sources.source_store import Source, SourceStore
-from lakewake.sources.topics import FolderTopic, KafkaTopic
+from lakewake.sources.lake import DEFAULT_DATABASE
 from lakewake.streaming.job import EVERY_MINUTE
-from lakewake.streaming.landing import StreamingIngest
 
-Options = argparse.Namespace
-Command = Callable[[SparkSession, Options], int | None]
+Parser = argparse.ArgumentParser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("lakewake").setLevel(logging.INFO)
-    settings = dict(setting.split("=", 1) for setting in options.conf)
-    spark = build_session("lakewake", options.master, options.metastore, settings)
+    spark = build_session("lakewake", options.master, options.metastore, dict(options.conf))
     return options.command(spark, options) or 0
 
 
-def load(spark: SparkSession, options: Options) -> int:
-    """Append the lines of a CSV file past the saved offset to the source table."""
-    source, lines = _source(spark, options), read_csv_lines(spark, options.file)
-    limits = (options.batch_size, options.max_batches, options.strict)
-    if options.pause:
-        report = load_csv_paced(source, lines, options.pause, *limits)
-    else:
-        report = load_csv(source, lines, *limits)
-    return 0 if report.failed_line is None else 1
-
-
-def update(spark: SparkSession, options: Options) -> None:
-    """Give random source rows a random price change and event type."""
-    seed = random.getrandbits(31) if options.seed is None else options.seed
-    update_random_rows(_source(spark, options), seed, options.rows)
-
-
-def reset(spark: SparkSession, options: Options) -> None:
-    """Empty the source table and its load progress."""
-    _source(spark, options).reset()
-
+def _parser() -> Parser:
+    parser = Parser(prog="lakewake", description=__doc__)
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
 
-def snapshot(spark: SparkSession, options: Options) -> None:
-    """Publish every source row as a snapshot read to a topic kept in a folder."""
-    feed = _feed(options)
-    topic = FolderTopic(spark, options.topic_folder, feed.topic, feed.partitions)
-    records = capture.snapshot(_source(spark, options).rows())
-    capture.publish(records, "id", topic, _registry(spark, options), feed)
-
-
-def ingest(spark: SparkSession, options: Options) -> None:
-    """Land the topic's new messages in the lake, once. Meant to be called by a scheduler."""
-    topic, outputs, folder = _ingest_ends(spark, options)
-    registry = _registry(spark, options)
-    job = IngestJob(topic, registry, outputs, folder, _feed(options), options.lease)
-    if options.backfill:
-        job.backfill()
-    else:
-        job.run()
+    def add(command: Callable, *option_groups: Callable, epilog: str | None = None) -> Callable:
+        subparser = subparsers.add_parser(
+            command.__name__,
+            help=command.__doc__,
+            description=command.__doc__,
+            epilog=epilog,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        subparser.set_defaults(command=command)
+        for add_options in (_session, *option_groups):
+            add_options(subparser)
+        return subparser.add_argument
 
+    option = add(commands.create)
+    option("url", help="JDBC URL of the database")
 
-def stream(spark: SparkSession, options: Options) -> None:
-    """Keep landing the topic's new messages in the lake, as a stream. Use this or ingest."""
-    topic, outputs, folder = _ingest_ends(spark, options)
-    job = StreamingIngest(folder, _registry(spark, options), outputs, _feed(options))
-    messages = topic.read_stream(job.start_offsets())
-    job.start(messages, every=None if options.once else options.every).awaitTermination()
+    option = add(commands.load, _source)
+    option("file")
+    option("--batch-size", type=int, default=DEFAULT_BATCH_SIZE)
+    option("--max-batches", type=int)
+    option("--pause", type=float, metavar="SECONDS", help="commit batch by batch, with a pause")
+    option("--strict", action="store_true", help="stop at the first malformed line")
 
+    option = add(commands.update, _source)
+    option("--requests", help="Parquet table of update requests; without it, rows are drawn")
+    option("--rows", type=int, default=DEFAULT_SAMPLE_SIZE, help="how many rows to draw")
+    option("--seed", type=int)
 
-def sql(spark: SparkSession, options: Options) -> None:
-    """Run SQL against the lake."""
-    _declared_lake(spark, options).sql(options.text).show(options.show, truncate=False)
+    add(commands.reset, _source)
 
+    option = add(commands.lag, _output)
+    option("readings", help="JDBC URL of a PostgreSQL database, or a Parquet table of readings")
+    option("--limit", type=int, default=LAG_LIMIT_BYTES, metavar="BYTES")
 
-def compact(spark: SparkSession, options: Options) -> None:
-    """Merge each date's small files and drop replayed rows."""
-    maintenance.compact(_declared_lake(spark, options), options.rows_per_file, options.since)
+    option = add(commands.snapshot, _source, _table, _feed)
+    option("--topic-folder", required=True)
 
+    option = add(commands.publish, _table, _feed)
+    option("envelopes")
+    option("--topic-folder", required=True)
+    option("--quarantine", required=True, help="folder for the envelopes that cannot be used")
 
-def retain(spark: SparkSession, options: Options) -> None:
-    """Drop the dates before a cutoff."""
-    maintenance.drop_expired(_declared_lake(spark, options), options.keep_from, options.dry_run)
+    option = add(commands.ingest, _topic, _table, _feed, _lake)
+    option("--backfill", action="store_true", help="reread the topic and fill the lake's holes")
+    option("--lease", type=float, default=IngestJob.lease_seconds, metavar="SECONDS")
 
+    option = add(commands.stream, _topic, _table, _feed, _lake)
+    option("--every", default=EVERY_MINUTE, metavar="INTERVAL")
+    option("--once", action="store_true", help="stop when the topic has nothing new")
 
-def purge(spark: SparkSession, options: Options) -> None:
-    """Erase the earlier versions of deleted rows."""
-    maintenance.purge_deleted(_declared_lake(spark, options))
+    add(commands.recover, _table, _feed, _lake, _output)
 
+    option = add(commands.sql, _table, _lake, _output)
+    option("text")
 
-def plan(spark: SparkSession, options: Options) -> None:
-    """Run a plan over a folder of Parquet tables, and show or save its result."""
-    result = PLANS[options.name](spark, options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(options.show)
+    option = add(commands.report, _table, _lake, _output, epilog=_listing(commands.LAKE_REPORTS))
+    option("name", choices=commands.LAKE_REPORTS, metavar="NAME")
 
+    option = add(commands.compact, _table, _lake)
+    option("--rows-per-file", type=int, default=DEFAULT_ROWS_PER_FILE)
+    option("--since", type=date.fromisoformat, metavar="DATE")
 
-def _feed(options: Options) -> Feed:
-    return Feed(source_table=options.table, value_schema_id=options.schema_id)
+    option = add(commands.retain, _table, _lake)
+    option("--keep-from", type=date.fromisoformat, required=True, metavar="DATE")
+    option("--dry-run", action="store_true")
 
+    add(commands.purge, _table, _lake)
 
-def _registry(spark: SparkSession, options: Options) -> Registry:
-    if options.registry.startswith(("http://", "https://")):
-        return HttpRegistry(options.registry)
-    return TableRegistry(spark.read.parquet(options.registry))
+    option = add(commands.plan, _output, epilog=_listing(PLANS))
+    option("name", choices=PLANS, metavar="NAME")
+    option("--data-dir", required=True)
+    return parser
 
 
-def _source(spark: SparkSession, options: Options) -> Source:
-    if options.source.startswith("jdbc:"):
-        rejects = options.rejects or f"{storage.shared_folder(spark)}/rejected_lines"
-        return SourceDatabase(spark, options.source, rejects)
-    return SourceStore(spark, options.source)
+def _listing(plan_names: Iterable[str]) -> str:
+    summaries = {name: inspect.getdoc(PLANS[name]).splitlines()[0] for name in plan_names}
+    return "\n".join(f"{name}\n    {summary}" for name, summary in summaries.items())
 
 
-def _declared_lake(spark: SparkSession, options: Options) -> LakeTable:
-    lake = LakeTable(spark, options.warehouse, options.database, options.table)
-    if not (lake.exists() or lake.has_files()):
-        raise SystemExit(f"there is no lake at {lake.location}")
-    lake.create()
-    return lake
-
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text} is not of the form KEY=VALUE")
+    return name, value
 
-def _ingest_ends(
-    spark: SparkSession, options: Options
-) -> tuple[KafkaTopic | FolderTopic, Outputs, str]:
-    """The topic to read, the outputs to write, and the folder for the job's own state."""
-    feed = _feed(options)
-    lake = LakeTable(spark, options.warehouse, options.database, options.table)
-    folder = f"{options.warehouse}/ingest/{options.database}/{options.table}"
-    if options.kafka:
-        refused = KafkaTopic(spark, options.kafka, feed.dead_letter_topic)
-        topic = KafkaTopic(spark, options.kafka, feed.topic)
-        return topic, Outputs.under(folder, lake, refused), folder
-    topic = FolderTopic(spark, options.topic_folder, feed.topic, feed.partitions)
-    return topic, Outputs.under(folder, lake), folder
 
+def _session(parser: Parser) -> None:
+    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    parser.add_argument("--metastore", metavar="URI", help="Hive metastore to use as catalog")
+    parser.add_argument("--conf", action="append", type=_setting, default=[], metavar="KEY=VALUE")
 
-def _parser() -> argparse.ArgumentParser:
-    session, source, table, feed, lake, topic, output = (
-        argparse.ArgumentParser(add_help=False) for _ in range(7)
-    )
-    session.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    session.add_argument("--metastore", metavar="URI", help="Hive metastore to use as catalog")
-    session.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
-    source.add_argument("--source", required=True, help="folder or JDBC URL of the source table")
-    source.add_argument("--rejects", help="folder for rejected lines, with a JDBC source")
-    table.add_argument("--table", default=SHOP_EVENTS.source_table)
-    feed.add_argument("--registry", required=True, help="URL of the registry, or its Parquet table")
-    feed.add_argument("--schema-id", type=int, default=SHOP_EVENTS.value_schema_id)
-    lake.add_argument("--warehouse", required=True, help="folder that holds the lake")
-    lake.add_argument("--database", default=DEFAULT_DATABASE)
-    origin = topic.add_mutually_exclusive_group(required=True)
-    origin.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers of the broker")
-    origin.add_argument("--topic-folder", help="folder that holds the topic as Parquet")
-    output.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
-
-    parser = argparse.ArgumentParser(prog="lakewake", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(command: Command, *shared: argparse.ArgumentParser) -> Callable:
-        about = {"help": command.__doc__, "description": command.__doc__}
-        subparser = commands.add_parser(command.__name__, parents=[session, *shared], **about)
-        subparser.set_defaults(command=command)
-        return subparser.add_argument
+def _source(parser: Parser) -> None:
+    parser.add_argument("--source", required=True, help="folder or JDBC URL of the source table")
+    parser.add_argument("--rejects", help="folder for rejected lines, to load a JDBC source")
 
-    option = add(load, source)
-    option("file")
-    option("--batch-size", type=int, default=DEFAULT_BATCH_SIZE)
-    option("--max-batches", type=int)
-    option("--pause", type=float, metavar="SECONDS", help="commit batch by batch, with a pause")
-    option("--strict", action="store_true", help="stop at the first malformed line")
 
-    option = add(update, source)
-    option("--rows", type=int, default=DEFAULT_SAMPLE_SIZE)
-    option("--seed", type=int)
+def _table(parser: Parser) -> None:
+    parser.add_argument("--table", default=SHOP_EVENTS.source_table)
 
-    add(reset, source)
-    add(snapshot, source, table, feed)("--topic-folder", required=True)
 
-    option = add(ingest, topic, table, feed, lake)
-    option("--backfill", action="store_true", help="reread the topic and fill the lake's holes")
-    option("--lease", type=float, default=IngestJob.lease_seconds, metavar="SECONDS")
+def _feed(parser: Parser) -> None:
+    parser.add_argument("--registry", required=True, help="registry URL, or its Parquet table")
+    parser.add_argument("--schema-id", type=int, default=SHOP_EVENTS.value_schema_id)
 
-    option = add(stream, topic, table, feed, lake)
-    option("--every", default=EVERY_MINUTE, metavar="INTERVAL")
-    option("--once", action="store_true", help="stop when the topic has nothing new")
 
-    add(sql, table, lake, output)("text")
+def _lake(parser: Parser) -> None:
+    parser.add_argument("--warehouse", required=True, help="folder that holds the lake")
+    parser.add_argument("--database", default=DEFAULT_DATABASE)
 
-    option = add(compact, table, lake)
-    option("--rows-per-file", type=int, default=maintenance.DEFAULT_ROWS_PER_FILE)
-    option("--since", type=date.fromisoformat, metavar="DATE")
 
-    option = add(retain, table, lake)
-    option("--keep-from", type=date.fromisoformat, required=True, metavar="DATE")
-    option("--dry-run", action="store_true")
+def _topic(parser: Parser) -> None:
+    origin = parser.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers of the broker")
+    origin.add_argument("--topic-folder", help="folder that holds the topic as Parquet")
 
-    add(purge, table, lake)
 
-    option = add(plan, output)
-    option("name", choices=PLANS, metavar="NAME")
-    option("--data-dir", required=True)
-    option("--output", help="new folder for the result, as Parquet")
-    return parser
+def _output(parser: Parser) -> None:
+    parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+    parser.add_argument("--output", help="new folder in which to save the result as Parquet")

@@ -6,10 +6,14 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_MAX_THREADS = 8
+
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """The results of ``actions``, in order. An error is raised only after all of them have ended."""
-    in_callers_job_group = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(in_callers_job_group(action)) for action in actions]
+    """The results of ``actions``, in order. An error is raised only once all of them have ended.
+
+    Each action gets its own copy of the caller's job group, so cancelling the group reaches it.
+    """
+    with ThreadPoolExecutor(_MAX_THREADS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from lakewake import storage
 from lakewake.feed import Feed
-from lakewake.operators.changes import as_changes, unusable_envelopes, unwrap
+from lakewake.operators.changes import as_changes, repairs, unusable_envelopes, unwrap
 from lakewake.operators.messages import encode_changes
 from lakewake.sources.registry import Registry
 from lakewake.sources.topics import FolderTopic
@@ -24,8 +24,17 @@ def usable_changes(envelopes: DataFrame, feed: Feed, quarantine_folder: str) ->
 
 
 def snapshot(source_rows: DataFrame, op: str = "r") -> DataFrame:
-    """Existing rows as change records captured now: snapshot reads, or inserts with op ``c``."""
-    return as_changes(source_rows, op, ts_ms=time.time_ns() // 1_000_000)
+    """Source rows as change records captured now; snapshot reads unless ``op`` says otherwise."""
+    return as_changes(source_rows, op, _now_ms())
+
+
+def drift_repairs(source_rows: DataFrame, landed: DataFrame) -> DataFrame:
+    """The changes to publish so that the lake's current rows become those of the source.
+
+    They are dated after everything landed, even if a wrong clock has put some of it in the future.
+    """
+    (latest,) = landed.selectExpr("coalesce(max(ts_ms), 0)").first()
+    return repairs(source_rows, landed, max(_now_ms(), latest + 1))
 
 
 def publish(
@@ -41,3 +50,7 @@ def publish(
     count = topic.append(messages, order)
     log.info("published %d messages to %s", count, topic.name)
     return count
+
+
+def _now_ms() -> int:
+    return time.time_ns() // 1_000_000

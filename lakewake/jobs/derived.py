@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructType
 
-from lakewake import storage
 from lakewake.functions.money import MONEY, money_total
 from lakewake.functions.times import day_of
 from lakewake.operators.state import IS_LIVE, last_changes
@@ -56,8 +55,10 @@ class DailyTotals:
     def apply(self, changes: DataFrame) -> None:
         """Adjust the totals by ``changes`` in one commit. Stale changes have no effect."""
         dated = changes.withColumn("date", day_of("event_time")).select(*_COUNTED.names)
-        with self._tables.transaction() as version, storage.cached(last_changes(dated)) as incoming:
-            replaced = self._counted.read(version, only=incoming.select("id"))
+        with self._tables.transaction() as version:
+            committed = self._tables.current()
+            incoming = self._counted.merge(version, last_changes(dated))
+            replaced = self._counted.read(committed, only=incoming.select("id"))
             totals = (
                 version.read("totals")
                 .unionByName(_adjustments(incoming, replaced))
@@ -66,7 +67,6 @@ class DailyTotals:
                 .where("events > 0")
             )
             version.replace("totals", totals)
-            self._counted.merge(version, incoming)
 
 
 def _adjustments(incoming: DataFrame, replaced: DataFrame) -> DataFrame:

@@ -12,11 +12,13 @@ import time
 from collections.abc import Mapping
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewake import storage
+from lakewake.concurrency import side_by_side
 from lakewake.feed import SHOP_EVENTS, Feed
 from lakewake.operators.messages import (
     DEAD_LETTER,
@@ -24,15 +26,14 @@ from lakewake.operators.messages import (
     UNDECODABLE,
     UNREADABLE,
     VALID,
-    decode_messages,
     lake_rows,
     route_by_header,
-    undecoded_messages,
+    undecodable_messages,
 )
-from lakewake.operators.offsets import OffsetRange, next_offsets
+from lakewake.operators.offsets import OffsetRange, next_offsets, not_yet_stored
 from lakewake.schemas import POSITION
 from lakewake.sources.journal import ConcurrentChange, Journal
-from lakewake.sources.lake import Day, LakeTable
+from lakewake.sources.lake import Day, LakeTable, extent_of
 from lakewake.sources.registry import Registry
 from lakewake.sources.rejects import RejectLog
 from lakewake.sources.staging import RouteCounts, Staging
@@ -81,10 +82,13 @@ class Landing:
 
 @dataclass(frozen=True)
 class RunReport:
+    """What a run did, and the ``seconds`` that each step took. The journal keeps a copy."""
+
     run_no: int
     offsets: OffsetRange = field(repr=False)
     routes: RouteCounts
     landing: Landing
+    seconds: dict[str, float]
 
     @property
     def already_landed(self) -> int:
@@ -103,31 +107,49 @@ def retrieve(topic: Topic, offsets: OffsetRange, staging: Staging) -> int:
 
 
 def validate(
-    raw: DataFrame, staging: Staging, outputs: Outputs, feed: Feed, guarded: bool = False
+    raw: DataFrame, staging: Staging, outputs: Outputs, feed: Feed, guard: OffsetRange | None = None
 ) -> RouteCounts:
-    """Stage the messages that carry the pinned schema id, and divert all others."""
+    """Stage the messages that carry the pinned schema id, and divert all others.
+
+    A ``guard`` is a range in which the outputs may already hold some of the messages. Those are
+    not stored again.
+    """
     counts = staging.write_routed(route_by_header(raw, feed.value_schema_id))
-    if counts.dlq_count:
-        outputs.dead_letters.append(staging.routed(DEAD_LETTER), DEAD_LETTER, guarded)
-    if counts.unreadable_count:
-        outputs.quarantine.append(staging.routed(UNREADABLE), UNREADABLE, guarded)
+    refusals = [
+        (DEAD_LETTER, counts.dlq_count, outputs.dead_letters),
+        (UNREADABLE, counts.unreadable_count, outputs.quarantine),
+    ]
+    diversions = (
+        partial(target.append, staging.routed(route), route, guard)
+        for route, count, target in refusals
+        if count
+    )
+    side_by_side(staging.spark, *diversions)
     log.info("validated: %s", counts)
     return counts
 
 
 def populate(
-    valid: DataFrame, writers: Mapping[int, str], outputs: Outputs, guarded: bool = False
+    staging: Staging, writers: Mapping[int, str], outputs: Outputs, guard: OffsetRange | None = None
 ) -> Landing:
-    """Decode valid messages into lake files and quarantine those that do not decode.
+    """Decode the staged valid messages into lake files and quarantine those that do not decode.
 
-    The caller registers the dates that were written.
+    A healthy batch is read once. The caller registers the dates that were written.
     """
-    with storage.cached(decode_messages(valid, writers)) as decoded:
-        rows, undecoded = lake_rows(decoded), undecoded_messages(decoded)
-        undecodable = undecoded.count()
-        if undecodable:
-            outputs.quarantine.append(undecoded, UNDECODABLE, guarded)
-        written = outputs.lake.write_files(outputs.lake.lacking(rows) if guarded else rows)
+    lake, valid = outputs.lake, staging.routed(VALID)
+    rows = lake_rows(valid, writers)
+    if guard:
+        # A message always decodes to the same date, so no other date can hold it. The dates are
+        # registered first, in case a stopped run wrote files there.
+        decoded = extent_of(rows)
+        lake.register(decoded.days)
+        written = lake.write_files(not_yet_stored(rows, guard.select(lake.read(decoded.days))))
+    else:
+        decoded = written = lake.write_files(rows)
+
+    undecodable = staging.counts().valid_count - decoded.rows
+    if undecodable:
+        outputs.quarantine.append(undecodable_messages(valid, writers), UNDECODABLE, guard)
     return Landing(written.rows, undecodable, written.days)
 
 
@@ -176,10 +198,14 @@ class IngestRun:
             self.offsets = OffsetRange.from_json(last["offsets"])
         else:
             self.run_no = last.get("run_no", 0) + 1
-            start = {} if from_earliest else self._start_after(last)
-            self.offsets = OffsetRange(start, job.topic.end_offsets())
-        rereads = from_earliest or (bool(last) and not self.offsets.start)
-        self._guarded = self.resumed or rereads
+            start, end = side_by_side(
+                self._lake.spark,
+                lambda: {} if from_earliest else self._start_after(last),
+                job.topic.end_offsets,
+            )
+            self.offsets = OffsetRange(start, end)
+        self._rereads = self.resumed or from_earliest or (bool(last) and not self.offsets.start)
+        self._guard: OffsetRange | None = None
 
         self._staging = Staging.create(self._lake.spark, f"{job.folder}/staging")
         inherited = [Staging(self._lake.spark, folder) for folder in last.get("staging", [])]
@@ -187,17 +213,16 @@ class IngestRun:
         self._raw = next((staging for staging in inherited if staging.has_raw()), None)
         self._routes = RouteCounts()
         self._landing = Landing()
+        self._seconds: dict[str, float] = {}
         self._claim()
 
     def complete(self) -> RunReport:
+        steps = [self.retrieve, self.validate, self.create_table, self.populate]
         try:
-            if self.offsets.bounds():
-                self.retrieve()
-                self.validate()
-                self.create_table()
-                self.populate()
-            else:
-                self.create_table()
+            for step in steps if self.offsets.bounds() else [self.create_table]:
+                started = time.monotonic()
+                step()
+                self._seconds[step.__name__] = round(time.monotonic() - started, 3)
             return self.finish()
         except Exception:
             with suppress(ConcurrentChange):
@@ -211,9 +236,10 @@ class IngestRun:
 
     def validate(self) -> None:
         self._claim()
-        self._routes = validate(
-            self._raw.raw(), self._staging, self._job.outputs, self._job.feed, self._guarded
-        )
+        job, raw = self._job, self._raw.raw()
+        if self._rereads:
+            self._guard = OffsetRange.spanning(raw)
+        self._routes = validate(raw, self._staging, job.outputs, job.feed, self._guard)
 
     def create_table(self) -> None:
         self._lake.create()
@@ -221,13 +247,12 @@ class IngestRun:
     def populate(self) -> None:
         self._claim()
         writers = self._job.registry.schemas(self._job.feed.value_schema_id)
-        valid = self._staging.routed(VALID)
-        self._landing = populate(valid, writers, self._job.outputs, self._guarded)
+        self._landing = populate(self._staging, writers, self._job.outputs, self._guard)
 
     def finish(self) -> RunReport:
         """Register the new files, save the progress, and only then clear staging."""
         self._lake.register(self._landing.days)
-        report = RunReport(self.run_no, self.offsets, self._routes, self._landing)
+        report = RunReport(self.run_no, self.offsets, self._routes, self._landing, self._seconds)
         self._journal.add({**asdict(report), "finished": True})
         for staging in self._all_staging:
             staging.clear()

@@ -6,15 +6,17 @@ process had made them. Deleting those is left to the operator or the storage's l
 
 import logging
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
+from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewake import storage
-from lakewake.operators.skew import lookup
+from lakewake.operators.skew import has_hot_groups, lookup
 from lakewake.operators.state import last_changes
 from lakewake.schemas import CHANGE_ORDER, POSITION
 from lakewake.small_tables import collect_small, small_table
@@ -22,7 +24,7 @@ from lakewake.sources.lake import Day, LakeTable
 
 log = logging.getLogger(__name__)
 
-DEFAULT_ROWS_PER_FILE = 2_000_000
+DEFAULT_ROWS_PER_FILE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -60,18 +62,34 @@ def compact(
         files = min(layout.files, math.ceil(layout.messages / rows_per_file))
         if files < layout.files or layout.messages < layout.rows:
             wanted_files[layout.day] = files
+    leftover = lake.replace_days(wanted_files, lambda rows: _into_files(rows, wanted_files))
+    return _logged("compacted", list(wanted_files), leftover)
 
-    def compacted(rows: DataFrame) -> DataFrame:
-        targets = small_table(lake.spark, wanted_files.items(), "_day string, _files int")
-        file_no = F.pmod(F.hash(*POSITION), "_files")
-        return (
-            rows.distinct()
-            .join(F.broadcast(targets), F.expr("date <=> date(_day)"))
-            .repartition(sum(wanted_files.values()), "date", file_no)
-            .sortWithinPartitions("date", *POSITION)
-        )
-
-    return _logged("compacted", list(wanted_files), lake.replace_days(wanted_files, compacted))
+
+def _into_files(rows: DataFrame, files: Mapping[Day, int]) -> DataFrame:
+    """Each message once, sorted by position, with one task for each of a date's ``files``.
+
+    One shuffle both forms the files and brings copies together. Only if a message has very many
+    copies are they merged in a shuffle of their own first.
+    """
+    if has_hot_groups(rows, POSITION):
+        rows = rows.distinct()
+    firsts = accumulate(files.values(), initial=0)
+    targets = small_table(
+        rows.sparkSession,
+        zip(files, files.values(), firsts, strict=False),
+        "_day string, _files int, _first_file int",
+    )
+    file_no = F.col("_first_file") + F.pmod(F.hash(*POSITION), "_files")
+    position = F.struct(*POSITION)
+    previous = F.lag(position).over(Window.partitionBy("date", "_file").orderBy(*POSITION))
+    return (
+        rows.join(F.broadcast(targets), F.expr("date <=> date(_day)"))
+        .select(*rows.columns, file_no.alias("_file"))
+        .repartitionById(sum(files.values()), "_file")
+        .withColumn("_copy", previous.eqNullSafe(position))
+        .where("NOT _copy")
+    )
 
 
 def drop_expired(lake: LakeTable, keep_from: date, dry_run: bool = False) -> Upkeep:

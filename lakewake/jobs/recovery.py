@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from lakewake import storage
+from lakewake.concurrency import side_by_side
 from lakewake.feed import SHOP_EVENTS, Feed
 from lakewake.operators.messages import (
     UNDECODABLE,
     UNREADABLE,
-    decode_messages,
     first_sends,
     lake_rows,
     split_frames,
-    undecoded_messages,
+    undecodable_messages,
 )
 from lakewake.schemas import DATED_LAKE_ROW, MESSAGE, struct_of
 from lakewake.sources.registry import Registry
@@ -27,7 +26,7 @@ log = logging.getLogger(__name__)
 _TABLES = {
     "rows": struct_of(DATED_LAKE_ROW, schema_id=LongType()),
     "quarantine": REJECTED_MESSAGE,
-    "replayed": MESSAGE[:2],
+    "replayed": MESSAGE,
 }
 
 
@@ -64,10 +63,7 @@ class Recovery:
             replayed = version.read("replayed").select(content)
             distinct = first_sends(dead_letters).select("*", content)
             unseen = distinct.join(replayed, "content", "left_anti").drop("content")
-            with storage.cached(unseen):
-                if not version.append("replayed", unseen)["rows"]:
-                    return 0
-                return self._decode_into(version, unseen)
+            return self._decode_into(version, version.appended("replayed", unseen))
 
     def _decode_into(self, version: Version, messages: DataFrame) -> int:
         writers = self._registry.versions(self._feed.value_subject)
@@ -76,9 +72,12 @@ class Recovery:
             .when(F.col("schema_id").isin(list(writers)), UNDECODABLE)
             .otherwise("foreign_schema")
         )
-        with storage.cached(decode_messages(split_frames(messages), writers)) as decoded:
-            recovered = version.append("rows", lake_rows(decoded, "schema_id"))["rows"]
-            refused = undecoded_messages(decoded).withColumn("reason", reason)
-            quarantined = version.append("quarantine", refused)["rows"]
+        frames = split_frames(messages)
+        refused = undecodable_messages(frames, writers).withColumn("reason", reason)
+        recovered, quarantined = side_by_side(
+            messages.sparkSession,
+            lambda: version.append("rows", lake_rows(frames, writers, "schema_id"))["rows"],
+            lambda: version.append("quarantine", refused)["rows"],
+        )
         log.info("decoded %d messages and quarantined %d", recovered, quarantined)
         return recovered

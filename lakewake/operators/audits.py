@@ -6,8 +6,10 @@ from pyspark.sql.types import StringType
 
 from lakewake.functions.times import day_of, day_of_epoch_millis
 from lakewake.operators.changes import op_counts
+from lakewake.operators.offsets import OffsetRange, mark_pending
 from lakewake.operators.ordered import OrderedGroups, greatest_before, whole_group
-from lakewake.schemas import EVENT_COLUMNS, POSITION
+from lakewake.operators.skew import lookup
+from lakewake.schemas import EVENT_COLUMNS, LAKE_ROW, POSITION
 from lakewake.small_tables import small_table
 from lakewake.storage import checkpoint
 
@@ -22,9 +24,17 @@ def duplicate_positions(landed: DataFrame) -> DataFrame:
 
 
 def resent_changes(landed: DataFrame) -> DataFrame:
-    """The changes that were published at several positions, each under its least position."""
+    """The changes that were published at several positions, each under its least position.
+
+    Whole rows are compared only where a pass over four narrow columns has found one id and capture
+    time at more than one position.
+    """
+    stamped = landed.withColumn("_stamp", F.xxhash64("id", "ts_ms"))
+    spread = " OR ".join(f"min({name}) < max({name})" for name in POSITION)
+    suspects = stamped.groupBy("_stamp").agg(F.expr(spread).alias("spread")).where("spread")
     return (
-        landed.groupBy("id", *EVENT_COLUMNS, "op", "ts_ms")
+        lookup(stamped, suspects, ["_stamp"], "left_semi")
+        .groupBy("id", *EVENT_COLUMNS, "op", "ts_ms")
         .agg(
             F.min(F.struct(*POSITION)).alias("first"),
             F.count_distinct(*POSITION).alias("positions"),
@@ -34,6 +44,43 @@ def resent_changes(landed: DataFrame) -> DataFrame:
     )
 
 
+def split_rows(landed: DataFrame) -> DataFrame:
+    """The ids with changes in several partitions, between which offsets say nothing about order."""
+    return (
+        landed.groupBy("id")
+        .agg(
+            F.expr("count(DISTINCT kafka_partition) AS partitions"),
+            F.expr("min(ts_ms) AS first_ts_ms"),
+            F.expr("max(ts_ms) AS last_ts_ms"),
+        )
+        .where("partitions > 1")
+    )
+
+
+def deliveries(sent: DataFrame, landed: DataFrame, span: OffsetRange) -> DataFrame:
+    """Per partition, what became of the decoded messages in ``sent``, which lie within ``span``.
+
+    A message is ``landed``, or ``altered`` if the lake has other values at its position. One that
+    the lake lacks is ``lost`` if a later one has landed, and otherwise ``pending``.
+    """
+    row = F.struct(*LAKE_ROW.names)
+    stored = span.select(landed).distinct().select(*POSITION, row.alias("stored"))
+    status = """
+        CASE WHEN stored IS NOT NULL THEN if(stored <=> sent, 'landed', 'altered')
+             WHEN pending THEN 'pending' ELSE 'lost' END AS status
+    """
+    return (
+        mark_pending(sent.select(*POSITION, row.alias("sent")), landed)
+        .join(stored, list(POSITION), "left")
+        .groupBy("kafka_partition", F.expr(status))
+        .agg(
+            F.expr("count(*) AS messages"),
+            F.expr("min(kafka_offset) AS first_offset"),
+            F.expr("max(kafka_offset) AS last_offset"),
+        )
+    )
+
+
 def offset_gaps(landed: DataFrame, messages: DataFrame) -> DataFrame:
     """The runs of offsets missing between landed ones, and how many of them the topic holds."""
     stretches = checkpoint(_offset_stretches(landed, messages))
@@ -56,25 +103,29 @@ def offset_gaps(landed: DataFrame, messages: DataFrame) -> DataFrame:
 def _offset_stretches(landed: DataFrame, messages: DataFrame) -> DataFrame:
     """The offsets of both inputs as disjoint stretches, each either ``landed`` or not.
 
-    Offsets are packed 64 to a bit mask before the shuffle, and a full mask stays one row.
+    Offsets are packed 64 to a bit mask before the shuffle, and each run of ones becomes one row.
     """
     word = "shiftleft(shiftright(kafka_offset, 6), 6) AS word"
     bit = "shiftleft(1L, int(kafka_offset & 63))"
     masks = (
-        landed.selectExpr("kafka_partition", word, f"{bit} AS in_lake", f"{bit} AS known")
+        landed.selectExpr("kafka_partition", word, f"{bit} AS in_lake", "0L AS in_topic")
         .union(messages.selectExpr("kafka_partition", word, "0L", bit))
         .groupBy("kafka_partition", "word")
-        .agg(F.expr("bit_or(in_lake) AS in_lake"), F.expr("bit_or(known) AS known"))
-        .withColumn("full", F.expr("known = -1 AND in_lake IN (-1, 0)"))
+        .agg(F.expr("bit_or(in_lake) AS in_lake"), F.expr("bit_or(in_topic) AS in_topic"))
+        .selectExpr("*", "stack(2, true, in_lake, false, in_topic & ~in_lake) AS (landed, mask)")
+        .where("mask <> 0")
     )
+    # Adding 1 clears exactly the trailing ones. It overflows only if there are 63 of them.
+    run_length = "coalesce(bit_count(rest & ~try_add(rest, 1)), 63)"
     return (
-        masks.withColumn("bit", F.expr("explode(sequence(0, if(full, 0, 63)))"))
-        .where("getbit(known, bit) = 1")
+        masks.withColumn("bit", F.expr("explode(if(mask = -1, array(0), sequence(0, 63)))"))
+        .where("getbit(mask & ~shiftleft(mask, 1), bit) = 1")
+        .withColumn("rest", F.expr("shiftrightunsigned(mask, bit)"))
         .selectExpr(
             "kafka_partition",
             "word + bit AS first",
-            "word + if(full, 63, bit) AS last",
-            "getbit(in_lake, bit) = 1 AS landed",
+            f"word + (bit + {run_length} - 1) AS last",
+            "landed",
         )
     )
 

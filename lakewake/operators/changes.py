@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewake.feed import Feed
-from lakewake.operators.state import with_lake_price
+from lakewake.operators.state import live_rows, with_lake_price
 from lakewake.schemas import EVENT_COLUMNS, SOURCE_ROW
 
 # Insert, snapshot read, update and delete.
@@ -80,6 +80,12 @@ def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def repairs(source: DataFrame, landed: DataFrame, ts_ms: int) -> DataFrame:
+    """The changes, captured at ``ts_ms``, that make the lake's current rows equal the source."""
+    drift = snapshot_diff(live_rows(landed, *EVENT_COLUMNS), with_lake_price(source))
+    return drift.withColumn("ts_ms", F.lit(ts_ms).cast("bigint"))
+
+
 def net_changes(envelopes: DataFrame, feed: Feed) -> DataFrame:
     """One net change per row, in log order. A row both inserted and deleted yields none."""
     order = F.struct("lsn", "record_no")

@@ -4,13 +4,14 @@ from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakewake.feed import Feed
 from lakewake.functions.avro import decode_record, encode_record
 from lakewake.functions.frames import framed, has_magic_byte, payload_of, schema_id_of
-from lakewake.functions.times import epoch_micros, from_epoch_micros
+from lakewake.functions.times import day_of, epoch_micros, from_epoch_micros
 from lakewake.operators.ordered import OrderedGroups, running_count
-from lakewake.schemas import DATED_LAKE_ROW, MESSAGE, POSITION, WIRE_RECORD
+from lakewake.schemas import LAKE_ROW, MESSAGE, POSITION, WIRE_RECORD
 from lakewake.small_tables import small_table
 
 # Where a message can go. The header decides between the first three; a valid message then either
@@ -25,6 +26,8 @@ ROUTE_COUNTS = {
     f"{route}_count": f"count_if(route = '{route}')" for route in (VALID, DEAD_LETTER, UNREADABLE)
 }
 
+_ONLY_ID = WIRE_RECORD[:1]
+
 
 def split_frames(messages: DataFrame) -> DataFrame:
     """Add the ``schema_id`` and ``payload`` of each value; both are null without a header."""
@@ -46,37 +49,36 @@ def route_by_header(messages: DataFrame, pinned_id: int) -> DataFrame:
     return split_frames(messages).withColumn("route", header_route(pinned_id))
 
 
-def decode_messages(frames: DataFrame, writers: Mapping[int, str]) -> DataFrame:
-    """Decode split frames with the schemas in ``writers``; no message can fail the job.
+def _with_record(frames: DataFrame, writers: Mapping[int, str], fields: StructType) -> DataFrame:
+    """Add the ``record`` in each payload, or null. No message can fail the job."""
+    record = decode_record(F.col("schema_id"), F.col("payload"), writers, fields)
+    return frames.withColumn("record", record)
 
-    A message that is ``decoded`` carries its lake columns and any other keeps its key and value,
-    so that ``lake_rows`` and ``undecoded_messages`` can both be taken from one pass.
-    """
-    record = decode_record(F.col("schema_id"), F.col("payload"), writers, WIRE_RECORD)
-    event_time = from_epoch_micros("record.event_time")
-    fields = {name.lstrip("_"): F.expr(f"record.{name}") for name in WIRE_RECORD.names}
-    flat = {
-        **fields,
-        "event_time": event_time,
-        "date": event_time.cast("date"),
-        "decoded": F.expr("record IS NOT NULL"),
-        "msg_key": F.expr("if(record IS NULL, msg_key, NULL)"),
-        "msg_value": F.expr("if(record IS NULL, msg_value, NULL)"),
-    }
-    return frames.withColumn("record", record).withColumns(flat).drop("record", "payload")
 
+def lake_rows(frames: DataFrame, writers: Mapping[int, str], *extra_columns: str) -> DataFrame:
+    """The flat row of each split frame that decodes with its schema in ``writers``."""
+    fields = (f"record.{name} AS {name.lstrip('_')}" for name in WIRE_RECORD.names)
+    return (
+        _with_record(frames, writers, WIRE_RECORD)
+        .where("record IS NOT NULL")
+        .selectExpr(*fields, *POSITION, *extra_columns)
+        .withColumn("event_time", from_epoch_micros("event_time"))
+        .select(*LAKE_ROW.names, day_of("event_time").alias("date"), *extra_columns)
+    )
 
-def lake_rows(decoded: DataFrame, *extra_columns: str) -> DataFrame:
-    return decoded.where("decoded").select(*DATED_LAKE_ROW.names, *extra_columns)
 
+def undecodable_messages(frames: DataFrame, writers: Mapping[int, str]) -> DataFrame:
+    """The split frames for which ``lake_rows`` has no row.
 
-def undecoded_messages(decoded: DataFrame) -> DataFrame:
-    return decoded.where("NOT decoded").select(*MESSAGE.names, "schema_id")
+    This walks through the payloads again, which costs less than keeping all decoded rows.
+    """
+    checked = _with_record(frames, writers, _ONLY_ID)
+    return checked.where("record IS NULL").select(*MESSAGE.names, "schema_id")
 
 
 def good_changes(messages: DataFrame, writers: Mapping[int, str]) -> DataFrame:
     """The lake rows of the messages that decode; the others are left out."""
-    return lake_rows(decode_messages(split_frames(messages), writers))
+    return lake_rows(split_frames(messages), writers)
 
 
 def frame_faults(
@@ -84,8 +86,6 @@ def frame_faults(
 ) -> DataFrame:
     """The messages that break any rule of the wire format, each with the first ``reason``."""
     schema_id = F.col("schema_id")
-    only_id = WIRE_RECORD[:1]
-    record = decode_record(schema_id, F.col("payload"), {pinned_id: pinned_schema}, only_id)
     reason = (
         F.when(F.isnull("msg_value"), "null_value")
         .when(schema_id.isNull(), "too_short")
@@ -95,13 +95,36 @@ def frame_faults(
         .when(F.isnull("record"), UNDECODABLE)
     )
     return (
-        split_frames(messages)
-        .withColumn("record", record)
+        _with_record(split_frames(messages), {pinned_id: pinned_schema}, _ONLY_ID)
         .select(*MESSAGE.names, "schema_id", reason.alias("reason"))
         .where("reason IS NOT NULL")
     )
 
 
+def key_faults(messages: DataFrame, feed: Feed, writers: Mapping[int, str]) -> DataFrame:
+    """The good messages whose key does not name the row in their value, each with its ``fault``."""
+
+    def record_in(part: str, schema_id: int) -> Column:
+        schema = {schema_id: writers[schema_id]}
+        return decode_record(schema_id_of(part), payload_of(part), schema, _ONLY_ID)
+
+    fault = """
+        CASE WHEN msg_key IS NULL THEN 'no_key'
+             WHEN key IS NULL THEN 'unreadable_key'
+             WHEN NOT key.id <=> value.id THEN 'other_row' END AS fault
+    """
+    records = {
+        "key": record_in("msg_key", feed.key_schema_id),
+        "value": record_in("msg_value", feed.value_schema_id),
+    }
+    return (
+        messages.withColumns(records)
+        .where("value IS NOT NULL")
+        .selectExpr(*POSITION, "value.id", "key.id AS key_id", fault)
+        .where("fault IS NOT NULL")
+    )
+
+
 def first_sends(messages: DataFrame) -> DataFrame:
     """Of messages that are equal in key and value, the one at the least position."""
     details = F.struct(*POSITION, "topic", "msg_time", "msg_time_type")

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakewake.functions.barrier import computed_once
 from lakewake.functions.frames import schema_id_of
+from lakewake.functions.times import day_of
 from lakewake.functions.wal import log_position, readable_size
 from lakewake.operators.ordered import OrderedGroups, greatest_before
 
@@ -16,8 +18,8 @@ LAG_LIMIT_BYTES = 104857600
 def slot_lag(samples: DataFrame) -> DataFrame:
     """The ``lag_bytes`` of each reading that has two well-formed positions."""
     lag = log_position("current_wal_lsn") - log_position("confirmed_flush_lsn")
-    readings = samples.select("slot_name", "sampled_at", lag.try_cast("bigint").alias("lag_bytes"))
-    return readings.where("lag_bytes IS NOT NULL")
+    lag_bytes = computed_once(lag.try_cast("bigint")).alias("lag_bytes")
+    return samples.select("slot_name", "sampled_at", lag_bytes).where("lag_bytes IS NOT NULL")
 
 
 def lag_alerts(samples: DataFrame, limit_bytes: int = LAG_LIMIT_BYTES) -> DataFrame:
@@ -30,10 +32,36 @@ def lag_alerts(samples: DataFrame, limit_bytes: int = LAG_LIMIT_BYTES) -> DataFr
     )
 
 
-def lag_episodes(readings: DataFrame, limit_bytes: int = LAG_LIMIT_BYTES) -> DataFrame:
-    """Each unbroken run of a slot's readings above the limit, and the reading that ended it."""
+def daily_throughput(samples: DataFrame) -> DataFrame:
+    """Per slot and day: how far the log and its reader advanced, and the widest gap between them.
+
+    Advances are measured between the day's readings. Malformed positions count as missing.
+    """
+    positions = samples.select(
+        "slot_name",
+        day_of("sampled_at").alias("date"),
+        log_position("current_wal_lsn").alias("head"),
+        log_position("confirmed_flush_lsn").alias("confirmed"),
+    )
+    figures = {
+        "written_bytes": "max(head) - min(head)",
+        "confirmed_bytes": "max(confirmed) - min(confirmed)",
+        "peak_lag_bytes": "max(head - confirmed)",
+    }
+    return positions.groupBy("slot_name", "date").agg(
+        *(F.expr(f"try_cast({sql} AS BIGINT) AS {name}") for name, sql in figures.items())
+    )
+
+
+def lag_episodes(
+    readings: DataFrame, limit_bytes: int = LAG_LIMIT_BYTES, like: DataFrame | None = None
+) -> DataFrame:
+    """Each unbroken run of a slot's readings above the limit, and the reading that ended it.
+
+    Busy slots are looked for in ``like`` if given, a cheaper table that contains the readings.
+    """
     flagged = readings.withColumn("behind", F.col("lag_bytes") > limit_bytes)
-    by_slot = OrderedGroups.of(flagged, ["slot_name"], ["sampled_at"]).without_copies()
+    by_slot = OrderedGroups.of(flagged, ["slot_name"], ["sampled_at"], like).without_copies()
     # An episode's readings, and the one that ends it, all follow the same healthy reading.
     return (
         by_slot.scan(healthy_at=greatest_before(F.expr("if(behind, NULL, sampled_at)")))

@@ -5,10 +5,12 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakewake.concurrency import side_by_side
 from lakewake.schemas import POSITION
 from lakewake.small_tables import collect_small, small_table
 
@@ -36,6 +38,16 @@ class OffsetRange:
     start: Mapping[int, int]
     end: Mapping[int, int]
 
+    @classmethod
+    def spanning(cls, rows: DataFrame) -> OffsetRange:
+        """The narrowest range that holds the positions of all ``rows``."""
+        ends = rows.groupBy("kafka_partition").agg(F.min("kafka_offset"), F.max("kafka_offset"))
+        found = collect_small(ends, "log partitions")
+        return cls(
+            {number: first for number, first, _ in found},
+            {number: last + 1 for number, _, last in found},
+        )
+
     @classmethod
     def from_json(cls, stored: Mapping[str, Mapping[str, int]]) -> OffsetRange:
         start, end = (
@@ -73,6 +85,12 @@ class OffsetRange:
         return rows.join(F.broadcast(table), F.expr(inside), "left_semi")
 
 
+def pending_range(landed: DataFrame, messages: DataFrame) -> OffsetRange:
+    """From the greatest landed offset of each partition to the end of ``messages``."""
+    ends = (partial(next_offsets, rows) for rows in (landed, messages))
+    return OffsetRange(*side_by_side(landed.sparkSession, *ends))
+
+
 def start_offsets(landed: DataFrame, partitions: DataFrame) -> DataFrame:
     """Per partition of either input, the greatest landed offset and where reading resumes."""
     return (
@@ -98,14 +116,19 @@ def not_yet_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.join(known, list(POSITION), "left_anti").select(*rows.columns)
 
 
-def consumer_lag(messages: DataFrame, landed: DataFrame) -> DataFrame:
-    """Per partition of the topic, how many messages and bytes wait above the landed offsets."""
+def mark_pending(messages: DataFrame, landed: DataFrame) -> DataFrame:
+    """Add the greatest ``landed_offset`` of each message's partition, and if it is ``pending``."""
     greatest = [(number, offset - 1) for number, offset in next_offsets(landed).items()]
     marks = small_table(landed.sparkSession, greatest, "kafka_partition int, landed_offset bigint")
+    marked = messages.join(F.broadcast(marks), "kafka_partition", "left")
+    return marked.withColumn("pending", F.expr("(kafka_offset > landed_offset) IS NOT FALSE"))
+
+
+def consumer_lag(messages: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per partition of the topic, how many messages and bytes wait above the landed offsets."""
     size = "coalesce(length(msg_key), 0L) + coalesce(length(msg_value), 0L)"
     return (
-        messages.join(F.broadcast(marks), "kafka_partition", "left")
-        .withColumn("pending", F.expr("landed_offset IS NULL OR kafka_offset > landed_offset"))
+        mark_pending(messages, landed)
         .groupBy("kafka_partition")
         .agg(
             F.expr("max(kafka_offset) AS head_offset"),

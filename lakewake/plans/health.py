@@ -6,13 +6,18 @@ from lakewake import storage
 from lakewake.feed import SHOP_EVENTS
 from lakewake.functions.avro import record_fields
 from lakewake.operators import audits, monitoring, offsets
+from lakewake.operators.messages import good_changes, key_faults
 from lakewake.small_tables import collect_small, small_table
 from lakewake.sources.registry import TableRegistry
 from lakewake.sources.tables import read_table
 
 
 def resume_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where reading resumes in each partition; also saved in the form that a Kafka reader takes."""
+    """Work out from the lake alone where a reader must resume in each partition.
+
+    That is one past the greatest landed offset, or -2, the earliest, where nothing has landed. The
+    offsets are also saved as the JSON that Spark's Kafka reader takes.
+    """
     expected = spark.range(SHOP_EVENTS.partitions).selectExpr("int(id) AS kafka_partition")
     seen = read_table(spark, data_dir, "topic_messages").select("kafka_partition")
     table = offsets.start_offsets(read_table(spark, data_dir, "lake_events"), expected.union(seen))
@@ -25,18 +30,50 @@ def resume_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consumer_lag_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the lake trails the topic in each partition."""
+    """Measure how far the lake trails the topic, to see whether the ingest keeps up.
+
+    Returns per partition the head and landed offsets, and the number, bytes and oldest time of the
+    messages between them.
+    """
     messages = read_table(spark, data_dir, "topic_messages")
     return offsets.consumer_lag(messages, read_table(spark, data_dir, "lake_events"))
 
 
 def replication_lag_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings in which a replication slot is more than 100 MB behind."""
+    """List the readings in which a replication slot is more than 100 MB behind.
+
+    The database must keep all log that a slot has not confirmed, so a stalled reader fills its
+    disk. The lag is given in bytes and as readable text.
+    """
     return monitoring.lag_alerts(read_table(spark, data_dir, "slot_samples"))
 
 
+def replication_daily_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare, per slot and day, the log that was written with the log that was confirmed.
+
+    A reader that confirms less than is written, day after day, needs more capacity well before an
+    alert fires. The day's greatest lag is given too.
+    """
+    return monitoring.daily_throughput(read_table(spark, data_dir, "slot_samples"))
+
+
+def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the good messages whose key is missing, unreadable, or names another row.
+
+    The broker chooses the partition by key, so such a change can overtake other changes to its row.
+    The ingest never looks at keys and would not notice.
+    """
+    registry = TableRegistry(read_table(spark, data_dir, "schema_registry"))
+    writers = registry.schemas(SHOP_EVENTS.key_schema_id, SHOP_EVENTS.value_schema_id)
+    return key_faults(read_table(spark, data_dir, "topic_messages"), SHOP_EVENTS, writers)
+
+
 def schema_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The writer schemas seen in the topic, and how each differs from the pinned one."""
+    """Show which writer schemas occur in the topic and when, to explain a rise in dead letters.
+
+    A registered schema comes with its subject and version, and with the fields that it adds to or
+    lacks from the pinned one.
+    """
     entries = read_table(spark, data_dir, "schema_registry")
     (pinned,) = TableRegistry(entries).schemas(SHOP_EVENTS.value_schema_id).values()
     names = [field.name for field in record_fields(pinned)]
@@ -44,36 +81,85 @@ def schema_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dead_letter_repeat_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dead-letter topic by day and schema id: distinct refusals against repeated sends."""
+    """Tell many refusals from one refusal sent many times, in the dead-letter topic.
+
+    Messages equal in key and value are one. Returns per day of first refusal and schema id the
+    messages, their sends, and the most sends of any one.
+    """
     return monitoring.dead_letter_repeats(read_table(spark, data_dir, "dead_letters"))
 
 
 def duplicate_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that were landed more than once."""
+    """List the messages that were landed more than once, as replayed runs leave them.
+
+    Returns each such position with its id, date and number of copies. A clean lake gives no rows.
+    """
     return audits.duplicate_positions(read_table(spark, data_dir, "lake_events"))
 
 
 def resent_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The changes that were published under several offsets."""
+    """List the changes that were published under several offsets, as after a connector restart.
+
+    Their positions differ, so ``duplicate_offset_audit`` cannot see them. Each is reported at its
+    least position, with the number of positions.
+    """
     return audits.resent_changes(read_table(spark, data_dir, "lake_events"))
 
 
+def split_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the rows whose changes came through more than one partition.
+
+    Offsets order changes only within a partition, so for these rows the current state rests on the
+    capture clock alone. Returns each id's partitions and its first and last capture time.
+    """
+    return audits.split_rows(read_table(spark, data_dir, "lake_events"))
+
+
+def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every good message that the topic still holds, by comparing it with the lake.
+
+    Returns per partition the messages that are ``landed`` unchanged, ``altered``, ``lost`` or still
+    ``pending``, with their range of offsets. Lost ones call for a backfill before the topic expires
+    them.
+    """
+    registry = TableRegistry(read_table(spark, data_dir, "schema_registry"))
+    messages = read_table(spark, data_dir, "topic_messages")
+    sent = good_changes(messages, registry.schemas(SHOP_EVENTS.value_schema_id))
+    span = offsets.OffsetRange.spanning(messages)
+    return audits.deliveries(sent, read_table(spark, data_dir, "lake_events"), span)
+
+
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offset ranges missing from the lake, and how much of each a backfill could still get."""
+    """Find the runs of offsets that are missing between landed ones.
+
+    ``still_in_topic`` says how many messages of each gap the broker still has, and so how much a
+    backfill could recover at most.
+    """
     landed = read_table(spark, data_dir, "lake_events")
     return audits.offset_gaps(landed, read_table(spark, data_dir, "topic_messages"))
 
 
 def lake_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, empty text and distinct values of every lake column."""
+    """Profile every lake column, to notice when a producer stops filling one.
+
+    Returns per column its nulls and exact distinct values, and for text also the empty values and
+    the greatest length.
+    """
     return audits.column_profile(read_table(spark, data_dir, "lake_events"))
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days after its date each partition still receives changes."""
+    """Show how long each date keeps receiving changes, to judge when a day is settled.
+
+    Returns per event date and days until capture the changes by kind, counting each message once.
+    """
     return audits.late_arrivals(read_table(spark, data_dir, "lake_events"))
 
 
 def repeated_source_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source rows that repeat an event stored under a lower id."""
+    """Find events stored under several ids, as after a double send or a file loaded twice.
+
+    Returns every copy but the first, with the id of the first, so deleting the returned ids leaves
+    each event once.
+    """
     return audits.repeated_events(read_table(spark, data_dir, "source_events"))

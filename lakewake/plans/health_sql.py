@@ -7,6 +7,7 @@ from lakewake.plans.shared_sql import (
     SCHEMA_ID,
     SLOT_LAG,
     TAGGED_MESSAGES,
+    log_position,
 )
 
 RESUME_OFFSETS = """
@@ -37,6 +38,17 @@ SELECT slot_name, sampled_at, lag_bytes, CASE
 FROM {SLOT_LAG} WHERE lag_bytes > 104857600
 """
 
+REPLICATION_DAILY_THROUGHPUT = f"""
+SELECT slot_name, sampled_at::DATE AS date,
+    try_cast(max(head) - min(head) AS BIGINT) AS written_bytes,
+    try_cast(max(confirmed) - min(confirmed) AS BIGINT) AS confirmed_bytes,
+    try_cast(max(head - confirmed) AS BIGINT) AS peak_lag_bytes
+FROM (SELECT *, {log_position("current_wal_lsn")} AS head,
+          {log_position("confirmed_flush_lsn")} AS confirmed
+      FROM slot_samples)
+GROUP BY ALL
+"""
+
 SCHEMA_USAGE_REPORT = f"""
 WITH registered AS (
     SELECT *, json_extract_string(json_extract_string(response, '$.schema'), '$.fields[*].name')
@@ -75,6 +87,12 @@ QUALIFY positions > 1
     AND row_number() OVER (same_change ORDER BY kafka_partition, kafka_offset) = 1
 """
 
+SPLIT_ROW_AUDIT = """
+SELECT id, count(DISTINCT kafka_partition) AS partitions,
+    min(ts_ms) AS first_ts_ms, max(ts_ms) AS last_ts_ms
+FROM lake_events GROUP BY id HAVING partitions > 1
+"""
+
 OFFSET_GAP_AUDIT = """
 WITH gaps AS (
     SELECT kafka_partition, kafka_offset + 1 AS gap_start,

@@ -11,7 +11,7 @@ from lakewake.functions.money import money_total
 from lakewake.jobs.ingest import IngestJob, IngestRun, populate, retrieve, validate
 from lakewake.jobs.recovery import Recovery
 from lakewake.operators.messages import VALID, frame_faults, route_by_header, split_frames
-from lakewake.operators.offsets import OffsetRange, next_offsets
+from lakewake.operators.offsets import OffsetRange, next_offsets, pending_range
 from lakewake.plans.workspace import Workspace
 from lakewake.schemas import POSITION
 from lakewake.small_tables import small_table
@@ -29,7 +29,12 @@ def _job(space: Workspace, messages: DataFrame | None = None) -> IngestJob:
 
 
 def ingest_topic_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One run of the ingest job on top of the existing lake. Returns the rows that it added."""
+    """One run of the scheduled job that keeps the lake up to date with the topic.
+
+    It resumes after the lake's greatest offset in each partition. Messages of another schema become
+    dead letters, damaged ones are quarantined, and the rest are decoded and appended under their
+    event date. Returns the rows that the run added.
+    """
     space = Workspace(spark, data_dir, "ingest")
     lake = space.import_lake()
     report = _job(space).run()
@@ -37,7 +42,11 @@ def ingest_topic_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start without a lake and trigger the job twice. Returns each date's rows and duplicates."""
+    """Show that a new installation lands everything once: start with no lake and trigger twice.
+
+    The first run reads from the earliest offsets and the second finds nothing to do. Returns each
+    date's rows, ids, duplicates and total price.
+    """
     space = Workspace(spark, data_dir, "first_run")
     _job(space).run()
     _job(space).run()
@@ -54,7 +63,11 @@ def ingest_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_successive_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three runs while the topic grows. Returns what each stored, per partition and route."""
+    """Show that runs on a growing topic hand over cleanly, with no message handled twice.
+
+    The first two runs see the topic as it stood at ``RUN_TIMES``, and the third sees all of it.
+    Returns the messages and offsets that each run stored, per partition and route.
+    """
     space = Workspace(spark, data_dir, "successive_runs")
     space.import_lake()
     messages = space.table("topic_messages")
@@ -80,7 +93,8 @@ def ingest_successive_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: abandon a run once its files are written, then start the job again.
 
-    Returns where each pending message is stored, and how often.
+    That is the worst moment to stop, because the files exist but neither catalog nor progress knows
+    of them. Returns where each pending message is stored, and how often.
     """
     space = Workspace(spark, data_dir, "restart")
     space.import_lake()
@@ -99,7 +113,11 @@ def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_guard_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the lake's holes from the whole topic. Returns the rows that were missing."""
+    """Fill the lake's holes by reading the whole topic again.
+
+    A normal run never looks below the greatest landed offset, so it cannot recover a message lost
+    there. Positions that the lake already holds are skipped. Returns the rows that were added.
+    """
     space = Workspace(spark, data_dir, "backfill")
     lake = space.import_lake()
     files_before = lake.files()
@@ -108,11 +126,15 @@ def replay_guard_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retrieve_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The retrieve step alone. Returns the staged messages, with their bytes in hexadecimal."""
-    topic = TableTopic(read_table(spark, data_dir, "topic_messages"))
-    start = next_offsets(read_table(spark, data_dir, "lake_events"))
+    """The retrieve step alone: copy the messages that the lake has not reached to staging.
+
+    Later steps work from that copy, so they can be repeated without the broker. Returns the staged
+    messages, with their bytes in hexadecimal.
+    """
+    messages = read_table(spark, data_dir, "topic_messages")
+    pending = pending_range(read_table(spark, data_dir, "lake_events"), messages)
     staging = Staging.create(spark)
-    retrieve(topic, OffsetRange(start, topic.end_offsets()), staging)
+    retrieve(TableTopic(messages), pending, staging)
     return staging.raw().selectExpr(
         *POSITION,
         "topic",
@@ -124,7 +146,11 @@ def retrieve_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_staged_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The validate step alone, over the whole topic. Returns each message from its output."""
+    """The validate step alone, over the whole topic: sort messages by the id in their header.
+
+    The pinned schema id is ``valid``, any other is ``dlq``, and a value too short for a header is
+    ``unreadable``. Returns each message as read from the output that it reached.
+    """
     space = Workspace(spark, data_dir, "validate")
     staging = Staging.create(spark, space.folder)
     validate(space.table("topic_messages"), staging, space.outputs, SHOP_EVENTS)
@@ -137,7 +163,10 @@ def validate_staged_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_counts_single_pass(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the topic by route. Returns the counts, which the same pass has taken."""
+    """Stage the topic by route and count the routes in the same pass.
+
+    The writing tasks do the counting, so the figures cost no further read. Returns them as one row.
+    """
     messages = read_table(spark, data_dir, "topic_messages")
     routed = route_by_header(messages, SHOP_EVENTS.value_schema_id)
     counts = Staging.create(spark).write_routed(routed)
@@ -146,21 +175,29 @@ def route_counts_single_pass(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def populate_from_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The populate step alone, from staged valid messages into an empty lake. Returns the lake."""
+    """The populate step alone: decode the staged valid messages into an empty lake.
+
+    A payload that does not decode is quarantined, so one damaged message cannot block the feed.
+    Staging is cleared once the dates are registered. Returns the lake.
+    """
     space = Workspace(spark, data_dir, "populate")
     pinned_id = SHOP_EVENTS.value_schema_id
     staging = Staging.create(spark, space.folder)
     staging.write_routed(route_by_header(space.table("topic_messages"), pinned_id))
 
     space.lake.create()
-    landing = populate(staging.routed(VALID), space.registry.schemas(pinned_id), space.outputs)
+    landing = populate(staging, space.registry.schemas(pinned_id), space.outputs)
     space.lake.register(landing.days)
     staging.clear()
     return space.lake.read()
 
 
 def strict_frame_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine each message that breaks any rule of the wire format. Returns the reasons."""
+    """Hold every message to the whole wire format, to find misbehaving producers.
+
+    Unlike the ingest, this checks the magic byte and tells unregistered schemas from registered
+    ones. Offenders are quarantined unchanged. Returns the first rule that each of them breaks.
+    """
     space = Workspace(spark, data_dir, "strict_frames")
     pinned_id = SHOP_EVENTS.value_schema_id
     schema = space.registry.schemas(pinned_id)[pinned_id]
@@ -172,7 +209,12 @@ def strict_frame_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_evolved_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the topic with every registered version of the event schema into lake columns."""
+    """Read the topic across schema changes, using every registered version of the event schema.
+
+    Fields are matched by name: those that a version lacks are null and unknown ones are dropped.
+    All other messages are quarantined. Returns lake rows with the schema id that they were written
+    in.
+    """
     space = Workspace(spark, data_dir, "evolved_schemas")
     recovery = Recovery(spark, space.path("decoded"), space.registry)
     recovery.decode(space.table("topic_messages"))
@@ -180,7 +222,11 @@ def decode_evolved_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover, once each, the dead letters that some version of the event schema decodes."""
+    """Win back the dead letters that were refused only for using another version of the schema.
+
+    A message that was sent several times is recovered once. The rows go to a table of their own,
+    because their positions belong to the dead-letter topic. Returns that table.
+    """
     space = Workspace(spark, data_dir, "dead_letter_replay")
     recovery = Recovery(spark, space.path("recovered"), space.registry)
     recovery.replay(space.table("dead_letters"))

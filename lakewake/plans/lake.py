@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from lakewake import storage
 from lakewake.jobs import maintenance
 from lakewake.plans.workspace import Workspace
-from lakewake.schemas import POSITION
 from lakewake.sources.lake import NULL_PARTITION, LakeTable, with_date
 
 SCAN_FROM = date(2024, 2, 28)
 SCAN_THROUGH = date(2024, 3, 1)
 KEEP_FROM = date(2024, 2, 15)
-LEAST_FRAGMENTS = 4
+LEAST_FRAGMENTS = 100
 
 ACCEPTANCE_TOTALS = """
     SELECT count(*) AS total_rows,
@@ -27,7 +26,11 @@ CHANGES_PER_DATE_AND_OP = "SELECT date, op, count(*) AS changes FROM f_events GR
 
 
 def create_lake_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Declare the table over existing date folders, twice. Returns the rows per partition."""
+    """Declare the catalog table over date folders that already exist, as after losing a catalog.
+
+    This is done twice, since every scheduled run repeats it and must change nothing. Returns the
+    rows that the table's name leads to in each registered partition.
+    """
     space = Workspace(spark, data_dir, "create_table")
     lake = space.lake
     lake.write_files(space.table("lake_events"))
@@ -43,27 +46,41 @@ def create_lake_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_adhoc_sql(
     spark: SparkSession, data_dir: str, text: str = CHANGES_PER_DATE_AND_OP
 ) -> DataFrame:
-    """Run any SQL against the lake, which it can name as ``f_events``."""
+    """Run an analyst's SQL against the lake, which it can name as ``f_events``.
+
+    Without ``text``, it counts the changes per date and op.
+    """
     return Workspace(spark, data_dir, "sql").import_lake().sql(text)
 
 
 def lake_sql_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake's total rows, distinct messages, duplicates and ids, asked for in SQL."""
+    """Ask the lake in SQL for the figures by which a load is accepted.
+
+    Returns one row: all rows, distinct messages, the duplicates among them, and distinct ids.
+    """
     return lake_adhoc_sql(spark, data_dir, ACCEPTANCE_TOTALS)
 
 
 def lake_date_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three days of the lake. The folders of all other dates are neither listed nor read."""
+    """Read the lake's rows from ``SCAN_FROM`` through ``SCAN_THROUGH``, repeats included.
+
+    The folders of all other dates are neither listed nor read, so the cost does not grow with the
+    lake's age.
+    """
     lake = Workspace(spark, data_dir, "date_range").import_lake()
     return lake.read().where(F.col("date").between(SCAN_FROM, SCAN_THROUGH))
 
 
 def lake_dedup_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact a lake in which every task left a file in every date. Returns each date's figures."""
+    """Compact a lake that frequent appends have left in many small files.
+
+    Replayed rows are dropped on the way, and each date stays readable throughout. Returns each
+    date's rows before and after, and the files that it has now.
+    """
     space = Workspace(spark, data_dir, "compaction")
     lake, landed = space.lake, with_date(space.table("lake_events"))
-    tasks = max(LEAST_FRAGMENTS, landed.rdd.getNumPartitions())
-    storage.write_rows(landed.repartition(tasks, *POSITION), lake.location, partition_by=["date"])
+    small_files = {"maxRecordsPerFile": max(1, landed.count() // LEAST_FRAGMENTS)}
+    storage.write_rows(landed, lake.location, partition_by=["date"], options=small_files)
     lake.create()
 
     before = _rows_per_date(lake)
@@ -72,7 +89,10 @@ def lake_dedup_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop the expired dates after a dry run. Returns what happened to each date."""
+    """Keep the lake from growing for ever: drop the dates before ``KEEP_FROM``, after a dry run.
+
+    Rows without a date are kept, and no other file is touched. Returns what happened to each date.
+    """
     lake = Workspace(spark, data_dir, "retention").import_lake()
     before = _rows_per_date(lake)
     maintenance.drop_expired(lake, KEEP_FROM, dry_run=True)
@@ -83,7 +103,11 @@ def partition_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purge_deleted_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Erase the earlier versions of deleted rows. Returns how many rows each date lost."""
+    """Honour deletes in the source by erasing the earlier versions of those rows from the lake.
+
+    Only the delete itself stays, and only dates that lose rows are rewritten. Returns each date's
+    rows before, removed and after.
+    """
     lake = Workspace(spark, data_dir, "purge").import_lake()
     before = _rows_per_date(lake)
     maintenance.purge_deleted(lake)

@@ -44,7 +44,7 @@ MARKED_MESSAGES = """(
     ) USING (kafka_partition))"""
 
 
-def _log_position(column: str) -> str:
+def log_position(column: str) -> str:
     high, low = (f"try_cast('0x' || split_part({column}, '/', {n}) AS UBIGINT)" for n in (1, 2))
     well_formed = f"regexp_full_match({column}, '[0-9A-Fa-f]+/[0-9A-Fa-f]+')"
     return f"CASE WHEN {well_formed} THEN {high}::HUGEINT * 4294967296 + {low} END"
@@ -52,7 +52,7 @@ def _log_position(column: str) -> str:
 
 SLOT_LAG = f"""(
     SELECT DISTINCT slot_name, sampled_at, try_cast(
-        {_log_position("current_wal_lsn")} - {_log_position("confirmed_flush_lsn")} AS BIGINT
+        {log_position("current_wal_lsn")} - {log_position("confirmed_flush_lsn")} AS BIGINT
     ) AS lag_bytes
     FROM slot_samples WHERE lag_bytes IS NOT NULL)"""
 

@@ -1,4 +1,8 @@
-"""What analysts ask of the lake: reports, journeys, estimates and models."""
+"""What analysts ask of the lake: reports, journeys, estimates and models.
+
+The estimates look at the whole change log. Everything else looks at its current rows, so that an
+updated event counts once and a deleted one not at all.
+"""
 
 from datetime import date
 
@@ -27,86 +31,135 @@ def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traffic, shoppers and revenue per day."""
+    """Report each day's events by type, distinct shoppers and sessions, and revenue."""
     return reports.daily_summary(_changes(spark, data_dir))
 
 
 def category_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchases, buyers and revenue at every level of the category tree."""
+    """Total purchases, buyers and revenue at every level of the category tree.
+
+    A purchase in ``a.b`` counts for ``a.b``, for ``a`` and for the root, whose path is empty.
+    """
     return reports.category_rollup(_changes(spark, data_dir))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten products with the most revenue in each category."""
+    """Rank the ten products with the most revenue in each category; ties go to the lower id."""
     return reports.top_products(_changes(spark, data_dir))
 
 
 def weekly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many shoppers come back in each week after their first."""
+    """Show what share of shoppers comes back in each week after their first.
+
+    Weeks start on Monday, and an event of any type counts as coming back.
+    """
     return reports.cohort_retention(_changes(spark, data_dir))
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per shopping session."""
+    """Condense each shopping session into its user, span, events, products and revenue.
+
+    A session with several users belongs to the one who appears first.
+    """
     return journeys.session_summaries(_changes(spark, data_dir))
 
 
 def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per brand, the viewed products that go on to the cart and then to a purchase."""
+    """Show per brand where shoppers drop out between viewing a product and buying it.
+
+    Each product viewed in a session counts once. It counts as carted only after the view, and as
+    purchased only after such a cart.
+    """
     return journeys.brand_funnel(_changes(spark, data_dir))
 
 
 def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products left in a session's cart, neither bought nor removed."""
+    """List the products left in a session's cart, as candidates for a reminder.
+
+    These are the carts that no purchase or removal of that product follows in the same session.
+    """
     return journeys.left_in_cart(_changes(spark, data_dir))
 
 
 def purchase_last_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each purchase with the shopper's latest view of the product and the price then shown."""
+    """Attach to each purchase the shopper's latest view of the product, in any session.
+
+    This shows whether the price paid is the price that was shown. Purchases without a view are
+    kept.
+    """
     return journeys.purchases_with_last_view(_changes(spark, data_dir))
 
 
 def approx_rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily and seven-day active shoppers, estimated from one stored sketch per date."""
+    """Estimate daily and seven-day active shoppers from one small stored sketch per date.
+
+    Sketches can be merged, so a week's figure needs no second look at the events.
+    """
     sketches = estimates.daily_user_sketches(_changes(spark, data_dir))
     return estimates.rolling_active_users(storage.save_table(sketches, "user_sketches"))
 
 
 def approx_capture_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's median and tail delay between an event and its capture."""
+    """Estimate each day's median and tail delay from an event to the capture of its insert.
+
+    This is how stale the feed is before the ingest even sees it.
+    """
     return estimates.capture_lag_quantiles(_changes(spark, data_dir))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows, users, products and categories that dominate the change log."""
+    """Find the rows, users, products and categories that hold 1% or more of the change log.
+
+    These are the keys on which a plain join or window would overload one task.
+    """
     return estimates.dominant_values(_changes(spark, data_dir), KEY_COLUMNS)
 
 
 def linked_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts that shared sessions connect, directly or through chains of any length."""
+    """Group the accounts that shared sessions connect, directly or by chains of any length.
+
+    Such a group is likely one person or household. Returns each user with the least id and the size
+    of the group.
+    """
     return accounts.linked_groups(_changes(spark, data_dir))
 
 
 def product_navigation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's PageRank in the graph of consecutive views."""
+    """Score products by how central they are in the paths that shoppers take.
+
+    The score is the PageRank in the graph whose links are consecutive views within a session.
+    """
     return navigation.page_rank(navigation.view_transitions(_changes(spark, data_dir)))
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sets of two to four products that are often bought in one session."""
+    """Find the sets of two to four products that are often bought together, to offer as bundles.
+
+    A set must occur in at least two sessions, and in one of every ten thousand that buy anything.
+    """
     return baskets.frequent_sets(baskets.purchase_baskets(_changes(spark, data_dir)))
 
 
 def cart_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predicted chance, and the actual outcome, of each cart after the training period."""
+    """Predict whether a product just put in a cart will be bought in that session.
+
+    The model learns from the carts before ``LEARN_BEFORE``. Returns every later cart with its
+    predicted chance and its actual outcome, by which the model can be judged.
+    """
     return conversion.score_carts(_changes(spark, data_dir), LEARN_BEFORE)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten unseen products for each shopper of the training period."""
+    """Recommend to each shopper ten products that they have not seen, best first.
+
+    Only events before ``LEARN_BEFORE`` inform the choice, so later ones can be used to judge it.
+    """
     return recommendations.recommend(_changes(spark, data_dir), LEARN_BEFORE)
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five segments of shoppers, by how much they view, cart and buy."""
+    """Cluster shoppers into five segments by how much they view, cart and buy.
+
+    Returns each user's three counts and segment. The segment numbers have no order.
+    """
     return segments.segment_users(_changes(spark, data_dir))

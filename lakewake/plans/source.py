@@ -36,24 +36,28 @@ class AcceptanceFailed(RuntimeError):
     """Rows were lost, doubled or refused between the source table and the lake."""
 
 
-def _topic(space: Workspace) -> FolderTopic:
-    return FolderTopic(space.spark, space.path("topic"), SHOP_EVENTS.topic, SHOP_EVENTS.partitions)
-
-
 def load_csv_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Continue the CSV load from the saved offset. Returns the rows that it appended."""
+    """Continue the CSV load from the saved offset, so that no line is ever loaded twice.
+
+    Good lines become typed source rows whose ids go on from the table's greatest, in line order.
+    Bad lines are set aside with their numbers. Rows and the new offset are committed together.
+    Returns the rows that were appended.
+    """
     space = Workspace(spark, data_dir, "load")
-    space.source.import_tables(space.table("source_events"), space.table("load_progress"))
+    space.clone_source()
     first_new_id = space.source.position().next_id
     load_csv(space.source, space.table("csv_lines"))
     return space.source.rows().where(f"id >= {first_new_id}")
 
 
 def load_csv_stop_and_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load two batches, stop, and load the rest in a second run. Returns a row per batch."""
+    """Load a few batches, stop, and let a second run finish from the stored progress alone.
+
+    This is how a large file is fed in without flooding the change feed. Returns one row per batch:
+    the run that loaded it, its range of lines, and how many of them were stored or rejected.
+    """
     space = Workspace(spark, data_dir, "load_in_two_runs")
-    store, lines = space.source, space.table("csv_lines")
-    store.import_tables(progress=space.table("load_progress"))
+    store, lines = space.clone_source(events=False), space.table("csv_lines")
     first_run = load_csv(store, lines, BATCH_SIZE, max_batches=FIRST_RUN_BATCHES)
     load_csv(store, lines, BATCH_SIZE)
     return batch_summary(store.read("events"), store.read("rejects"), BATCH_SIZE).selectExpr(
@@ -67,9 +71,14 @@ def load_csv_stop_and_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_csv_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load until the first malformed line. Returns that line and what was committed before it."""
+    """Load until the first malformed line, for files that must be mended rather than thinned out.
+
+    The batch that holds the line is dropped, and the whole batches before it are committed. Returns
+    one row with that line's number, if there is one, and the rows, offset and total price that were
+    stored.
+    """
     space = Workspace(spark, data_dir, "strict_load")
-    space.source.import_tables(progress=space.table("load_progress"))
+    space.clone_source(events=False)
     report = load_csv(space.source, space.table("csv_lines"), BATCH_SIZE, strict=True)
     return space.source.rows().agg(
         F.lit(report.failed_line).cast("bigint").alias("failed_line"),
@@ -80,44 +89,67 @@ def load_csv_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reset_and_reload_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Empty the source and its progress, then load the whole CSV. Returns the source table."""
+    """Start over: empty the source table and its progress, then load the whole CSV.
+
+    Ids begin at 1 again and the earlier offset is forgotten. Returns the source table.
+    """
     space = Workspace(spark, data_dir, "reload")
-    space.source.import_tables(space.table("source_events"), space.table("load_progress"))
+    space.clone_source()
     space.source.reset()
     load_csv(space.source, space.table("csv_lines"))
     return space.source.rows()
 
 
 def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CSV lines that a load would refuse, each with the cell at fault."""
+    """Check a CSV before loading it, so that its supplier can be told what to fix.
+
+    Stores and returns the lines that a load would refuse. The reason is ``too_few_cells`` or the
+    name of the first column whose cell does not fit its type.
+    """
     parsed = parse_lines(read_table(spark, data_dir, "csv_lines"))
     return storage.save_table(rejected_lines(parsed), "rejected_lines")
 
 
 def bulk_update_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all pending update requests in one commit. Returns the source table afterwards."""
+    """Apply all pending update requests to the source table in one commit.
+
+    A request scales the price, rounds it to cents and sets the event type. Requests for one row
+    build on each other in the order of their ids, and one that would overflow the price is skipped.
+    Returns the whole table with the number of updates that each row received.
+    """
     space = Workspace(spark, data_dir, "update")
-    space.source.import_tables(space.table("source_events"))
+    space.clone_source(progress=False)
     update_rows(space.source, space.table("update_requests"))
     return space.source.read("events").select(*SOURCE_ROW.names, "updates_applied")
 
 
 def sample_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source rows that the random update job would choose."""
+    """Draw the rows that the random update job would choose.
+
+    The sample has an exact size and depends only on the seed and the ids, so a draw can be repeated
+    on any cluster.
+    """
     source = read_table(spark, data_dir, "source_events")
     return sample_rows(source, DEFAULT_SAMPLE_SIZE, SAMPLE_SEED)
 
 
 def random_update_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give randomly chosen rows a random price change and event type. Returns the whole table."""
+    """Give randomly chosen rows a random price change and event type, to put load on the feed.
+
+    Prices move by at most 15%. Returns the whole table; ``updates_applied`` marks the changed rows.
+    """
     space = Workspace(spark, data_dir, "random_update")
-    space.source.import_tables(space.table("source_events"))
+    space.clone_source(progress=False)
     update_random_rows(space.source, SAMPLE_SEED)
     return space.source.read("events").select(*SOURCE_ROW.names, "updates_applied")
 
 
 def source_initial_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start a feed: every row of the source table, read by name, as a snapshot-read record."""
+    """Start a feed for a table that already has rows, by emitting each as a snapshot read.
+
+    The table is read by name. The stored records have the types of the wire, with times in epoch
+    microseconds and prices as doubles, and all carry the time of the snapshot.
+    """
     name = storage.unique_name(SHOP_EVENTS.source_table)
     read_table(spark, data_dir, "source_events").createTempView(name)
     try:
@@ -130,30 +162,50 @@ def source_initial_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_diff_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The changes that lead from the backup to the source table as it is now."""
+    """Derive changes from two dumps of the table, for a period that the feed did not capture.
+
+    Returns one insert, update or delete per id that differs between the backup and the table as it
+    is now. A delete carries the old values, the others the new ones.
+    """
     backup = read_table(spark, data_dir, "source_backup")
     return changes.snapshot_diff(backup, read_table(spark, data_dir, "source_events"))
 
 
 def unwrap_change_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event table's envelopes as flat change records; unusable ones are quarantined."""
+    """Flatten the event table's captured envelopes into the records that the topic carries.
+
+    A record is the row after the change, or before it for a delete. Other tables and tombstones are
+    ignored. An envelope with an unknown op or without a row id is quarantined and stops nothing.
+    """
     space = Workspace(spark, data_dir, "unwrap")
     envelopes = space.table("change_envelopes")
     return capture.usable_changes(envelopes, SHOP_EVENTS, space.path("quarantine"))
 
 
 def net_pending_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The captured changes collapsed to one insert, update or delete per row."""
+    """Collapse the captured changes to one per row, so that a downstream copy has less to apply.
+
+    The first and last change in log order decide the net op, and the last gives the values. A row
+    that was inserted and deleted again yields nothing.
+    """
     return changes.net_changes(read_table(spark, data_dir, "change_envelopes"), SHOP_EVENTS)
 
 
 def source_transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of each captured transaction, to find the bulk commits that hold the feed up."""
+    """Size up each captured transaction, to find the bulk commits that hold the feed up.
+
+    Returns its changes by kind, the tables that it touched and its stretch of the log. Records that
+    were emitted twice count once.
+    """
     return changes.transaction_sizes(read_table(spark, data_dir, "change_envelopes"))
 
 
 def publish_changes_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the captured changes to a new topic. Returns its messages in hexadecimal."""
+    """Publish the captured changes to a new topic as framed Avro messages.
+
+    The row id is the key and chooses the partition, so each row's changes stay in order. Unusable
+    envelopes are quarantined. Returns the stored messages, with their bytes in hexadecimal.
+    """
     space = Workspace(spark, data_dir, "publish")
     envelopes, topic = space.table("change_envelopes"), _topic(space)
     records = capture.usable_changes(envelopes, SHOP_EVENTS, space.path("quarantine"))
@@ -164,20 +216,43 @@ def publish_changes_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_to_lake_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry the CSV through source table, topic and ingest, check the totals, return the lake."""
-    space = Workspace(spark, data_dir, "end_to_end")
-    topic = _topic(space)
+    """The acceptance run: carry a CSV through source table and topic into an empty lake.
+
+    Raises AcceptanceFailed unless the lake ends up with one row per source row, no duplicates and
+    no dead letters. Returns the lake.
+    """
+    space = Workspace(spark, data_dir, "csv_to_lake")
     load_csv(space.source, space.table("csv_lines"))
-    inserts = capture.snapshot(space.source.rows(), op="c")
-    capture.publish(inserts, "id", topic, space.registry, SHOP_EVENTS)
+    return _carry_to_lake(space, space.source.rows(), op="c")
+
+
+def update_to_lake_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The acceptance run for updates: apply the requests and carry the result into an empty lake.
+
+    Each updated row is published once, with its final values. The totals are checked as in
+    ``csv_to_lake_end_to_end``. Returns the lake.
+    """
+    space = Workspace(spark, data_dir, "update_to_lake")
+    update_rows(space.clone_source(progress=False), space.table("update_requests"))
+    return _carry_to_lake(space, space.source.read("events").where("updates_applied > 0"), op="u")
+
+
+def _carry_to_lake(space: Workspace, changed_rows: DataFrame, op: str) -> DataFrame:
+    """Publish a change for each row, ingest them, and return the lake if the totals are right."""
+    topic = _topic(space)
+    capture.publish(capture.snapshot(changed_rows, op), "id", topic, space.registry, SHOP_EVENTS)
     IngestJob(topic, space.registry, space.outputs, space.path("ingest")).run()
 
-    figures = spark.sql(
+    figures = space.spark.sql(
         _ACCEPTANCE_FIGURES,
-        source=space.source.rows(),
+        source=changed_rows,
         lake=space.lake.read(),
         dead_letters=space.outputs.dead_letters.read(),
     ).first()
     if figures.lake_rows != figures.source_rows or figures.duplicates or figures.dead_letters:
         raise AcceptanceFailed(str(figures.asDict()))
     return space.lake.read()
+
+
+def _topic(space: Workspace) -> FolderTopic:
+    return FolderTopic(space.spark, space.path("topic"), SHOP_EVENTS.topic, SHOP_EVENTS.partitions)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from lakewake import storage
 from lakewake.feed import SHOP_EVENTS
 from lakewake.functions.money import money_total
+from lakewake.jobs.capture import drift_repairs
 from lakewake.jobs.derived import CurrentState, DailyTotals
 from lakewake.operators import history, state
 from lakewake.operators.messages import good_changes
-from lakewake.operators.offsets import OffsetRange, next_offsets
+from lakewake.operators.offsets import pending_range
 from lakewake.plans.workspace import Workspace
 from lakewake.sources.tables import read_table
 
@@ -26,53 +27,95 @@ TOTALS_STORED_MS = _midnight_ms(2024, 2, 26)
 
 
 def current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source table's current rows: each id's last change, unless that is a delete."""
+    """Rebuild the source table's current rows from the change log.
+
+    Each id is decided by its last change, by capture time and then position, and is absent if that
+    is a delete. Values are never filled in from earlier changes.
+    """
     return state.live_rows(read_table(spark, data_dir, "lake_events"))
 
 
 def merge_changes_into_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the lake's current rows, merge the pending messages in, and return the result."""
+    """Keep a stored table of current rows up to date without reading the history again.
+
+    The lake's state is stored, and the good pending messages are merged into it in one commit. A
+    stale change neither overwrites nor revives a row. Returns the table.
+    """
     space = Workspace(spark, data_dir, "merge")
     landed, messages = space.table("lake_events"), space.table("topic_messages")
     table = CurrentState(spark, space.path("state"))
     table.merge(landed)
 
-    pending = OffsetRange(next_offsets(landed), next_offsets(messages)).select(messages)
+    pending = pending_range(landed, messages).select(messages)
     table.merge(good_changes(pending, space.registry.schemas(SHOP_EVENTS.value_schema_id)))
     return table.read()
 
 
 def restore_to_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source table as of a past moment, from the backup and the changes since."""
+    """Restore the source table as of a past moment, for instance from before a faulty update.
+
+    The backup is rolled forward by the changes captured between ``BACKUP_TAKEN_MS`` and
+    ``RESTORE_UNTIL_MS``. The result is stored and returned.
+    """
     space = Workspace(spark, data_dir, "restore")
     backup, landed = space.table("source_backup"), space.table("lake_events")
     return space.save(state.restore(backup, landed, BACKUP_TAKEN_MS, RESTORE_UNTIL_MS), "restored")
 
 
 def row_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A history table with the period of validity of every version of every row."""
+    """Store a history table, for asking what a row looked like at any moment.
+
+    Every change but a delete opens a numbered version that is valid until the id's next change.
+    """
     versions = history.row_versions(read_table(spark, data_dir, "lake_events"))
     return storage.save_table(versions, "row_versions")
 
 
 def column_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns that each update changed, with the price before and after."""
+    """Show which columns each update changed, with the price before and after.
+
+    Messages carry no old values, so they are taken from the id's preceding change. Updates that
+    follow nothing, or a delete, are left out.
+    """
     return history.column_changes(read_table(spark, data_dir, "lake_events"))
 
 
 def change_sequence_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changes in an impossible or doubtful order: signs of lost, repeated or misdated messages."""
+    """Flag changes in an impossible or doubtful order: signs of lost, repeated or misdated ones.
+
+    Examples are an update without an insert, a change after a delete, and a capture time that
+    contradicts the offsets. Each change is reported under the first rule that it breaks.
+    """
     return history.sequence_anomalies(read_table(spark, data_dir, "lake_events"))
 
 
 def source_lake_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids on which the source table and the lake disagree, and how."""
+    """List the ids on which the source table and the lake's current rows disagree.
+
+    The status says which side lacks the row or, if both have it, in which columns they differ. This
+    catches edits that the feed never saw.
+    """
     source = read_table(spark, data_dir, "source_events")
     return state.reconcile(source, read_table(spark, data_dir, "lake_events"))
 
 
+def lake_drift_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the changes that bring the lake's current rows back in line with the source table.
+
+    Publishing them mends what ``source_lake_reconciliation`` finds, at far less cost than a new
+    snapshot. Rows that agree yield nothing.
+    """
+    source = read_table(spark, data_dir, "source_events")
+    changes = drift_repairs(source, read_table(spark, data_dir, "lake_events"))
+    return storage.save_table(changes, "repairs")
+
+
 def incremental_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store daily totals, adjust them by the later changes, and return both side by side."""
+    """Keep stored totals per date and event type right as updates and deletes arrive.
+
+    Totals are stored as of ``TOTALS_STORED_MS``. Each later change then takes back what its row had
+    contributed and adds its own. Returns the totals before and after.
+    """
     landed = read_table(spark, data_dir, "lake_events")
     totals = DailyTotals(spark, storage.make_folder(spark, "daily_totals"))
     totals.apply(landed.where(f"ts_ms IS NULL OR ts_ms < {TOTALS_STORED_MS}"))

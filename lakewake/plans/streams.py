@@ -1,8 +1,15 @@
-"""The streaming jobs, each fed a whole table in several portions with a restart between them."""
+"""The streaming jobs, each run until it has seen a whole table.
+
+Jobs that land rows get the table in several portions, with a restart between them. The others read
+it where it lies, in batches of limited size.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakewake import storage
 from lakewake.plans.workspace import Workspace
+from lakewake.sources.tables import TABLE_SCHEMAS, table_path
+from lakewake.streaming.job import StreamJob
 from lakewake.streaming.landing import (
     StreamingCsvLoad,
     StreamingDedup,
@@ -10,65 +17,97 @@ from lakewake.streaming.landing import (
     StreamingUpsert,
 )
 from lakewake.streaming.monitors import LagEpisodes, RouteRates
-from lakewake.streaming.replay import replay
+from lakewake.streaming.replay import catch_up, replay
 from lakewake.streaming.shop import CartPurchases, SlidingRevenue, UserVisits
 
-CSV_BYTES_PER_CORE_AND_BATCH = 128 * 2**20
-
 
 def stream_ingest_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic into an empty lake, diverting bad messages. Returns the lake."""
+    """Run the ingest as a stream into an empty lake, with restarts on the way.
+
+    Routes and outputs are those of the scheduled job, but no scheduler is needed. Returns the lake.
+    """
     space = Workspace(spark, data_dir, "stream_ingest")
     job = StreamingIngest(space.path("ingest"), space.registry, space.outputs)
     return replay(space.table("topic_messages"), job)
 
 
 def stream_dedup_replayed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed rows and pass each position on once."""
+    """Pass on each position once from a stream of lake rows that replayed runs repeat.
+
+    A copy is recognised however late it comes, also after a restart. Returns the cleaned log.
+    """
     space = Workspace(spark, data_dir, "stream_dedup")
     return replay(space.table("lake_events"), StreamingDedup(spark, space.folder))
 
 
 def stream_upsert_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic into a table of current rows, and return that table."""
+    """Keep a table of current rows up to date straight from the topic, and return it.
+
+    Each batch is one commit. Stale changes and repeated batches have no effect.
+    """
     space = Workspace(spark, data_dir, "stream_upsert")
     job = StreamingUpsert(spark, space.folder, space.registry)
     return replay(space.table("topic_messages"), job)
 
 
-def stream_csv_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed the CSV into a typed table at a limited rate, and return that table."""
+def stream_csv_replay(
+    spark: SparkSession, data_dir: str, max_bytes_per_batch: int | None = None
+) -> DataFrame:
+    """Feed the CSV into a typed table at a limited rate, resuming after each stop.
+
+    A row's id is its line number, and bad lines are set aside. Returns the table.
+    """
     space = Workspace(spark, data_dir, "stream_csv")
     job = StreamingCsvLoad(spark, space.folder)
-    limit = CSV_BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
-    return replay(space.table("csv_lines"), job, arrival="line_no", max_bytes_per_batch=limit)
+    lines = space.table("csv_lines")
+    return replay(lines, job, arrival="line_no", max_bytes_per_batch=max_bytes_per_batch)
 
 
 def stream_route_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Throughput and dead-letter share of the topic, minute by minute."""
-    space = Workspace(spark, data_dir, "stream_rates")
-    return replay(space.table("topic_messages"), RouteRates(spark, space.folder))
+    """Count the topic's messages per minute and route, as they arrive.
+
+    A breaking schema change shows at once as a jump in ``dlq_share``.
+    """
+    job = RouteRates(spark, storage.make_folder(spark, "stream_rates"))
+    return _stream_table(data_dir, "topic_messages", job)
 
 
 def stream_lag_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert per stall of a replication slot, with its start, peak and recovery."""
-    space = Workspace(spark, data_dir, "stream_lag")
-    return replay(space.table("slot_samples"), LagEpisodes(spark, space.folder))
+    """Turn replication readings into one alert per stall rather than one per reading.
+
+    Returns each stall's start, readings, peak and recovery; a stall without a recovery is still
+    going on. Late readings may extend or split one.
+    """
+    job = LagEpisodes(spark, storage.make_folder(spark, "stream_lag"))
+    return _stream_table(data_dir, "slot_samples", job)
 
 
 def stream_sliding_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's purchases and revenue over one hour, every quarter of an hour."""
-    space = Workspace(spark, data_dir, "stream_revenue")
-    return replay(space.table("lake_events"), SlidingRevenue(spark, space.folder))
+    """Track each category's purchases and revenue over one hour, every quarter of an hour.
+
+    Only inserts count, each once, so later updates and deletes do not move these figures.
+    """
+    job = SlidingRevenue(spark, storage.make_folder(spark, "stream_revenue"))
+    return _stream_table(data_dir, "lake_events", job)
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shopper's visits, separated by more than half an hour of silence."""
-    space = Workspace(spark, data_dir, "stream_visits")
-    return replay(space.table("lake_events"), UserVisits(spark, space.folder))
+    """Group each shopper's arriving events into visits, parted by over half an hour of silence.
+
+    The shop's own session ids are not used. A late event may join two visits into one.
+    """
+    job = UserVisits(spark, storage.make_folder(spark, "stream_visits"))
+    return _stream_table(data_dir, "lake_events", job)
 
 
 def stream_cart_purchase_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carts matched with the purchases that follow them within an hour."""
-    space = Workspace(spark, data_dir, "stream_carts")
-    return replay(space.table("lake_events"), CartPurchases(spark, space.folder))
+    """Match arriving carts with that shopper's purchases of the product within the next hour.
+
+    Each pair is found once, whichever side arrives first and however late.
+    """
+    job = CartPurchases(spark, storage.make_folder(spark, "stream_carts"))
+    return _stream_table(data_dir, "lake_events", job)
+
+
+def _stream_table(data_dir: str, name: str, job: StreamJob) -> DataFrame:
+    return catch_up(table_path(data_dir, name), TABLE_SCHEMAS[name], job)

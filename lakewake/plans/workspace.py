@@ -9,7 +9,7 @@ from lakewake.jobs.ingest import Outputs
 from lakewake.sources.lake import DEFAULT_DATABASE, LakeTable
 from lakewake.sources.registry import TableRegistry
 from lakewake.sources.source_store import SourceStore
-from lakewake.sources.tables import read_table
+from lakewake.sources.tables import read_table, table_path
 
 
 class Workspace:
@@ -45,6 +45,14 @@ class Workspace:
     def outputs(self) -> Outputs:
         return Outputs.under(self.folder, self.lake)
 
+    def clone_source(self, events: bool = True, progress: bool = True) -> SourceStore:
+        """Start this workspace's source from the rows loaded so far, the saved offset, or both."""
+        self.source.clone_tables(
+            events=table_path(self.data_dir, "source_events") if events else None,
+            progress=table_path(self.data_dir, "load_progress") if progress else None,
+        )
+        return self.source
+
     def import_lake(self) -> LakeTable:
         """Make the rows landed so far the content of this workspace's lake table."""
         self.lake.create()

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 from lakewake import storage
 
+_ENTRIES_PER_FOLDER = 10_000
+
 
 class ConcurrentChange(RuntimeError):
     """Someone else changed the stored state after this job had read it."""
@@ -42,7 +44,7 @@ class Journal:
         self.add({**self.entry, **changes})
 
     def _file(self, number: int) -> str:
-        return f"{self._folder}/{number:012d}.json"
+        return f"{self._folder}/{number // _ENTRIES_PER_FOLDER:08d}/{number:012d}.json"
 
     def _newest_number(self) -> int:
         """Numbers have no holes, so a few probes find the last without listing the folder."""

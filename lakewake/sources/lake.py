@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from lakewake import storage
 from lakewake.functions.times import day_of
-from lakewake.operators.offsets import not_yet_stored
 from lakewake.schemas import DATED_LAKE_ROW, LAKE_ROW
 from lakewake.small_tables import collect_small, small_table
 from lakewake.sources.journal import ConcurrentChange, Journal
@@ -29,7 +28,9 @@ Day = str | None
 _current_database_lock = threading.Lock()
 
 
-class Written(NamedTuple):
+class Extent(NamedTuple):
+    """A number of rows, and the dates on which they fall."""
+
     rows: int
     days: list[Day]
 
@@ -39,6 +40,12 @@ def with_date(rows: DataFrame) -> DataFrame:
     return rows.select(*LAKE_ROW.names, day_of("event_time").alias("date"))
 
 
+def extent_of(rows: DataFrame) -> Extent:
+    per_day = with_date(rows).groupBy("date").count().selectExpr("string(date)", "count")
+    counts = dict(collect_small(per_day, "dates"))
+    return Extent(sum(counts.values()), list(counts))
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -68,8 +75,8 @@ def _on_days(days: Collection[Day]) -> Column:
 class LakeTable:
     """Table ``database.table`` with its files under ``warehouse/database/table``.
 
-    A date's files lie in ``date=YYYY-MM-DD`` until the date is rewritten. Rewritten dates live
-    under ``_rewrites``, and a journal beside them lets any catalog find them again.
+    A date's files lie in ``date=YYYY-MM-DD`` until the date is rewritten or dropped. From then on
+    its folder is under ``_rewrites``, and a journal tells any catalog to ignore the earlier one.
     """
 
     def __init__(
@@ -120,12 +127,7 @@ class LakeTable:
         """Make the files of ``days`` visible through the table's name."""
         if days:
             folders = self._folders_of(days, self._settled_layout())
-            partitions = " ".join(
-                f"{_partition(day)} LOCATION {_literal(folder)}"
-                for day, folder in zip(days, folders, strict=True)
-            )
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
-            self.spark.catalog.refreshTable(self.name)
+            self._add_partitions(dict(zip(days, folders, strict=True)))
 
     def partition_names(self) -> DataFrame:
         return self.spark.sql(f"SHOW PARTITIONS {self.name}").toDF("partition_name")
@@ -161,34 +163,25 @@ class LakeTable:
             return small_table(self.spark, [], DATED_LAKE_ROW)
         return with_date(self.spark.read.schema(LAKE_ROW).parquet(*files))
 
-    def write_files(self, rows: DataFrame) -> Written:
-        """Add ``rows`` to their date folders. New dates stay invisible until they are registered.
+    def write_files(self, rows: DataFrame) -> Extent:
+        """Add ``rows`` to their date folders. New dates may stay invisible until registered.
 
         Rebalancing gives a small date one file and spreads a large date over many tasks.
         """
         dated = with_date(rows).hint("rebalance", "date")
         if not self._settled_layout().entry:
             return self._write_dates(dated, self.location)
-        # Only the catalog knows the folders of rewritten dates.
-        with storage.cached(dated):
-            dated.write.insertInto(self.name, overwrite=False)
-            return self._summary(dated)
+        # Some dates have moved, and the writer can learn their folders only from the catalog.
+        extent = extent_of(rows)
+        self.register(extent.days)
+        dated.write.insertInto(self.name, overwrite=False)
+        return extent
 
-    def append(self, rows: DataFrame) -> Written:
+    def append(self, rows: DataFrame) -> Extent:
         written = self.write_files(rows)
         self.register(written.days)
         return written
 
-    def lacking(self, rows: DataFrame) -> DataFrame:
-        """The ``rows`` whose position the lake does not hold.
-
-        A message always decodes to the same date, so only the dates of ``rows`` are searched. They
-        are registered first, in case a stopped run wrote files there.
-        """
-        days = self._summary(with_date(rows)).days
-        self.register(days)
-        return not_yet_stored(rows, self.read(days))
-
     def replace_days(
         self, days: Collection[Day], rewrite: Callable[[DataFrame], DataFrame]
     ) -> list[str]:
@@ -205,29 +198,37 @@ class LakeTable:
         size_before = self._size_of(old_folders)
 
         self.spark.catalog.refreshTable(self.name)
-        target = storage.make_folder(self.spark, "rewrite", f"{self.location}/_rewrites")
+        target = self._new_home()
         self._write_dates(rewrite(self.read(days)).select(*DATED_LAKE_ROW.names), target)
         if self._size_of(old_folders) != size_before:
             storage.discard(self.spark, target)
             raise ConcurrentChange(f"{self.name} received rows while it was being rewritten")
 
-        names = [day or NULL_PARTITION for day in days]
-        moved = {name: f"{target}/date={name}" for name in names}
-        layout.amend(folders={**layout.entry.get("folders", {}), **moved}, unsettled=moved)
-        self._settled_layout()
+        self._move(days, target, layout)
         return self._discard(old_folders)
 
     def drop_days(self, days: Collection[Day]) -> list[str]:
-        """Take ``days`` out of the table; return their folders that are left to delete."""
+        """Take ``days`` out of the table; return their folders that are left to delete.
+
+        The dates move to an empty folder, so neither a late row nor a new catalog can bring back
+        files that are still waiting to be deleted.
+        """
         if not days:
             return []
         layout = self._settled_layout()
-        folders = self._folders_of(days, layout)
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(map(_partition, days))}")
-        if rewritten := layout.entry.get("folders"):
-            kept = {name: folder for name, folder in rewritten.items() if folder not in folders}
-            layout.amend(folders=kept)
-        return self._discard(folders)
+        old_folders = self._folders_of(days, layout)
+        self._move(days, self._new_home(), layout)
+        return self._discard(old_folders)
+
+    def _new_home(self) -> str:
+        return storage.make_folder(self.spark, "rewrite", f"{self.location}/_rewrites")
+
+    def _move(self, days: Collection[Day], home: str, layout: Journal) -> None:
+        """Make the folders under ``home`` those of ``days``: journal first, then catalog."""
+        names = (day or NULL_PARTITION for day in days)
+        moved = {name: f"{home}/date={name}" for name in names}
+        layout.amend(folders={**layout.entry.get("folders", {}), **moved}, unsettled=moved)
+        self._settled_layout()
 
     def _layout(self) -> Journal:
         return Journal(self.spark, f"{self.location}/_layout")
@@ -241,10 +242,23 @@ class LakeTable:
         return layout
 
     def _point_catalog_at(self, folders: dict[str, str]) -> None:
-        for name, folder in folders.items():
-            partition, location = _partition(_day(name)), f"LOCATION {_literal(folder)}"
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partition} {location}")
-            self.spark.sql(f"ALTER TABLE {self.name} {partition} SET {location}")
+        """Give each named date its folder, or take it out of the catalog if that does not exist."""
+        by_day = {_day(name): folder for name, folder in folders.items()}
+        filled = {day: path for day, path in by_day.items() if storage.exists(self.spark, path)}
+        if emptied := by_day.keys() - filled.keys():
+            self._alter(f"DROP IF EXISTS {', '.join(map(_partition, emptied))}")
+        if filled:
+            self._add_partitions(filled)
+        for day, folder in filled.items():
+            self._alter(f"{_partition(day)} SET LOCATION {_literal(folder)}")
+
+    def _add_partitions(self, folders: dict[Day, str]) -> None:
+        listed = (f"{_partition(day)} LOCATION {_literal(path)}" for day, path in folders.items())
+        self._alter(f"ADD IF NOT EXISTS {' '.join(listed)}")
+
+    def _alter(self, clause: str) -> None:
+        """Every such statement also makes the session forget the files that it had listed."""
+        self.spark.sql(f"ALTER TABLE {self.name} {clause}")
 
     def _folders_of(self, days: Iterable[Day], layout: Journal) -> list[str]:
         rewritten = layout.entry.get("folders", {})
@@ -259,13 +273,7 @@ class LakeTable:
         return [folder for folder in folders if not storage.discard(self.spark, folder)]
 
     @staticmethod
-    def _write_dates(dated: DataFrame, folder: str) -> Written:
+    def _write_dates(dated: DataFrame, folder: str) -> Extent:
         names = f"collect_set(coalesce(string(date), '{NULL_PARTITION}'))"
         written = storage.write_rows(dated, folder, partition_by=["date"], names=names)
-        return Written(written["rows"], [_day(name) for name in written["names"]])
-
-    @staticmethod
-    def _summary(dated: DataFrame) -> Written:
-        per_day = dated.groupBy("date").count().selectExpr("string(date)", "count")
-        counts = dict(collect_small(per_day, "dates"))
-        return Written(sum(counts.values()), list(counts))
+        return Extent(written["rows"], [_day(name) for name in written["names"]])

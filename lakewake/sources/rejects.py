@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from lakewake import storage
-from lakewake.operators.offsets import not_yet_stored
+from lakewake.operators.offsets import OffsetRange, not_yet_stored
 from lakewake.schemas import MESSAGE, struct_of
 from lakewake.sources.topics import TopicSink
 
@@ -29,11 +29,13 @@ class RejectLog:
     def read(self) -> DataFrame:
         return storage.read_rows(self.spark, REJECTED_MESSAGE, self.folder)
 
-    def append(self, messages: DataFrame, reason: Column | str, guarded: bool = False) -> int:
-        """Store ``messages`` and return their number. If ``guarded``, skip those already here."""
+    def append(
+        self, messages: DataFrame, reason: Column | str, guard: OffsetRange | None = None
+    ) -> int:
+        """Store ``messages``, except those already here within ``guard``; return their number."""
         rejects = messages.withColumn("reason", F.lit(reason)).select(*REJECTED_MESSAGE.names)
-        if guarded:
-            rejects = not_yet_stored(rejects, self.read())
+        if guard:
+            rejects = not_yet_stored(rejects, guard.select(self.read()))
         if self.topic:
             self.topic.forward(rejects)
         return storage.write_rows(rejects.hint("rebalance"), self.folder)["rows"]

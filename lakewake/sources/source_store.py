@@ -4,9 +4,9 @@ from collections.abc import Callable
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from lakewake.concurrency import side_by_side
 from lakewake.schemas import LOAD_PROGRESS, REJECTED_LINE, SOURCE_ROW, struct_of
 from lakewake.small_tables import small_table
 from lakewake.sources.journal import ConcurrentChange
@@ -64,19 +64,15 @@ class SourceStore(VersionedTables):
     def position(self) -> LoadPosition:
         return _position(self.current())
 
-    def import_tables(
-        self, events: DataFrame | None = None, progress: DataFrame | None = None
-    ) -> None:
-        """Take over existing rows or progress. New ids continue after the greatest imported."""
+    def clone_tables(self, events: str | None = None, progress: str | None = None) -> None:
+        """Start from the rows or progress at these paths. New ids continue after the greatest."""
         with self.transaction() as version:
-            if events is not None:
-                rows = events.withColumns({"line_no": F.lit(None), "updates_applied": F.lit(0)})
-                written = version.replace("events", rows, last_id="coalesce(max(id), 0)")
-                version.notes["next_id"] = written["last_id"] + 1
-            if progress is not None:
-                saved = "coalesce(max(last_offset), 0)"
-                written = version.replace("progress", progress, last_offset=saved)
-                version.notes["last_offset"] = written["last_offset"]
+            if events:
+                found = version.clone("events", events, last_id="coalesce(max(id), 0)")
+                version.notes["next_id"] = found["last_id"] + 1
+            if progress:
+                found = version.clone("progress", progress, saved="coalesce(max(last_offset), 0)")
+                version.notes["last_offset"] = found["saved"]
 
     def commit_load(
         self, rows: DataFrame, rejects: DataFrame, before: LoadPosition, after: LoadPosition
@@ -85,9 +81,12 @@ class SourceStore(VersionedTables):
         with self.transaction() as version:
             if _position(version) != before:
                 raise ConcurrentChange(f"another load has written to {self.folder}")
-            version.append("events", rows.withColumn("updates_applied", F.lit(0)))
-            version.append("rejects", rejects)
-            version.replace("progress", progress)
+            side_by_side(
+                self.spark,
+                lambda: version.append("events", rows),
+                lambda: version.append("rejects", rejects),
+                lambda: version.replace("progress", progress),
+            )
             version.notes.update(after._asdict())
 
     def update(self, change: Callable[[DataFrame], DataFrame]) -> UpdateCounts:

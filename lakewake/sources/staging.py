@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, LongType
@@ -13,6 +14,9 @@ from lakewake.schemas import MESSAGE, struct_of
 
 _SPLIT_FRAME = struct_of(MESSAGE, schema_id=LongType(), payload=BinaryType())
 
+# Message bytes hardly ever repeat, so building dictionaries of them would only cost time.
+_WRITER_OPTIONS = {"parquet.enable.dictionary": False}
+
 
 @dataclass(frozen=True)
 class RouteCounts:
@@ -38,8 +42,7 @@ class Staging:
 
     def write_raw(self, messages: DataFrame) -> int:
         """Replace the raw messages and return their number."""
-        raw = messages.select(*MESSAGE.names)
-        return storage.write_rows(raw, f"{self.folder}/raw", replace=True)["rows"]
+        return self._replace("raw", messages.select(*MESSAGE.names))["rows"]
 
     def has_raw(self) -> bool:
         return storage.exists(self.spark, f"{self.folder}/raw/_SUCCESS")
@@ -49,16 +52,27 @@ class Staging:
 
     def write_routed(self, routed: DataFrame) -> RouteCounts:
         """Replace the routed messages. One pass writes every route and counts them all."""
-        written = storage.write_rows(
-            routed, f"{self.folder}/routed", partition_by=["route"], replace=True, **ROUTE_COUNTS
-        )
-        return RouteCounts(read_count=written.pop("rows"), **written)
+        written = self._replace("routed", routed, partition_by=["route"], **ROUTE_COUNTS)
+        counts = RouteCounts(read_count=written.pop("rows"), **written)
+        storage.write_text(self.spark, self._counts_file(), json.dumps(asdict(counts)))
+        return counts
+
+    def counts(self) -> RouteCounts:
+        """How many messages are staged on each route, without reading them."""
+        return RouteCounts(**json.loads(storage.read_text(self.spark, self._counts_file())))
 
     def routed(self, route: str) -> DataFrame:
         """The messages of one route, with their schema id and payload."""
-        if not storage.exists(self.spark, f"{self.folder}/routed"):
+        if not storage.exists(self.spark, self._counts_file()):
             raise FileNotFoundError(f"no validated messages are staged in {self.folder}")
         return storage.read_rows(self.spark, _SPLIT_FRAME, f"{self.folder}/routed/route={route}")
 
     def clear(self) -> bool:
         return storage.discard(self.spark, self.folder)
+
+    def _counts_file(self) -> str:
+        return f"{self.folder}/routed/_counts.json"
+
+    def _replace(self, name: str, messages: DataFrame, **how) -> dict:
+        folder = f"{self.folder}/{name}"
+        return storage.write_rows(messages, folder, replace=True, options=_WRITER_OPTIONS, **how)

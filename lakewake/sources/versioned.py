@@ -19,10 +19,11 @@ from lakewake.sources.journal import Journal
 
 
 class Part(NamedTuple):
-    """One folder of a table."""
+    """One folder of a table. A ``borrowed`` one belongs to someone else and is only ever read."""
 
     folder: str
     rows: int
+    borrowed: bool = False
 
 
 class Version:
@@ -54,8 +55,27 @@ class Version:
             storage.discard(self._spark, folder)
         return written
 
+    def appended(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to a table and return them as read from there."""
+        known_parts = len(self.parts[name])
+        self.append(name, rows)
+        return self.read(name, known_parts)
+
+    def clone(self, name: str, path: str, **metrics: str) -> dict:
+        """Make a table a copy of the Parquet at ``path`` without copying any file.
+
+        Later changes go to new folders, so the original stays as it is. It must stay in place.
+        """
+        rows = self._spark.read.schema(self._schemas[name]).parquet(path)
+        aggregates = (f"{sql} AS {label}" for label, sql in metrics.items())
+        figures = rows.selectExpr("count(*) AS rows", *aggregates).first().asDict()
+        self.clear(name)
+        self.parts[name].append(Part(storage.qualified(self._spark, path), figures["rows"], True))
+        return figures
+
     def clear(self, name: str, first_part: int = 0) -> None:
-        self._superseded += [part.folder for part in self.parts[name][first_part:]]
+        cleared = self.parts[name][first_part:]
+        self._superseded.extend(part.folder for part in cleared if not part.borrowed)
         del self.parts[name][first_part:]
 
     def replace(self, name: str, rows: DataFrame, **metrics: str) -> dict:
@@ -125,9 +145,9 @@ class Upserts:
             rows = rows.join(only, only.columns, "left_semi").select(*rows.columns)
         return rows if len(version.parts[self.name]) <= 1 else self._winners(rows)
 
-    def merge(self, version: Version, rows: DataFrame) -> None:
-        """Merge ``rows``, which hold each key at most once."""
-        version.append(self.name, rows)
+    def merge(self, version: Version, rows: DataFrame) -> DataFrame:
+        """Merge ``rows``, which hold each key at most once, and return them as stored."""
+        stored = version.appended(self.name, rows)
         sizes = [part.rows for part in version.parts[self.name]]
         if len(sizes) > _MAX_LAYERS:
             outgrown = (at for at, size in enumerate(sizes) if size <= 2 * sum(sizes[at + 1 :]))
@@ -135,6 +155,7 @@ class Upserts:
             folded = self._winners(version.read(self.name, first))
             version.clear(self.name, first)
             version.append(self.name, folded)
+        return stored
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, self.order)

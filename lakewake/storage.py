@@ -4,11 +4,13 @@ All deleting and overwriting goes through this module, which allows it only insi
 ``make_folder`` created in this process. Anything else is left in place for an operator to remove.
 """
 
+import atexit
 import logging
 import posixpath
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,12 +21,15 @@ from lakewake.small_tables import small_table
 
 log = logging.getLogger(__name__)
 
+# Looked up in one call to the JVM, where attribute access would take one for each dot.
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 _own_folders: set[str] = set()
 
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, _HADOOP_PATH)(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -33,13 +38,18 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, named by ``spark.checkpoint.dir``."""
+    """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
+
+    Only in local mode may the setting be left out; a folder that lasts as long as this process
+    then takes its place.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not runs_in_one_process(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="lakewake-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -141,20 +151,21 @@ def write_rows(
     *,
     partition_by: Sequence[str] = (),
     replace: bool = False,
+    options: Mapping[str, object] | None = None,
     **metrics: str,
 ) -> dict:
     """Write Snappy Parquet and return the number of ``rows`` and the SQL aggregates in ``metrics``.
 
     The figures are taken by the writing tasks, so they need no second pass and a retried task
     counts once. Rows are appended unless ``replace`` is set; replacing a folder that exists and
-    that this process did not make is an error.
+    that this process did not make is an error. ``options`` go to the Parquet writer.
     """
     mode = "append"
     if replace:
         mode = "overwrite" if made_here(folder) else "errorifexists"
     figures = [F.expr(f"{sql} AS {name}") for name, sql in {"rows": "count(*)", **metrics}.items()]
     observation = Observation()
-    rows.observe(observation, *figures).write.parquet(
+    rows.observe(observation, *figures).write.options(**(options or {})).parquet(
         folder, mode=mode, partitionBy=list(partition_by) or None, compression="snappy"
     )
     return observation.get
@@ -188,9 +199,8 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors during the block. Lost parts are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def scratch_table(spark: SparkSession, rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Compute ``rows`` once, and let ``spark`` read the stored result during the block."""
+    with scratch_folder(spark, label) as folder:
+        rows.write.parquet(folder, mode="append", compression="snappy")
+        yield read_rows(spark, rows.schema, folder)

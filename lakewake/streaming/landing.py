@@ -1,31 +1,25 @@
 """Streams that land rows: into the lake, the current state, a clean log or a typed table."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lakewake import storage
+from lakewake.concurrency import side_by_side
 from lakewake.feed import SHOP_EVENTS, Feed
 from lakewake.jobs.derived import CurrentState
-from lakewake.jobs.ingest import Outputs
+from lakewake.jobs.ingest import Outputs, populate, validate
 from lakewake.operators.csv_lines import good_lines, parse_lines, rejected_lines
-from lakewake.operators.messages import (
-    DEAD_LETTER,
-    LAKE,
-    UNDECODABLE,
-    VALID,
-    decode_messages,
-    good_changes,
-    lake_rows,
-    route_by_header,
-)
-from lakewake.operators.offsets import next_offsets
+from lakewake.operators.messages import good_changes
+from lakewake.operators.offsets import OffsetRange, next_offsets
 from lakewake.schemas import LAKE_ROW, POSITION, REJECTED_LINE, SOURCE_ROW
 from lakewake.sources.journal import Journal
 from lakewake.sources.registry import Registry
+from lakewake.sources.staging import Staging
 from lakewake.sources.versioned import VersionedTables
 from lakewake.streaming.job import StreamJob, first_arrivals
 
@@ -44,10 +38,10 @@ class BatchCounts:
 
 
 class StreamingIngest(StreamJob):
-    """The ingest as a stream of messages, with the same routes and outputs as the scheduled job.
+    """The ingest as a stream: each batch goes through the steps of the scheduled job.
 
-    Only the first batch after a start can be one that was partly written before, so only that one
-    is checked against the outputs.
+    A batch is noted in a journal before it writes anything. Only one that was begun before, and
+    the very first, which may follow a scheduled job, are checked against the outputs.
     """
 
     def __init__(self, folder: str, registry: Registry, outputs: Outputs, feed: Feed = SHOP_EVENTS):
@@ -69,30 +63,31 @@ class StreamingIngest(StreamJob):
         return self._outputs.lake.read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        pinned_id = self._feed.value_schema_id
-        writers = self._registry.schemas(pinned_id)
+        writers = self._registry.schemas(self._feed.value_schema_id)
         self._outputs.lake.create()
-        self.last_batch = None
-        route = f"if(route <> '{VALID}', route, if(decoded, '{LAKE}', '{UNDECODABLE}'))"
-        decoded = decode_messages(route_by_header(stream, pinned_id), writers)
-        return decoded.withColumn("route", F.expr(route)).writeStream.foreachBatch(self._land)
-
-    def _land(self, batch: DataFrame, batch_id: int) -> None:
-        guarded = self.last_batch is None
-        outputs = self._outputs
-        with storage.cached(batch):
-            counts = BatchCounts(batch_id, **dict(batch.groupBy("route").count().collect()))
-            if counts.dlq:
-                refused = batch.where(f"route = '{DEAD_LETTER}'")
-                outputs.dead_letters.append(refused, DEAD_LETTER, guarded)
-            if counts.unreadable or counts.undecodable:
-                damaged = batch.where(f"route NOT IN ('{LAKE}', '{DEAD_LETTER}')")
-                outputs.quarantine.append(damaged, F.col("route"), guarded)
-            if counts.lake:
-                rows = lake_rows(batch)
-                outputs.lake.append(outputs.lake.lacking(rows) if guarded else rows)
-        self.last_batch = counts
-        log.info("%s", counts)
+        begun = Journal(self.spark, f"{self.folder}/batches")
+        return stream.writeStream.foreachBatch(partial(self._land, writers, begun))
+
+    def _land(
+        self, writers: Mapping[int, str], begun: Journal, batch: DataFrame, batch_id: int
+    ) -> None:
+        may_be_stored = batch_id <= begun.entry.get("batch_id", 0)
+        guard = OffsetRange.spanning(batch) if may_be_stored else None
+        begun.add({"batch_id": batch_id})
+
+        with storage.scratch_folder(self.spark, "staging") as folder:
+            staging = Staging(self.spark, folder)
+            routes = validate(batch, staging, self._outputs, self._feed, guard)
+            landing = populate(staging, writers, self._outputs, guard)
+        self._outputs.lake.register(landing.days)
+        self.last_batch = BatchCounts(
+            batch_id,
+            lake=routes.valid_count - landing.undecodable,
+            dlq=routes.dlq_count,
+            unreadable=routes.unreadable_count,
+            undecodable=landing.undecodable,
+        )
+        log.info("%s", self.last_batch)
 
 
 class StreamingUpsert(StreamJob):
@@ -141,7 +136,11 @@ class StreamingCsvLoad(StreamJob):
         return parse_lines(stream).writeStream.foreachBatch(self._load)
 
     def _load(self, parsed: DataFrame, batch_id: int) -> None:
-        with self._tables.transaction() as version, storage.cached(parsed):
+        rows = good_lines(parsed).withColumnRenamed("line_no", "id")
+        with self._tables.transaction() as version:
             if version.takes_batch(batch_id):
-                version.append("events", good_lines(parsed).withColumnRenamed("line_no", "id"))
-                version.append("rejects", rejected_lines(parsed))
+                side_by_side(
+                    self.spark,
+                    lambda: version.append("events", rows),
+                    lambda: version.append("rejects", rejected_lines(parsed)),
+                )

@@ -64,18 +64,22 @@ class LagEpisodes(StreamJob):
         history = f"{self.folder}/readings"
         if not storage.write_rows(batch, history)["rows"]:
             return
+        with storage.scratch_table(self.spark, self._reopened(batch), "reopened") as reopened:
+            (horizon,) = reopened.selectExpr("string(min(since))").first()
+            stored = storage.read_rows(self.spark, batch.schema, history)
+            recent = stored.where(f"sampled_at >= TIMESTAMP_NTZ '{horizon}'")
+            readings = lookup(recent, reopened, ["slot_name"]).where("sampled_at >= since")
+            known = lookup(self._episodes.read(), reopened, ["slot_name"])
+            self._episodes.revise(
+                lag_episodes(readings, self._limit_bytes, like=recent),
+                batch_id,
+                withdrawn=known.where("started_at >= since").drop("since"),
+            )
+
+    def _reopened(self, batch: DataFrame) -> DataFrame:
+        """Per slot of the batch, ``since`` when its episodes may change."""
         earliest = batch.groupBy("slot_name").agg(F.expr("min(sampled_at) AS since"))
-        affected = (
-            lookup(self._episodes.read(), earliest, ["slot_name"])
-            .where("recovered_at IS NULL OR recovered_at >= since")
-            .drop("since")
-        )
-        with storage.cached(affected):
-            starts = earliest.union(affected.select("slot_name", "started_at"))
-            (horizon,) = starts.selectExpr("string(min(since))").first()
-            readings = storage.read_rows(self.spark, batch.schema, history)
-            recent = readings.where(f"sampled_at >= TIMESTAMP_NTZ '{horizon}'")
-            per_slot = starts.groupBy("slot_name").agg(F.expr("min(since) AS since"))
-            reopened = lookup(recent, per_slot, ["slot_name"]).where("sampled_at >= since")
-            episodes = lag_episodes(reopened, self._limit_bytes)
-            self._episodes.revise(episodes, batch_id, withdrawn=affected)
+        known = lookup(self._episodes.read(), earliest, ["slot_name"])
+        touched = known.where("recovered_at IS NULL OR recovered_at >= since")
+        starts = earliest.union(touched.select("slot_name", "started_at"))
+        return starts.groupBy("slot_name").agg(F.expr("min(since) AS since"))

@@ -1,16 +1,34 @@
 """Feeding stored rows to a streaming job, as if they were arriving now."""
 
 import math
+import posixpath
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakewake import storage
 from lakewake.streaming.job import StreamJob
 
 IN_FILE_ORDER = "_metadata.row_index"
 
+_BYTES_PER_CORE_AND_BATCH = 128 * 2**20
 _BYTES_PER_STATE_PARTITION = 32 * 2**20
+_MAX_STATE_PARTITIONS = 32_768
+
+
+def catch_up(
+    path: str, schema: StructType, job: StreamJob, max_bytes_per_batch: int | None = None
+) -> DataFrame:
+    """Stream the Parquet at ``path`` into ``job`` from where it lies; return the job's result.
+
+    A batch takes whole files up to ``max_bytes_per_batch``, by default 128 MB for each core.
+    """
+    # As a pattern, the path may be a single file; otherwise a stream accepts only folders.
+    parent, name = posixpath.split(path)
+    stream = _file_stream(job.spark, f"{parent}/{{{name}}}", schema, max_bytes_per_batch)
+    job.start(stream, state_partitions=_state_partitions(job.spark, path)).awaitTermination()
+    return job.result()
 
 
 def replay(
@@ -22,8 +40,9 @@ def replay(
 ) -> DataFrame:
     """Deliver all ``rows`` to ``job`` in ``portions``, and return the job's result.
 
-    Portions are equal ranges of the integer column ``arrival``. The job is stopped after each and
-    resumed from its checkpoint for the next, so a replay exercises recovery too.
+    Portions are equal ranges of the integer column ``arrival``, and are cut into batches as in
+    ``catch_up``. The job is stopped after each portion and resumed from its checkpoint for the
+    next, so a replay exercises recovery too.
     """
     spark = rows.sparkSession
     timed = rows.withColumn("_arrival", F.col(arrival))
@@ -34,15 +53,25 @@ def replay(
         waiting, inbox = f"{folder}/waiting", storage.make_folder(spark, "inbox", folder)
         portioned = timed.withColumn("portion", F.expr(portion)).drop("_arrival")
         storage.write_rows(portioned, waiting, partition_by=["portion"])
-        by_size = math.ceil(storage.size_in_bytes(spark, waiting) / _BYTES_PER_STATE_PARTITION)
-        state_partitions = max(by_size, spark.sparkContext.defaultParallelism)
+        state_partitions = _state_partitions(spark, waiting)
 
-        reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-        if max_bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-        stream = reader.parquet(inbox)
+        stream = _file_stream(spark, inbox, rows.schema, max_bytes_per_batch)
         for number in range(1, portions + 1):
             if storage.exists(spark, f"{waiting}/portion={number}"):
                 storage.publish(spark, f"{waiting}/portion={number}", f"{inbox}/{number}")
             job.start(stream, state_partitions=state_partitions).awaitTermination()
     return job.result()
+
+
+def _file_stream(
+    spark: SparkSession, path: str, schema: StructType, max_bytes_per_batch: int | None
+) -> DataFrame:
+    limit = max_bytes_per_batch or _BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", limit)
+    return reader.parquet(path, recursiveFileLookup=True)
+
+
+def _state_partitions(spark: SparkSession, path: str) -> int:
+    """Stream state cannot be repartitioned later, so its partitions are sized for all the input."""
+    by_size = math.ceil(storage.size_in_bytes(spark, path) / _BYTES_PER_STATE_PARTITION)
+    return max(min(by_size, _MAX_STATE_PARTITIONS), spark.sparkContext.defaultParallelism)

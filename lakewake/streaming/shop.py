@@ -73,7 +73,7 @@ class UserVisits(StreamJob):
         return distinct.writeStream.foreachBatch(self._extend)
 
     def _extend(self, events: DataFrame, batch_id: int) -> None:
-        fresh = (
+        condensed = (
             events.groupBy("user_id", F.window("event_time", f"{self._gap_minutes} minutes"))
             .agg(
                 F.expr("min(event_time) AS started_at"),
@@ -82,8 +82,8 @@ class UserVisits(StreamJob):
             )
             .drop("window")
         )
-        known = self._visits.read(only=fresh.select("user_id").distinct())
-        with storage.cached(fresh), storage.cached(known):
+        with storage.scratch_table(self.spark, condensed, "new_activity") as fresh:
+            known = self._visits.read(only=fresh.select("user_id").distinct())
             pieces = fresh.selectExpr("*", "'batch' origin").union(known.selectExpr("*", "'table'"))
             visits = join_up_visits(pieces, self._gap_minutes)
             self._visits.revise(visits, batch_id, withdrawn=known)

@@ -47,7 +47,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
     }
-    session = build_session("lakewake-tests", "local[*]", settings=settings)
+    # As on a cluster, a task that fails gets another attempt.
+    session = build_session("lakewake-tests", "local[*,2]", settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

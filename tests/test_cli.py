@@ -1,7 +1,9 @@
 import pytest
 
 from lakewake.cli import main
-from tests.support.rows import csv_line, values
+from lakewake.schemas import POSITION
+from tests.support import expected
+from tests.support.rows import assert_same_rows, csv_line, dicts, values
 
 
 def run(command: str) -> int:
@@ -47,3 +49,37 @@ def test_a_strict_load_that_meets_a_bad_line_exits_with_an_error(tmp_path):
 def test_a_plan_is_run_by_name(spark, tmp_path, data_dir):
     run(f"plan resume_offsets --data-dir {data_dir} --output {tmp_path}/result")
     assert values(spark.read.parquet(f"{tmp_path}/result"), "start_offset") == [-2] * 6
+
+
+def test_envelopes_are_published_ingested_recovered_and_reported(spark, tmp_path, dataset_named):
+    data_dir = dataset_named("sf0.001").folder
+    registry = f"--registry {data_dir}/schema_registry.parquet"
+    topic = f"--topic-folder {tmp_path}/topic {registry}"
+    lake = f"--warehouse {tmp_path}/warehouse --database shop_from_envelopes"
+    publish = f"publish {data_dir}/change_envelopes.parquet {topic} --quarantine {tmp_path}/unused"
+
+    run(publish)
+    run(f"{publish} --schema-id 5")
+    run(f"ingest {topic} {lake}")
+    run(f"recover {registry} {lake} --output {tmp_path}/recovered")
+    run(f"report current_state {lake} --output {tmp_path}/state")
+
+    landed = spark.table("shop_from_envelopes.f_events").drop("date")
+    # Schema 5 has no brand, and an envelope that was emitted twice is recovered once.
+    recoverable = landed.drop("brand", *POSITION).distinct()
+    recovered = spark.read.parquet(f"{tmp_path}/recovered").select(*recoverable.columns)
+    assert 0 < recovered.count() < landed.count()
+    assert_same_rows(dicts(recovered), dicts(recoverable))
+    assert_same_rows(dicts(spark.read.parquet(f"{tmp_path}/state")), expected.live(dicts(landed)))
+
+
+def test_the_lag_command_fails_only_if_a_slot_is_behind(dataset_named):
+    readings = f"{dataset_named('sf0.001').folder}/slot_samples.parquet"
+    assert (run(f"lag {readings}"), run(f"lag {readings} --limit {2**62}")) == (1, 0)
+
+
+@pytest.mark.parametrize("command", ["plan", "report"])
+def test_the_help_says_what_each_name_stands_for(command, capsys):
+    with pytest.raises(SystemExit):
+        run(f"{command} --help")
+    assert "current_state\n    Rebuild the source table" in capsys.readouterr().out

@@ -4,6 +4,7 @@ from datetime import date, timedelta
 import pyarrow.parquet as pq
 import pytest
 
+from lakewake import storage
 from lakewake.jobs import maintenance
 from lakewake.jobs.derived import CurrentState, DailyTotals
 from lakewake.schemas import DATED_LAKE_ROW, LAKE_ROW
@@ -102,17 +103,49 @@ def test_retention_drops_only_expired_dates_and_only_for_real(lake):
     assert maintenance.drop_expired(lake, cutoff).days == []
 
 
-def test_files_that_another_process_made_are_reported_and_not_deleted(spark, lake, tmp_path):
+@pytest.fixture
+def foreign(spark, lake, tmp_path):
+    """A lake whose folders this process did not make."""
     append(lake, *CHANGES)
-    foreign = LakeTable(spark, str(tmp_path / "it's a warehouse"), f"{lake.database}_copy")
-    shutil.copytree(local(lake.location), local(foreign.location))
-    foreign.create()
+    copy = LakeTable(spark, str(tmp_path / "it's a warehouse"), f"{lake.database}_copy")
+    shutil.copytree(local(lake.location), local(copy.location))
+    copy.create()
+    return copy
 
+
+def test_files_that_another_process_made_are_reported_and_not_deleted(foreign):
     upkeep = maintenance.drop_expired(foreign, date(2024, 3, 2))
     assert upkeep.leftover_folders == [f"{foreign.location}/date=2024-03-01"]
     assert (offsets(foreign), len(data_files(foreign))) == ([1, 2], 3)
 
 
+def test_neither_a_new_catalog_nor_a_late_row_brings_back_dropped_files(spark, foreign):
+    def declare_again():
+        spark.sql(f"DROP TABLE {foreign.name}")
+        foreign.create()
+
+    maintenance.drop_expired(foreign, date(2024, 3, 2))
+    declare_again()
+    assert (offsets(foreign), set(foreign.days())) == ([1, 2], {"2024-03-02", None})
+    append(foreign, change(3, 3))
+    assert offsets(foreign) == [1, 2, 3]
+    declare_again()
+    assert offsets(foreign) == [1, 2, 3]
+
+
+@pytest.mark.parametrize("copies", [2, 100])
+def test_a_large_date_is_compacted_into_several_sorted_files(tiny_slices, folder, copies):
+    lake = LakeTable(tiny_slices, folder, storage.unique_name("shop"))
+    changes = [change(offset, offset) for offset in range(60)]
+    for rows in (changes[40:], changes[20:40], changes[:20], changes[:1] * copies):
+        append(lake, *rows)
+
+    maintenance.compact(lake, rows_per_file=25)
+    files = [pq.ParquetFile(path).read()["kafka_offset"].to_pylist() for path in data_files(lake)]
+    assert len(files) == 3 and all(found == sorted(found) for found in files)
+    assert offsets(lake) == list(range(60))
+
+
 def test_a_purge_leaves_the_erased_rows_in_no_file_and_other_dates_untouched(lake):
     append(lake, *CHANGES)
     before = data_files(lake)

@@ -5,13 +5,13 @@ import pytest
 from lakewake import storage
 from lakewake.jobs.load import LoadReport, load_csv, load_csv_paced
 from lakewake.jobs.update import update_rows
-from lakewake.schemas import CSV_LINE, UPDATE_REQUEST
+from lakewake.schemas import CSV_LINE, SOURCE_ROW, UPDATE_REQUEST
 from lakewake.small_tables import small_table
 from lakewake.sources.csv_file import read_csv_lines
 from lakewake.sources.database import SourceDatabase, embedded_database
 from lakewake.sources.journal import ConcurrentChange
 from lakewake.sources.source_store import LoadPosition, SourceStore
-from tests.support.rows import csv_line, values
+from tests.support.rows import csv_line, frame_of, local, values
 
 
 def lines(spark, count, bad=()):
@@ -61,6 +61,20 @@ def test_a_commit_from_a_stale_position_changes_nothing(spark, source):
     assert source.rows().count() == 2 and source.position() == (2, 3)
 
 
+def test_a_cloned_source_changes_without_touching_the_original(spark, folder):
+    original = storage.make_folder(spark, "original")
+    storage.write_rows(frame_of(spark, SOURCE_ROW, [{"id": 7, "price": Decimal(10)}]), original)
+    files_before = sorted(local(original).iterdir())
+
+    store = SourceStore(spark, folder)
+    store.clone_tables(events=original)
+    load_csv(store, lines(spark, 1))
+    update_rows(store, small_table(spark, [(1, 7, Decimal("0.9"), "cart")], UPDATE_REQUEST))
+    assert values(store.rows(), "id", "price") == [(7, 9), (8, 10)]
+    store.reset()
+    assert sorted(local(original).iterdir()) == files_before
+
+
 def test_rows_are_not_committed_when_a_later_write_fails(spark, folder):
     store = SourceStore(spark, folder)
     failing = spark.range(1).selectExpr("id AS line_no", "string(raise_error('full')) AS reason")
@@ -94,7 +108,7 @@ def test_a_paced_load_commits_batch_by_batch(spark, folder):
 
 
 def test_the_lines_of_a_file_are_numbered_across_its_splits(spark, tmp_path):
-    texts = ["" if number % 50 == 7 else f"é {number}" * (number % 5 + 1) for number in range(2000)]
+    texts = ["" if no % 50 == 7 else f"é {no}" * (no % 5 + 1) for no in range(2000)]
     (tmp_path / "events.csv").write_text("\r\n".join(texts))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "3000")

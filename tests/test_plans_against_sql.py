@@ -6,8 +6,13 @@ import importlib.util
 import duckdb
 import pytest
 
+from lakewake import storage
+from lakewake.plans import streams_sql
 from lakewake.plans.catalog import PLANS
-from lakewake.sources.tables import TABLE_SCHEMAS
+from lakewake.sources.tables import TABLE_SCHEMAS, read_table
+from lakewake.streaming.monitors import LagEpisodes, RouteRates
+from lakewake.streaming.replay import replay
+from lakewake.streaming.shop import CartPurchases, SlidingRevenue, UserVisits
 from tests.support.rows import assert_same_rows
 
 
@@ -18,12 +23,32 @@ def statement_of(plan) -> str | None:
     return getattr(importlib.import_module(module), plan.__name__.upper(), None)
 
 
-@pytest.mark.parametrize("plan", [plan for plan in PLANS.values() if statement_of(plan)])
+def with_restarts(job_type, table):
+    """A plan that gives a streaming job its table in portions, restarting it for each."""
+
+    def plan(spark, data_dir):
+        job = job_type(spark, storage.make_folder(spark, "test"))
+        return replay(read_table(spark, data_dir, table), job)
+
+    plan.__name__ = f"{job_type.__name__}_with_restarts"
+    return plan
+
+
+STATEMENTS = {plan: statement_of(plan) for plan in PLANS.values() if statement_of(plan)} | {
+    with_restarts(RouteRates, "topic_messages"): streams_sql.STREAM_ROUTE_RATES,
+    with_restarts(LagEpisodes, "slot_samples"): streams_sql.STREAM_LAG_EPISODES,
+    with_restarts(SlidingRevenue, "lake_events"): streams_sql.STREAM_SLIDING_REVENUE,
+    with_restarts(UserVisits, "lake_events"): streams_sql.STREAM_USER_SESSIONS,
+    with_restarts(CartPurchases, "lake_events"): streams_sql.STREAM_CART_PURCHASE_JOIN,
+}
+
+
+@pytest.mark.parametrize("plan", STATEMENTS)
 def test_plan_matches_sql(plan, dataset, result_table):
     with duckdb.connect() as database:
         for name in TABLE_SCHEMAS:
             database.read_parquet(f"{dataset.folder}/{name}.parquet").create_view(name)
-        expected = database.sql(statement_of(plan)).to_arrow_table()
+        expected = database.sql(STATEMENTS[plan]).to_arrow_table()
 
     assert result_table.column_names == expected.column_names
     assert result_table.schema.types == expected.schema.types

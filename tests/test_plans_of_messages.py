@@ -5,10 +5,10 @@ from datetime import datetime
 
 import pytest
 
-from lakewake.plans import ingest, live, source, state, streams
+from lakewake.plans import health, ingest, live, source, state, streams
 from tests.support import expected, wire
 from tests.support.expected import grouped, position
-from tests.support.rows import assert_same_rows, without
+from tests.support.rows import assert_same_rows, comparable, dicts, without
 
 VALUE_SUBJECT = "cdc.public.f_events-value"
 
@@ -17,6 +17,18 @@ def rows_of(messages):
     return [message["row"] for message in messages if message["row"]]
 
 
+def offset_summary(messages, *keys):
+    return [
+        {
+            **dict(zip(keys, key, strict=True)),
+            "messages": len(group),
+            "first_offset": min(message["kafka_offset"] for message in group),
+            "last_offset": max(message["kafka_offset"] for message in group),
+        }
+        for key, group in grouped(messages, *keys).items()
+    ]
+
+
 def versioned_rows(messages, schemas):
     rows = ((message, expected.lake_row(message, schemas)) for message in messages)
     return [{**row, "schema_id": wire.schema_id(sent["msg_value"])} for sent, row in rows if row]
@@ -58,18 +70,8 @@ def test_each_message_is_handled_by_the_first_run_that_sees_it(dataset, result):
         partition, offset = position(message)
         return next(no for no, seen in enumerate(horizons, 1) if offset <= seen.get(partition, -1))
 
-    keys = ("run_no", "kafka_partition", "route")
     handled = ({**message, "run_no": first_run(message)} for message in dataset.pending)
-    summary = [
-        {
-            **dict(zip(keys, key, strict=True)),
-            "messages": len(messages),
-            "first_offset": min(message["kafka_offset"] for message in messages),
-            "last_offset": max(message["kafka_offset"] for message in messages),
-        }
-        for key, messages in grouped(handled, *keys).items()
-    ]
-    assert_same_rows(result, summary)
+    assert_same_rows(result, offset_summary(handled, "run_no", "kafka_partition", "route"))
 
 
 @pytest.mark.parametrize("plan", [ingest.ingest_restart_after_stop])
@@ -175,3 +177,41 @@ def test_the_csv_reaches_the_lake_whole(dataset, result):
     assert_same_rows(without(result, "ts_ms", "kafka_partition", "kafka_offset"), rows)
     assert len(set(map(position, result))) == len(result)
     assert all(row["ts_ms"] and 0 <= row["kafka_partition"] < 6 for row in result)
+
+
+@pytest.mark.parametrize("plan", [source.update_to_lake_end_to_end])
+def test_each_updated_row_reaches_the_lake_once(spark, dataset, result):
+    updated = dicts(source.bulk_update_source(spark, dataset.folder).where("updates_applied > 0"))
+    rows = [
+        expected.dated({**row, "price": row["price"] and float(row["price"]), "op": "u"})
+        for row in without(updated, "updates_applied")
+    ]
+    assert_same_rows(without(result, "ts_ms", "kafka_partition", "kafka_offset"), rows)
+
+
+@pytest.mark.parametrize("plan", [health.message_key_audit])
+def test_keys_that_do_not_name_their_row_are_listed(dataset, result):
+    key_schema, faults = dataset.schemas()[6], {}
+    for message in (message for message in dataset.messages if message["row"]):
+        key, row_id = message["msg_key"], message["row"]["id"]
+        record = wire.schema_id(key) == 6 and wire.decode(key_schema, key[5:])
+        if not record:
+            faults[position(message)] = row_id, None, "no_key" if key is None else "unreadable_key"
+        elif record["id"] != row_id:
+            faults[position(message)] = row_id, record["id"], "other_row"
+    assert len(result) == len(faults)
+    assert {position(row): (row["id"], row["key_id"], row["fault"]) for row in result} == faults
+
+
+@pytest.mark.parametrize("plan", [health.delivery_audit])
+def test_every_good_message_is_accounted_for(dataset, result):
+    stored = {position(row): expected.dated(row) for row in dataset.table("lake_events")}
+    pending = set(map(position, dataset.pending))
+
+    def status(row):
+        if position(row) in stored:
+            return "landed" if comparable(stored[position(row)]) == comparable(row) else "altered"
+        return "pending" if position(row) in pending else "lost"
+
+    judged = ({**row, "status": status(row)} for row in rows_of(dataset.messages))
+    assert_same_rows(result, offset_summary(judged, "kafka_partition", "status"))

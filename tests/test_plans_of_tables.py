@@ -7,8 +7,9 @@ from decimal import Decimal
 import pytest
 
 from lakewake.plans import lake as lake_plans
-from lakewake.plans import live, source
-from lakewake.schemas import EVENT_TYPES
+from lakewake.plans import live, source, state
+from lakewake.schemas import EVENT_TYPES, SOURCE_ROW
+from tests.support import expected
 from tests.support.expected import cents, dated, grouped, micros, position
 from tests.support.rows import assert_same_rows, values, without
 
@@ -79,3 +80,18 @@ def test_compaction_leaves_one_file_per_small_date_and_each_message_once(dataset
         for date, rows in grouped(map(dated, dataset.table("lake_events")), "date").items()
     ]
     assert_same_rows(result, per_date)
+
+
+@pytest.mark.parametrize("plan", [state.lake_drift_repair])
+def test_the_repairs_turn_the_lake_into_the_source_and_none_is_needless(dataset, result):
+    def by_id(rows):
+        events = ({name: row[name] for name in SOURCE_ROW.names} for row in rows)
+        return {row["id"]: {**row, "price": row["price"] and float(row["price"])} for row in events}
+
+    landed, wanted = dataset.table("lake_events"), by_id(dataset.table("source_events"))
+    published = [{**row, "kafka_partition": 0, "kafka_offset": 0} for row in result]
+    assert by_id(expected.live(landed + published)) == wanted
+
+    before = by_id(dataset.live_rows)
+    drifted = (key for key in before.keys() | wanted.keys() if before.get(key) != wanted.get(key))
+    assert sorted(row["id"] for row in result) == sorted(drifted)

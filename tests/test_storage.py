@@ -3,6 +3,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
 from lakewake import storage
+from lakewake.concurrency import side_by_side
 from lakewake.small_tables import collect_small, small_table
 from lakewake.sources.journal import ConcurrentChange, Journal
 from lakewake.sources.versioned import KeyedTable, VersionedTables
@@ -71,3 +72,11 @@ def test_upserts_keep_the_greatest_row_and_leave_the_large_layer_alone(spark, fo
     assert large_layer < files and len(files) <= 8
     newer = {0: 11} | {version + 1: version for version in range(6, 12)}
     assert dict(values(table.read(), "key", "version")) == dict.fromkeys(range(1000), 5) | newer
+
+
+def test_actions_side_by_side_all_end_before_an_error_is_raised(spark):
+    assert side_by_side(spark, spark.range(3).count, spark.range(5).count) == [3, 5]
+    ended = []
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, lambda: ended.append(spark.range(3).count()))
+    assert ended == [3]

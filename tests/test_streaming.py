@@ -10,7 +10,7 @@ from lakewake.schemas import CSV_LINE, LAKE_ROW, MESSAGE, SLOT_SAMPLE
 from lakewake.small_tables import small_table
 from lakewake.streaming.landing import BatchCounts, StreamingCsvLoad, StreamingIngest
 from lakewake.streaming.monitors import LagEpisodes
-from lakewake.streaming.replay import replay
+from lakewake.streaming.replay import catch_up, replay
 from lakewake.streaming.shop import SlidingRevenue, UserVisits
 from tests.support import wire
 from tests.support.rows import NOON, change, csv_line, frame_of, insert, local, message, values
@@ -103,3 +103,13 @@ def test_the_size_limit_cuts_a_portion_into_several_batches(spark, folder):
     loaded = replay(lines, job, portions=1, arrival="line_no", max_bytes_per_batch=1)
     assert values(loaded, "id") == [1, 2, 3]
     assert len(list(local(folder).glob("checkpoint/commits/[0-9]"))) == 3
+
+
+def test_catching_up_reads_a_table_of_several_files_in_several_batches(spark, folder):
+    table = storage.make_folder(spark, "table")
+    for at in (0, 60, 30):
+        event = change(at, at, user_id=1, event_time=minute(at))
+        storage.write_rows(frame_of(spark, LAKE_ROW, [event]), table)
+    visits = catch_up(table, LAKE_ROW, UserVisits(spark, folder), max_bytes_per_batch=1)
+    assert values(visits, "started_at", "ended_at", "events") == [(minute(0), minute(60), 3)]
+    assert len(list(local(folder).glob("checkpoint/commits/[0-9]"))) == 3
