@@ -51,12 +51,14 @@ def test_a_plan_is_run_by_name(spark, tmp_path, data_dir):
     assert values(spark.read.parquet(f"{tmp_path}/result"), "start_offset") == [-2] * 6
 
 
-def test_envelopes_are_published_ingested_recovered_and_reported(spark, tmp_path, dataset_named):
-    data_dir = dataset_named("sf0.001").folder
+def test_envelopes_are_published_ingested_recovered_and_reported(
+    spark, tmp_path, data_dir, dataset_named
+):
+    envelopes = f"{dataset_named('sf0.001').folder}/change_envelopes.parquet"
     registry = f"--registry {data_dir}/schema_registry.parquet"
     topic = f"--topic-folder {tmp_path}/topic {registry}"
     lake = f"--warehouse {tmp_path}/warehouse --database shop_from_envelopes"
-    publish = f"publish {data_dir}/change_envelopes.parquet {topic} --quarantine {tmp_path}/unused"
+    publish = f"publish {envelopes} {topic} --quarantine {tmp_path}/unused"
 
     run(publish)
     run(f"{publish} --schema-id 5")
