@@ -213,7 +213,7 @@ def _lake(spark: SparkSession, options: Options) -> LakeTable:
 
 def _declared_lake(spark: SparkSession, options: Options) -> LakeTable:
     lake = _lake(spark, options)
-    if not (lake.exists() or lake.has_files()):
+    if not (lake.exists() or lake.has_folder()):
         raise SystemExit(f"there is no lake at {lake.location}")
     lake.create()
     return lake

@@ -265,7 +265,7 @@ class IngestRun:
         The journal is preferred to the lake's greatest offsets: it needs no scan, and it is also
         past the bad messages at the end of a partition, which would otherwise be refused again.
         """
-        if not (self._lake.exists() or self._lake.has_files()):
+        if not (self._lake.exists() or self._lake.has_folder()):
             return {}
         if last:
             return OffsetRange.from_json(last["offsets"]).following()

@@ -96,13 +96,14 @@ class LakeTable:
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
-    def has_files(self) -> bool:
+    def has_folder(self) -> bool:
         return storage.exists(self.spark, self.location)
 
     def create(self) -> None:
         """Declare the database and the table if absent. Files already there become visible."""
         if self.exists():
             return
+        storage.ensure_folder(self.spark, self.location)
         columns = ", ".join(
             f"{field.name} {field.dataType.simpleString()}" for field in DATED_LAKE_ROW
         )
@@ -119,7 +120,7 @@ class LakeTable:
 
     def discover(self) -> None:
         """Register every date folder. This lists the whole table; ``register`` does not."""
-        if self.has_files():
+        if self.has_folder():
             self.spark.catalog.recoverPartitions(self.name)
             self._point_catalog_at(self._layout().entry.get("folders", {}))
 

@@ -14,9 +14,6 @@ from lakewake.schemas import MESSAGE, struct_of
 
 _SPLIT_FRAME = struct_of(MESSAGE, schema_id=LongType(), payload=BinaryType())
 
-# Message bytes hardly ever repeat, so building dictionaries of them would only cost time.
-_WRITER_OPTIONS = {"parquet.enable.dictionary": False}
-
 
 @dataclass(frozen=True)
 class RouteCounts:
@@ -74,5 +71,6 @@ class Staging:
         return f"{self.folder}/routed/_counts.json"
 
     def _replace(self, name: str, messages: DataFrame, **how) -> dict:
-        folder = f"{self.folder}/{name}"
-        return storage.write_rows(messages, folder, replace=True, options=_WRITER_OPTIONS, **how)
+        return storage.write_rows(
+            messages, f"{self.folder}/{name}", replace=True, options=storage.NO_DICTIONARIES, **how
+        )

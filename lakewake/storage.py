@@ -21,6 +21,9 @@ from lakewake.small_tables import small_table
 
 log = logging.getLogger(__name__)
 
+# Writer options for values that hardly ever repeat, such as message bytes.
+NO_DICTIONARIES = {"parquet.enable.dictionary": False}
+
 # Looked up in one call to the JVM, where attribute access would take one for each dot.
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
 
@@ -75,6 +78,13 @@ def make_folder(spark: SparkSession, label: str, parent: str | None = None) -> s
     return folder
 
 
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` if it is absent. This gives no right to delete it."""
+    files, located = _locate(spark, path)
+    if not files.mkdirs(located):
+        raise OSError(f"cannot create {path}")
+
+
 def made_here(path: str) -> bool:
     """Whether ``path`` is, or lies in, a folder that this process made."""
     parts = path.split("/")
