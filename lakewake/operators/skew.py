@@ -90,7 +90,8 @@ def lookup(
     def with_slices(rows: DataFrame) -> DataFrame:
         return _with_key_hash(rows, keys).join(hot, "_key_hash", "left").fillna(1, ["_slices"])
 
-    salt = F.pmod(F.hash(*many.columns), "_slices")
+    # The task's number spreads copies of one row too. Unlike a random salt, it survives a retry.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *many.columns), "_slices")
     every_salt = F.expr("explode(sequence(0, _slices - 1))")
     salted = with_slices(many).select(*many.columns, salt.alias("_salt"))
     repeated = with_slices(few).select(*few.columns, every_salt.alias("_salt"))

@@ -61,14 +61,16 @@ def lake_sql_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake_adhoc_sql(spark, data_dir, ACCEPTANCE_TOTALS)
 
 
-def lake_date_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the lake's rows from ``SCAN_FROM`` through ``SCAN_THROUGH``, repeats included.
+def lake_date_range_scan(
+    spark: SparkSession, data_dir: str, first: date = SCAN_FROM, last: date = SCAN_THROUGH
+) -> DataFrame:
+    """Read the lake's rows of a few days, from ``first`` through ``last``, repeats included.
 
     The folders of all other dates are neither listed nor read, so the cost does not grow with the
     lake's age.
     """
     lake = Workspace(spark, data_dir, "date_range").import_lake()
-    return lake.read().where(F.col("date").between(SCAN_FROM, SCAN_THROUGH))
+    return lake.read().where(F.col("date").between(first, last))
 
 
 def lake_dedup_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,15 +90,17 @@ def lake_dedup_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return _compared_with(before, lake)
 
 
-def partition_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the lake from growing for ever: drop the dates before ``KEEP_FROM``, after a dry run.
+def partition_retention(
+    spark: SparkSession, data_dir: str, keep_from: date = KEEP_FROM
+) -> DataFrame:
+    """Keep the lake from growing for ever: drop the dates before ``keep_from``, after a dry run.
 
     Rows without a date are kept, and no other file is touched. Returns what happened to each date.
     """
     lake = Workspace(spark, data_dir, "retention").import_lake()
     before = _rows_per_date(lake)
-    maintenance.drop_expired(lake, KEEP_FROM, dry_run=True)
-    dropped = maintenance.drop_expired(lake, KEEP_FROM).days
+    maintenance.drop_expired(lake, keep_from, dry_run=True)
+    dropped = maintenance.drop_expired(lake, keep_from).days
     action = F.when(F.expr("string(date)").isin(dropped), "dropped").otherwise("kept")
     compared = _compared_with(before, lake)
     return compared.select("date", action.alias("action"), "rows_before", "rows_after")

@@ -140,21 +140,25 @@ def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.frequent_sets(baskets.purchase_baskets(_changes(spark, data_dir)))
 
 
-def cart_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def cart_conversion_model(
+    spark: SparkSession, data_dir: str, learn_before: date = LEARN_BEFORE
+) -> DataFrame:
     """Predict whether a product just put in a cart will be bought in that session.
 
-    The model learns from the carts before ``LEARN_BEFORE``. Returns every later cart with its
+    The model learns from the carts before ``learn_before``. Returns every later cart with its
     predicted chance and its actual outcome, by which the model can be judged.
     """
-    return conversion.score_carts(_changes(spark, data_dir), LEARN_BEFORE)
+    return conversion.score_carts(_changes(spark, data_dir), learn_before)
 
 
-def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, data_dir: str, learn_before: date = LEARN_BEFORE
+) -> DataFrame:
     """Recommend to each shopper ten products that they have not seen, best first.
 
-    Only events before ``LEARN_BEFORE`` inform the choice, so later ones can be used to judge it.
+    Only events before ``learn_before`` inform the choice, so later ones can be used to judge it.
     """
-    return recommendations.recommend(_changes(spark, data_dir), LEARN_BEFORE)
+    return recommendations.recommend(_changes(spark, data_dir), learn_before)
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,8 +19,6 @@ from lakewake.schemas import POSITION, SOURCE_ROW
 from lakewake.sources.tables import read_table
 from lakewake.sources.topics import FolderTopic
 
-BATCH_SIZE = 50
-FIRST_RUN_BATCHES = 2
 SAMPLE_SEED = 42
 
 _ACCEPTANCE_FIGURES = """
@@ -44,13 +42,14 @@ def load_csv_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the rows that were appended.
     """
     space = Workspace(spark, data_dir, "load")
-    space.clone_source()
-    first_new_id = space.source.position().next_id
+    first_new_id = space.clone_source().position().next_id
     load_csv(space.source, space.table("csv_lines"))
     return space.source.rows().where(f"id >= {first_new_id}")
 
 
-def load_csv_stop_and_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_csv_stop_and_restart(
+    spark: SparkSession, data_dir: str, batch_size: int = 50, max_batches: int = 2
+) -> DataFrame:
     """Load a few batches, stop, and let a second run finish from the stored progress alone.
 
     This is how a large file is fed in without flooding the change feed. Returns one row per batch:
@@ -58,9 +57,9 @@ def load_csv_stop_and_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     space = Workspace(spark, data_dir, "load_in_two_runs")
     store, lines = space.clone_source(events=False), space.table("csv_lines")
-    first_run = load_csv(store, lines, BATCH_SIZE, max_batches=FIRST_RUN_BATCHES)
-    load_csv(store, lines, BATCH_SIZE)
-    return batch_summary(store.read("events"), store.read("rejects"), BATCH_SIZE).selectExpr(
+    first_run = load_csv(store, lines, batch_size, max_batches)
+    load_csv(store, lines, batch_size)
+    return batch_summary(store.read("events"), store.read("rejects"), batch_size).selectExpr(
         "batch_no",
         f"if(last_line <= {first_run.saved_offset}, 1, 2) AS run_no",
         "first_line",
@@ -70,7 +69,7 @@ def load_csv_stop_and_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_csv_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_csv_strict(spark: SparkSession, data_dir: str, batch_size: int = 50) -> DataFrame:
     """Load until the first malformed line, for files that must be mended rather than thinned out.
 
     The batch that holds the line is dropped, and the whole batches before it are committed. Returns
@@ -79,7 +78,7 @@ def load_csv_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     space = Workspace(spark, data_dir, "strict_load")
     space.clone_source(events=False)
-    report = load_csv(space.source, space.table("csv_lines"), BATCH_SIZE, strict=True)
+    report = load_csv(space.source, space.table("csv_lines"), batch_size, strict=True)
     return space.source.rows().agg(
         F.lit(report.failed_line).cast("bigint").alias("failed_line"),
         F.count("*").alias("loaded_rows"),
@@ -94,8 +93,7 @@ def reset_and_reload_source(spark: SparkSession, data_dir: str) -> DataFrame:
     Ids begin at 1 again and the earlier offset is forgotten. Returns the source table.
     """
     space = Workspace(spark, data_dir, "reload")
-    space.clone_source()
-    space.source.reset()
+    space.clone_source().reset()
     load_csv(space.source, space.table("csv_lines"))
     return space.source.rows()
 
@@ -118,29 +116,30 @@ def bulk_update_source(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the whole table with the number of updates that each row received.
     """
     space = Workspace(spark, data_dir, "update")
-    space.clone_source(progress=False)
-    update_rows(space.source, space.table("update_requests"))
+    update_rows(space.clone_source(progress=False), space.table("update_requests"))
     return space.source.read("events").select(*SOURCE_ROW.names, "updates_applied")
 
 
-def sample_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_source_rows(
+    spark: SparkSession, data_dir: str, size: int = DEFAULT_SAMPLE_SIZE, seed: int = SAMPLE_SEED
+) -> DataFrame:
     """Draw the rows that the random update job would choose.
 
     The sample has an exact size and depends only on the seed and the ids, so a draw can be repeated
     on any cluster.
     """
-    source = read_table(spark, data_dir, "source_events")
-    return sample_rows(source, DEFAULT_SAMPLE_SIZE, SAMPLE_SEED)
+    return sample_rows(read_table(spark, data_dir, "source_events"), size, seed)
 
 
-def random_update_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def random_update_source(
+    spark: SparkSession, data_dir: str, size: int = DEFAULT_SAMPLE_SIZE, seed: int = SAMPLE_SEED
+) -> DataFrame:
     """Give randomly chosen rows a random price change and event type, to put load on the feed.
 
     Prices move by at most 15%. Returns the whole table; ``updates_applied`` marks the changed rows.
     """
     space = Workspace(spark, data_dir, "random_update")
-    space.clone_source(progress=False)
-    update_random_rows(space.source, SAMPLE_SEED)
+    update_random_rows(space.clone_source(progress=False), seed, size)
     return space.source.read("events").select(*SOURCE_ROW.names, "updates_applied")
 
 

@@ -1,6 +1,6 @@
 """What the change log says about the source table: now, in the past, and as it changes."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +16,9 @@ from lakewake.operators.offsets import pending_range
 from lakewake.plans.workspace import Workspace
 from lakewake.sources.tables import read_table
 
-
-def _midnight_ms(year: int, month: int, day: int) -> int:
-    return int(datetime(year, month, day, tzinfo=UTC).timestamp()) * 1000
-
-
-BACKUP_TAKEN_MS = _midnight_ms(2024, 2, 26)
-RESTORE_UNTIL_MS = _midnight_ms(2024, 3, 2)
-TOTALS_STORED_MS = _midnight_ms(2024, 2, 26)
+BACKUP_DAY = date(2024, 2, 26)
+RESTORE_UNTIL = date(2024, 3, 2)
+TOTALS_STORED_ON = date(2024, 2, 26)
 
 
 def current_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,15 +46,18 @@ def merge_changes_into_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def restore_to_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def restore_to_point_in_time(
+    spark: SparkSession, data_dir: str, backup_day: date = BACKUP_DAY, until: date = RESTORE_UNTIL
+) -> DataFrame:
     """Restore the source table as of a past moment, for instance from before a faulty update.
 
-    The backup is rolled forward by the changes captured between ``BACKUP_TAKEN_MS`` and
-    ``RESTORE_UNTIL_MS``. The result is stored and returned.
+    The backup is rolled forward by the changes captured from the start of ``backup_day`` to the
+    start of ``until``. The result is stored and returned.
     """
     space = Workspace(spark, data_dir, "restore")
     backup, landed = space.table("source_backup"), space.table("lake_events")
-    return space.save(state.restore(backup, landed, BACKUP_TAKEN_MS, RESTORE_UNTIL_MS), "restored")
+    restored = state.restore(backup, landed, _midnight_ms(backup_day), _midnight_ms(until))
+    return space.save(restored, "restored")
 
 
 def row_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,17 +108,19 @@ def lake_drift_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.save_table(changes, "repairs")
 
 
-def incremental_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_daily_totals(
+    spark: SparkSession, data_dir: str, stored_on: date = TOTALS_STORED_ON
+) -> DataFrame:
     """Keep stored totals per date and event type right as updates and deletes arrive.
 
-    Totals are stored as of ``TOTALS_STORED_MS``. Each later change then takes back what its row had
-    contributed and adds its own. Returns the totals before and after.
+    Totals are stored as of the start of ``stored_on``. Each later change then takes back what its
+    row had contributed and adds its own. Returns the totals before and after.
     """
     landed = read_table(spark, data_dir, "lake_events")
     totals = DailyTotals(spark, storage.make_folder(spark, "daily_totals"))
-    totals.apply(landed.where(f"ts_ms IS NULL OR ts_ms < {TOTALS_STORED_MS}"))
+    totals.apply(landed.where(f"ts_ms IS NULL OR ts_ms < {_midnight_ms(stored_on)}"))
     before = totals.read().withColumn("earlier", F.lit(True))
-    totals.apply(landed.where(f"ts_ms >= {TOTALS_STORED_MS}"))
+    totals.apply(landed.where(f"ts_ms >= {_midnight_ms(stored_on)}"))
     after = totals.read().withColumn("earlier", F.lit(False))
     return (
         before.union(after)
@@ -132,3 +132,7 @@ def incremental_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
             money_total("amount", where="NOT earlier").alias("amount_after"),
         )
     )
+
+
+def _midnight_ms(day: date) -> int:
+    return int(datetime.combine(day, time.min, UTC).timestamp()) * 1000

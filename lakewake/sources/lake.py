@@ -64,6 +64,14 @@ def _day(name: str) -> Day:
     return None if name == NULL_PARTITION else name
 
 
+def _name(day: Day) -> str:
+    return day or NULL_PARTITION
+
+
+def _date_folder(parent: str, day: Day) -> str:
+    return f"{parent}/date={_name(day)}"
+
+
 def _on_days(days: Collection[Day]) -> Column:
     listed = ", ".join(f"DATE {_literal(day)}" for day in days if day)
     conditions = [f"date IN ({listed})"] if listed else []
@@ -127,8 +135,7 @@ class LakeTable:
     def register(self, days: Collection[Day]) -> None:
         """Make the files of ``days`` visible through the table's name."""
         if days:
-            folders = self._folders_of(days, self._settled_layout())
-            self._add_partitions(dict(zip(days, folders, strict=True)))
+            self._add_partitions(self._folders_of(days, self._settled_layout()))
 
     def partition_names(self) -> DataFrame:
         return self.spark.sql(f"SHOW PARTITIONS {self.name}").toDF("partition_name")
@@ -165,18 +172,20 @@ class LakeTable:
         return with_date(self.spark.read.schema(LAKE_ROW).parquet(*files))
 
     def write_files(self, rows: DataFrame) -> Extent:
-        """Add ``rows`` to their date folders. New dates may stay invisible until registered.
+        """Add ``rows`` to their date folders. New dates stay invisible until they are registered.
 
         Rebalancing gives a small date one file and spreads a large date over many tasks.
         """
         dated = with_date(rows).hint("rebalance", "date")
-        if not self._settled_layout().entry:
+        layout = self._settled_layout()
+        if not layout.entry:
             return self._write_dates(dated, self.location)
-        # Some dates have moved, and the writer can learn their folders only from the catalog.
-        extent = extent_of(rows)
-        self.register(extent.days)
-        dated.write.insertInto(self.name, overwrite=False)
-        return extent
+        # Some dates have moved, so their folders no longer share a parent to write under.
+        with storage.scratch_folder(self.spark, "_incoming", self.location) as incoming:
+            written = self._write_dates(dated, incoming)
+            for day, folder in self._folders_of(written.days, layout).items():
+                storage.publish_files(self.spark, _date_folder(incoming, day), folder)
+        return written
 
     def append(self, rows: DataFrame) -> Extent:
         written = self.write_files(rows)
@@ -195,7 +204,7 @@ class LakeTable:
         if not days:
             return []
         layout = self._settled_layout()
-        old_folders = self._folders_of(days, layout)
+        old_folders = self._folders_of(days, layout).values()
         size_before = self._size_of(old_folders)
 
         self.spark.catalog.refreshTable(self.name)
@@ -217,7 +226,7 @@ class LakeTable:
         if not days:
             return []
         layout = self._settled_layout()
-        old_folders = self._folders_of(days, layout)
+        old_folders = self._folders_of(days, layout).values()
         self._move(days, self._new_home(), layout)
         return self._discard(old_folders)
 
@@ -226,8 +235,7 @@ class LakeTable:
 
     def _move(self, days: Collection[Day], home: str, layout: Journal) -> None:
         """Make the folders under ``home`` those of ``days``: journal first, then catalog."""
-        names = (day or NULL_PARTITION for day in days)
-        moved = {name: f"{home}/date={name}" for name in names}
+        moved = {_name(day): _date_folder(home, day) for day in days}
         layout.amend(folders={**layout.entry.get("folders", {}), **moved}, unsettled=moved)
         self._settled_layout()
 
@@ -261,10 +269,9 @@ class LakeTable:
         """Every such statement also makes the session forget the files that it had listed."""
         self.spark.sql(f"ALTER TABLE {self.name} {clause}")
 
-    def _folders_of(self, days: Iterable[Day], layout: Journal) -> list[str]:
-        rewritten = layout.entry.get("folders", {})
-        names = (day or NULL_PARTITION for day in days)
-        return [rewritten.get(name, f"{self.location}/date={name}") for name in names]
+    def _folders_of(self, days: Iterable[Day], layout: Journal) -> dict[Day, str]:
+        moved = layout.entry.get("folders", {})
+        return {day: moved.get(_name(day), _date_folder(self.location, day)) for day in days}
 
     def _size_of(self, folders: Iterable[str]) -> int:
         present = (folder for folder in folders if storage.exists(self.spark, folder))

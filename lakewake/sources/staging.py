@@ -72,5 +72,5 @@ class Staging:
 
     def _replace(self, name: str, messages: DataFrame, **how) -> dict:
         return storage.write_rows(
-            messages, f"{self.folder}/{name}", replace=True, options=storage.NO_DICTIONARIES, **how
+            messages, f"{self.folder}/{name}", replace=True, options=storage.HANDOVER_FILES, **how
         )

@@ -82,7 +82,7 @@ class FolderTopic:
                 "msg_time_type": F.lit(_LOG_APPEND_TIME),
             }
         ).select(*MESSAGE.names, *extra_columns)
-        return storage.write_rows(messages, self.folder, options=storage.NO_DICTIONARIES)["rows"]
+        return storage.write_rows(messages, self.folder, options=storage.HANDOVER_FILES)["rows"]
 
     def forward(self, messages: DataFrame) -> None:
         origin = [f"source_{name}" for name in POSITION]

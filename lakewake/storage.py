@@ -7,11 +7,12 @@ All deleting and overwriting goes through this module, which allows it only insi
 import atexit
 import logging
 import posixpath
+import secrets
 import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,9 @@ from lakewake.small_tables import small_table
 
 log = logging.getLogger(__name__)
 
-# Writer options for values that hardly ever repeat, such as message bytes.
-NO_DICTIONARIES = {"parquet.enable.dictionary": False}
+# Writer options for files that are read once, by the next step. Small row groups let that step use
+# more tasks than wrote them, and dictionaries would cost more time than they save.
+HANDOVER_FILES = {"parquet.block.size": 8 * 2**20, "parquet.enable.dictionary": False}
 
 # Looked up in one call to the JVM, where attribute access would take one for each dot.
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
@@ -124,28 +126,28 @@ def publish(spark: SparkSession, own_path: str, target: str) -> None:
         raise FileExistsError(target)
 
 
+def publish_files(spark: SparkSession, own_folder: str, target_folder: str) -> None:
+    """Move the finished files of ``own_folder`` in beside those of ``target_folder``."""
+    ensure_folder(spark, target_folder)
+    files, located = _locate(spark, own_folder)
+    for status in files.listStatus(located):
+        name = status.getPath().getName()
+        publish(spark, f"{own_folder}/{name}", f"{target_folder}/{name}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see whole or not at all. It must not exist yet."""
-    drafts = make_folder(spark, "_draft", posixpath.dirname(path))
-    try:
+    with scratch_folder(spark, "_draft", posixpath.dirname(path)) as drafts:
         files, draft = _locate(spark, f"{drafts}/text")
-        stream = files.create(draft, False)
-        try:
+        with closing(files.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         publish(spark, f"{drafts}/text", path)
-    finally:
-        discard(spark, drafts)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     files, located = _locate(spark, path)
-    stream = files.open(located)
-    try:
+    with closing(files.open(located)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def read_rows(spark: SparkSession, schema: StructType, folder: str) -> DataFrame:
@@ -174,8 +176,11 @@ def write_rows(
     if replace:
         mode = "overwrite" if made_here(folder) else "errorifexists"
     figures = [F.expr(f"{sql} AS {name}") for name, sql in {"rows": "count(*)", **metrics}.items()]
+    # A commit publishes all task output filed under its attempt number. With the default of 0,
+    # that would include whatever a killed writer has left in the folder.
+    own_attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
     observation = Observation()
-    rows.observe(observation, *figures).write.options(**(options or {})).parquet(
+    rows.observe(observation, *figures).write.options(**own_attempt, **(options or {})).parquet(
         folder, mode=mode, partitionBy=list(partition_by) or None, compression="snappy"
     )
     return observation.get
@@ -199,9 +204,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+def scratch_folder(spark: SparkSession, label: str, parent: str | None = None) -> Iterator[str]:
     """A folder for intermediate tables, deleted when the block ends."""
-    folder = make_folder(spark, label)
+    folder = make_folder(spark, label, parent)
     try:
         yield folder
     finally:

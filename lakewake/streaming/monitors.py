@@ -62,7 +62,7 @@ class LagEpisodes(StreamJob):
 
     def _revise(self, batch: DataFrame, batch_id: int) -> None:
         history = f"{self.folder}/readings"
-        if not storage.write_rows(batch, history)["rows"]:
+        if not storage.write_rows(batch.distinct(), history)["rows"]:
             return
         with storage.scratch_table(self.spark, self._reopened(batch), "reopened") as reopened:
             (horizon,) = reopened.selectExpr("string(min(since))").first()

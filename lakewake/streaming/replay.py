@@ -52,10 +52,12 @@ def replay(
     with storage.scratch_folder(spark, "replay") as folder:
         waiting, inbox = f"{folder}/waiting", storage.make_folder(spark, "inbox", folder)
         portioned = timed.withColumn("portion", F.expr(portion)).drop("_arrival")
-        storage.write_rows(portioned, waiting, partition_by=["portion"])
+        storage.write_rows(
+            portioned, waiting, partition_by=["portion"], options=storage.HANDOVER_FILES
+        )
         state_partitions = _state_partitions(spark, waiting)
 
-        stream = _file_stream(spark, inbox, rows.schema, max_bytes_per_batch)
+        stream = _file_stream(spark, f"{inbox}/*", rows.schema, max_bytes_per_batch)
         for number in range(1, portions + 1):
             if storage.exists(spark, f"{waiting}/portion={number}"):
                 storage.publish(spark, f"{waiting}/portion={number}", f"{inbox}/{number}")
@@ -67,8 +69,7 @@ def _file_stream(
     spark: SparkSession, path: str, schema: StructType, max_bytes_per_batch: int | None
 ) -> DataFrame:
     limit = max_bytes_per_batch or _BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", limit)
-    return reader.parquet(path, recursiveFileLookup=True)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit).parquet(path)
 
 
 def _state_partitions(spark: SparkSession, path: str) -> int:

@@ -50,6 +50,19 @@ def test_a_date_filter_touches_no_other_folder(lake):
     assert values(first_day, "kafka_offset") == [0]
 
 
+@pytest.mark.parametrize("compacted", [False, True])
+def test_an_append_does_not_publish_what_a_killed_writer_left_behind(lake, compacted):
+    append(lake, *CHANGES[:1] * (1 + compacted))
+    maintenance.compact(lake)
+    # Where the file of a finished task waits until its whole job commits.
+    waiting = local(lake.location) / "_temporary/0/task_1_0001_m_000000/date=2024-03-02"
+    waiting.mkdir(parents=True)
+    shutil.copyfile(data_files(lake)[0], waiting / "part-0.parquet")
+
+    append(lake, CHANGES[1])
+    assert offsets(lake) == [0, 1]
+
+
 def test_a_compacted_date_takes_more_rows_and_is_found_by_a_new_catalog(spark, lake):
     append(lake, *CHANGES)
     append(lake, *CHANGES[::2])
