@@ -12,6 +12,8 @@ from lakewake.concurrency import side_by_side
 from lakewake.operators.state import live_rows
 
 _ACTIVITY = {"views": "view", "carts": "cart", "purchases": "purchase"}
+# Into how many rows a distinct point is split on average.
+_ROWS_PER_POINT = 20
 
 
 def segment_users(changes: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
@@ -25,13 +27,28 @@ def segment_users(changes: DataFrame, segments: int = 5, starts: int = 3) -> Dat
     users = storage.save_table(live.groupBy("user_id").agg(*counts), "user_activity")
     point = array_to_vector(F.array(*map(F.log1p, _ACTIVITY))).alias("features")
 
-    distinct = users.groupBy(*_ACTIVITY).count().sortWithinPartitions(*_ACTIVITY)
-    points = storage.checkpoint(distinct.select(point, "count"))
+    points = storage.checkpoint(_weighted_points(users).select(point, "weight"))
     if points.isEmpty():
         return users.withColumn("segment", F.lit(0))
 
-    learner = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=50)
+    learner = KMeans(k=segments, weightCol="weight", predictionCol="segment", maxIter=50)
     fits = (partial(learner.copy({learner.seed: seed}).fit, points) for seed in range(starts))
     models = side_by_side(changes.sparkSession, *fits)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(users.select("*", point)).drop("features")
+
+
+def _weighted_points(users: DataFrame) -> DataFrame:
+    """The distinct activity counts, with weights that add up to their users.
+
+    Spark ignores weights when it picks the first centres, and would spend one on a single extreme
+    account. A common point is therefore split into many rows, each with a part of its weight.
+    """
+    distinct = users.groupBy(*_ACTIVITY).count()
+    points, total = distinct.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
+    users_per_row = max(1, total // max(_ROWS_PER_POINT * points, 1))
+    return (
+        distinct.sortWithinPartitions(*_ACTIVITY)
+        .withColumn("parts", F.expr(f"int(ceil(count / {users_per_row}))"))
+        .withColumn("weight", F.expr("explode(array_repeat(count / parts, parts))"))
+    )

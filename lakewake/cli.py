@@ -104,6 +104,7 @@ def _parser() -> Parser:
     option = add(commands.plan, _output, epilog=_listing(PLANS))
     option("name", choices=PLANS, metavar="NAME")
     option("--data-dir", required=True)
+    option("--set", action="append", type=_setting, default=[], metavar="PARAMETER=VALUE")
     return parser
 
 

@@ -3,8 +3,10 @@
 A command returns its exit status, or None for success.
 """
 
+import inspect
 import random
 from argparse import Namespace as Options
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,6 +52,9 @@ LAKE_REPORTS = {
     "user_segments": segments.segment_users,
 }
 
+# How the text given for a plan's parameter is read, by the parameter's type.
+_PARSERS = {str: str, int: int, int | None: int, date: date.fromisoformat}
+
 
 def create(spark: SparkSession, options: Options) -> None:
     """Create the source table and its progress table in a database."""
@@ -166,7 +171,13 @@ def purge(spark: SparkSession, options: Options) -> None:
 
 def plan(spark: SparkSession, options: Options) -> None:
     """Run a plan over a folder of Parquet tables."""
-    _present(PLANS[options.name](spark, options.data_dir), options)
+    function, given = PLANS[options.name], dict(options.set)
+    optional = list(inspect.signature(function).parameters.values())[2:]
+    parsers = {each.name: _PARSERS[each.annotation] for each in optional}
+    if unknown := given.keys() - parsers.keys():
+        raise SystemExit(f"{options.name} takes {sorted(parsers)}, not {sorted(unknown)}")
+    arguments = {name: parsers[name](text) for name, text in given.items()}
+    _present(function(spark, options.data_dir, **arguments), options)
 
 
 def _present(result: DataFrame, options: Options) -> None:

@@ -17,7 +17,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewake import storage
 from lakewake.concurrency import side_by_side
 from lakewake.feed import SHOP_EVENTS, Feed
 from lakewake.operators.messages import (

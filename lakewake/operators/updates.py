@@ -89,12 +89,11 @@ def _apply_in_passes(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """Work through the runs of the few rows that have many, until no request can move a price.
 
     That point comes early in a long sequence: repeated rounding wears a price down to a few cents,
-    which no factor changes any more.
+    which no factor changes any more, or it grows until every further request is skipped.
     """
-    settled = (
-        f"step_count IS NULL OR ({_repriced('price', 'least_factor')} <=> price"
-        f" AND {_repriced('price', 'greatest_factor')} <=> price)"
-    )
+    least, greatest = (_repriced("price", factor) for factor in ("least_factor", "greatest_factor"))
+    all_apply = f"{least} <=> price AND {greatest} <=> price"
+    none_applies = f"step_count IS NULL OR (least_factor > 0 AND {least} IS NULL)"
     last_run = runs.agg(F.max(SLICE)).first()[0] or 0
     for run_no in range(1, last_run + 1):
         rows = checkpoint(_apply_run(rows, runs.where(f"{SLICE} = {run_no}")))
@@ -106,10 +105,11 @@ def _apply_in_passes(rows: DataFrame, runs: DataFrame) -> DataFrame:
             F.expr(f"max_by(last_type, {SLICE}) AS last_type"),
         )
         pending = rows.join(ahead, "id", "left")
-        if pending.where(f"NOT ({settled})").isEmpty():
+        if pending.where(f"NOT ({all_apply} OR {none_applies})").isEmpty():
+            applied = f"step_count > 0 AND {all_apply}"
             finished = {
-                "event_type": F.coalesce("last_type", "event_type"),
-                "updates_applied": F.expr("updates_applied + coalesce(step_count, 0)"),
+                "event_type": F.expr(f"if({applied}, last_type, event_type)"),
+                "updates_applied": F.expr(f"updates_applied + if({applied}, step_count, 0)"),
             }
             return pending.withColumns(finished).select(*rows.columns)
     return rows

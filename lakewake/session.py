@@ -11,6 +11,9 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than planning a short job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every batch runs the same few hundred generated classes. These two keep them compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

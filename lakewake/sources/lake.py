@@ -25,6 +25,12 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # A partition's date is handled as text, because a damaged clock can lie outside Python's years.
 Day = str | None
 
+# These columns hardly ever repeat a value, so building dictionaries for them only costs time.
+_WRITER_OPTIONS = {
+    f"parquet.enable.dictionary#{name}": False
+    for name in ("id", "event_time", "ts_ms", "kafka_offset")
+}
+
 _current_database_lock = threading.Lock()
 
 
@@ -283,5 +289,7 @@ class LakeTable:
     @staticmethod
     def _write_dates(dated: DataFrame, folder: str) -> Extent:
         names = f"collect_set(coalesce(string(date), '{NULL_PARTITION}'))"
-        written = storage.write_rows(dated, folder, partition_by=["date"], names=names)
+        written = storage.write_rows(
+            dated, folder, partition_by=["date"], options=_WRITER_OPTIONS, names=names
+        )
         return Extent(written["rows"], [_day(name) for name in written["names"]])

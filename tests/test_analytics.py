@@ -12,7 +12,9 @@ from lakewake.analytics.baskets import frequent_sets
 from lakewake.analytics.conversion import score_carts
 from lakewake.analytics.estimates import dominant_values
 from lakewake.analytics.navigation import page_rank
+from lakewake.analytics.segments import segment_users
 from lakewake.operators.state import live_rows
+from lakewake.schemas import CHANGE_ORDER
 from lakewake.small_tables import small_table
 from lakewake.sources.tables import read_table
 from lakewake.storage import save_table
@@ -64,6 +66,21 @@ def test_dominant_values_stand_out_from_far_more_values_than_are_tracked(spark):
     assert (value, estimate) == (-1, pytest.approx(4000, abs=400))
 
 
+def test_one_extreme_account_does_not_get_a_segment_to_itself(spark):
+    ordinary = spark.range(20_000).selectExpr("id", "if(id < 300, id, id % 8) + 1 AS events")
+    guest = spark.range(-1, 0).selectExpr("id", "100000 AS events")
+    events = ordinary.union(guest).selectExpr("id AS user_id", "explode(sequence(1, events)) step")
+    changes = events.selectExpr(
+        "user_id * 1000000 + step AS id",
+        "user_id",
+        "'view' AS event_type",
+        "'c' AS op",
+        *(f"0 AS {name}" for name in CHANGE_ORDER),
+    )
+    sizes = values(segment_users(changes).groupBy("segment").count(), "count")
+    assert len(sizes) == 5 and min(sizes) > 1 and max(sizes) < sum(sizes) / 2
+
+
 def test_a_cart_is_scored_without_any_later_event(spark, dataset_named):
     changes = read_table(spark, dataset_named("sf0.01").folder, "lake_events")
     events = save_table(live_rows(changes), "events")

@@ -51,6 +51,14 @@ def test_a_plan_is_run_by_name(spark, tmp_path, data_dir):
     assert values(spark.read.parquet(f"{tmp_path}/result"), "start_offset") == [-2] * 6
 
 
+def test_a_plan_takes_its_own_parameters_and_no_others(spark, tmp_path, dataset_named):
+    sample = f"plan sample_source_rows --data-dir {dataset_named('sf0.001').folder}"
+    run(f"{sample} --set size=3 --output {tmp_path}/result")
+    assert spark.read.parquet(f"{tmp_path}/result").count() == 3
+    with pytest.raises(SystemExit, match="takes .*seed.*size"):
+        run(f"{sample} --set rows=3")
+
+
 def test_envelopes_are_published_ingested_recovered_and_reported(
     spark, tmp_path, data_dir, dataset_named
 ):

@@ -118,3 +118,10 @@ def test_a_very_long_sequence_of_updates_ends_early_once_the_price_is_worn_down(
         (2, None, "type 2999", 1500),
         (3, None, None, 0),
     ]
+
+
+def test_a_very_long_sequence_of_rises_ends_early_once_the_price_would_overflow(tiny_slices):
+    requests = [(at, 1, Decimal("1.1000"), f"type {at}") for at in range(1500)]
+    rows = frame_of(tiny_slices, SOURCE_ROW, [{"id": 1, "price": Decimal(80_000_000)}])
+    updated = apply_requests(rows, small_table(tiny_slices, requests, UPDATE_REQUEST))
+    assert values(updated, "price", "event_type", "updates_applied") == [(96_800_000, "type 1", 2)]
