@@ -43,14 +43,15 @@ def frequent_sets(
         sizes = items.groupBy("basket").count()
         support = max(min_baskets, ceil(sizes.count() * min_share))
         largest = sizes.orderBy(F.desc("count"), "basket").limit(min(support - 1, _MAX_SET_ASIDE))
-        occurrences = _frequent_products(items, [row.basket for row in largest.collect()], support)
+        frequent = _frequent_products(items, [row.basket for row in largest.collect()], support)
+        occurrences = _merge_equal_baskets(storage.save_table(frequent, "frequent", scratch))
 
         found = []
         for _ in range(2, max_size + 1):
             parents = storage.save_table(occurrences, "parents", scratch)
             candidates = storage.save_table(_grow(parents), "candidates", scratch)
             counts = candidates.groupBy("prefix", "last").agg(
-                F.expr("count(*) + bit_count(max(mask)) AS baskets")
+                F.expr("sum(copies) + bit_count(max(mask)) AS baskets")
             )
             found.append(storage.save_table(counts.where(f"baskets >= {support}"), "product_sets"))
             occurrences = lookup(candidates, found[-1], ["prefix", "last"], "left_semi")
@@ -77,6 +78,25 @@ def _frequent_products(items: DataFrame, set_aside: list[str], support: int) ->
     return ordinary.selectExpr("basket", "'' AS prefix", "product_id AS last", "mask")
 
 
+def _merge_equal_baskets(products: DataFrame) -> DataFrame:
+    """Let one basket stand for all its ``copies``, so that their sets are formed only once.
+
+    Baskets are compared by their contents if they fit one block. A larger one stands for itself.
+    """
+    sizes = products.groupBy("basket").count().where("count > 1")
+    sized = lookup(products, sizes, ["basket"])
+    small = (
+        sized.where(f"count <= {_BLOCK_SETS}")
+        .groupBy("basket")
+        .agg(F.expr("sort_array(collect_list(struct(prefix, last, mask))) AS contents"))
+        .groupBy("contents")
+        .agg(F.expr("min(basket) AS basket"), F.expr("count(*) AS copies"))
+        .selectExpr("basket", "inline(contents)", "copies")
+    )
+    large = sized.where(f"count > {_BLOCK_SETS}").selectExpr(*products.columns, "1L AS copies")
+    return small.unionByName(large)
+
+
 def _grow(sets: DataFrame) -> DataFrame:
     """Combine the sets of a basket that share a prefix. A large family is split over many tasks."""
     family = ["basket", "prefix"]
@@ -87,7 +107,7 @@ def _grow(sets: DataFrame) -> DataFrame:
         .selectExpr(*family, f"int(ceil(count / {_BLOCK_SETS})) AS blocks")
     )
     members = lookup(sets, blocks, family)
-    lower = members.selectExpr(*family, "pmod(hash(last), blocks) AS block", "last", "mask")
+    lower = members.selectExpr(*sets.columns, "pmod(hash(last), blocks) AS block")
     upper = members.selectExpr(
         *family, "explode(sequence(0, blocks - 1)) AS block", "last AS added", "mask AS added_mask"
     )
@@ -96,6 +116,10 @@ def _grow(sets: DataFrame) -> DataFrame:
         .join(upper, [*family, "block"])
         .where("last < added")
         .selectExpr(
-            "basket", "concat(prefix, last, ',') prefix", "added last", "mask & added_mask mask"
+            "basket",
+            "concat(prefix, last, ',') AS prefix",
+            "added AS last",
+            "mask & added_mask AS mask",
+            "copies",
         )
     )

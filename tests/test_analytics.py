@@ -3,6 +3,7 @@
 from datetime import date
 from fractions import Fraction
 from itertools import combinations
+from math import comb
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,6 +60,13 @@ def test_large_equal_baskets_are_combined_block_by_block(spark):
     assert found.count() == found.distinct().count() == 600 * 599 // 2
 
 
+def test_many_copies_of_a_basket_form_its_sets_only_once(spark):
+    copies = spark.range(200_000).selectExpr("string(id DIV 20) AS basket", "id % 20 AS product_id")
+    found = frequent_sets(copies).groupBy("set_size", "baskets").count()
+    wanted = [(size, 10_000, comb(20, size)) for size in (2, 3, 4)]
+    assert values(found, "set_size", "baskets", "count") == wanted
+
+
 def test_dominant_values_stand_out_from_far_more_values_than_are_tracked(spark):
     key = "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 201 = 1 THEN -2 ELSE id END AS key"
     rows = spark.range(400_000).selectExpr(key)
