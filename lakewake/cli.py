@@ -8,16 +8,20 @@ from datetime import date
 
 from lakewake import commands
 from lakewake.feed import SHOP_EVENTS
-from lakewake.jobs.ingest import IngestJob
+from lakewake.jobs.ingest import IngestJob, RunInProgress
 from lakewake.jobs.load import DEFAULT_BATCH_SIZE
 from lakewake.jobs.maintenance import DEFAULT_ROWS_PER_FILE
 from lakewake.jobs.update import DEFAULT_SAMPLE_SIZE
 from lakewake.operators.monitoring import LAG_LIMIT_BYTES
 from lakewake.plans.catalog import PLANS
 from lakewake.session import build_session
+from lakewake.sources.journal import ConcurrentChange
 from lakewake.sources.lake import DEFAULT_DATABASE
+from lakewake.sources.registry import UnknownSchema
 from lakewake.streaming.job import EVERY_MINUTE
 
+log = logging.getLogger(__name__)
+
 Parser = argparse.ArgumentParser
 
 
@@ -26,7 +30,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("lakewake").setLevel(logging.INFO)
     spark = build_session("lakewake", options.master, options.metastore, dict(options.conf))
-    return options.command(spark, options) or 0
+    try:
+        return options.command(spark, options) or 0
+    except (RunInProgress, ConcurrentChange, UnknownSchema) as refusal:
+        log.error("%s", refusal)
+        return 1
 
 
 def _parser() -> Parser:
@@ -67,6 +75,8 @@ def _parser() -> Parser:
     option("readings", help="JDBC URL of a PostgreSQL database, or a Parquet table of readings")
     option("--limit", type=int, default=LAG_LIMIT_BYTES, metavar="BYTES")
 
+    add(commands.register, _table, _feed)
+
     option = add(commands.snapshot, _source, _table, _feed)
     option("--topic-folder", required=True)
 
@@ -75,6 +85,9 @@ def _parser() -> Parser:
     option("--topic-folder", required=True)
     option("--quarantine", required=True, help="folder for the envelopes that cannot be used")
 
+    option = add(commands.repair, _source, _table, _feed, _lake)
+    option("--topic-folder", required=True)
+
     option = add(commands.ingest, _topic, _table, _feed, _lake)
     option("--backfill", action="store_true", help="reread the topic and fill the lake's holes")
     option("--lease", type=float, default=IngestJob.lease_seconds, metavar="SECONDS")
@@ -138,6 +151,10 @@ def _table(parser: Parser) -> None:
 def _feed(parser: Parser) -> None:
     parser.add_argument("--registry", required=True, help="registry URL, or its Parquet table")
     parser.add_argument("--schema-id", type=int, default=SHOP_EVENTS.value_schema_id)
+    parser.add_argument("--key-schema-id", type=int, default=SHOP_EVENTS.key_schema_id)
+    parser.add_argument(
+        "--partitions", type=int, default=SHOP_EVENTS.partitions, help="how many to publish to"
+    )
 
 
 def _lake(parser: Parser) -> None:

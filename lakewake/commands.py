@@ -10,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakewake import storage
 from lakewake.analytics import accounts, estimates, journeys, reports, segments
 from lakewake.feed import Feed
 from lakewake.jobs import capture, maintenance
@@ -23,7 +24,7 @@ from lakewake.schemas import CHANGE_ENVELOPE, LAKE_ROW, SLOT_SAMPLE, UPDATE_REQU
 from lakewake.sources.csv_file import read_csv_lines
 from lakewake.sources.database import SourceDatabase
 from lakewake.sources.lake import LakeTable
-from lakewake.sources.registry import HttpRegistry, Registry, TableRegistry
+from lakewake.sources.registry import HttpRegistry, Registry, TableRegistry, first_entries
 from lakewake.sources.source_store import Source, SourceStore
 from lakewake.sources.topics import FolderTopic, KafkaTopic
 from lakewake.streaming.landing import StreamingIngest
@@ -100,6 +101,11 @@ def lag(spark: SparkSession, options: Options) -> int:
     return 1
 
 
+def register(spark: SparkSession, options: Options) -> None:
+    """Write a new registry table that holds the feed's key and value schema."""
+    first_entries(spark, _feed(options)).write.parquet(options.registry)
+
+
 def snapshot(spark: SparkSession, options: Options) -> None:
     """Publish every source row as a snapshot read to a topic kept in a folder."""
     _publish(spark, options, capture.snapshot(_source(spark, options).rows()), order="id")
@@ -112,6 +118,14 @@ def publish(spark: SparkSession, options: Options) -> None:
     _publish(spark, options, changes, order="record_no")
 
 
+def repair(spark: SparkSession, options: Options) -> None:
+    """Publish the changes that bring the lake back in line with the source. Ingest first."""
+    landed = _declared_lake(spark, options).read()
+    changes = capture.drift_repairs(_source(spark, options).rows(), landed)
+    with storage.scratch_table(spark, changes, "repairs") as stored:
+        _publish(spark, options, stored, order="id")
+
+
 def ingest(spark: SparkSession, options: Options) -> None:
     """Land the topic's new messages in the lake, once. Meant to be called by a scheduler."""
     topic, outputs = _ingest_ends(spark, options)
@@ -198,7 +212,12 @@ def _publish(spark: SparkSession, options: Options, changes: DataFrame, order: s
 
 
 def _feed(options: Options) -> Feed:
-    return Feed(source_table=options.table, value_schema_id=options.schema_id)
+    return Feed(
+        source_table=options.table,
+        key_schema_id=options.key_schema_id,
+        value_schema_id=options.schema_id,
+        partitions=options.partitions,
+    )
 
 
 def _registry(spark: SparkSession, options: Options) -> Registry:

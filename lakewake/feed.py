@@ -25,6 +25,10 @@ class Feed:
     def dead_letter_topic(self) -> str:
         return f"{self.topic}.dlq"
 
+    @property
+    def key_subject(self) -> str:
+        return f"{self.topic}-key"
+
     @property
     def value_subject(self) -> str:
         """The registry subject that lists every version of the value schema."""

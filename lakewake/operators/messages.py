@@ -11,7 +11,7 @@ from lakewake.functions.avro import decode_record, encode_record
 from lakewake.functions.frames import framed, has_magic_byte, payload_of, schema_id_of
 from lakewake.functions.times import day_of, epoch_micros, from_epoch_micros
 from lakewake.operators.ordered import OrderedGroups, running_count
-from lakewake.schemas import LAKE_ROW, MESSAGE, POSITION, WIRE_RECORD
+from lakewake.schemas import LAKE_ROW, MESSAGE, POSITION, WIRE_KEY, WIRE_RECORD
 from lakewake.small_tables import small_table
 
 # Where a message can go. The header decides between the first three; a valid message then either
@@ -26,8 +26,6 @@ ROUTE_COUNTS = {
     f"{route}_count": f"count_if(route = '{route}')" for route in (VALID, DEAD_LETTER, UNREADABLE)
 }
 
-_ONLY_ID = WIRE_RECORD[:1]
-
 
 def split_frames(messages: DataFrame) -> DataFrame:
     """Add the ``schema_id`` and ``payload`` of each value; both are null without a header."""
@@ -72,7 +70,7 @@ def undecodable_messages(frames: DataFrame, writers: Mapping[int, str]) -> DataF
 
     This walks through the payloads again, which costs less than keeping all decoded rows.
     """
-    checked = _with_record(frames, writers, _ONLY_ID)
+    checked = _with_record(frames, writers, WIRE_KEY)
     return checked.where("record IS NULL").select(*MESSAGE.names, "schema_id")
 
 
@@ -95,7 +93,7 @@ def frame_faults(
         .when(F.isnull("record"), UNDECODABLE)
     )
     return (
-        _with_record(split_frames(messages), {pinned_id: pinned_schema}, _ONLY_ID)
+        _with_record(split_frames(messages), {pinned_id: pinned_schema}, WIRE_KEY)
         .select(*MESSAGE.names, "schema_id", reason.alias("reason"))
         .where("reason IS NOT NULL")
     )
@@ -106,7 +104,7 @@ def key_faults(messages: DataFrame, feed: Feed, writers: Mapping[int, str]) -> D
 
     def record_in(part: str, schema_id: int) -> Column:
         schema = {schema_id: writers[schema_id]}
-        return decode_record(schema_id_of(part), payload_of(part), schema, _ONLY_ID)
+        return decode_record(schema_id_of(part), payload_of(part), schema, WIRE_KEY)
 
     fault = """
         CASE WHEN msg_key IS NULL THEN 'no_key'

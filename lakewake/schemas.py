@@ -68,6 +68,7 @@ CHANGE_ENVELOPE = struct_of(
 
 # On the wire, event_time is in epoch microseconds and the capture metadata is prefixed.
 WIRE_RECORD = struct_of(_event_row(LongType(), DoubleType()), __op=StringType(), __ts_ms=LongType())
+WIRE_KEY = struct_of(id=LongType())
 REGISTRY_ENTRY = struct_of(
     schema_id=LongType(), subject=StringType(), schema_version=IntegerType(), response=StringType()
 )

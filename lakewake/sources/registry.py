@@ -7,10 +7,13 @@ from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import urlopen
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lakewake.small_tables import collect_small
+from lakewake.feed import Feed
+from lakewake.schemas import REGISTRY_ENTRY, WIRE_KEY, WIRE_RECORD
+from lakewake.small_tables import collect_small, small_table
 
 _MAX_SCHEMAS = 100_000
 
@@ -32,6 +35,25 @@ def schema_text(response: Column | str) -> Column:
     return F.get_json_object(response, "$.schema")
 
 
+def first_entries(spark: SparkSession, feed: Feed) -> DataFrame:
+    """The registry table with which a new feed starts: its key schema and its value schema."""
+    entries = [
+        (feed.key_schema_id, feed.key_subject, 1, _answer("Key", WIRE_KEY)),
+        (feed.value_schema_id, feed.value_subject, 1, _answer("Value", WIRE_RECORD)),
+    ]
+    return small_table(spark, entries, REGISTRY_ENTRY)
+
+
+def _answer(name: str, record: StructType) -> str:
+    """The registry's answer for a record in which every field but the key may be null."""
+    kinds = {field.name: field.dataType.typeName() for field in record}
+    fields = [
+        {"name": field, "type": kind if field in WIRE_KEY.names else ["null", kind]}
+        for field, kind in kinds.items()
+    ]
+    return json.dumps({"schema": json.dumps({"type": "record", "name": name, "fields": fields})})
+
+
 @dataclass(frozen=True)
 class TableRegistry:
     """A registry held in a table of schema_id, subject, schema_version and response."""

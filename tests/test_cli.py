@@ -1,7 +1,9 @@
 import pytest
 
 from lakewake.cli import main
+from lakewake.operators.state import reconcile
 from lakewake.schemas import POSITION
+from lakewake.sources.source_store import SourceStore
 from tests.support import expected
 from tests.support.rows import assert_same_rows, csv_line, dicts, values
 
@@ -83,6 +85,28 @@ def test_envelopes_are_published_ingested_recovered_and_reported(
     assert_same_rows(dicts(spark.read.parquet(f"{tmp_path}/state")), expected.live(dicts(landed)))
 
 
+def test_a_repair_carries_edits_that_the_feed_missed_into_the_lake(spark, tmp_path, caplog):
+    (tmp_path / "events.csv").write_text("\n".join(["header", *map(csv_line, range(5))]))
+    source, registry = f"--source {tmp_path}/source", f"--registry {tmp_path}/registry"
+    topic = f"--topic-folder {tmp_path}/topic {registry}"
+    lake = f"--warehouse {tmp_path}/warehouse --database shop_with_drift"
+    run(f"register {registry}")
+    run(f"load {tmp_path}/events.csv {source}")
+    assert run(f"snapshot {source} {topic} --schema-id 8") == 1
+    assert "no schema with id 8" in caplog.text
+    run(f"snapshot {source} {topic}")
+    run(f"ingest {topic} {lake}")
+
+    run(f"reset {source}")
+    run(f"load {tmp_path}/events.csv {source} --batch-size 3 --max-batches 1")
+    run(f"update {source} --rows 1 --seed 1")
+    run(f"repair {source} {topic} {lake}")
+    run(f"ingest {topic} {lake}")
+    landed = spark.table("shop_with_drift.f_events")
+    assert values(landed, "op") == [*"dd", *"rrrrr", "u"]
+    assert reconcile(SourceStore(spark, f"{tmp_path}/source").rows(), landed).isEmpty()
+
+
 def test_the_lag_command_fails_only_if_a_slot_is_behind(dataset_named):
     readings = f"{dataset_named('sf0.001').folder}/slot_samples.parquet"
     assert (run(f"lag {readings}"), run(f"lag {readings} --limit {2**62}")) == (1, 0)

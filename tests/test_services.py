@@ -13,10 +13,12 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
+from lakewake.feed import SHOP_EVENTS
+from lakewake.functions.avro import record_fields
 from lakewake.operators.offsets import OffsetRange, offsets_option
 from lakewake.schemas import MESSAGE
 from lakewake.sources import registry as registry_module
-from lakewake.sources.registry import HttpRegistry, UnknownSchema
+from lakewake.sources.registry import HttpRegistry, TableRegistry, UnknownSchema, first_entries
 from lakewake.sources.topics import KafkaTopic
 from tests.support import wire
 from tests.support.rows import dicts, frame_of, message
@@ -81,6 +83,12 @@ def test_the_broker_is_asked_for_a_fixed_range_and_given_unchanged_messages(spar
     assert sent.read_text() == repr(("events", b"\xff", origin))
 
 
+def test_a_new_registry_describes_the_bytes_that_the_feed_already_uses(spark, dataset_named):
+    in_use = dataset_named("sf0.001").schemas()
+    for number, schema in TableRegistry(first_entries(spark, SHOP_EVENTS)).schemas(6, 7).items():
+        assert record_fields(schema) == record_fields(in_use[number])
+
+
 def test_the_registry_client_follows_the_service_paths(tmp_path):
     (tmp_path / "schemas/ids").mkdir(parents=True)
     (tmp_path / "schemas/ids/7").write_text(json.dumps({"schema": wire.SCHEMAS[7]}))

@@ -43,6 +43,7 @@ def deliver(spark):
 def test_a_repeated_batch_lands_and_refuses_nothing_twice(folder, lake, registry, deliver):
     outputs = Outputs.under(folder, lake)
     job = StreamingIngest(folder, registry, outputs)
+    # Made-up messages, one for each route.
     contents = [insert(1), wire.header(3), None, wire.header(7)]
     deliver(job, MESSAGE, [message(*each) for each in enumerate(contents)], twice=True)
 

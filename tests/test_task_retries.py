@@ -25,6 +25,7 @@ def unreliable(rows):
 
 
 def test_an_ingest_lands_and_counts_each_message_once(spark, folder, lake, registry):
+    # Made-up messages: two good ones, one of another schema and one without a value.
     contents = [insert(1), wire.header(3), insert(2, days_later=1), None]
     messages = frame_of(spark, MESSAGE, (message(*each) for each in enumerate(contents)))
     outputs = Outputs.under(folder, lake)
