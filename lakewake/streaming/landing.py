@@ -40,8 +40,8 @@ class BatchCounts:
 class StreamingIngest(StreamJob):
     """The ingest as a stream: each batch goes through the steps of the scheduled job.
 
-    A batch is noted in a journal before it writes anything. Only one that was begun before, and
-    the very first, which may follow a scheduled job, are checked against the outputs.
+    A batch is noted in a journal before it writes anything. Only one that was begun before is
+    checked against what the outputs already hold.
     """
 
     def __init__(self, folder: str, registry: Registry, outputs: Outputs, feed: Feed = SHOP_EVENTS):
@@ -64,14 +64,17 @@ class StreamingIngest(StreamJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         writers = self._registry.schemas(self._feed.value_schema_id)
-        self._outputs.lake.create()
         begun = Journal(self.spark, f"{self.folder}/batches")
+        if not begun.entry and self._outputs.lake.has_folder():
+            # Whatever filled the lake may already have refused some of the first messages.
+            begun.add({"batch_id": 0})
+        self._outputs.lake.create()
         return stream.writeStream.foreachBatch(partial(self._land, writers, begun))
 
     def _land(
         self, writers: Mapping[int, str], begun: Journal, batch: DataFrame, batch_id: int
     ) -> None:
-        may_be_stored = batch_id <= begun.entry.get("batch_id", 0)
+        may_be_stored = batch_id <= begun.entry.get("batch_id", -1)
         guard = OffsetRange.spanning(batch) if may_be_stored else None
         begun.add({"batch_id": batch_id})
 

@@ -5,9 +5,10 @@ from datetime import timedelta
 import pytest
 
 from lakewake import storage
-from lakewake.jobs.ingest import Outputs
+from lakewake.jobs.ingest import IngestJob, Outputs
 from lakewake.schemas import CSV_LINE, LAKE_ROW, MESSAGE, SLOT_SAMPLE
 from lakewake.small_tables import small_table
+from lakewake.sources.topics import TableTopic
 from lakewake.streaming.landing import BatchCounts, StreamingCsvLoad, StreamingIngest
 from lakewake.streaming.monitors import LagEpisodes
 from lakewake.streaming.replay import catch_up, replay
@@ -52,6 +53,17 @@ def test_a_repeated_batch_lands_and_refuses_nothing_twice(folder, lake, registry
     assert routes == list(enumerate(["lake", "dlq", "unreadable", "undecodable"]))
 
 
+def test_a_stream_that_takes_over_from_the_scheduled_job_repeats_nothing(
+    spark, folder, lake, registry, deliver
+):
+    outputs = Outputs.under(folder, lake)
+    handled = [message(0, insert(1)), message(1, wire.header(3))]
+    IngestJob(TableTopic(frame_of(spark, MESSAGE, handled)), registry, outputs, folder).run()
+    deliver(StreamingIngest(folder, registry, outputs), MESSAGE, [*handled, message(2, insert(2))])
+    routes = values(outputs.stored_positions(), "kafka_offset", "route")
+    assert routes == list(enumerate(["lake", "dlq", "lake"]))
+
+
 def test_a_late_event_merges_two_visits(spark, folder, deliver):
     def events(*minutes):
         return [change(at, at, user_id=1, event_time=minute(at)) for at in minutes]
