@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakewake.operators.skew import SLICE, slice_hot_groups, slice_rows
 from lakewake.small_tables import small_table
-from lakewake.storage import checkpoint
+from lakewake.storage import checkpoint, save_table
 
 # The struct of the keys lets null keys match in a join; the hash before it makes sorting cheap.
 _GROUP_HASH = "_group_hash"
@@ -123,6 +123,8 @@ class OrderedGroups:
         sliced = slice_hot_groups(rows, keys, order, like)
         if sliced is None:
             return cls(rows, keys, order)
+        # The summaries read the rows again, and must not compute the input again to do so.
+        sliced = save_table(sliced, "sliced")
         sliced = sliced.withColumns({_GROUP_HASH: F.xxhash64(*keys), _GROUP: F.struct(*keys)})
         return cls(sliced, keys, order, sliced.where(_IS_HOT))
 

@@ -1,16 +1,19 @@
 """Finding groups that are too large for one task, and spreading them over many.
 
 Hot groups are found in a small random sample. The sample decides only how the work is divided:
-every row is still processed, and results are the same whatever it finds.
+every row is still processed, and results are the same whatever it finds. What it finds is stored,
+so that every task, first try or retry, divides the work in the same way. There is no limit to the
+number of hot groups or of their slices.
 """
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakewake.functions.barrier import computed_once
-from lakewake.small_tables import small_table
 from lakewake.storage import checkpoint
 
 SLICE = "_slice"
@@ -18,10 +21,10 @@ SLICE = "_slice"
 SLICE_ROWS_SETTING = "spark.lakewake.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 
-# These bound everything that is collected or broadcast here. A group that is not among the
-# largest MAX_HOT_GROUPS holds under a ten-thousandth of the rows; past MAX_SLICES, slices grow.
-MAX_HOT_GROUPS = 10_000
-MAX_SLICES = 65_536
+# A group is cut into about this many parts at a time, and its parts again if they are still hot.
+FAN_OUT = 1024
+# No more groups or cuts than this are broadcast.
+MAX_BROADCAST_ENTRIES = 512 * FAN_OUT
 
 _SAMPLES_PER_SLICE = 16
 _SAMPLE_SEED = 1
@@ -32,40 +35,70 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
-def _sample_rate(rows_per_slice: float) -> float:
-    return min(1.0, _SAMPLES_PER_SLICE / rows_per_slice)
+def _samples_per_slice(spark: SparkSession) -> int:
+    return min(_SAMPLES_PER_SLICE, slice_rows(spark))
 
 
-def _plan_slices(rows: DataFrame, keys: Sequence[str]) -> tuple[dict[int, int], float]:
-    """The number of slices for each hot group, by the hash of its keys, and the rows per slice."""
-    wanted_rows = slice_rows(rows.sparkSession)
-    rate = _sample_rate(wanted_rows)
-    largest = (
-        rows.select(*keys)
-        .sample(rate, _SAMPLE_SEED)
-        .groupBy(F.xxhash64(*keys))
-        .count()
-        .where(f"count >= {2 * wanted_rows * rate}")
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_GROUPS)
-        .collect()
-    )
-    sizes = {group: sampled / rate for group, sampled in largest}
-    rows_per_slice = max(wanted_rows, sum(sizes.values()) / MAX_SLICES)
-    slices = {group: round(size / rows_per_slice) for group, size in sizes.items()}
-    return {group: count for group, count in slices.items() if count > 1}, rows_per_slice
+def _sample(rows: DataFrame) -> DataFrame:
+    spark = rows.sparkSession
+    return rows.sample(_samples_per_slice(spark) / slice_rows(spark), _SAMPLE_SEED)
+
+
+def _scattered(rows: DataFrame) -> Column:
+    """A hash that also spreads copies of one row. Unlike a random number, it survives a retry."""
+    return F.hash(F.spark_partition_id(), *rows.columns)
 
 
-def _hot_groups_table(spark: SparkSession, slices: dict[int, int]) -> DataFrame:
-    return F.broadcast(small_table(spark, slices.items(), "_key_hash bigint, _slices int"))
+class _HotTable(NamedTuple):
+    """A stored row for each hot ``_key_hash``, with its ``_slices`` and perhaps its ``_cuts``."""
 
+    rows: DataFrame
+    entries: int
+    most_entries: int
+    most_slices: int
 
-def _with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.withColumn("_key_hash", F.xxhash64(*keys))
+    @classmethod
+    def store(cls, rows: DataFrame, entries: str) -> "_HotTable":
+        figures = [f"sum({entries})", f"max({entries})", "max(_slices)"]
+        observation = Observation()
+        stored = checkpoint(rows.observe(observation, *map(F.expr, figures)))
+        return cls(stored, *(figure or 0 for figure in observation.get.values()))
+
+    def attach(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add this table's columns to ``rows``; they are null outside the hot groups."""
+        keyed = rows.withColumn("_key_hash", F.xxhash64(*keys))
+        if self.entries <= MAX_BROADCAST_ENTRIES:
+            return keyed.join(F.broadcast(self.rows), "_key_hash", "left")
+
+        # Only the largest groups are broadcast. Each of the others is then a small share of the
+        # rows, which a shuffled join can stream, while the largest pass through it scattered.
+        packed = self.rows.select("_key_hash", F.expr("struct(* EXCEPT (_key_hash)) AS _rest"))
+        largest = packed.orderBy(F.desc("_rest._slices"), "_key_hash").toDF("_key_hash", "_largest")
+        largest = largest.limit(MAX_BROADCAST_ENTRIES // self.most_entries)
+        lane = F.when(F.col("_largest").isNull(), 0).otherwise(_scattered(rows))
+        in_lane_zero = packed.withColumn("_lane", computed_once(F.lit(0)))
+        return (
+            keyed.join(F.broadcast(largest), "_key_hash", "left")
+            .withColumn("_lane", lane)
+            .join(in_lane_zero, ["_key_hash", "_lane"], "left")
+            .withColumn("_rest", F.coalesce("_largest", "_rest"))
+            .select(*keyed.columns, "_rest.*")
+        )
+
+
+def _hot_groups(sample: DataFrame, keys: Sequence[str]) -> _HotTable:
+    per_slice = _samples_per_slice(sample.sparkSession)
+    hot = (
+        sample.groupBy(F.xxhash64(*keys).alias("_key_hash"))
+        .count()
+        .where(f"count >= {2 * per_slice}")
+        .selectExpr("_key_hash", f"int(round(count / {per_slice})) AS _slices")
+    )
+    return _HotTable.store(hot, entries="1")
 
 
 def has_hot_groups(rows: DataFrame, keys: Sequence[str]) -> bool:
-    return bool(_plan_slices(rows, keys)[0])
+    return _hot_groups(_sample(rows.select(*keys)), keys).entries > 0
 
 
 def lookup(
@@ -81,20 +114,14 @@ def lookup(
     ``how`` is inner, left, left_semi or left_anti. The sample costs one more scan of ``many``,
     or of ``like``: a cheaper table in which the keys are at least as frequent.
     """
-    slices, _ = _plan_slices(many if like is None else like, keys)
-    if not slices:
+    hot = _hot_groups(_sample((many if like is None else like).select(*keys)), keys)
+    if not hot.entries:
         return many.join(few, list(keys), how)
 
-    hot = _hot_groups_table(many.sparkSession, slices)
-
-    def with_slices(rows: DataFrame) -> DataFrame:
-        return _with_key_hash(rows, keys).join(hot, "_key_hash", "left").fillna(1, ["_slices"])
-
-    # The task's number spreads copies of one row too. Unlike a random salt, it survives a retry.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *many.columns), "_slices")
-    every_salt = F.expr("explode(sequence(0, _slices - 1))")
-    salted = with_slices(many).select(*many.columns, salt.alias("_salt"))
-    repeated = with_slices(few).select(*few.columns, every_salt.alias("_salt"))
+    salt = F.pmod(_scattered(many), F.expr("coalesce(_slices, 1)"))
+    every_salt = F.expr("explode(sequence(0, coalesce(_slices, 1) - 1))")
+    salted = hot.attach(many, keys).select(*many.columns, salt.alias("_salt"))
+    repeated = hot.attach(few, keys).select(*few.columns, every_salt.alias("_salt"))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -103,32 +130,45 @@ def slice_hot_groups(
 ) -> DataFrame | None:
     """Cut each hot group into consecutive stretches of its ``order``; None if no group is hot.
 
-    The added column SLICE counts from 1 within a hot group and is 0 in all others. The sample is
-    drawn from ``like`` if given: a cheaper table with the same columns that contains the rows.
+    The added column SLICE is positive and ascends within a hot group, and is 0 in all others. One
+    sample gives both the groups and the cuts. It is drawn from ``like`` if given: a cheaper table
+    with the same columns that contains the rows.
     """
-    like = rows if like is None else like
-    slices, rows_per_slice = _plan_slices(like, keys)
-    if not slices:
+    sample = _sample((rows if like is None else like).select(*dict.fromkeys([*keys, *order])))
+    sample = checkpoint(sample.withColumn(SLICE, F.expr("0L")))
+    sliced, part = rows.withColumn(SLICE, F.expr("0L")), [*keys, SLICE]
+    hot = _hot_groups(sample, part)
+    if not hot.entries:
         return None
 
-    rate = _sample_rate(rows_per_slice)
-    stride = round(rows_per_slice * rate)
     place = f"struct({', '.join(order)})"
-    sorted_sample = f"sort_array(collect_list({place}))"
-    sample = like.select(*keys, *order).sample(rate, _SAMPLE_SEED)
-    # The cuts are stored so that every task, first try or retry, slices at the same places.
-    cuts = checkpoint(
-        _with_key_hash(sample, keys)
-        .join(_hot_groups_table(rows.sparkSession, slices), "_key_hash")
-        .groupBy("_key_hash")
-        .agg(F.expr(f"filter({sorted_sample}, (cut, i) -> pmod(i + 1, {stride}) = 0) AS _cuts"))
+    for remaining in reversed(range(math.ceil(math.log(hot.most_slices, FAN_OUT)))):
+        cuts = _choose_cuts(hot.attach(sample, part), place)
+        sliced = _cut(sliced, cuts, part, place)
+        if remaining:
+            sample = checkpoint(_cut(sample, cuts, part, place))
+            hot = _hot_groups(sample, part)
+    return sliced
+
+
+def _choose_cuts(sample: DataFrame, place: str) -> _HotTable:
+    """Evenly spaced places in each hot group, from a sample thinned to ``FAN_OUT`` slices."""
+    stride = _samples_per_slice(sample.sparkSession)
+    in_order = f"sort_array(collect_list({place}))"
+    cuts = (
+        sample.where(F.rand(_SAMPLE_SEED + 1) * F.col("_slices") < FAN_OUT)
+        .groupBy("_key_hash", "_slices")
+        .agg(F.expr(f"filter({in_order}, (cut, i) -> pmod(i + 1, {stride}) = 0) AS _cuts"))
     )
+    return _HotTable.store(cuts, entries="size(_cuts) + 1")
+
 
-    sliced = _with_key_hash(rows, keys).join(F.broadcast(cuts), "_key_hash", "left")
-    sliced = sliced.withColumn(SLICE, F.expr("if(_cuts IS NULL, 0, 1)"))
-    # A binary search for the row's place among the cuts, one projection for each step.
-    for power in reversed(range(max(slices.values()).bit_length())):
+def _cut(rows: DataFrame, cuts: _HotTable, keys: Sequence[str], place: str) -> DataFrame:
+    """Refine SLICE by the row's place among its cuts: a binary search, one projection per step."""
+    found = cuts.attach(rows, keys).withColumn("_part", F.expr("if(_cuts IS NULL, 0, 1)"))
+    for power in reversed(range(cuts.most_entries.bit_length())):
         step = 2**power
-        passed = f"try_element_at(_cuts, greatest({SLICE}, 1) + {step - 1}) < {place}"
-        sliced = sliced.withColumn(SLICE, F.expr(f"if({passed}, {SLICE} + {step}, {SLICE})"))
-    return sliced.select(*rows.columns, computed_once(F.col(SLICE)).alias(SLICE))
+        passed = f"try_element_at(_cuts, greatest(_part, 1) + {step - 1}) < {place}"
+        found = found.withColumn("_part", F.expr(f"if({passed}, _part + {step}, _part)"))
+    refined = computed_once(F.col(SLICE) * (cuts.most_entries + 1) + F.col("_part"))
+    return found.select(*rows.drop(SLICE).columns, refined.alias(SLICE))

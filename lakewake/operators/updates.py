@@ -94,15 +94,18 @@ def _apply_in_passes(rows: DataFrame, runs: DataFrame) -> DataFrame:
     least, greatest = (_repriced("price", factor) for factor in ("least_factor", "greatest_factor"))
     all_apply = f"{least} <=> price AND {greatest} <=> price"
     none_applies = f"step_count IS NULL OR (least_factor > 0 AND {least} IS NULL)"
-    last_run = runs.agg(F.max(SLICE)).first()[0] or 0
+    number = F.expr(f"row_number() OVER (PARTITION BY id ORDER BY {SLICE}) AS run_no")
+    numbers = checkpoint(runs.select("id", SLICE, number))
+    runs = runs.join(numbers, ["id", SLICE])
+    last_run = numbers.agg(F.max("run_no")).first()[0] or 0
     for run_no in range(1, last_run + 1):
-        rows = checkpoint(_apply_run(rows, runs.where(f"{SLICE} = {run_no}")))
-        remaining = runs.where(f"{SLICE} > {run_no}").groupBy("id")
+        rows = checkpoint(_apply_run(rows, runs.where(f"run_no = {run_no}")))
+        remaining = runs.where(f"run_no > {run_no}").groupBy("id")
         ahead = remaining.agg(
             F.expr("sum(step_count) AS step_count"),
             F.expr("min(least_factor) AS least_factor"),
             F.expr("max(greatest_factor) AS greatest_factor"),
-            F.expr(f"max_by(last_type, {SLICE}) AS last_type"),
+            F.expr("max_by(last_type, run_no) AS last_type"),
         )
         pending = rows.join(ahead, "id", "left")
         if pending.where(f"NOT ({all_apply} OR {none_applies})").isEmpty():

@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from lakewake.operators import ordered
+from lakewake.operators import ordered, skew
 from lakewake.operators.skew import SLICE, SLICE_ROWS_SETTING, lookup, slice_hot_groups
 from lakewake.operators.updates import apply_requests, random_requests, sample_rows
 from lakewake.schemas import EVENT_TYPES, SOURCE_ROW, UPDATE_REQUEST
@@ -72,6 +72,35 @@ def test_a_filter_on_a_thousand_slices_does_not_repeat_the_search_for_them(tiny_
     assert values(last_slices, "id") == list(range(7_984, 8_000))
 
 
+def test_every_hot_group_is_sliced_however_many_and_large_they_are(tiny_slices, monkeypatch):
+    rows = tiny_slices.range(3_000).selectExpr("if(id % 3 = 0, -1, id % 50) AS key", "id")
+    with monkeypatch.context() as small_bounds:
+        small_bounds.setattr(skew, "FAN_OUT", 8)
+        small_bounds.setattr(skew, "MAX_BROADCAST_ENTRIES", 20)
+        sliced = slice_hot_groups(rows, ["key"], ["id"])
+    slices = sliced.groupBy("key", SLICE).agg(F.min("id"), F.max("id"), F.count("*"))
+    slices = sorted(slices.collect())
+
+    assert sum(size for *_, size in slices) == 3_000
+    assert all(number > 0 and size < 32 for _, number, *_, size in slices)
+    assert all(a[0] != b[0] or a[3] < b[2] for a, b in zip(slices, slices[1:], strict=False))
+
+
+def test_sliced_scans_read_their_input_only_twice(tiny_slices):
+    reads = tiny_slices.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    rows = tiny_slices.range(200).selectExpr("id % 2 AS key", "id")
+    groups = ordered.OrderedGroups.of(rows.mapInArrow(counted, rows.schema), ["key"], ["id"])
+    scanned = groups.without_copies().scan(before=ordered.previous_row("id"))
+    assert len(scanned.scan(after=ordered.next_row("id")).rows.collect()) == 200
+    assert reads.value == 400
+
+
 def test_without_hot_groups_nothing_is_sliced(spark):
     assert slice_hot_groups(spark.range(1000).selectExpr("id", "1 AS key"), ["key"], ["id"]) is None
 
