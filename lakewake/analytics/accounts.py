@@ -1,20 +1,13 @@
 """Accounts that belong together because they share sessions."""
 
-from collections.abc import Iterator
-from itertools import islice
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewake import storage
+from lakewake.operators.components import connected_components
 from lakewake.operators.ordered import OrderedGroups, whole_group
-from lakewake.operators.skew import lookup
 from lakewake.operators.state import live_rows
 
-_BATCHES_AT_A_TIME = 100
-
 
 def linked_groups(changes: DataFrame) -> DataFrame:
     """Each user with the least id and the size of the group that shared sessions connect."""
@@ -38,68 +31,3 @@ def linked_groups(changes: DataFrame) -> DataFrame:
         .scan(group_id=whole_group(F.min, "user_id"), group_size=whole_group(F.sum, F.lit(1)))
         .rows.drop("leader")
     )
-
-
-def connected_components(links: DataFrame, folder: str) -> DataFrame:
-    """Give every ``node`` that is linked to an ``other`` a ``leader`` shared by its component.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the
-    neighbour with the lowest hash, and the graph is expected to shrink by a constant factor at
-    every level, even if it is one long chain. The levels are stored under ``folder``.
-    """
-    levels: list[DataFrame] = []
-    while True:
-        level = len(levels)
-        proper = links.where("node <> other").distinct()
-        both_ways = _as_stars(proper, level).selectExpr(
-            "stack(2, node, other, other, node) AS (node, other)"
-        )
-        edges = storage.save_table(both_ways, "edges", folder)
-        if edges.isEmpty():
-            break
-        nearest = edges.groupBy("node").agg(F.expr(f"min_by(other, {_rank('other', level)}) best"))
-        leader = f"if({_rank('best', level)} < {_rank('node', level)}, best, node) AS leader"
-        levels.append(storage.save_table(nearest.selectExpr("node", leader), "leaders", folder))
-
-        links = edges
-        for _ in range(2):
-            renamed = lookup(links, levels[-1], ["node"], like=edges)
-            links = renamed.selectExpr("other AS node", "leader AS other")
-
-    labels = levels.pop() if levels else edges.toDF("node", "leader")
-    for leaders in reversed(levels):
-        followed = lookup(leaders, labels.toDF("leader", "top"), ["leader"], "left")
-        labels = followed.selectExpr("node", "coalesce(top, leader) AS leader")
-    return labels
-
-
-def _rank(node: str, level: int) -> str:
-    return f"xxhash64({level}, {node})"
-
-
-def _as_stars(links: DataFrame, level: int) -> DataFrame:
-    """Replace what one task can see to be connected by a star around its lowest-ranked node.
-
-    Like a combiner, this changes no component and only saves levels.
-    """
-
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(islice(batches, _BATCHES_AT_A_TIME)):
-            columns = [column.to_numpy() for column in pa.Table.from_batches(chunk).columns]
-            ids, first, ends = np.unique(
-                np.concatenate(columns[:2]), return_index=True, return_inverse=True
-            )
-            by_rank = np.argsort(np.concatenate(columns[2:])[first])
-            ids, ends = ids[by_rank], np.argsort(by_rank)[ends].reshape(2, -1)
-            root = np.arange(len(ids))
-            while ends.size:
-                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-                while (root != root[root]).any():
-                    root = root[root]
-                ends = root[ends]
-                ends = ends[:, ends[0] != ends[1]]
-            spokes = root != np.arange(len(ids))
-            yield pa.record_batch({"node": ids[spokes], "other": ids[root[spokes]]})
-
-    ranked = links.selectExpr("node", "other", _rank("node", level), _rank("other", level))
-    return ranked.mapInArrow(contract, "node bigint, other bigint")

@@ -197,6 +197,15 @@ def save_table(rows: DataFrame, label: str, parent: str | None = None) -> DataFr
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def save_counted(
+    rows: DataFrame, label: str, parent: str | None = None, **metrics: str
+) -> tuple[DataFrame, dict]:
+    """As ``save_table``, together with the figures that ``write_rows`` takes on the way."""
+    folder = make_folder(rows.sparkSession, label, parent)
+    figures = write_rows(rows, folder, **metrics)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder), figures
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder: lighter than ``save_table``."""
     shared_folder(rows.sparkSession)

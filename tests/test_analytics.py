@@ -8,12 +8,13 @@ from math import comb
 import pytest
 from pyspark.sql import functions as F
 
-from lakewake.analytics.accounts import connected_components
 from lakewake.analytics.baskets import frequent_sets
 from lakewake.analytics.conversion import score_carts
 from lakewake.analytics.estimates import dominant_values
 from lakewake.analytics.navigation import page_rank
 from lakewake.analytics.segments import segment_users
+from lakewake.operators.components import connected_components
+from lakewake.operators.skew import SLICE_ROWS_SETTING
 from lakewake.operators.state import live_rows
 from lakewake.schemas import CHANGE_ORDER
 from lakewake.small_tables import small_table
@@ -25,6 +26,7 @@ from tests.support.rows import values
 def test_long_chains_and_large_stars_are_connected_across_tasks(spark, folder):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set(SLICE_ROWS_SETTING, "4")
     chain = session.range(999).selectExpr("id AS node", "id + 1 AS other")
     star = session.range(2001, 5000).selectExpr("id", "2000L")
     components = connected_components(chain.union(star), folder).groupBy("leader")
