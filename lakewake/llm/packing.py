@@ -9,6 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +21,8 @@ from lakewake.llm.tokenizing import Encoder, Vocabulary
 SEQUENCE_LENGTH = 4096
 ID_LAYOUT = np.dtype("<u4")
 
+_PART = ["file", "byte", "partition"]
+
 
 def pack_documents(
     docs: DataFrame,
@@ -50,17 +53,17 @@ def pack_documents(
 
     # One row for each partition, or for each file split of a partition: Spark has planned a task
     # for every one of them, so their number is no greater than what it already holds in memory.
-    totals = stored.groupBy("part").agg(
+    totals = stored.groupBy(*_PART).agg(
         F.sum("doc_tokens").alias("tokens"), F.min("local_offset").alias("first")
     )
-    so_far = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = Window.orderBy(*_PART).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     shift = F.sum("tokens").over(so_far) - F.col("tokens") - F.col("first")
-    shifts = totals.select("part", shift.alias("shift"))
+    shifts = totals.select(*_PART, shift.alias("shift"))
 
     width = ID_LAYOUT.itemsize
     windows = f"sequence(begins DIV {length}, (begins + doc_tokens - 1) DIV {length})"
     return (
-        stored.join(F.broadcast(shifts), "part")
+        stored.join(F.broadcast(shifts), _PART)
         .withColumn("begins", F.expr("local_offset + shift"))
         .withColumn("sequence_id", F.expr(f"explode({windows})"))
         .withColumn("start", F.expr(f"greatest(sequence_id * {length} - begins, 0)"))
@@ -98,7 +101,7 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, length: int = SEQUENCE_LE
 def _encode(
     docs: DataFrame, vocabulary: Vocabulary, end_id: int, doc_id: str, text: str, file_order: bool
 ) -> DataFrame:
-    """Each document's ids, the ``part`` of the input it is in, and its task's ids before it."""
+    """Each document's ids, the part of the input it is in, and its task's ids before it."""
 
     def encode_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, before = Encoder(vocabulary), 0
@@ -106,8 +109,8 @@ def _encode(
             for rows, ids, bounds in encoder.documents(batch["text"], end_id):
                 yield pa.record_batch(
                     {
-                        "part": batch["part"][rows],
-                        "doc_id": batch["doc_id"][rows],
+                        **{name: batch[name][rows] for name in ("file", "byte", "doc_id")},
+                        "partition": pa.repeat(TaskContext.get().partitionId(), len(bounds) - 1),
                         "local_offset": before + bounds[:-1],
                         "doc_tokens": np.diff(bounds),
                         "ids": to_binary(ids.astype(ID_LAYOUT, copy=False), bounds),
@@ -115,11 +118,12 @@ def _encode(
                 )
                 before += len(ids)
 
-    split = [F.input_file_name().alias("file"), F.input_file_block_start().alias("byte")]
-    part = F.struct(*(split if file_order else []), F.spark_partition_id().alias("partition"))
     rows = docs.select(
-        part.alias("part"), F.col(doc_id).alias("doc_id"), readable(text).alias("text")
+        (F.input_file_name() if file_order else F.lit("")).alias("file"),
+        (F.input_file_block_start() if file_order else F.lit(0)).alias("byte"),
+        F.col(doc_id).alias("doc_id"),
+        readable(text).alias("text"),
     )
     carried = ", ".join(f"{name} {kind}" for name, kind in rows.drop("text").dtypes)
-    result = f"{carried}, local_offset bigint, doc_tokens bigint, ids binary"
+    result = f"{carried}, partition bigint, local_offset bigint, doc_tokens bigint, ids binary"
     return rows.mapInArrow(encode_task, result)
