@@ -27,9 +27,10 @@ class Limits:
 
     min_words: int = 50
     repeat_word_percent: int = 50
-    # One repeated heading is a large share of a short text. Below this many words, the limits on
-    # shares therefore rise in proportion.
+    # One repeated heading is a large share of a short text. Below this many words the limits on
+    # shares of characters rise in proportion, and below this many lines that on the share of lines.
     short_text_words: int = 250
+    short_text_lines: int = 10
     dup_line_share: float = 0.30
     dup_line_char_share: float = 0.20
     # By n: the share of word characters that the occurrences of one repeated n-gram may cover.
@@ -129,9 +130,9 @@ def _measure(texts: pa.Array, limits: Limits) -> pa.StructArray:
     worded = last > first
     first, last = first[worded], last[worded]
     copied = _seen_before(number_distinct(lines.hashes()[worded] + scramble(text_of[first]))[0])
-    n_dup_lines = total(first[copied])
+    n_dup_lines, n_lines = total(first[copied]), np.maximum(total(first), 1)
     shares = {
-        "dup_line_share": n_dup_lines / np.maximum(total(first), 1),
+        "dup_line_share": n_dup_lines / n_lines,
         "dup_line_char_share": char_share(first[copied], last[copied]),
     }
 
@@ -151,8 +152,9 @@ def _measure(texts: pa.Array, limits: Limits) -> pa.StructArray:
     symbols = np.flatnonzero(_SYMBOL[words.data])
     failed = n_words < limits.min_words
     failed |= 100 * n_repeat_words > limits.repeat_word_percent * n_words
-    leeway = np.maximum(limits.short_text_words / np.maximum(n_words, 1), 1)
-    within = [shares[name] <= limit * leeway for name, limit in limits.shares().items()]
+    leeway = dict.fromkeys(shares, np.maximum(limits.short_text_words / np.maximum(n_words, 1), 1))
+    leeway["dup_line_share"] = np.maximum(limits.short_text_lines / n_lines, 1)
+    within = [shares[name] <= limit * leeway[name] for name, limit in limits.shares().items()]
     measures = {
         "n_words": n_words,
         "word_chars": word_chars,
