@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -19,7 +20,7 @@ EARLIEST_OFFSET = -2
 EARLIEST = "earliest"
 
 _NO_LOWER_BOUND = -(2**63)
-_MAX_PARTITIONS_IN_PREDICATE = 64
+_PREDICATE_TERMS = 64
 
 
 def next_offsets(rows: DataFrame) -> dict[int, int]:
@@ -71,15 +72,21 @@ class OffsetRange:
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows whose position lies in the range, found without shuffling them.
 
-        For a few partitions this is a predicate that reaches the Parquet scan.
+        The bounds always reach a Parquet scan as a predicate. To keep that short, neighbouring
+        partitions may share one term, and a join then removes what such a term lets through.
         """
         bounds = self.bounds()
-        if len(bounds) <= _MAX_PARTITIONS_IN_PREDICATE:
-            stretches = [
-                f"kafka_partition = {number} AND kafka_offset >= {start} AND kafka_offset < {end}"
-                for number, start, end in bounds
-            ]
-            return rows.where(" OR ".join(stretches) or "false")
+        per_term = max(math.ceil(len(bounds) / _PREDICATE_TERMS), 1)
+        terms = []
+        for first in range(0, len(bounds), per_term):
+            numbers, starts, ends = zip(*bounds[first : first + per_term], strict=True)
+            terms.append(
+                f"kafka_partition >= {numbers[0]} AND kafka_partition <= {numbers[-1]}"
+                f" AND kafka_offset >= {min(starts)} AND kafka_offset < {max(ends)}"
+            )
+        rows = rows.where(" OR ".join(terms) or "false")
+        if per_term == 1:
+            return rows
         table = small_table(rows.sparkSession, bounds, "_number int, _start bigint, _end bigint")
         inside = "kafka_partition = _number AND kafka_offset >= _start AND kafka_offset < _end"
         return rows.join(F.broadcast(table), F.expr(inside), "left_semi")

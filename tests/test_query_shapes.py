@@ -39,6 +39,16 @@ def test_only_messages_in_range_are_read_and_each_is_decoded_once(session, data_
     assert text.count("ArrowEvalPython") == 1 and "Exchange" not in text
 
 
+def test_offset_bounds_reach_the_scan_however_many_partitions_there_are(session, folder):
+    positions = ["int(id % 500) AS kafka_partition", "id DIV 500 AS kafka_offset"]
+    session.range(5_000).selectExpr(*positions).write.parquet(f"{folder}/topic")
+    starts = {number: 5 + number % 3 for number in range(1, 500)}
+    pending = OffsetRange(starts, dict.fromkeys(starts, 9))
+    selected = pending.select(session.read.parquet(f"{folder}/topic"))
+    assert "GreaterThanOrEqual(kafka_offset,5)" in plan_text(selected)
+    assert selected.count() == sum(9 - start for start in starts.values())
+
+
 @pytest.mark.parametrize("aggregation", [state.current_state, health.duplicate_offset_audit])
 def test_hot_keys_are_combined_before_the_only_shuffle(session, data_dir, aggregation):
     _, below_the_shuffle = plan_text(aggregation(session, data_dir)).split("Exchange")
