@@ -31,10 +31,10 @@ def snapshot(source_rows: DataFrame, op: str = "r") -> DataFrame:
 def drift_repairs(source_rows: DataFrame, landed: DataFrame) -> DataFrame:
     """The changes to publish so that the lake's current rows become those of the source.
 
-    They are dated after everything landed, even if a wrong clock has put some of it in the future.
+    They are dated now. Only where a wrong clock has put a row's last change in the future is that
+    row's repair dated just after it.
     """
-    (latest,) = landed.selectExpr("coalesce(max(ts_ms), 0)").first()
-    return repairs(source_rows, landed, max(_now_ms(), latest + 1))
+    return repairs(source_rows, landed, _now_ms())
 
 
 def publish(

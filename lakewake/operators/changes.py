@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewake.feed import Feed
-from lakewake.operators.state import live_rows, with_lake_price
+from lakewake.operators.state import IS_LIVE, last_changes, with_lake_price
 from lakewake.schemas import EVENT_COLUMNS, SOURCE_ROW
 
 # Insert, snapshot read, update and delete.
@@ -67,25 +67,33 @@ def as_changes(source_rows: DataFrame, op: str, ts_ms: int) -> DataFrame:
 def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """The inserts, updates and deletes that turn one snapshot into another."""
     event = F.struct(*EVENT_COLUMNS)
+    return _differences(old.select("id", event.alias("old")), new.select("id", event.alias("new")))
+
+
+def repairs(source: DataFrame, landed: DataFrame, ts_ms: int) -> DataFrame:
+    """The changes that make the lake's current rows equal the source.
+
+    Each is captured at ``ts_ms``, or just after the last change of its own id if that is later.
+    """
+    event = F.struct(*EVENT_COLUMNS)
+    in_lake = last_changes(landed).select("id", F.when(F.expr(IS_LIVE), event).alias("old"), "ts_ms")
+    drift = _differences(in_lake, with_lake_price(source).select("id", event.alias("new")), "ts_ms")
+    return drift.withColumn("ts_ms", F.expr(f"greatest({ts_ms}L, ts_ms, try_add(ts_ms, 1))"))
+
+
+def _differences(old: DataFrame, new: DataFrame, *extra_columns: str) -> DataFrame:
     return (
-        old.select("id", event.alias("old"))
-        .join(new.select("id", event.alias("new")), "id", "full")
+        old.join(new, "id", "full")
         .where("NOT old <=> new")
         .selectExpr(
-            "id",
+            "*",
             "coalesce(new, old) AS event",
             "CASE WHEN old IS NULL THEN 'c' WHEN new IS NULL THEN 'd' ELSE 'u' END AS op",
         )
-        .select("id", "event.*", "op")
+        .select("id", "event.*", "op", *extra_columns)
     )
 
 
-def repairs(source: DataFrame, landed: DataFrame, ts_ms: int) -> DataFrame:
-    """The changes, captured at ``ts_ms``, that make the lake's current rows equal the source."""
-    drift = snapshot_diff(live_rows(landed, *EVENT_COLUMNS), with_lake_price(source))
-    return drift.withColumn("ts_ms", F.lit(ts_ms).cast("bigint"))
-
-
 def net_changes(envelopes: DataFrame, feed: Feed) -> DataFrame:
     """One net change per row, in log order. A row both inserted and deleted yields none."""
     order = F.struct("lsn", "record_no")
