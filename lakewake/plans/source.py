@@ -15,7 +15,7 @@ from lakewake.operators import changes
 from lakewake.operators.csv_lines import parse_lines, rejected_lines
 from lakewake.operators.updates import sample_rows
 from lakewake.plans.workspace import Workspace
-from lakewake.schemas import POSITION, SOURCE_ROW
+from lakewake.schemas import POSITION
 from lakewake.sources.tables import read_table
 from lakewake.sources.topics import FolderTopic
 
@@ -117,7 +117,7 @@ def bulk_update_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     space = Workspace(spark, data_dir, "update")
     update_rows(space.clone_source(progress=False), space.table("update_requests"))
-    return space.source.read("events").select(*SOURCE_ROW.names, "updates_applied")
+    return space.source.updated_rows()
 
 
 def sample_source_rows(
@@ -140,7 +140,7 @@ def random_update_source(
     """
     space = Workspace(spark, data_dir, "random_update")
     update_random_rows(space.clone_source(progress=False), seed, size)
-    return space.source.read("events").select(*SOURCE_ROW.names, "updates_applied")
+    return space.source.updated_rows()
 
 
 def source_initial_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,7 +233,7 @@ def update_to_lake_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     space = Workspace(spark, data_dir, "update_to_lake")
     update_rows(space.clone_source(progress=False), space.table("update_requests"))
-    return _carry_to_lake(space, space.source.read("events").where("updates_applied > 0"), op="u")
+    return _carry_to_lake(space, space.source.updated_rows().where("updates_applied > 0"), op="u")
 
 
 def _carry_to_lake(space: Workspace, changed_rows: DataFrame, op: str) -> DataFrame:

@@ -4,18 +4,22 @@ from collections.abc import Callable
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from lakewake.concurrency import side_by_side
 from lakewake.schemas import LOAD_PROGRESS, REJECTED_LINE, SOURCE_ROW, struct_of
 from lakewake.small_tables import small_table
 from lakewake.sources.journal import ConcurrentChange
-from lakewake.sources.versioned import Version, VersionedTables
+from lakewake.sources.versioned import Upserts, Version, VersionedTables
 
 PROGRESS_ROW_ID = 1
 
-# Besides the event, a stored row has the CSV line it came from and its share of the last update.
-_STORED_ROW = struct_of(SOURCE_ROW, line_no=LongType(), updates_applied=LongType())
+# Besides the event, a stored row has the CSV line it came from. An edited row also says which
+# update wrote it, and how many of that update's requests it received.
+_STORED_ROW = struct_of(SOURCE_ROW, line_no=LongType())
+_EDITED_ROW = struct_of(_STORED_ROW, updates_applied=LongType(), update_no=LongType())
+_EDITS = Upserts("edits", ["id"], ["update_no"])
 
 
 class LoadPosition(NamedTuple):
@@ -52,14 +56,22 @@ class Source(Protocol):
 
 
 class SourceStore(VersionedTables):
-    """The tables ``events``, ``progress`` and ``rejects``, which always change together."""
+    """The tables ``events``, ``edits``, ``progress`` and ``rejects``, which change together.
+
+    An update writes only the rows that it changes, to ``edits``, where they overrule ``events``.
+    Once the edits are half as many as the events, the next update folds them in.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         tables = {"events": _STORED_ROW, "progress": LOAD_PROGRESS, "rejects": REJECTED_LINE}
-        super().__init__(spark, folder, tables)
+        super().__init__(spark, folder, {**tables, "edits": _EDITED_ROW})
 
     def rows(self) -> DataFrame:
-        return self.read("events").select(*SOURCE_ROW.names)
+        return _edited(self.current()).select(*SOURCE_ROW.names)
+
+    def updated_rows(self) -> DataFrame:
+        """The source table, with the ``updates_applied`` to each row by the last update."""
+        return _edited(self.current()).select(*SOURCE_ROW.names, "updates_applied")
 
     def position(self) -> LoadPosition:
         return _position(self.current())
@@ -68,6 +80,7 @@ class SourceStore(VersionedTables):
         """Start from the rows or progress at these paths. New ids continue after the greatest."""
         with self.transaction() as version:
             if events:
+                version.clear("edits")
                 found = version.clone("events", events, last_id="coalesce(max(id), 0)")
                 version.notes["next_id"] = found["last_id"] + 1
             if progress:
@@ -91,9 +104,14 @@ class SourceStore(VersionedTables):
 
     def update(self, change: Callable[[DataFrame], DataFrame]) -> UpdateCounts:
         with self.transaction() as version:
-            updated = change(version.read("events"))
-            written = version.replace("events", updated, updated="count_if(updates_applied > 0)")
-        return UpdateCounts(written["rows"], written["updated"])
+            events, edits = (_row_count(version, name) for name in ("events", "edits"))
+            if 2 * edits >= events > 0:
+                version.replace("events", _edited(version))
+                version.clear("edits")
+            changed = change(_edited(version)).where("updates_applied > 0")
+            version.notes["update_no"] = number = version.notes.get("update_no", 0) + 1
+            stored = _EDITS.merge(version, changed.withColumn("update_no", F.lit(number)))
+        return UpdateCounts(events, stored.count())
 
     def reset(self) -> None:
         with self.transaction() as version:
@@ -102,6 +120,19 @@ class SourceStore(VersionedTables):
             version.notes.clear()
 
 
+def _row_count(version: Version, name: str) -> int:
+    return sum(part.rows for part in version.parts[name])
+
+
+def _edited(version: Version) -> DataFrame:
+    events = version.read("events").withColumn("updates_applied", F.expr("0L"))
+    if not version.parts["edits"]:
+        return events
+    applied = f"if(update_no = {version.notes['update_no']}, updates_applied, 0)"
+    edits = _EDITS.read(version).selectExpr(*_STORED_ROW.names, applied)
+    return events.join(version.read("edits"), "id", "left_anti").union(edits)
+
+
 def _position(version: Version) -> LoadPosition:
     """Each commit notes the progress row's offset too, so reading it needs no Spark job."""
     return LoadPosition(version.notes.get("last_offset", 0), version.notes.get("next_id", 1))

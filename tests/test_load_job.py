@@ -4,7 +4,7 @@ import pytest
 
 from lakewake import storage
 from lakewake.jobs.load import LoadReport, load_csv, load_csv_paced
-from lakewake.jobs.update import update_rows
+from lakewake.jobs.update import update_random_rows, update_rows
 from lakewake.schemas import CSV_LINE, SOURCE_ROW, UPDATE_REQUEST
 from lakewake.small_tables import small_table
 from lakewake.sources.csv_file import read_csv_lines
@@ -101,6 +101,23 @@ def test_a_strict_load_keeps_whole_batches_and_stops_at_the_same_line_again(spar
     assert load_csv(store, lines(spark, 9), batch_size=2, strict=True) == LoadReport(9, 5)
 
 
+def test_an_update_writes_only_its_rows_until_edits_pile_up(spark, folder):
+    def sizes():
+        return [[part.rows for part in store.current().parts[name]] for name in ("events", "edits")]
+
+    store = SourceStore(spark, folder)
+    load_csv(store, lines(spark, 20))
+    loaded = store.current().parts["events"]
+    assert [update_random_rows(store, seed, size=6) for seed in (1, 2)] == [(20, 6)] * 2
+    assert sizes() == [[20], [6, 6]] and store.current().parts["events"] == loaded
+    assert values(store.updated_rows(), "updates_applied") == [0] * 14 + [1] * 6
+
+    before = set(values(store.rows(), "id", "price", "event_type"))
+    update_random_rows(store, 3, size=1)
+    assert sizes() == [[20], [1]]
+    assert len(before & set(values(store.rows(), "id", "price", "event_type"))) == 19
+
+
 def test_a_paced_load_commits_batch_by_batch(spark, folder):
     store = SourceStore(spark, folder)
     assert load_csv_paced(store, lines(spark, 3), 0.01, batch_size=2) == LoadReport(3, loaded=3)
