@@ -20,18 +20,23 @@ _SIGNALS = {
     "user_carts": "nvl2(user_id, ln(user_carts), 0)",
     "user_conversion": "nvl2(user_id, ln((user_purchases + 1) / (user_carts + 1)), ln(0.5))",
 }
-_CATEGORY_BUCKETS = 4096
+CATEGORY_BUCKETS = 4096
 # The penalty on each coefficient does not grow with the data, so only rare categories feel it.
 _PRIOR_STRENGTH = 10.0
 
 
-def score_carts(changes: DataFrame, learn_before: date) -> DataFrame:
+def score_carts(
+    changes: DataFrame, learn_before: date, category_buckets: int = CATEGORY_BUCKETS
+) -> DataFrame:
     """For each cart from ``learn_before`` on: whether it was bought, and the predicted chance.
 
     A logistic regression is fitted to the earlier carts, knowing nothing from that day or later.
+    Categories are hashed into ``category_buckets`` weights, which bounds the size of the model.
+    Those that fall together share a weight, so choose well above the number of busy categories.
     """
     cutoff = f"TIMESTAMP_NTZ '{learn_before}'"
     carts = storage.save_table(_cart_features(changes, cutoff), "cart_features")
+    carts = carts.withColumn("category_bucket", F.pmod(F.hash("category_id"), category_buckets))
     training = carts.where("is_earlier").withColumn("label", F.expr("double(bought_earlier)"))
     later = carts.where("NOT is_earlier")
 
@@ -89,6 +94,6 @@ def _cart_features(changes: DataFrame, cutoff: str) -> DataFrame:
         f"event_time < {cutoff} AS is_earlier",
         "(last_purchase >= event_time) IS TRUE AS bought",
         "(last_earlier_purchase >= event_time) IS TRUE AS bought_earlier",
-        f"pmod(hash(category_id), {_CATEGORY_BUCKETS}) AS category_bucket",
+        "category_id",
         *(f"double({signal}) AS {name}" for name, signal in _SIGNALS.items()),
     )

@@ -141,14 +141,18 @@ def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cart_conversion_model(
-    spark: SparkSession, data_dir: str, learn_before: date = LEARN_BEFORE
+    spark: SparkSession,
+    data_dir: str,
+    learn_before: date = LEARN_BEFORE,
+    category_buckets: int = conversion.CATEGORY_BUCKETS,
 ) -> DataFrame:
     """Predict whether a product just put in a cart will be bought in that session.
 
     The model learns from the carts before ``learn_before``. Returns every later cart with its
-    predicted chance and its actual outcome, by which the model can be judged.
+    predicted chance and its actual outcome, by which the model can be judged. Categories are hashed
+    into ``category_buckets`` weights.
     """
-    return conversion.score_carts(_changes(spark, data_dir), learn_before)
+    return conversion.score_carts(_changes(spark, data_dir), learn_before, category_buckets)
 
 
 def product_recommendations(
