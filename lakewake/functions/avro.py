@@ -1,24 +1,30 @@
-"""Flat Avro records as columns, without the optional spark-avro package.
+"""Flat Avro records as columns, with or without the optional spark-avro package.
 
-Both directions work on whole Arrow batches, one field at a time, so there is no Python loop over
-rows. A field is a primitive or a union of one primitive with null, which is all that the rows of a
-captured table need.
+Where the package is loaded, records are decoded in the JVM. Otherwise both directions work on whole
+Arrow batches, one field at a time, so there is no Python loop over rows. A field is a primitive or
+a union of one primitive with null, which is all that the rows of a captured table need.
 """
 
 import json
+import logging
 import sys
 from collections.abc import Mapping
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.avro.functions import from_avro
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import BinaryType, StructType
 
+log = logging.getLogger(__name__)
+
 # The code travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -47,6 +53,19 @@ def record_fields(schema_json: str) -> list[Field]:
     return fields
 
 
+def supported_schemas(writers: Mapping[int, str]) -> dict[int, str]:
+    """Those of ``writers`` that are flat records, so that one odd version need not stop a job."""
+    supported = {}
+    for number, text in writers.items():
+        try:
+            record_fields(text)
+        except (KeyError, TypeError, ValueError) as error:
+            log.warning("messages of schema %d cannot be decoded: %s", number, error)
+        else:
+            supported[number] = text
+    return supported
+
+
 def decode_record(
     schema_id: Column, payload: Column, writers: Mapping[int, str], result: StructType
 ) -> Column:
@@ -57,6 +76,8 @@ def decode_record(
     impossible union branch or length. Bytes after the record are ignored.
     """
     layouts = {number: record_fields(text) for number, text in writers.items()}
+    if _has_spark_avro():
+        return _decode_in_jvm(schema_id, payload, layouts, result)
     wanted = to_arrow_type(result)
 
     def decode_avro(ids: pa.Array, payloads: pa.Array) -> pa.Array:
@@ -72,6 +93,44 @@ def decode_record(
     return F.arrow_udf(decode_avro, result).asNondeterministic()(schema_id, payload)
 
 
+@cache
+def _has_spark_avro() -> bool:
+    record = from_avro(F.lit(b""), _plain_schema([Field("id", "long", ())]))
+    try:
+        SparkSession.active().range(0).select(record)
+    except AnalysisException:
+        return False
+    return True
+
+
+def _plain_schema(fields: list[Field], *more: dict) -> str:
+    """A record schema without logical types, so that times stay the numbers that were sent."""
+    described = [{"name": field.name, "type": field.branches or field.kind} for field in fields]
+    return json.dumps({"type": "record", "name": "Row", "fields": [*described, *more]})
+
+
+def _decode_in_jvm(
+    schema_id: Column, payload: Column, layouts: Mapping[int, list[Field]], result: StructType
+) -> Column:
+    # A damaged payload comes back with every field null, as a sound one may too. They are told
+    # apart by a field that only the reader has, and that is set whenever decoding succeeds.
+    marker = {"name": "_decoded", "type": "boolean", "default": True}
+
+    def decode(fields: list[Field]) -> Column:
+        names = {field.name for field in fields}
+
+        def reshape(record: Column) -> Column:
+            values = (record[name] if name in names else F.lit(None) for name in result.names)
+            return F.when(record[marker["name"]], F.struct(*values).try_cast(result))
+
+        options = {"mode": "PERMISSIVE", "avroSchema": _plain_schema(fields, marker)}
+        # Passing through a one-element array keeps the payload from being decoded once per field.
+        return F.transform(F.array(from_avro(payload, _plain_schema(fields), options)), reshape)[0]
+
+    records = (F.when(schema_id == number, decode(fields)) for number, fields in layouts.items())
+    return F.coalesce(*records, F.lit(None).cast(result))
+
+
 def encode_record(values: Mapping[str, Column], schema_json: str) -> Column:
     """The Avro encoding of ``values``, given by field name. Fields not given are null."""
     fields = record_fields(schema_json)

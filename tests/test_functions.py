@@ -1,3 +1,4 @@
+import json
 import random
 from datetime import date, datetime
 from decimal import Decimal
@@ -72,6 +73,28 @@ def test_records_encode_to_the_standard_bytes_and_decode_back(spark):
     assert decoded(spark, payloads) == records
 
 
+def test_the_jvm_decoder_tells_a_damaged_payload_from_a_record_of_nulls(spark, monkeypatch):
+    schema = wire.record_schema(small=["null", "int"], extra=["null", "string"])
+
+    def permissive_stand_in(payload, writer, options):
+        *fields, marker = json.loads(options["avroSchema"])["fields"]
+        assert options["mode"] == "PERMISSIVE" and fields == json.loads(writer)["fields"]
+        columns = StructType.fromDDL("small int, extra string")
+        record = avro.decode_record(F.lit(1), payload, {1: writer}, columns)
+        default = F.when(record.isNotNull(), marker["default"]).alias(marker["name"])
+        return F.struct(*(record[name].alias(name) for name in columns.names), default)
+
+    monkeypatch.setattr(avro, "from_avro", permissive_stand_in)
+    wanted = StructType.fromDDL("absent string, small bigint")
+    record = avro._decode_in_jvm(F.lit(1), F.col("value"), {1: avro.record_fields(schema)}, wanted)
+    payloads = [wire.encode(schema, {"small": 3, "extra": "x"}), wire.encode(schema, {}), b"\x02"]
+    assert applied(spark, "binary", payloads, record) == [
+        {"absent": None, "small": 3},
+        {"absent": None, "small": None},
+        None,
+    ]
+
+
 def test_the_example_of_the_avro_specification_decodes(spark):
     schema = wire.record_schema(a={"type": "long", "logicalType": "timestamp-micros"}, b="string")
     payload = bytes.fromhex("3606666f6f")
