@@ -1,5 +1,7 @@
 """How shoppers move from viewing a product to buying it, over the change log's current rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -104,18 +106,20 @@ def purchases_with_last_view(changes: DataFrame) -> DataFrame:
     )
 
 
-def join_up_visits(pieces: DataFrame, gap_minutes: int) -> DataFrame:
+def join_up_visits(
+    pieces: DataFrame, gap_minutes: int, keys: Sequence[str] = ("user_id",)
+) -> DataFrame:
     """Merge each user's stretches of activity that lie no more than ``gap_minutes`` apart.
 
-    Input and result have user_id, started_at, ended_at and events. The input also has ``origin``,
-    which tells apart pieces that start together.
+    Input and result have the ``keys``, started_at, ended_at and events. The input also has
+    ``origin``, which tells apart pieces that start together.
     """
     opens_visit = f"reached IS NULL OR started_at - reached > INTERVAL {gap_minutes} MINUTES"
     return (
-        OrderedGroups.of(pieces, ["user_id"], ["started_at", "origin"])
+        OrderedGroups.of(pieces, keys, ["started_at", "origin"])
         .scan(reached=greatest_before("ended_at"))
         .scan(visit_no=running_count(F.expr(opens_visit)))
-        .rows.groupBy("user_id", "visit_no")
+        .rows.groupBy(*keys, "visit_no")
         .agg(
             F.expr("min(started_at) AS started_at"),
             F.expr("max(ended_at) AS ended_at"),

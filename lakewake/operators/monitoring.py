@@ -35,7 +35,8 @@ def lag_alerts(samples: DataFrame, limit_bytes: int = LAG_LIMIT_BYTES) -> DataFr
 def daily_throughput(samples: DataFrame) -> DataFrame:
     """Per slot and day: how far the log and its reader advanced, and the widest gap between them.
 
-    Advances are measured between the day's readings. Malformed positions count as missing.
+    An advance runs from the slot's position at the end of its earlier days, or from its very first
+    reading, so the days add up to the whole. Malformed positions count as missing.
     """
     positions = samples.select(
         "slot_name",
@@ -43,35 +44,62 @@ def daily_throughput(samples: DataFrame) -> DataFrame:
         log_position("current_wal_lsn").alias("head"),
         log_position("confirmed_flush_lsn").alias("confirmed"),
     )
-    figures = {
-        "written_bytes": "max(head) - min(head)",
-        "confirmed_bytes": "max(confirmed) - min(confirmed)",
-        "peak_lag_bytes": "max(head - confirmed)",
-    }
-    return positions.groupBy("slot_name", "date").agg(
-        *(F.expr(f"try_cast({sql} AS BIGINT) AS {name}") for name, sql in figures.items())
+    days = positions.groupBy("slot_name", "date").agg(
+        *(F.expr(f"min({name}) AS first_{name}") for name in ("head", "confirmed")),
+        *(F.expr(f"max({name}) AS {name}") for name in ("head", "confirmed")),
+        F.expr("try_cast(max(head - confirmed) AS BIGINT) AS peak_lag_bytes"),
     )
 
+    def advance(name: str) -> str:
+        earlier = "ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        before = f"coalesce(max({name}) OVER (PARTITION BY slot_name {earlier}), first_{name})"
+        return f"try_cast({name} - least({before}, {name}) AS BIGINT)"
+
+    return days.selectExpr(
+        "slot_name",
+        "date",
+        f"{advance('head')} AS written_bytes",
+        f"{advance('confirmed')} AS confirmed_bytes",
+        "peak_lag_bytes",
+    )
 
-def lag_episodes(
-    readings: DataFrame, limit_bytes: int = LAG_LIMIT_BYTES, like: DataFrame | None = None
-) -> DataFrame:
-    """Each unbroken run of a slot's readings above the limit, and the reading that ended it.
 
-    Busy slots are looked for in ``like`` if given, a cheaper table that contains the readings.
+def daily_stalls(readings: DataFrame, limit_bytes: int = LAG_LIMIT_BYTES) -> DataFrame:
+    """Per slot and ``day``, each run of readings above the limit and the reading that ended it.
+
+    A day's first healthy reading is listed even if it ends no run of that day, as a run of no
+    samples, because it may end one of an earlier day.
     """
+    slot_day = ["slot_name", "day"]
     flagged = readings.withColumn("behind", F.col("lag_bytes") > limit_bytes)
-    by_slot = OrderedGroups.of(flagged, ["slot_name"], ["sampled_at"], like).without_copies()
-    # An episode's readings, and the one that ends it, all follow the same healthy reading.
+    by_day = OrderedGroups.of(flagged, slot_day, ["sampled_at"]).without_copies()
+    # A run's readings, and the one that ends it, all follow the same healthy reading.
     return (
-        by_slot.scan(healthy_at=greatest_before(F.expr("if(behind, NULL, sampled_at)")))
-        .rows.groupBy("slot_name", "healthy_at")
+        by_day.scan(healthy_at=greatest_before(F.expr("if(behind, NULL, sampled_at)")))
+        .rows.groupBy(*slot_day, "healthy_at")
         .agg(
             F.expr("min(sampled_at) AS started_at"),
             F.expr("max(sampled_at) FILTER (WHERE NOT behind) AS recovered_at"),
             F.expr("count_if(behind) AS samples"),
             F.expr("max(lag_bytes) AS peak_lag_bytes"),
         )
+        .where("samples > 0 OR healthy_at IS NULL")
+        .drop("healthy_at")
+    )
+
+
+def lag_episodes(stalls: DataFrame) -> DataFrame:
+    """Join the ``daily_stalls`` that no healthy reading parts into whole episodes."""
+    return (
+        OrderedGroups.of(stalls, ["slot_name"], ["started_at"])
+        .scan(healthy_at=greatest_before("recovered_at"))
+        .rows.groupBy("slot_name", "healthy_at")
+        .agg(
+            F.expr("min(started_at) AS started_at"),
+            F.expr("max(recovered_at) AS recovered_at"),
+            F.expr("sum(samples) AS samples"),
+            F.expr("max(peak_lag_bytes) AS peak_lag_bytes"),
+        )
         .where("samples > 0")
         .drop("healthy_at")
     )

@@ -39,14 +39,23 @@ FROM {SLOT_LAG} WHERE lag_bytes > 104857600
 """
 
 REPLICATION_DAILY_THROUGHPUT = f"""
-SELECT slot_name, sampled_at::DATE AS date,
-    try_cast(max(head) - min(head) AS BIGINT) AS written_bytes,
-    try_cast(max(confirmed) - min(confirmed) AS BIGINT) AS confirmed_bytes,
+WITH readings AS (
+    SELECT slot_name, sampled_at::DATE AS date, {log_position("current_wal_lsn")} AS head,
+        {log_position("confirmed_flush_lsn")} AS confirmed
+    FROM slot_samples
+), steps AS (
+    SELECT *,
+        head - least(head, max(head) OVER (PARTITION BY slot_name ORDER BY date, head
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS written,
+        confirmed - least(confirmed, max(confirmed) OVER (
+            PARTITION BY slot_name ORDER BY date, confirmed
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS caught_up
+    FROM readings
+)
+SELECT slot_name, date, try_cast(sum(written) AS BIGINT) AS written_bytes,
+    try_cast(sum(caught_up) AS BIGINT) AS confirmed_bytes,
     try_cast(max(head - confirmed) AS BIGINT) AS peak_lag_bytes
-FROM (SELECT *, {log_position("current_wal_lsn")} AS head,
-          {log_position("confirmed_flush_lsn")} AS confirmed
-      FROM slot_samples)
-GROUP BY ALL
+FROM steps GROUP BY ALL
 """
 
 SCHEMA_USAGE_REPORT = f"""

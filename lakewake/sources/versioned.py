@@ -131,7 +131,8 @@ class Upserts:
     A merge writes only the incoming rows, as a layer on top of the others, and reading picks each
     key's winner. Merging the same rows twice, or in another order, therefore changes nothing. When
     layers pile up, the small recent ones are folded together; a large layer is rewritten only once
-    the layers above it have grown to half its size.
+    the layers above it have grown to half its size. Folded layers are sorted by key, so a filter on
+    the first key skips most of them.
     """
 
     name: str
@@ -152,7 +153,7 @@ class Upserts:
         if len(sizes) > _MAX_LAYERS:
             outgrown = (at for at, size in enumerate(sizes) if size <= 2 * sum(sizes[at + 1 :]))
             first = next(outgrown, len(sizes) - 2)
-            folded = self._winners(version.read(self.name, first))
+            folded = self._winners(version.read(self.name, first)).orderBy(*self.keys)
             version.clear(self.name, first)
             version.append(self.name, folded)
         return stored

@@ -10,13 +10,14 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import BooleanType, LongType, StructType
 
-from lakewake.operators.state import latest_per_key
+from lakewake.functions.times import day_of
 from lakewake.schemas import struct_of
+from lakewake.small_tables import collect_small
 from lakewake.sources.versioned import KeyedTable
 
 EVERY_MINUTE = "1 minute"
@@ -57,6 +58,22 @@ class StreamJob(ABC):
         with _settings_for_start(stream.sparkSession, settings):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
+    def run(
+        self, stream: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> None:
+        """Start the stream, wait until it ends, and give up whatever the job holds."""
+        try:
+            query = self.start(stream, every, state_partitions)
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
+        finally:
+            self.release()
+
+    def release(self) -> None:
+        """Let other jobs go on, once the stream has ended. Most jobs hold nothing."""
+
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's output after the batches finished so far."""
@@ -100,21 +117,38 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str] | None = None) -> Data
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
 
 
+def day_number(time: str) -> Column:
+    """The day of ``time`` as days since 1970, which even a damaged clock has."""
+    return F.unix_date(day_of(time))
+
+
+def days_in(rows: DataFrame) -> list[int]:
+    return [day for (day,) in collect_small(rows.select("day").distinct(), "dates")]
+
+
 class RevisedTable:
     """A result in which later batches may replace or withdraw the rows of earlier ones."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
         stored = struct_of(StructType.fromDDL(schema), standing=BooleanType(), batch_id=LongType())
         self._table = KeyedTable(spark, folder, stored, keys, ["batch_id"])
-        self._keys = keys
+        self._keys = list(keys)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         return self._table.read(only).where("standing").drop("standing", "batch_id")
 
-    def revise(self, rows: DataFrame, batch_id: int, withdrawn: DataFrame | None = None) -> None:
-        """Set ``rows`` and remove the other ``withdrawn`` ones. A repeated batch does nothing."""
+    def revise(self, rows: DataFrame, batch_id: int, replaced: DataFrame | None = None) -> None:
+        """Set ``rows`` in place of the ``replaced`` ones, writing only what differs between them.
+
+        A repeated batch does nothing.
+        """
         changes = rows.withColumn("standing", F.lit(True))
-        if withdrawn is not None:
-            both = changes.unionByName(withdrawn.withColumn("standing", F.lit(False)))
-            changes = latest_per_key(both, self._keys, ["standing"])
+        if replaced is not None:
+            content = F.struct(*replaced.drop(*self._keys).columns)
+            changes = (
+                rows.select(*self._keys, content.alias("new"))
+                .join(replaced.select(*self._keys, content.alias("old")), self._keys, "full")
+                .where("NOT new <=> old")
+                .selectExpr(*self._keys, "new.*", "new IS NOT NULL AS standing")
+            )
         self._table.merge(changes.withColumn("batch_id", F.lit(batch_id)), batch_id)

@@ -7,9 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from lakewake import storage
 from lakewake.feed import SHOP_EVENTS, Feed
 from lakewake.operators.messages import ROUTE_COUNTS, route_by_header
-from lakewake.operators.monitoring import LAG_LIMIT_BYTES, lag_episodes, slot_lag
+from lakewake.operators.monitoring import LAG_LIMIT_BYTES, daily_stalls, lag_episodes, slot_lag
 from lakewake.operators.skew import lookup
-from lakewake.streaming.job import RevisedTable, StreamJob
+from lakewake.streaming.job import RevisedTable, StreamJob, day_number, days_in
 
 
 class RouteRates(StreamJob):
@@ -39,47 +39,38 @@ class RouteRates(StreamJob):
 class LagEpisodes(StreamJob):
     """One row per stall of a replication slot, from a stream of readings.
 
-    A late reading can split an episode, so the readings are kept. Each batch works out a slot's
-    episodes again from the first that it can affect, which is usually just the open one.
+    A late reading can split an episode, so the readings are kept. Readings and stalls are stored by
+    day, and a batch works out again only the days of the slots that it holds, however long a stall
+    has lasted. Reading the result joins the stalls that cross midnight.
     """
 
     def __init__(self, spark: SparkSession, folder: str, limit_bytes: int = LAG_LIMIT_BYTES):
         super().__init__(spark, folder)
         self._limit_bytes = limit_bytes
-        self._episodes = RevisedTable(
+        self._stalls = RevisedTable(
             spark,
-            f"{folder}/episodes",
-            "slot_name string, started_at timestamp_ntz, recovered_at timestamp_ntz,"
+            f"{folder}/stalls",
+            "day int, slot_name string, started_at timestamp_ntz, recovered_at timestamp_ntz,"
             " samples bigint, peak_lag_bytes bigint",
-            ["slot_name", "started_at"],
+            ["day", "slot_name", "started_at"],
         )
 
     def result(self) -> DataFrame:
-        return self._episodes.read()
+        return lag_episodes(self._stalls.read())
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return slot_lag(stream).writeStream.foreachBatch(self._revise)
+        readings = slot_lag(stream).withColumn("day", day_number("sampled_at"))
+        return readings.writeStream.foreachBatch(self._revise)
 
     def _revise(self, batch: DataFrame, batch_id: int) -> None:
-        history = f"{self.folder}/readings"
-        if not storage.write_rows(batch.distinct(), history)["rows"]:
+        history, slot_day = f"{self.folder}/readings", ["day", "slot_name"]
+        if not storage.write_rows(batch.distinct(), history, partition_by=["day"])["rows"]:
             return
-        with storage.scratch_table(self.spark, self._reopened(batch), "reopened") as reopened:
-            (horizon,) = reopened.selectExpr("string(min(since))").first()
-            stored = storage.read_rows(self.spark, batch.schema, history)
-            recent = stored.where(f"sampled_at >= TIMESTAMP_NTZ '{horizon}'")
-            readings = lookup(recent, reopened, ["slot_name"]).where("sampled_at >= since")
-            known = lookup(self._episodes.read(), reopened, ["slot_name"])
-            self._episodes.revise(
-                lag_episodes(readings, self._limit_bytes, like=recent),
-                batch_id,
-                withdrawn=known.where("started_at >= since").drop("since"),
-            )
-
-    def _reopened(self, batch: DataFrame) -> DataFrame:
-        """Per slot of the batch, ``since`` when its episodes may change."""
-        earliest = batch.groupBy("slot_name").agg(F.expr("min(sampled_at) AS since"))
-        known = lookup(self._episodes.read(), earliest, ["slot_name"])
-        touched = known.where("recovered_at IS NULL OR recovered_at >= since")
-        starts = earliest.union(touched.select("slot_name", "started_at"))
-        return starts.groupBy("slot_name").agg(F.expr("min(since) AS since"))
+        touched = batch.select(*slot_day).distinct()
+        with storage.scratch_table(self.spark, touched, "slot_days") as touched:
+            days = days_in(touched)
+            reader = self.spark.read.schema(batch.schema).option("basePath", history)
+            stored = reader.parquet(*(f"{history}/day={day}" for day in days))
+            stalls = daily_stalls(lookup(stored, touched, slot_day), self._limit_bytes)
+            known = self._stalls.read(only=touched).where(F.col("day").isin(days))
+            self._stalls.revise(stalls, batch_id, replaced=known)

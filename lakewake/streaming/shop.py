@@ -9,7 +9,7 @@ from lakewake import storage
 from lakewake.analytics.journeys import join_up_visits
 from lakewake.functions.money import money_total
 from lakewake.functions.times import epoch_millis
-from lakewake.streaming.job import RevisedTable, StreamJob, first_arrivals
+from lakewake.streaming.job import RevisedTable, StreamJob, day_number, days_in, first_arrivals
 
 _IS_NEW_EVENT = "op = 'c' AND event_time IS NOT NULL"
 
@@ -51,7 +51,9 @@ class UserVisits(StreamJob):
     """Each shopper's events, grouped into visits that end after ``gap_minutes`` of silence.
 
     A batch's new events are first condensed into windows as long as the gap, within which they
-    always belong together. Those pieces are then merged with the stored visits of their users.
+    always belong together. Visits are stored cut at midnight, so those pieces need be merged only
+    with what their users did on the same days, and only visits that change are written. Reading
+    the result joins the visits that cross midnight.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 30):
@@ -60,12 +62,14 @@ class UserVisits(StreamJob):
         self._visits = RevisedTable(
             spark,
             f"{folder}/visits",
-            "user_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, events bigint",
-            ["user_id", "started_at"],
+            "day int, user_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz,"
+            " events bigint",
+            ["day", "user_id", "started_at"],
         )
 
     def result(self) -> DataFrame:
-        return self._visits.read()
+        stored = self._visits.read().selectExpr("*", "'table' AS origin")
+        return join_up_visits(stored, self._gap_minutes)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         events = stream.where(f"{_IS_NEW_EVENT} AND user_id IS NOT NULL")
@@ -73,8 +77,10 @@ class UserVisits(StreamJob):
         return distinct.writeStream.foreachBatch(self._extend)
 
     def _extend(self, events: DataFrame, batch_id: int) -> None:
+        user_day = ["day", "user_id"]
         condensed = (
-            events.groupBy("user_id", F.window("event_time", f"{self._gap_minutes} minutes"))
+            events.withColumn("day", day_number("event_time"))
+            .groupBy(*user_day, F.window("event_time", f"{self._gap_minutes} minutes"))
             .agg(
                 F.expr("min(event_time) AS started_at"),
                 F.expr("max(event_time) AS ended_at"),
@@ -83,17 +89,19 @@ class UserVisits(StreamJob):
             .drop("window")
         )
         with storage.scratch_table(self.spark, condensed, "new_activity") as fresh:
-            known = self._visits.read(only=fresh.select("user_id").distinct())
+            known = self._visits.read(only=fresh.select(*user_day).distinct())
+            known = known.where(F.col("day").isin(days_in(fresh)))
             pieces = fresh.selectExpr("*", "'batch' origin").union(known.selectExpr("*", "'table'"))
-            visits = join_up_visits(pieces, self._gap_minutes)
-            self._visits.revise(visits, batch_id, withdrawn=known)
+            visits = join_up_visits(pieces, self._gap_minutes, user_day)
+            self._visits.revise(visits, batch_id, replaced=known)
 
 
 class CartPurchases(StreamJob):
     """Pairs each cart with that shopper's purchases of the product within ``within_minutes``.
 
     The period of the event is part of the join key, so a busy shopper's rows are spread over many
-    state entries and each row is compared only with those near it in time.
+    state entries and each row is compared only with those near it in time. In case one period is
+    hot, its carts are also dealt over ``salts`` entries, each of which gets all its purchases.
     """
 
     _PAIR = (
@@ -101,8 +109,9 @@ class CartPurchases(StreamJob):
         " carted_at timestamp_ntz, purchased_at timestamp_ntz"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, within_minutes: int = 60):
+    def __init__(self, spark: SparkSession, folder: str, within_minutes: int = 60, salts: int = 8):
         super().__init__(spark, folder)
+        self._salts = salts
         self._within_minutes = within_minutes
 
     def result(self) -> DataFrame:
@@ -120,15 +129,20 @@ class CartPurchases(StreamJob):
         carts = events("cart").selectExpr(
             *keys,
             "explode(array(own_period, own_period + 1)) AS period",
+            f"pmod(hash(id, event_time), {self._salts}) AS salt",
             "id AS cart_id",
             "event_time AS carted_at",
         )
         purchases = events("purchase").selectExpr(
-            *keys, "own_period AS period", "id AS purchase_id", "event_time AS purchased_at"
+            *keys,
+            "own_period AS period",
+            f"explode(sequence(0, {self._salts - 1})) AS salt",
+            "id AS purchase_id",
+            "event_time AS purchased_at",
         )
         latest = f"carted_at + INTERVAL {self._within_minutes} MINUTES"
         pairs = (
-            carts.join(purchases, [*keys, "period"])
+            carts.join(purchases, [*keys, "period", "salt"])
             .where(f"purchased_at >= carted_at AND purchased_at <= {latest}")
             .select(*StructType.fromDDL(self._PAIR).names)
         )

@@ -1,13 +1,16 @@
 import random
+from datetime import timedelta
 from itertools import pairwise
 
 from lakewake.feed import SHOP_EVENTS
 from lakewake.operators.audits import offset_gaps, resent_changes
+from lakewake.operators.changes import repairs
 from lakewake.operators.messages import key_faults
-from lakewake.schemas import LAKE_ROW, MESSAGE
+from lakewake.operators.monitoring import daily_throughput
+from lakewake.schemas import LAKE_ROW, MESSAGE, SLOT_SAMPLE, SOURCE_ROW
 from lakewake.small_tables import small_table
 from tests.support import wire
-from tests.support.rows import change, frame_of, insert, message, values
+from tests.support.rows import NOON, change, frame_of, insert, message, values
 
 
 def positions(spark, offsets):
@@ -39,6 +42,32 @@ def test_a_change_counts_as_resent_only_if_all_its_values_recur(spark):
     assert values(resent, "id", "kafka_offset", "positions") == [(1, 0, 3)]
 
 
+def test_daily_advances_include_the_night_and_add_up_to_the_whole(spark):
+    readings = [
+        *(("daily", 24 * day, 100 * day, 90 * day) for day in range(3)),
+        *[("overnight", 0, 0, 0), ("overnight", 11, 500, 0), ("overnight", 13, 500, 500)],
+        *[("silent", 0, 0, 0), ("silent", 24, 70, None), ("silent", 72, 80, 60)],
+    ]
+    samples = [
+        (slot, NOON + timedelta(hours=hour), *(None if at is None else f"0/{at:X}" for at in lsns))
+        for slot, hour, *lsns in readings
+    ]
+    days = daily_throughput(small_table(spark, samples, SLOT_SAMPLE)).orderBy("slot_name", "date")
+    assert [(day.written_bytes, day.confirmed_bytes) for day in days.collect()] == [
+        *[(0, 0), (100, 90), (100, 90)],
+        *[(500, 0), (0, 500)],
+        *[(0, 0), (70, None), (10, 60)],
+    ]
+
+
+def test_a_future_clock_postdates_only_the_repair_of_its_own_row(spark):
+    landed = [change(0, 1, ts_ms=9_000), change(1, 2), change(2, 3, "d", ts_ms=5_000)]
+    source = frame_of(spark, SOURCE_ROW, [{"id": row_id} for row_id in (1, 2, 3, 4)])
+    repaired = repairs(source, frame_of(spark, LAKE_ROW, landed), ts_ms=100)
+    wanted = [(1, "u", 9_001), (2, "u", 100), (3, "c", 5_001), (4, "c", 100)]
+    assert values(repaired, "id", "op", "ts_ms") == wanted
+
+
 def test_a_key_must_decode_and_name_the_row_in_the_value(spark):
     # Made-up keys: a right one, then one of each faulty kind.
     keys = [wire.frame(6, {"id": 1}), None, wire.header(6), wire.frame(6, {"id": 2})]
