@@ -8,9 +8,9 @@ from datetime import date
 
 from lakewake import commands
 from lakewake.feed import SHOP_EVENTS
-from lakewake.jobs.ingest import IngestJob, RunInProgress
 from lakewake.jobs.load import DEFAULT_BATCH_SIZE
 from lakewake.jobs.maintenance import DEFAULT_ROWS_PER_FILE
+from lakewake.jobs.progress import DEFAULT_LEASE_SECONDS, RunInProgress
 from lakewake.jobs.update import DEFAULT_SAMPLE_SIZE
 from lakewake.operators.monitoring import LAG_LIMIT_BYTES
 from lakewake.plans.catalog import PLANS
@@ -54,7 +54,7 @@ def _parser() -> Parser:
             add_options(subparser)
         return subparser.add_argument
 
-    option = add(commands.create)
+    option = add(commands.create, _database)
     option("url", help="JDBC URL of the database")
 
     option = add(commands.load, _source)
@@ -71,7 +71,7 @@ def _parser() -> Parser:
 
     add(commands.reset, _source)
 
-    option = add(commands.lag, _output)
+    option = add(commands.lag, _database, _output)
     option("readings", help="JDBC URL of a PostgreSQL database, or a Parquet table of readings")
     option("--limit", type=int, default=LAG_LIMIT_BYTES, metavar="BYTES")
 
@@ -90,11 +90,11 @@ def _parser() -> Parser:
 
     option = add(commands.ingest, _topic, _table, _feed, _lake)
     option("--backfill", action="store_true", help="reread the topic and fill the lake's holes")
-    option("--lease", type=float, default=IngestJob.lease_seconds, metavar="SECONDS")
 
     option = add(commands.stream, _topic, _table, _feed, _lake)
     option("--every", default=EVERY_MINUTE, metavar="INTERVAL")
     option("--once", action="store_true", help="stop when the topic has nothing new")
+    option("--max-per-batch", type=int, help="messages from a broker, or files from a folder")
 
     add(commands.recover, _table, _feed, _lake, _output)
 
@@ -104,6 +104,11 @@ def _parser() -> Parser:
     option = add(commands.report, _table, _lake, _output, epilog=_listing(commands.LAKE_REPORTS))
     option("name", choices=commands.LAKE_REPORTS, metavar="NAME")
 
+    add(commands.declaration, _table, _lake)
+
+    option = add(commands.migrate, _table, _lake)
+    option("columns", help="such as 'currency string, quantity int'")
+
     option = add(commands.compact, _table, _lake)
     option("--rows-per-file", type=int, default=DEFAULT_ROWS_PER_FILE)
     option("--since", type=date.fromisoformat, metavar="DATE")
@@ -139,7 +144,14 @@ def _session(parser: Parser) -> None:
     parser.add_argument("--conf", action="append", type=_setting, default=[], metavar="KEY=VALUE")
 
 
+def _database(parser: Parser) -> None:
+    parser.add_argument(
+        "--jdbc-properties", metavar="FILE", help="KEY=VALUE lines, such as user and password"
+    )
+
+
 def _source(parser: Parser) -> None:
+    _database(parser)
     parser.add_argument("--source", required=True, help="folder or JDBC URL of the source table")
     parser.add_argument("--rejects", help="folder for rejected lines, to load a JDBC source")
 
@@ -155,6 +167,9 @@ def _feed(parser: Parser) -> None:
     parser.add_argument(
         "--partitions", type=int, default=SHOP_EVENTS.partitions, help="how many to publish to"
     )
+    parser.add_argument(
+        "--every-version", action="store_true", help="land all registered versions of the schema"
+    )
 
 
 def _lake(parser: Parser) -> None:
@@ -166,6 +181,7 @@ def _topic(parser: Parser) -> None:
     origin = parser.add_mutually_exclusive_group(required=True)
     origin.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers of the broker")
     origin.add_argument("--topic-folder", help="folder that holds the topic as Parquet")
+    parser.add_argument("--lease", type=float, default=DEFAULT_LEASE_SECONDS, metavar="SECONDS")
 
 
 def _output(parser: Parser) -> None:

@@ -7,8 +7,10 @@ import inspect
 import random
 from argparse import Namespace as Options
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lakewake import storage
 from lakewake.analytics import accounts, estimates, journeys, reports, segments
@@ -29,6 +31,9 @@ from lakewake.sources.source_store import Source, SourceStore
 from lakewake.sources.topics import FolderTopic, KafkaTopic
 from lakewake.streaming.landing import StreamingIngest
 
+# The exit status of a command that is done, but has left folders for an operator to delete.
+FOLDERS_LEFT = 3
+
 # The analyses that need nothing but the lake's rows, under the names of their plans.
 LAKE_REPORTS = {
     "duplicate_offset_audit": audits.duplicate_positions,
@@ -54,12 +59,12 @@ LAKE_REPORTS = {
 }
 
 # How the text given for a plan's parameter is read, by the parameter's type.
-_PARSERS = {str: str, int: int, int | None: int, date: date.fromisoformat}
+_PARSERS = {str: str, str | None: str, int: int, float: float, date: date.fromisoformat}
 
 
 def create(spark: SparkSession, options: Options) -> None:
     """Create the source table and its progress table in a database."""
-    SourceDatabase(spark, options.url).create_tables()
+    _database(spark, options.url, options).create_tables()
 
 
 def load(spark: SparkSession, options: Options) -> int:
@@ -91,7 +96,7 @@ def reset(spark: SparkSession, options: Options) -> None:
 def lag(spark: SparkSession, options: Options) -> int:
     """Show the replication slots that are too far behind, and exit with 1 if there are any."""
     if options.readings.startswith("jdbc:"):
-        samples = SourceDatabase(spark, options.readings).slot_samples()
+        samples = _database(spark, options.readings, options).slot_samples()
     else:
         samples = spark.read.schema(SLOT_SAMPLE).parquet(options.readings)
     alerts = monitoring.lag_alerts(samples, options.limit)
@@ -126,24 +131,26 @@ def repair(spark: SparkSession, options: Options) -> None:
         _publish(spark, options, stored, order="id")
 
 
-def ingest(spark: SparkSession, options: Options) -> None:
+def ingest(spark: SparkSession, options: Options) -> int:
     """Land the topic's new messages in the lake, once. Meant to be called by a scheduler."""
     topic, outputs = _ingest_ends(spark, options)
     registry, folder = _registry(spark, options), _ingest_folder(options)
     job = IngestJob(topic, registry, outputs, folder, _feed(options), options.lease)
-    if options.backfill:
-        job.backfill()
-    else:
-        job.run()
+    outcome = job.backfill() if options.backfill else job.run()
+    return _print_leftovers(outcome.leftover_folders)
 
 
 def stream(spark: SparkSession, options: Options) -> None:
-    """Keep landing the topic's new messages in the lake, as a stream. Use this or ingest."""
+    """Keep landing the topic's new messages in the lake, as a stream."""
     topic, outputs = _ingest_ends(spark, options)
     registry, folder = _registry(spark, options), _ingest_folder(options)
-    job = StreamingIngest(folder, registry, outputs, _feed(options))
-    messages = topic.read_stream(job.start_offsets())
-    job.start(messages, every=None if options.once else options.every).awaitTermination()
+    job = StreamingIngest(folder, registry, outputs, _feed(options), options.lease)
+    try:
+        messages = topic.read_stream(job.start_offsets(), options.max_per_batch)
+    except Exception:
+        job.release()
+        raise
+    job.run(messages, every=None if options.once else options.every)
 
 
 def recover(spark: SparkSession, options: Options) -> None:
@@ -166,21 +173,34 @@ def report(spark: SparkSession, options: Options) -> None:
     _present(LAKE_REPORTS[options.name](changes), options)
 
 
-def compact(spark: SparkSession, options: Options) -> None:
+def declaration(spark: SparkSession, options: Options) -> None:
+    """Print the statements that declare the lake in a Hive-compatible metastore."""
+    print(_declared_lake(spark, options).hive_declaration(), end="")
+
+
+def migrate(spark: SparkSession, options: Options) -> None:
+    """Add columns to the lake without rewriting its files."""
+    _declared_lake(spark, options).add_columns(StructType.fromDDL(options.columns))
+
+
+def compact(spark: SparkSession, options: Options) -> int:
     """Merge each date's small files and drop replayed rows; print the folders left to delete."""
     lake = _declared_lake(spark, options)
-    _print_leftovers(maintenance.compact(lake, options.rows_per_file, options.since))
+    upkeep = maintenance.compact(lake, options.rows_per_file, options.since)
+    return _print_leftovers(upkeep.leftover_folders)
 
 
-def retain(spark: SparkSession, options: Options) -> None:
+def retain(spark: SparkSession, options: Options) -> int:
     """Drop the dates before a cutoff; print the folders left to delete."""
     lake = _declared_lake(spark, options)
-    _print_leftovers(maintenance.drop_expired(lake, options.keep_from, options.dry_run))
+    upkeep = maintenance.drop_expired(lake, options.keep_from, options.dry_run)
+    return _print_leftovers(upkeep.leftover_folders)
 
 
-def purge(spark: SparkSession, options: Options) -> None:
+def purge(spark: SparkSession, options: Options) -> int:
     """Remove the earlier versions of deleted rows; print the folders left to delete."""
-    _print_leftovers(maintenance.purge_deleted(_declared_lake(spark, options)))
+    upkeep = maintenance.purge_deleted(_declared_lake(spark, options))
+    return _print_leftovers(upkeep.leftover_folders)
 
 
 def plan(spark: SparkSession, options: Options) -> None:
@@ -201,9 +221,10 @@ def _present(result: DataFrame, options: Options) -> None:
         result.show(options.show, truncate=False)
 
 
-def _print_leftovers(upkeep: maintenance.Upkeep) -> None:
-    for folder in upkeep.leftover_folders:
+def _print_leftovers(folders: list[str]) -> int:
+    for folder in folders:
         print(folder)
+    return FOLDERS_LEFT if folders else 0
 
 
 def _publish(spark: SparkSession, options: Options, changes: DataFrame, order: str) -> None:
@@ -217,6 +238,7 @@ def _feed(options: Options) -> Feed:
         key_schema_id=options.key_schema_id,
         value_schema_id=options.schema_id,
         partitions=options.partitions,
+        every_version=options.every_version,
     )
 
 
@@ -226,9 +248,18 @@ def _registry(spark: SparkSession, options: Options) -> Registry:
     return TableRegistry(spark.read.parquet(options.registry))
 
 
+def _database(
+    spark: SparkSession, url: str, options: Options, rejects: str | None = None
+) -> SourceDatabase:
+    text = Path(options.jdbc_properties).read_text() if options.jdbc_properties else ""
+    entries = (line.split("=", 1) for line in text.splitlines() if "=" in line.partition("#")[0])
+    properties = {name.strip(): value.strip() for name, value in entries}
+    return SourceDatabase(spark, url, rejects, properties=properties)
+
+
 def _source(spark: SparkSession, options: Options) -> Source:
     if options.source.startswith("jdbc:"):
-        return SourceDatabase(spark, options.source, options.rejects)
+        return _database(spark, options.source, options, options.rejects)
     return SourceStore(spark, options.source)
 
 

@@ -16,6 +16,8 @@ class Feed:
     key_schema_id: int = 6
     value_schema_id: int = 7
     partitions: int = 6
+    # Whether all registered versions of the value schema land, rather than only the pinned one.
+    every_version: bool = False
 
     @property
     def topic(self) -> str:

@@ -1,37 +1,39 @@
 """The scheduled job that moves new messages from the topic into the lake, each exactly once.
 
-A run claims a fixed range of offsets in a journal, then retrieves, validates, creates the table and
-populates it. A run that stops leaves its claim behind. The next one takes over that same range and
-checks every write against what the outputs already hold.
+A run claims a fixed range of offsets in the lake's progress record, then retrieves, validates,
+creates the table and populates it. A run that stops leaves its claim behind. The next one takes
+over that same range and checks every write against what the outputs already hold.
 """
 
 from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Mapping
-from contextlib import suppress
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakewake import storage
 from lakewake.concurrency import side_by_side
 from lakewake.feed import SHOP_EVENTS, Feed
+from lakewake.functions.avro import supported_schemas
+from lakewake.jobs.progress import DEFAULT_LEASE_SECONDS, Progress
 from lakewake.operators.messages import (
     DEAD_LETTER,
     LAKE,
     UNDECODABLE,
     UNREADABLE,
     VALID,
+    decode_frames,
     lake_rows,
     route_by_header,
     undecodable_messages,
 )
-from lakewake.operators.offsets import OffsetRange, next_offsets, not_yet_stored
+from lakewake.operators.offsets import OffsetRange, not_yet_stored
 from lakewake.schemas import POSITION
-from lakewake.sources.journal import ConcurrentChange, Journal
 from lakewake.sources.lake import Day, LakeTable, extent_of
 from lakewake.sources.registry import Registry
 from lakewake.sources.rejects import RejectLog
@@ -41,10 +43,6 @@ from lakewake.sources.topics import Topic, TopicSink
 log = logging.getLogger(__name__)
 
 
-class RunInProgress(RuntimeError):
-    """An earlier run still holds its claim."""
-
-
 @dataclass(frozen=True)
 class Outputs:
     """The three places in which a message can end."""
@@ -88,6 +86,8 @@ class RunReport:
     routes: RouteCounts
     landing: Landing
     seconds: dict[str, float]
+    # The staging of stopped runs of other processes, which is left for an operator to delete.
+    leftover_folders: list[str] = field(default_factory=list)
 
     @property
     def already_landed(self) -> int:
@@ -105,15 +105,25 @@ def retrieve(topic: Topic, offsets: OffsetRange, staging: Staging) -> int:
     return count
 
 
+def accepted_schemas(registry: Registry, feed: Feed) -> dict[int, str]:
+    """The writer schemas whose messages land, as the registry has them now."""
+    versions = registry.versions(feed.value_subject) if feed.every_version else {}
+    return supported_schemas(versions) | registry.schemas(feed.value_schema_id)
+
+
 def validate(
-    raw: DataFrame, staging: Staging, outputs: Outputs, feed: Feed, guard: OffsetRange | None = None
+    raw: DataFrame,
+    staging: Staging,
+    outputs: Outputs,
+    accepted_ids: Collection[int],
+    guard: OffsetRange | None = None,
 ) -> RouteCounts:
-    """Stage the messages that carry the pinned schema id, and divert all others.
+    """Stage the messages that carry an accepted schema id, and divert all others.
 
     A ``guard`` is a range in which the outputs may already hold some of the messages. Those are
     not stored again.
     """
-    counts = staging.write_routed(route_by_header(raw, feed.value_schema_id))
+    counts = staging.write_routed(route_by_header(raw, *accepted_ids))
     refusals = [
         (DEAD_LETTER, counts.dlq_count, outputs.dead_letters),
         (UNREADABLE, counts.unreadable_count, outputs.quarantine),
@@ -133,31 +143,34 @@ def populate(
 ) -> Landing:
     """Decode the staged valid messages into lake files and quarantine those that do not decode.
 
-    A healthy batch is read once. The caller registers the dates that were written.
+    Each payload is decoded once. The caller registers the dates that were written.
     """
-    lake, valid = outputs.lake, staging.routed(VALID)
-    rows = lake_rows(valid, writers)
+    lake = outputs.lake
+    decoding = decode_frames(staging.routed(VALID), writers, lake.added_columns())
+    decoded, undecodable = staging.write_decoded(decoding)
+    rows = lake_rows(decoded)
     if guard:
         # A message always decodes to the same date, so no other date can hold it. The dates are
         # registered first, in case a stopped run wrote files there.
-        decoded = extent_of(rows)
-        lake.register(decoded.days)
-        written = lake.write_files(not_yet_stored(rows, guard.select(lake.read(decoded.days))))
-    else:
-        decoded = written = lake.write_files(rows)
+        days = extent_of(rows).days
+        lake.register(days)
+        rows = not_yet_stored(rows, guard.select(lake.read(days)))
 
-    undecodable = staging.counts().valid_count - decoded.rows
+    writes = [partial(lake.write_files, rows)]
     if undecodable:
-        outputs.quarantine.append(undecodable_messages(valid, writers), UNDECODABLE, guard)
+        failed = undecodable_messages(decoded)
+        writes.append(partial(outputs.quarantine.append, failed, UNDECODABLE, guard))
+    written, *_ = side_by_side(staging.spark, *writes)
     return Landing(written.rows, undecodable, written.days)
 
 
 @dataclass(frozen=True)
 class IngestJob:
-    """Call ``run`` from any scheduler. All state lies in ``folder`` and the outputs.
+    """Call ``run`` from any scheduler. Staging lies in ``folder``, and progress with the lake.
 
-    A run that was killed outright blocks its successors until ``lease_seconds`` have passed since
-    its last step began, so the lease must be longer than any one step.
+    A run is refused while another run or a stream writes to the lake. One that was killed outright
+    blocks its successors until ``lease_seconds`` have passed since its last step began, so the
+    lease must be longer than any one step.
     """
 
     topic: Topic
@@ -171,6 +184,15 @@ class IngestJob:
         """Finish a stopped run if there is one; otherwise handle what is new in the topic."""
         return IngestRun(self).complete()
 
+    def run_every(self, seconds: float, triggers: int) -> list[RunReport]:
+        """Start ``triggers`` runs at this interval. A run that takes longer delays the next."""
+        reports, due = [], time.monotonic()
+        for _ in range(triggers):
+            time.sleep(max(due - time.monotonic(), 0))
+            due = time.monotonic() + seconds
+            reports.append(self.run())
+        return reports
+
     def backfill(self) -> RunReport:
         """Read the topic from its beginning and add only what the outputs lack."""
         run = IngestRun(self, from_earliest=True)
@@ -186,24 +208,20 @@ class IngestRun:
     def __init__(self, job: IngestJob, from_earliest: bool = False):
         self._job = job
         self._lake = job.outputs.lake
-        self._journal = Journal(self._lake.spark, f"{job.folder}/journal")
-        last = self._journal.entry
-        if last.get("lease_until", 0) > time.time():
-            raise RunInProgress(f"run {last['run_no']} in {job.folder} has not ended")
+        self._progress = Progress(self._lake, storage.unique_name("run"), job.lease_seconds)
+        last = self._progress.notes
 
-        self.resumed = bool(last) and not last["finished"]
+        self.resumed = bool(last.get("open_range"))
+        self.run_no = last.get("run_no", 0) + (not self.resumed)
         if self.resumed:
-            self.run_no = last["run_no"]
-            self.offsets = OffsetRange.from_json(last["offsets"])
+            self._reached = self._progress.reached()
+            self.offsets = OffsetRange.from_json(last["open_range"])
         else:
-            self.run_no = last.get("run_no", 0) + 1
-            start, end = side_by_side(
-                self._lake.spark,
-                lambda: {} if from_earliest else self._start_after(last),
-                job.topic.end_offsets,
-            )
-            self.offsets = OffsetRange(start, end)
-        self._rereads = self.resumed or from_earliest or (bool(last) and not self.offsets.start)
+            ends = side_by_side(self._lake.spark, self._progress.reached, job.topic.end_offsets)
+            self._reached, end = ends
+            self.offsets = OffsetRange({} if from_earliest else self._reached, end)
+        self._rereads = from_earliest or self._progress.may_be_stored(self.offsets)
+        self._writers: dict[int, str] = {}
         self._guard: OffsetRange | None = None
 
         self._staging = Staging.create(self._lake.spark, f"{job.folder}/staging")
@@ -224,8 +242,7 @@ class IngestRun:
                 self._seconds[step.__name__] = round(time.monotonic() - started, 3)
             return self.finish()
         except Exception:
-            with suppress(ConcurrentChange):
-                self._journal.amend(lease_until=0)
+            self._progress.release()
             raise
 
     def retrieve(self) -> None:
@@ -238,48 +255,32 @@ class IngestRun:
         job, raw = self._job, self._raw.raw()
         if self._rereads:
             self._guard = OffsetRange.spanning(raw)
-        self._routes = validate(raw, self._staging, job.outputs, job.feed, self._guard)
+        self._writers = accepted_schemas(job.registry, job.feed)
+        self._routes = validate(raw, self._staging, job.outputs, self._writers, self._guard)
 
     def create_table(self) -> None:
         self._lake.create()
 
     def populate(self) -> None:
         self._claim()
-        writers = self._job.registry.schemas(self._job.feed.value_schema_id)
-        self._landing = populate(self._staging, writers, self._job.outputs, self._guard)
+        self._landing = populate(self._staging, self._writers, self._job.outputs, self._guard)
 
     def finish(self) -> RunReport:
         """Register the new files, save the progress, and only then clear staging."""
         self._lake.register(self._landing.days)
         report = RunReport(self.run_no, self.offsets, self._routes, self._landing, self._seconds)
-        self._journal.add({**asdict(report), "finished": True})
-        for staging in self._all_staging:
-            staging.clear()
+        ended = {"open_range": None, "staging": [], "lease_until": 0}
+        self._progress.advance(self.offsets.following(), last_run=asdict(report), **ended)
+        report.leftover_folders.extend(old.folder for old in self._all_staging if not old.clear())
         log.info("%s: %d already landed, %d bad", report, report.already_landed, report.bad)
         return report
 
-    def _start_after(self, last: dict) -> dict[int, int]:
-        """Where to resume. Only a missing or empty lake means the beginning; errors propagate.
-
-        The journal is preferred to the lake's greatest offsets: it needs no scan, and it is also
-        past the bad messages at the end of a partition, which would otherwise be refused again.
-        """
-        if not (self._lake.exists() or self._lake.has_folder()):
-            return {}
-        if last:
-            return OffsetRange.from_json(last["offsets"]).following()
-        self._lake.create()
-        self._lake.discover()
-        return next_offsets(self._lake.read())
-
     def _claim(self) -> None:
-        """Take or renew the lease. This fails once another run has taken over."""
-        self._journal.add(
-            {
-                "run_no": self.run_no,
-                "offsets": asdict(self.offsets),
-                "staging": [staging.folder for staging in self._all_staging],
-                "lease_until": time.time() + self._job.lease_seconds,
-                "finished": False,
-            }
+        """Take or renew the lease. This fails once another job has taken over."""
+        self._progress.claim(
+            self._reached,
+            self.offsets.end,
+            run_no=self.run_no,
+            open_range=asdict(self.offsets),
+            staging=[staging.folder for staging in self._all_staging],
         )

@@ -1,7 +1,8 @@
 """Upkeep of the lake: compaction, retention, and erasing the history of deleted rows.
 
-Each job returns the folders that it took out of the table but did not delete, because another
-process had made them. Deleting those is left to the operator or the storage's lifecycle rules.
+Files that another process made are never deleted. They are set aside where no reader finds them,
+and each job returns the folders in which such files still wait for an operator. A job takes the
+ingest's lease while it changes the lake, and is refused if an ingest job holds it.
 """
 
 import logging
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewake import storage
+from lakewake.jobs.progress import ingest_paused
 from lakewake.operators.skew import has_hot_groups, lookup
 from lakewake.operators.state import last_changes
 from lakewake.schemas import CHANGE_ORDER, POSITION
@@ -62,8 +64,9 @@ def compact(
         files = min(layout.files, math.ceil(layout.messages / rows_per_file))
         if files < layout.files or layout.messages < layout.rows:
             wanted_files[layout.day] = files
-    leftover = lake.replace_days(wanted_files, lambda rows: _into_files(rows, wanted_files))
-    return _logged("compacted", list(wanted_files), leftover)
+    with ingest_paused(lake):
+        lake.replace_days(wanted_files, lambda rows: _into_files(rows, wanted_files))
+    return _logged("compacted", list(wanted_files), lake)
 
 
 def _into_files(rows: DataFrame, files: Mapping[Day, int]) -> DataFrame:
@@ -93,13 +96,15 @@ def _into_files(rows: DataFrame, files: Mapping[Day, int]) -> DataFrame:
 
 
 def drop_expired(lake: LakeTable, keep_from: date, dry_run: bool = False) -> Upkeep:
-    """Drop the dates before ``keep_from`` without reading any data. The null date stays."""
+    """Drop the dates before ``keep_from`` without rewriting any file. The null date stays."""
     days = small_table(lake.spark, [(day,) for day in lake.days()], "day string")
     before = days.where(F.expr("date(day)") < keep_from)
     expired = [day for (day,) in collect_small(before, "dates")]
     if dry_run:
-        return _logged("would drop", expired, [])
-    return _logged("dropped", expired, lake.drop_days(expired))
+        return _logged("would drop", expired, lake)
+    with ingest_paused(lake):
+        lake.drop_days(expired)
+    return _logged("dropped", expired, lake)
 
 
 def purge_deleted(lake: LakeTable) -> Upkeep:
@@ -121,9 +126,11 @@ def purge_deleted(lake: LakeTable) -> Upkeep:
         doomed = lookup(lake.read().select("id", "date", *POSITION), deletes, ["id"]).where(erased)
         affected = doomed.select("date").distinct().selectExpr("string(date)")
         days = [day for (day,) in collect_small(affected, "dates")]
-        return _logged("purged", days, lake.replace_days(days, survivors))
+        with ingest_paused(lake):
+            lake.replace_days(days, survivors)
+    return _logged("purged", days, lake)
 
 
-def _logged(action: str, days: list[Day], leftover_folders: list[str]) -> Upkeep:
+def _logged(action: str, days: list[Day], lake: LakeTable) -> Upkeep:
     log.info("%s %d dates: %s", action, len(days), sorted(days, key=str))
-    return Upkeep(days, leftover_folders)
+    return Upkeep(days, lake.retired_folders())

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from lakewake import storage
 from lakewake.concurrency import side_by_side
 from lakewake.feed import SHOP_EVENTS, Feed
+from lakewake.functions.avro import supported_schemas
 from lakewake.operators.messages import (
     UNDECODABLE,
     UNREADABLE,
+    decode_frames,
     first_sends,
     lake_rows,
     split_frames,
@@ -72,12 +75,14 @@ class Recovery:
             .when(F.col("schema_id").isin(list(writers)), UNDECODABLE)
             .otherwise("foreign_schema")
         )
-        frames = split_frames(messages)
-        refused = undecodable_messages(frames, writers).withColumn("reason", reason)
-        recovered, quarantined = side_by_side(
-            messages.sparkSession,
-            lambda: version.append("rows", lake_rows(frames, writers, "schema_id"))["rows"],
-            lambda: version.append("quarantine", refused)["rows"],
-        )
+        spark = messages.sparkSession
+        decoding = decode_frames(split_frames(messages), supported_schemas(writers))
+        with storage.scratch_table(spark, decoding, "decoded") as decoded:
+            refused = undecodable_messages(decoded).withColumn("reason", reason)
+            recovered, quarantined = side_by_side(
+                spark,
+                lambda: version.append("rows", lake_rows(decoded, "schema_id"))["rows"],
+                lambda: version.append("quarantine", refused)["rows"],
+            )
         log.info("decoded %d messages and quarantined %d", recovered, quarantined)
         return recovered

@@ -11,7 +11,7 @@ from lakewake.functions.avro import decode_record, encode_record
 from lakewake.functions.frames import framed, has_magic_byte, payload_of, schema_id_of
 from lakewake.functions.times import day_of, epoch_micros, from_epoch_micros
 from lakewake.operators.ordered import OrderedGroups, running_count
-from lakewake.schemas import LAKE_ROW, MESSAGE, POSITION, WIRE_KEY, WIRE_RECORD
+from lakewake.schemas import LAKE_ROW, MESSAGE, POSITION, WIRE_KEY, WIRE_RECORD, struct_of
 from lakewake.small_tables import small_table
 
 # Where a message can go. The header decides between the first three; a valid message then either
@@ -34,17 +34,14 @@ def split_frames(messages: DataFrame) -> DataFrame:
     )
 
 
-def header_route(pinned_id: int) -> Column:
-    """The route that ``schema_id`` earns a message. Every message has exactly one."""
-    return F.expr(
-        f"CASE WHEN schema_id IS NULL THEN '{UNREADABLE}'"
-        f" WHEN schema_id = {pinned_id} THEN '{VALID}' ELSE '{DEAD_LETTER}' END"
+def route_by_header(messages: DataFrame, *accepted_ids: int) -> DataFrame:
+    """Split each frame and add its one ``route``. Neither magic byte nor payload is checked."""
+    route = (
+        F.when(F.isnull("schema_id"), UNREADABLE)
+        .when(F.col("schema_id").isin(list(accepted_ids)), VALID)
+        .otherwise(DEAD_LETTER)
     )
-
-
-def route_by_header(messages: DataFrame, pinned_id: int) -> DataFrame:
-    """Split each frame and add its ``route``. Neither magic byte nor payload is checked."""
-    return split_frames(messages).withColumn("route", header_route(pinned_id))
+    return split_frames(messages).withColumn("route", route)
 
 
 def _with_record(frames: DataFrame, writers: Mapping[int, str], fields: StructType) -> DataFrame:
@@ -53,30 +50,43 @@ def _with_record(frames: DataFrame, writers: Mapping[int, str], fields: StructTy
     return frames.withColumn("record", record)
 
 
-def lake_rows(frames: DataFrame, writers: Mapping[int, str], *extra_columns: str) -> DataFrame:
-    """The flat row of each split frame that decodes with its schema in ``writers``."""
-    fields = (f"record.{name} AS {name.lstrip('_')}" for name in WIRE_RECORD.names)
+def decode_frames(
+    frames: DataFrame, writers: Mapping[int, str], added: StructType | None = None
+) -> DataFrame:
+    """Decode each split frame once, into its ``record``, or else keep it as ``undecodable``.
+
+    The record has the standard fields and the ``added`` ones. Store the result before taking both
+    ``lake_rows`` and ``undecodable_messages`` from it.
+    """
+    fields = struct_of(WIRE_RECORD, added or StructType())
+    message = F.struct(*(name for name in MESSAGE.names if name not in POSITION))
+    return _with_record(frames, writers, fields).select(
+        *POSITION, "schema_id", "record", F.when(F.isnull("record"), message).alias("undecodable")
+    )
+
+
+def lake_rows(decoded: DataFrame, *extra_columns: str) -> DataFrame:
+    """The flat row of each record."""
+    names = decoded.schema["record"].dataType.names
+    added = [name for name in names if name not in WIRE_RECORD.names]
     return (
-        _with_record(frames, writers, WIRE_RECORD)
-        .where("record IS NOT NULL")
-        .selectExpr(*fields, *POSITION, *extra_columns)
+        decoded.where("record IS NOT NULL")
+        .select("record.*", *POSITION, *extra_columns)
+        .withColumnsRenamed({name: name.lstrip("_") for name in WIRE_RECORD.names})
         .withColumn("event_time", from_epoch_micros("event_time"))
-        .select(*LAKE_ROW.names, day_of("event_time").alias("date"), *extra_columns)
+        .select(*LAKE_ROW.names, *added, day_of("event_time").alias("date"), *extra_columns)
     )
 
 
-def undecodable_messages(frames: DataFrame, writers: Mapping[int, str]) -> DataFrame:
-    """The split frames for which ``lake_rows`` has no row.
-
-    This walks through the payloads again, which costs less than keeping all decoded rows.
-    """
-    checked = _with_record(frames, writers, WIRE_KEY)
-    return checked.where("record IS NULL").select(*MESSAGE.names, "schema_id")
+def undecodable_messages(decoded: DataFrame) -> DataFrame:
+    """The messages for which ``lake_rows`` has no row."""
+    failed = decoded.where("undecodable IS NOT NULL").select("*", "undecodable.*")
+    return failed.select(*MESSAGE.names, "schema_id")
 
 
 def good_changes(messages: DataFrame, writers: Mapping[int, str]) -> DataFrame:
     """The lake rows of the messages that decode; the others are left out."""
-    return lake_rows(split_frames(messages), writers)
+    return lake_rows(decode_frames(split_frames(messages), writers))
 
 
 def frame_faults(

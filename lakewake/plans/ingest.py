@@ -1,26 +1,33 @@
 """From the topic into the lake: the whole job, its single steps, and recovery of bad messages."""
 
+from contextlib import suppress
 from dataclasses import astuple, fields, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from lakewake import storage
 from lakewake.feed import SHOP_EVENTS
 from lakewake.functions.money import money_total
 from lakewake.jobs.ingest import IngestJob, IngestRun, populate, retrieve, validate
+from lakewake.jobs.progress import RunInProgress
 from lakewake.jobs.recovery import Recovery
 from lakewake.operators.messages import VALID, frame_faults, route_by_header, split_frames
-from lakewake.operators.offsets import OffsetRange, next_offsets, pending_range
+from lakewake.operators.offsets import OffsetRange, next_offsets, not_yet_stored, pending_range
 from lakewake.plans.workspace import Workspace
 from lakewake.schemas import POSITION
 from lakewake.small_tables import small_table
 from lakewake.sources.staging import RouteCounts, Staging
 from lakewake.sources.tables import read_table
-from lakewake.sources.topics import TableTopic
+from lakewake.sources.topics import FolderTopic, TableTopic
+from lakewake.streaming.landing import StreamingIngest
 
 # The moments at which the first two of the successive runs look at the topic.
 RUN_TIMES = ("2024-03-08", "2024-03-11")
+# What later versions of the event schema have added.
+NEW_COLUMNS = "currency string, quantity int, is_gift boolean"
 
 
 def _job(space: Workspace, messages: DataFrame | None = None) -> IngestJob:
@@ -28,6 +35,12 @@ def _job(space: Workspace, messages: DataFrame | None = None) -> IngestJob:
     return IngestJob(topic, space.registry, space.outputs, space.path("ingest"))
 
 
+def _as_of(messages: DataFrame, moment: str) -> DataFrame:
+    """Each partition up to its last message from before ``moment``."""
+    ends = next_offsets(messages.where(f"msg_time < TIMESTAMP_NTZ '{moment}'"))
+    return OffsetRange({}, ends).select(messages)
+
+
 def ingest_topic_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """One run of the scheduled job that keeps the lake up to date with the topic.
 
@@ -71,10 +84,7 @@ def ingest_successive_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark, data_dir, "successive_runs")
     space.import_lake()
     messages = space.table("topic_messages")
-    reports = []
-    for moment in RUN_TIMES:
-        ends = next_offsets(messages.where(f"msg_time < TIMESTAMP_NTZ '{moment}'"))
-        reports.append(_job(space, OffsetRange({}, ends).select(messages)).run())
+    reports = [_job(space, _as_of(messages, moment)).run() for moment in RUN_TIMES]
     reports.append(_job(space).run())
 
     stored = space.outputs.stored_positions()
@@ -90,6 +100,59 @@ def ingest_successive_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ingest_stream_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand the lake from the scheduled job to the stream and back, with no message stored twice.
+
+    The first two turns see the topic as it stood at ``RUN_TIMES``, and the third sees all of it. A
+    scheduled run that is tried during the stream's turn must be refused. Returns each new message's
+    route, the turn after which the outputs first held it, and how often they hold it.
+    """
+    space = Workspace(spark, data_dir, "handover")
+    space.import_lake()
+    messages = space.table("topic_messages")
+    pending = pending_range(space.table("lake_events"), messages)
+
+    def stream_turn() -> None:
+        topic = FolderTopic(spark, space.path("topic"), SHOP_EVENTS.topic, SHOP_EVENTS.partitions)
+        storage.write_rows(_as_of(messages, RUN_TIMES[1]), topic.folder)
+        job = StreamingIngest(space.path("stream"), space.registry, space.outputs)
+        stream = topic.read_stream(job.start_offsets())
+        with suppress(RunInProgress):
+            _job(space).run()
+            raise RuntimeError("a scheduled run was let in while the stream held the lake")
+        job.run(stream)
+
+    turns = (_job(space, _as_of(messages, RUN_TIMES[0])).run, stream_turn, _job(space).run)
+    held = []
+    for turn_no, turn in enumerate(turns, 1):
+        turn()
+        stored = pending.select(space.outputs.stored_positions())
+        held.append(space.save(stored.withColumn("turn_no", F.lit(turn_no)), "stored"))
+    return (
+        reduce(DataFrame.union, held)
+        .groupBy(*POSITION)
+        .agg(
+            F.expr("min(route) AS route"),
+            F.expr("min(turn_no) AS turn_no"),
+            F.expr(f"count_if(turn_no = {len(turns)}) AS copies"),
+        )
+    )
+
+
+def lake_schema_migration(
+    spark: SparkSession, data_dir: str, columns: str = NEW_COLUMNS
+) -> DataFrame:
+    """Follow a schema change at the source: add ``columns`` to the lake, and go on ingesting.
+
+    No file is rewritten, so earlier rows have nulls there. The run then lands every registered
+    version of the event schema, matching fields by name. Returns the whole table.
+    """
+    space = Workspace(spark, data_dir, "migration")
+    space.import_lake().add_columns(StructType.fromDDL(columns))
+    replace(_job(space), feed=replace(SHOP_EVENTS, every_version=True)).run()
+    return space.lake.read()
+
+
 def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: abandon a run once its files are written, then start the job again.
 
@@ -120,9 +183,10 @@ def replay_guard_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     space = Workspace(spark, data_dir, "backfill")
     lake = space.import_lake()
-    files_before = lake.files()
-    _job(space).backfill()
-    return lake.read_files(lake.files() - files_before)
+    in_topic = OffsetRange.spanning(space.table("topic_messages"))
+    known = space.save(in_topic.select(lake.read()).select(*POSITION), "known_positions")
+    written = _job(space).backfill().landing.days
+    return not_yet_stored(in_topic.select(lake.read(written)), known)
 
 
 def retrieve_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +217,7 @@ def validate_staged_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     space = Workspace(spark, data_dir, "validate")
     staging = Staging.create(spark, space.folder)
-    validate(space.table("topic_messages"), staging, space.outputs, SHOP_EVENTS)
+    validate(space.table("topic_messages"), staging, space.outputs, [SHOP_EVENTS.value_schema_id])
 
     valid = staging.routed(VALID).withColumn("reason", F.lit(VALID))
     refused = space.outputs.dead_letters.read().union(space.outputs.quarantine.read())

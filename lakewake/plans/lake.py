@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from lakewake import storage
 from lakewake.jobs import maintenance
+from lakewake.jobs.ingest import IngestJob
+from lakewake.jobs.star_schema import write_star_schema
 from lakewake.plans.workspace import Workspace
-from lakewake.sources.lake import NULL_PARTITION, LakeTable, with_date
+from lakewake.sources.lake import NULL_PARTITION, LakeTable, identifier, literal, with_date
+from lakewake.sources.topics import TableTopic
 
 SCAN_FROM = date(2024, 2, 28)
 SCAN_THROUGH = date(2024, 3, 1)
@@ -120,6 +123,52 @@ def purge_deleted_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def share_lake_after_upkeep(
+    spark: SparkSession, data_dir: str, keep_from: date = KEEP_FROM
+) -> DataFrame:
+    """Show that other SQL engines can still read the whole lake after upkeep and a further ingest.
+
+    The lake is compacted, purged and cut back to ``keep_from``, and then takes the new messages.
+    Its declaration for a Hive metastore is written beside it. Returns the rows as a new table over
+    the date folders finds them, once they have been checked against the other ways to read them.
+    """
+    space = Workspace(spark, data_dir, "shared_lake")
+    lake = space.import_lake()
+    maintenance.compact(lake)
+    maintenance.purge_deleted(lake)
+    maintenance.drop_expired(lake, keep_from)
+    topic = TableTopic(space.table("topic_messages"))
+    IngestJob(topic, space.registry, space.outputs, space.path("ingest")).run()
+    storage.write_text(spark, space.path("declaration.hql"), lake.hive_declaration())
+
+    name, columns = f"{identifier(lake.database)}.shared_events", lake.read().schema
+    spark.sql(
+        f"CREATE TABLE {name} ({columns.toDDL()}) USING PARQUET"
+        f" PARTITIONED BY (date) LOCATION {literal(lake.location)}"
+    )
+    spark.catalog.recoverPartitions(name)
+    readings = (spark.table(name), spark.read.schema(columns).parquet(lake.location), lake.read())
+    if len(set(map(_fingerprint, readings))) > 1:
+        raise RuntimeError(f"readers of {lake.location} do not all find the same rows")
+    return spark.table(name)
+
+
+def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the current rows into a fact table and a product dimension, for SQL users.
+
+    Both are catalog tables, and the facts are partitioned by date. A product's category and brand
+    are the latest that its events state. Returns the dimension.
+    """
+    space = Workspace(spark, data_dir, "star_schema")
+    star = write_star_schema(space.table("lake_events"), space.folder, storage.unique_name("star"))
+    return spark.table(star.products)
+
+
+def _fingerprint(rows: DataFrame) -> tuple:
+    """The number of rows and a sum of their hashes, neither of which depends on their order."""
+    return tuple(rows.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS DECIMAL(38)))").first())
+
+
 def _rows_per_date(lake: LakeTable) -> DataFrame:
     return storage.checkpoint(lake.read().groupBy("date").agg(F.expr("count(*) AS rows_before")))
 

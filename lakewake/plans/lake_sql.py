@@ -1,6 +1,6 @@
 """DuckDB SQL for the plans that declare, query and maintain the lake table."""
 
-from lakewake.plans.shared_sql import IS_LAST_CHANGE
+from lakewake.plans.shared_sql import IS_LAST_CHANGE, LIVE_ROWS
 
 CREATE_LAKE_TABLE = """
 SELECT 'date=' || coalesce(event_time::DATE::VARCHAR, '__HIVE_DEFAULT_PARTITION__')
@@ -28,6 +28,16 @@ SELECT event_time::DATE AS date, if(date < '2024-02-15', 'dropped', 'kept') AS a
 FROM lake_events GROUP BY date
 """
 
+BUILD_STAR_SCHEMA = f"""
+WITH ranked AS (SELECT *, row_number() OVER (ORDER BY event_time NULLS FIRST, id) AS recency
+    FROM {LIVE_ROWS} WHERE product_id IS NOT NULL)
+SELECT product_id, arg_max(category_id, recency) FILTER (category_id IS NOT NULL) AS category_id,
+    arg_max(category_code, recency) FILTER (category_code <> '') AS category_code,
+    arg_max(brand, recency) FILTER (brand <> '') AS brand,
+    count(*) AS events, min(event_time) AS first_seen, max(event_time) AS last_seen
+FROM ranked GROUP BY product_id
+"""
+
 PURGE_DELETED_HISTORY = f"""
 WITH deletes AS (FROM (FROM lake_events QUALIFY {IS_LAST_CHANGE}) WHERE op = 'd')
 SELECT e.event_time::DATE AS date, count(*) AS rows_before, count(d.id) AS rows_removed,

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from lakewake import storage
 from lakewake.feed import SHOP_EVENTS
 from lakewake.jobs.ingest import IngestJob, Outputs
-from lakewake.jobs.load import load_csv
+from lakewake.jobs.load import load_csv_paced
+from lakewake.operators.offsets import OffsetRange
 from lakewake.plans.workspace import Workspace
 from lakewake.sources.database import SourceDatabase, embedded_database
 from lakewake.sources.registry import HttpRegistry
@@ -24,14 +25,23 @@ BROKER_SETTING = "spark.lakewake.kafka.servers"
 REGISTRY_SETTING = "spark.lakewake.registry.url"
 DATABASE_SETTING = "spark.lakewake.jdbc.url"
 
+LINES_PER_TRANSACTION = 250_000
 
-def live_broker_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One trigger of the ingest that also sends its dead letters on to their own topic.
 
-    Returns the messages handled, per partition and route. To keep this going every minute on a
-    lasting lake, use the ``ingest`` or ``stream`` command.
+def live_broker_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    every_seconds: float = 60,
+    triggers: int = 1,
+) -> DataFrame:
+    """Run the ingest at an interval, sending its dead letters on to their own topic.
+
+    The lake, its progress and the refused messages lie in ``folder``, where a later call goes on
+    from them; by default it is a new one. A new lake starts as the rows landed so far. Returns the
+    messages that these ``triggers`` handled, per partition and route.
     """
-    space, feed = Workspace(spark, data_dir, "live_ingest"), SHOP_EVENTS
+    space, feed = Workspace(spark, data_dir, "live_ingest", folder), SHOP_EVENTS
     if servers := spark.conf.get(BROKER_SETTING, None):
         topic = KafkaTopic(spark, servers, feed.topic)
         refused = KafkaTopic(spark, servers, feed.dead_letter_topic)
@@ -42,16 +52,23 @@ def live_broker_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     registry_url = spark.conf.get(REGISTRY_SETTING, None)
     registry = HttpRegistry(registry_url) if registry_url else space.registry
 
-    outputs = Outputs.under(space.folder, space.import_lake(), refused)
-    report = IngestJob(topic, registry, outputs, space.path("ingest")).run()
-    handled = report.offsets.select(outputs.stored_positions())
+    if not space.lake.has_folder():
+        space.import_lake()
+    outputs = Outputs.under(space.folder, space.lake, refused)
+    job = IngestJob(topic, registry, outputs, space.path("ingest"))
+    runs = job.run_every(every_seconds, triggers)
+    covered = OffsetRange(runs[0].offsets.start, runs[-1].offsets.following())
+    handled = covered.select(outputs.stored_positions())
     return handled.groupBy("kafka_partition", "route").agg(F.expr("count(*) AS messages"))
 
 
-def live_database_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_database_transfer(
+    spark: SparkSession, data_dir: str, lines_per_transaction: int = LINES_PER_TRANSACTION
+) -> DataFrame:
     """Copy the source into new tables of a database, continue the CSV load there, and scan it.
 
-    The stand-in is a Derby database embedded in this process, which works in local mode only.
+    Each batch of lines is committed by itself, together with the progress. The stand-in is a Derby
+    database embedded in this process, which works in local mode only.
     """
     space = Workspace(spark, data_dir, "database")
     database = SourceDatabase(
@@ -63,5 +80,5 @@ def live_database_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     database.create_tables()
     database.import_tables(space.table("source_events"), space.table("load_progress"))
-    load_csv(database, space.table("csv_lines"))
+    load_csv_paced(database, space.table("csv_lines"), 0, lines_per_transaction)
     return database.rows()

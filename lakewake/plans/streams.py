@@ -20,6 +20,8 @@ from lakewake.streaming.monitors import LagEpisodes, RouteRates
 from lakewake.streaming.replay import catch_up, replay
 from lakewake.streaming.shop import CartPurchases, SlidingRevenue, UserVisits
 
+CSV_ROWS_PER_BATCH = 2_500_000
+
 
 def stream_ingest_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest as a stream into an empty lake, with restarts on the way.
@@ -51,16 +53,17 @@ def stream_upsert_current_state(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_csv_replay(
-    spark: SparkSession, data_dir: str, max_bytes_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, rows_per_batch: int = CSV_ROWS_PER_BATCH
 ) -> DataFrame:
     """Feed the CSV into a typed table at a limited rate, resuming after each stop.
 
-    A row's id is its line number, and bad lines are set aside. Returns the table.
+    No batch has more than ``rows_per_batch`` lines. A row's id is its line number, and bad lines
+    are set aside. Returns the table.
     """
     space = Workspace(spark, data_dir, "stream_csv")
     job = StreamingCsvLoad(spark, space.folder)
     lines = space.table("csv_lines")
-    return replay(lines, job, arrival="line_no", max_bytes_per_batch=max_bytes_per_batch)
+    return replay(lines, job, arrival="line_no", rows_per_batch=rows_per_batch)
 
 
 def stream_route_rates(spark: SparkSession, data_dir: str) -> DataFrame:

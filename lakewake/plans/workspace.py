@@ -1,5 +1,6 @@
 """The inputs of one plan run, and a new folder for everything that it writes."""
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,15 @@ from lakewake.sources.tables import read_table, table_path
 
 
 class Workspace:
-    """Each workspace has a folder and a database of its own, so runs cannot disturb each other."""
+    """Each workspace has a folder and a database of its own, so runs cannot disturb each other.
 
-    def __init__(self, spark: SparkSession, data_dir: str, label: str):
+    The folder is new, unless one is given in which to go on from an earlier run.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, label: str, folder: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self.folder = storage.make_folder(spark, label)
+        self.folder = folder or storage.make_folder(spark, label)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -39,7 +43,8 @@ class Workspace:
 
     @cached_property
     def lake(self) -> LakeTable:
-        return LakeTable(self.spark, self.path("warehouse"), storage.unique_name(DEFAULT_DATABASE))
+        database = f"{DEFAULT_DATABASE}_{hashlib.sha256(self.folder.encode()).hexdigest()[:16]}"
+        return LakeTable(self.spark, self.path("warehouse"), database)
 
     @cached_property
     def outputs(self) -> Outputs:

@@ -5,15 +5,15 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Collection, Iterable
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from lakewake import storage
 from lakewake.functions.times import day_of
-from lakewake.schemas import DATED_LAKE_ROW, LAKE_ROW
-from lakewake.small_tables import collect_small, small_table
+from lakewake.schemas import LAKE_ROW, struct_of
+from lakewake.small_tables import collect_small
 from lakewake.sources.journal import ConcurrentChange, Journal
 
 DEFAULT_DATABASE = "ecommerce"
@@ -41,9 +41,9 @@ class Extent(NamedTuple):
     days: list[Day]
 
 
-def with_date(rows: DataFrame) -> DataFrame:
-    """The lake's columns, followed by the partition column."""
-    return rows.select(*LAKE_ROW.names, day_of("event_time").alias("date"))
+def with_date(rows: DataFrame, columns: StructType = LAKE_ROW) -> DataFrame:
+    """The lake's columns, null where ``rows`` lack them, followed by the partition column."""
+    return rows.to(columns).withColumn("date", day_of("event_time"))
 
 
 def extent_of(rows: DataFrame) -> Extent:
@@ -52,18 +52,24 @@ def extent_of(rows: DataFrame) -> Extent:
     return Extent(sum(counts.values()), list(counts))
 
 
-def _identifier(name: str) -> str:
+def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _literal(text: str | None) -> str:
+def literal(text: str | None) -> str:
     if text is None:
         return "NULL"
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _column_list(fields: Iterable[StructField], separator: str = ", ") -> str:
+    return separator.join(
+        f"{identifier(field.name)} {field.dataType.simpleString().upper()}" for field in fields
+    )
+
+
 def _partition(day: Day) -> str:
-    return f"PARTITION (date = {_literal(day)})"
+    return f"PARTITION (date = {literal(day)})"
 
 
 def _day(name: str) -> Day:
@@ -79,7 +85,7 @@ def _date_folder(parent: str, day: Day) -> str:
 
 
 def _on_days(days: Collection[Day]) -> Column:
-    listed = ", ".join(f"DATE {_literal(day)}" for day in days if day)
+    listed = ", ".join(f"DATE {literal(day)}" for day in days if day)
     conditions = [f"date IN ({listed})"] if listed else []
     if None in days:
         conditions.append("date IS NULL")
@@ -89,8 +95,8 @@ def _on_days(days: Collection[Day]) -> Column:
 class LakeTable:
     """Table ``database.table`` with its files under ``warehouse/database/table``.
 
-    A date's files lie in ``date=YYYY-MM-DD`` until the date is rewritten or dropped. From then on
-    its folder is under ``_rewrites``, and a journal tells any catalog to ignore the earlier one.
+    Each date's files lie in ``date=YYYY-MM-DD`` there, so any engine can read the lake. Folders
+    whose names begin with an underscore hold bookkeeping, and readers skip them.
     """
 
     def __init__(
@@ -103,7 +109,7 @@ class LakeTable:
         warehouse = storage.qualified(spark, warehouse)
         self.spark = spark
         self.database = database
-        self.name = f"{_identifier(database)}.{_identifier(table)}"
+        self.name = f"{identifier(database)}.{identifier(table)}"
         self.location = f"{warehouse}/{database}/{table}"
         self._database_location = f"{warehouse}/databases/{database}"
 
@@ -118,30 +124,58 @@ class LakeTable:
         if self.exists():
             return
         storage.ensure_folder(self.spark, self.location)
-        columns = ", ".join(
-            f"{field.name} {field.dataType.simpleString()}" for field in DATED_LAKE_ROW
-        )
+        columns = f"{_column_list(self.columns())}, date DATE"
         self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)}"
-            f" LOCATION {_literal(self._database_location)}"
+            f"CREATE DATABASE IF NOT EXISTS {identifier(self.database)}"
+            f" LOCATION {literal(self._database_location)}"
         )
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING PARQUET"
             f" OPTIONS (compression 'snappy') PARTITIONED BY (date)"
-            f" LOCATION {_literal(self.location)}"
+            f" LOCATION {literal(self.location)}"
         )
         self.discover()
 
+    def hive_declaration(self) -> str:
+        """The statements that declare the lake in a Hive-compatible metastore."""
+        columns = _column_list(self.columns(), ",\n  ").replace("TIMESTAMP_NTZ", "TIMESTAMP")
+        return (
+            f"CREATE EXTERNAL TABLE IF NOT EXISTS {self.name} (\n  {columns}\n)\n"
+            f"PARTITIONED BY (`date` DATE)\nSTORED AS PARQUET\nLOCATION {literal(self.location)}\n"
+            f"TBLPROPERTIES ('parquet.compression' = 'SNAPPY');\nMSCK REPAIR TABLE {self.name};\n"
+        )
+
+    def columns(self) -> StructType:
+        """The columns in the data files: the standard ones, and then any that were added."""
+        return struct_of(LAKE_ROW, self.added_columns())
+
+    def added_columns(self) -> StructType:
+        return StructType.fromJson({"fields": self._layout().entry.get("added_columns", [])})
+
+    def add_columns(self, wanted: StructType) -> None:
+        """Add the columns that the table lacks. No file changes, so earlier rows read as null."""
+        self.create()
+        known = {field.name: field.dataType for field in self.columns()}
+        for field in wanted:
+            if field.name == "date" or known.get(field.name, field.dataType) != field.dataType:
+                raise ValueError(f"{self.name} already has a different column {field.name}")
+        if new := [field for field in wanted.toNullable() if field.name not in known]:
+            added = [field.jsonValue() for field in (*self.added_columns(), *new)]
+            self._layout().amend(added_columns=added)
+        if undeclared := [field for field in wanted if field.name not in self.read().columns]:
+            self._alter(f"ADD COLUMNS ({_column_list(undeclared)})")
+
     def discover(self) -> None:
         """Register every date folder. This lists the whole table; ``register`` does not."""
         if self.has_folder():
+            self._finish_switch()
             self.spark.catalog.recoverPartitions(self.name)
-            self._point_catalog_at(self._layout().entry.get("folders", {}))
 
     def register(self, days: Collection[Day]) -> None:
         """Make the files of ``days`` visible through the table's name."""
         if days:
-            self._add_partitions(self._folders_of(days, self._settled_layout()))
+            listed = (f"{_partition(day)} LOCATION {literal(self._folder(day))}" for day in days)
+            self._alter(f"ADD IF NOT EXISTS {' '.join(listed)}")
 
     def partition_names(self) -> DataFrame:
         return self.spark.sql(f"SHOW PARTITIONS {self.name}").toDF("partition_name")
@@ -152,140 +186,123 @@ class LakeTable:
 
     def read(self, days: Collection[Day] | None = None) -> DataFrame:
         """The table's rows; with ``days``, only those partitions are listed and read."""
+        self._finish_switch()
         rows = self.spark.table(self.name)
         return rows if days is None else rows.where(_on_days(days))
 
     def sql(self, text: str) -> DataFrame:
         """Run SQL in which the table may be named without its database."""
+        self._finish_switch()
         catalog = self.spark.catalog
         with _current_database_lock:
             previous = catalog.currentDatabase()
-            catalog.setCurrentDatabase(_identifier(self.database))
+            catalog.setCurrentDatabase(identifier(self.database))
             try:
                 return self.spark.sql(text)
             finally:
                 catalog.setCurrentDatabase(previous)
 
-    def files(self) -> set[str]:
-        """The data files that the catalog leads to."""
-        self.spark.catalog.refreshTable(self.name)
-        return {unquote(uri) for uri in self.read().inputFiles()}
-
-    def read_files(self, files: Collection[str]) -> DataFrame:
-        """The rows of some of the table's files, such as those that a run has added."""
-        if not files:
-            return small_table(self.spark, [], DATED_LAKE_ROW)
-        return with_date(self.spark.read.schema(LAKE_ROW).parquet(*files))
+    def ingest_journal(self) -> Journal:
+        """Where the jobs that fill this lake keep their common progress."""
+        return Journal(self.spark, f"{self.location}/_ingest")
 
     def write_files(self, rows: DataFrame) -> Extent:
         """Add ``rows`` to their date folders. New dates stay invisible until they are registered.
 
         Rebalancing gives a small date one file and spreads a large date over many tasks.
         """
-        dated = with_date(rows).hint("rebalance", "date")
-        layout = self._settled_layout()
-        if not layout.entry:
-            return self._write_dates(dated, self.location)
-        # Some dates have moved, so their folders no longer share a parent to write under.
-        with storage.scratch_folder(self.spark, "_incoming", self.location) as incoming:
-            written = self._write_dates(dated, incoming)
-            for day, folder in self._folders_of(written.days, layout).items():
-                storage.publish_files(self.spark, _date_folder(incoming, day), folder)
-        return written
+        self._finish_switch()
+        dated = with_date(rows, self.columns()).hint("rebalance", "date")
+        return self._write_dates(dated, self.location)
 
     def append(self, rows: DataFrame) -> Extent:
+        """Add rows from outside the ingest, whose next run then looks at the lake's offsets."""
+        if (journal := self.ingest_journal()).entry:
+            journal.amend(covers_lake=False)
         written = self.write_files(rows)
         self.register(written.days)
         return written
 
     def replace_days(
         self, days: Collection[Day], rewrite: Callable[[DataFrame], DataFrame]
-    ) -> list[str]:
-        """Replace the rows of ``days`` by ``rewrite(rows)``; return old folders left to delete.
+    ) -> None:
+        """Replace the rows of ``days`` by ``rewrite(rows)``.
 
-        The new files are complete before the catalog is pointed at them, and the old ones go only
-        afterwards, so each date reads whole whenever this stops. Pause the ingest meanwhile: an
-        append to one of the dates is noticed before the switch and cancels the rewrite.
+        The new files are complete before any folder is switched, so a stop loses nothing. Pause
+        other jobs meanwhile: an append to one of the dates is noticed before the switch and cancels
+        the rewrite.
         """
         if not days:
-            return []
-        layout = self._settled_layout()
-        old_folders = self._folders_of(days, layout).values()
-        size_before = self._size_of(old_folders)
+            return
+        self._finish_switch()
+        size_before = self._size_of(days)
 
         self.spark.catalog.refreshTable(self.name)
-        target = self._new_home()
-        self._write_dates(rewrite(self.read(days)).select(*DATED_LAKE_ROW.names), target)
-        if self._size_of(old_folders) != size_before:
-            storage.discard(self.spark, target)
+        old_rows = self.read(days)
+        rewritten = storage.make_folder(self.spark, "_rewrite", self.location)
+        filled = self._write_dates(rewrite(old_rows).select(*old_rows.columns), rewritten).days
+        if self._size_of(days) != size_before:
+            storage.discard(self.spark, rewritten)
             raise ConcurrentChange(f"{self.name} received rows while it was being rewritten")
 
-        self._move(days, target, layout)
-        return self._discard(old_folders)
+        self._switch(dict.fromkeys(days) | {day: _date_folder(rewritten, day) for day in filled})
+        storage.discard(self.spark, rewritten)
 
-    def drop_days(self, days: Collection[Day]) -> list[str]:
-        """Take ``days`` out of the table; return their folders that are left to delete.
+    def drop_days(self, days: Collection[Day]) -> None:
+        """Take ``days`` out of the table, so that no reader, late row or new catalog finds them."""
+        if days:
+            self._finish_switch()
+            self._switch(dict.fromkeys(days))
 
-        The dates move to an empty folder, so neither a late row nor a new catalog can bring back
-        files that are still waiting to be deleted.
-        """
-        if not days:
-            return []
-        layout = self._settled_layout()
-        old_folders = self._folders_of(days, layout).values()
-        self._move(days, self._new_home(), layout)
-        return self._discard(old_folders)
+    def retired_folders(self) -> list[str]:
+        """The folders of replaced or dropped files that are still waiting to be deleted."""
+        retired = self._layout().entry.get("retired", [])
+        return [folder for folder in retired if storage.exists(self.spark, folder)]
+
+    def _switch(self, successors: dict[Day, str | None]) -> None:
+        """Put each date's successor, if it has one, in the place of its folder."""
+        retired = [*self.retired_folders(), f"{self.location}/{storage.unique_name('_retired')}"]
+        self._layout().amend(switching=list(successors.items()), retired=retired)
+        self._finish_switch()
 
-    def _new_home(self) -> str:
-        return storage.make_folder(self.spark, "rewrite", f"{self.location}/_rewrites")
+    def _finish_switch(self) -> None:
+        """Carry out the switch that the journal names, from wherever an earlier attempt stopped.
 
-    def _move(self, days: Collection[Day], home: str, layout: Journal) -> None:
-        """Make the folders under ``home`` those of ``days``: journal first, then catalog."""
-        moved = {_name(day): _date_folder(home, day) for day in days}
-        layout.amend(folders={**layout.entry.get("folders", {}), **moved}, unsettled=moved)
-        self._settled_layout()
+        The old folders are set aside. They are deleted only if this process made the whole lake.
+        """
+        layout = self._layout()
+        if not (successors := dict(layout.entry.get("switching", []))):
+            return
+        retired = layout.entry["retired"][-1]
+        storage.ensure_folder(self.spark, retired)
+        for day, successor in successors.items():
+            if successor and not storage.exists(self.spark, successor):
+                continue
+            if storage.exists(self.spark, self._folder(day)):
+                storage.rename(self.spark, self._folder(day), _date_folder(retired, day))
+            if successor:
+                storage.rename(self.spark, successor, self._folder(day))
+        if self.exists():
+            self.register([day for day in successors if successors[day]])
+            if emptied := [day for day in successors if not successors[day]]:
+                self._alter(f"DROP IF EXISTS {', '.join(map(_partition, emptied))}")
+        layout.amend(switching=[])
+        storage.discard(self.spark, retired)
 
     def _layout(self) -> Journal:
         return Journal(self.spark, f"{self.location}/_layout")
 
-    def _settled_layout(self) -> Journal:
-        """The layout journal, after finishing a switch of folders that was interrupted."""
-        layout = self._layout()
-        if layout.entry.get("unsettled"):
-            self._point_catalog_at(layout.entry["unsettled"])
-            layout.amend(unsettled={})
-        return layout
-
-    def _point_catalog_at(self, folders: dict[str, str]) -> None:
-        """Give each named date its folder, or take it out of the catalog if that does not exist."""
-        by_day = {_day(name): folder for name, folder in folders.items()}
-        filled = {day: path for day, path in by_day.items() if storage.exists(self.spark, path)}
-        if emptied := by_day.keys() - filled.keys():
-            self._alter(f"DROP IF EXISTS {', '.join(map(_partition, emptied))}")
-        if filled:
-            self._add_partitions(filled)
-        for day, folder in filled.items():
-            self._alter(f"{_partition(day)} SET LOCATION {_literal(folder)}")
-
-    def _add_partitions(self, folders: dict[Day, str]) -> None:
-        listed = (f"{_partition(day)} LOCATION {_literal(path)}" for day, path in folders.items())
-        self._alter(f"ADD IF NOT EXISTS {' '.join(listed)}")
-
     def _alter(self, clause: str) -> None:
         """Every such statement also makes the session forget the files that it had listed."""
         self.spark.sql(f"ALTER TABLE {self.name} {clause}")
 
-    def _folders_of(self, days: Iterable[Day], layout: Journal) -> dict[Day, str]:
-        moved = layout.entry.get("folders", {})
-        return {day: moved.get(_name(day), _date_folder(self.location, day)) for day in days}
+    def _folder(self, day: Day) -> str:
+        return _date_folder(self.location, day)
 
-    def _size_of(self, folders: Iterable[str]) -> int:
-        present = (folder for folder in folders if storage.exists(self.spark, folder))
+    def _size_of(self, days: Iterable[Day]) -> int:
+        present = (path for path in map(self._folder, days) if storage.exists(self.spark, path))
         return sum(storage.size_in_bytes(self.spark, folder) for folder in present)
 
-    def _discard(self, folders: Iterable[str]) -> list[str]:
-        return [folder for folder in folders if not storage.discard(self.spark, folder)]
-
     @staticmethod
     def _write_dates(dated: DataFrame, folder: str) -> Extent:
         names = f"collect_set(coalesce(string(date), '{NULL_PARTITION}'))"

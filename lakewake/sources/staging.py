@@ -6,13 +6,10 @@ import json
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BinaryType, LongType
 
 from lakewake import storage
-from lakewake.operators.messages import ROUTE_COUNTS
-from lakewake.schemas import MESSAGE, struct_of
-
-_SPLIT_FRAME = struct_of(MESSAGE, schema_id=LongType(), payload=BinaryType())
+from lakewake.operators.messages import ROUTE_COUNTS, split_frames
+from lakewake.schemas import MESSAGE
 
 
 @dataclass(frozen=True)
@@ -25,7 +22,7 @@ class RouteCounts:
 
 @dataclass(frozen=True)
 class Staging:
-    """Messages as they were read, and the same messages sorted by route.
+    """Messages as they were read, the same sorted by route, and the valid ones decoded.
 
     Each step reads what the one before it staged, so a stopped run goes on without the broker.
     """
@@ -49,6 +46,7 @@ class Staging:
 
     def write_routed(self, routed: DataFrame) -> RouteCounts:
         """Replace the routed messages. One pass writes every route and counts them all."""
+        routed = routed.select(*MESSAGE.names, "route")
         written = self._replace("routed", routed, partition_by=["route"], **ROUTE_COUNTS)
         counts = RouteCounts(read_count=written.pop("rows"), **written)
         storage.write_text(self.spark, self._counts_file(), json.dumps(asdict(counts)))
@@ -62,7 +60,13 @@ class Staging:
         """The messages of one route, with their schema id and payload."""
         if not storage.exists(self.spark, self._counts_file()):
             raise FileNotFoundError(f"no validated messages are staged in {self.folder}")
-        return storage.read_rows(self.spark, _SPLIT_FRAME, f"{self.folder}/routed/route={route}")
+        folder = f"{self.folder}/routed/route={route}"
+        return split_frames(storage.read_rows(self.spark, MESSAGE, folder))
+
+    def write_decoded(self, decoded: DataFrame) -> tuple[DataFrame, int]:
+        """Replace the decoded messages; return them as stored, and how many are undecodable."""
+        failed = self._replace("decoded", decoded, failed="count(undecodable)")["failed"]
+        return storage.read_rows(self.spark, decoded.schema, f"{self.folder}/decoded"), failed
 
     def clear(self) -> bool:
         return storage.discard(self.spark, self.folder)

@@ -62,11 +62,12 @@ class FolderTopic:
     def read(self, offsets: OffsetRange) -> DataFrame:
         return offsets.select(self.messages())
 
-    def read_stream(self, start: dict[int, int]) -> DataFrame:
-        """The messages from the offsets in ``start`` on, as their files appear."""
+    def read_stream(self, start: dict[int, int], max_per_batch: int | None = None) -> DataFrame:
+        """The messages from ``start`` on, as their files appear; ``max_per_batch`` counts files."""
+        limit = {"maxFilesPerTrigger": max_per_batch} if max_per_batch else {}
         starts = small_table(self.spark, start.items(), "_number int, _start bigint")
         passed = F.expr("kafka_partition = _number AND kafka_offset < _start")
-        messages = self.spark.readStream.schema(MESSAGE).parquet(self.folder)
+        messages = self.spark.readStream.options(**limit).schema(MESSAGE).parquet(self.folder)
         return messages.join(F.broadcast(starts), passed, "left_anti")
 
     def place(self, records: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

@@ -29,6 +29,9 @@ HANDOVER_FILES = {"parquet.block.size": 8 * 2**20, "parquet.enable.dictionary":
 # Looked up in one call to the JVM, where attribute access would take one for each dot.
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
 
+# The file systems with a real tree of folders; object stores only imitate one.
+_ATOMIC_SCHEMES = {"abfs", "abfss", "file", "hdfs", "viewfs", "webhdfs"}
+
 _own_folders: set[str] = set()
 
 
@@ -116,32 +119,31 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(located).getLength()
 
 
-def publish(spark: SparkSession, own_path: str, target: str) -> None:
-    """Give a finished file or folder its final name, which must still be free."""
-    if not made_here(own_path):
-        raise PermissionError(f"{own_path} was not made by this process")
-    files, source = _locate(spark, own_path)
+def renames_atomically(path: str) -> bool:
+    """Whether the store of a qualified path lets only one of two renames to a name succeed."""
+    return path.partition(":")[0] in _ATOMIC_SCHEMES
+
+
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder another name, which must still be free.
+
+    This never brings anything that another process made within reach of ``discard``.
+    """
+    if made_here(target) and not made_here(path):
+        raise PermissionError(f"{path} was not made by this process")
+    files, source = _locate(spark, path)
     _, destination = _locate(spark, target)
     if files.exists(destination) or not files.rename(source, destination):
         raise FileExistsError(target)
 
 
-def publish_files(spark: SparkSession, own_folder: str, target_folder: str) -> None:
-    """Move the finished files of ``own_folder`` in beside those of ``target_folder``."""
-    ensure_folder(spark, target_folder)
-    files, located = _locate(spark, own_folder)
-    for status in files.listStatus(located):
-        name = status.getPath().getName()
-        publish(spark, f"{own_folder}/{name}", f"{target_folder}/{name}")
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see whole or not at all. It must not exist yet."""
     with scratch_folder(spark, "_draft", posixpath.dirname(path)) as drafts:
         files, draft = _locate(spark, f"{drafts}/text")
         with closing(files.create(draft, False)) as stream:
             stream.write(text.encode())
-        publish(spark, f"{drafts}/text", path)
+        rename(spark, f"{drafts}/text", path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -222,6 +224,19 @@ def scratch_folder(spark: SparkSession, label: str, parent: str | None = None) -
         discard(spark, folder)
 
 
+@contextmanager
+def bucketed_table(rows: DataFrame, buckets: int, *keys: str) -> Iterator[DataFrame]:
+    """``rows`` stored by the hash of ``keys`` during the block: joins on those never move them."""
+    spark, name = rows.sparkSession, unique_name("bucketed")
+    with scratch_folder(spark, "bucketed") as folder:
+        writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+        writer.saveAsTable(f"default.{name}", "parquet", path=folder)
+        try:
+            yield spark.table(f"default.{name}")
+        finally:
+            spark.sql(f"DROP TABLE default.{name}")
+
+
 @contextmanager
 def scratch_table(spark: SparkSession, rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Compute ``rows`` once, and let ``spark`` read the stored result during the block."""

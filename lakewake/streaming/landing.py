@@ -1,27 +1,28 @@
 """Streams that land rows: into the lake, the current state, a clean log or a typed table."""
 
 import logging
-from collections.abc import Mapping
+from contextlib import suppress
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from lakewake import storage
 from lakewake.concurrency import side_by_side
 from lakewake.feed import SHOP_EVENTS, Feed
 from lakewake.jobs.derived import CurrentState
-from lakewake.jobs.ingest import Outputs, populate, validate
+from lakewake.jobs.ingest import Outputs, accepted_schemas, populate, validate
+from lakewake.jobs.progress import DEFAULT_LEASE_SECONDS, Progress, RunInProgress
 from lakewake.operators.csv_lines import good_lines, parse_lines, rejected_lines
 from lakewake.operators.messages import good_changes
-from lakewake.operators.offsets import OffsetRange, next_offsets
+from lakewake.operators.offsets import OffsetRange
 from lakewake.schemas import LAKE_ROW, POSITION, REJECTED_LINE, SOURCE_ROW
-from lakewake.sources.journal import Journal
 from lakewake.sources.registry import Registry
 from lakewake.sources.staging import Staging
-from lakewake.sources.versioned import VersionedTables
-from lakewake.streaming.job import StreamJob, first_arrivals
+from lakewake.sources.versioned import Upserts, VersionedTables
+from lakewake.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
 
@@ -40,49 +41,63 @@ class BatchCounts:
 class StreamingIngest(StreamJob):
     """The ingest as a stream: each batch goes through the steps of the scheduled job.
 
-    A batch is noted in a journal before it writes anything. Only one that was begun before is
-    checked against what the outputs already hold.
+    The two jobs share the lake's progress record, so either can take over from the other. The
+    stream holds the lease from its start, and renews it with each batch. Only a batch that reaches
+    into offsets which some job has begun to write is checked against what the outputs hold.
     """
 
-    def __init__(self, folder: str, registry: Registry, outputs: Outputs, feed: Feed = SHOP_EVENTS):
+    def __init__(
+        self,
+        folder: str,
+        registry: Registry,
+        outputs: Outputs,
+        feed: Feed = SHOP_EVENTS,
+        lease_seconds: float = DEFAULT_LEASE_SECONDS,
+    ):
         super().__init__(outputs.lake.spark, folder)
         self._registry = registry
         self._outputs = outputs
         self._feed = feed
+        self._lease_seconds = lease_seconds
+        self._holder = storage.unique_name("stream")
         self.last_batch: BatchCounts | None = None
 
     def start_offsets(self) -> dict[int, int]:
-        """Where the lake stood when the stream first started. The checkpoint does the rest."""
-        origin = Journal(self.spark, f"{self.folder}/origin")
-        if not origin.entry:
-            self._outputs.lake.create()
-            origin.add({"offsets": list(next_offsets(self._outputs.lake.read()).items())})
-        return dict(origin.entry["offsets"])
+        """Take the lease, and return the offsets below which every message is already stored."""
+        progress = self._progress()
+        reached = progress.reached()
+        progress.claim(reached, {})
+        return reached
+
+    def release(self) -> None:
+        with suppress(RunInProgress):
+            self._progress().release()
 
     def result(self) -> DataFrame:
         return self._outputs.lake.read()
 
+    def _progress(self) -> Progress:
+        return Progress(self._outputs.lake, self._holder, self._lease_seconds)
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        writers = self._registry.schemas(self._feed.value_schema_id)
-        begun = Journal(self.spark, f"{self.folder}/batches")
-        if not begun.entry and self._outputs.lake.has_folder():
-            # Whatever filled the lake may already have refused some of the first messages.
-            begun.add({"batch_id": 0})
+        self.start_offsets()
         self._outputs.lake.create()
-        return stream.writeStream.foreachBatch(partial(self._land, writers, begun))
-
-    def _land(
-        self, writers: Mapping[int, str], begun: Journal, batch: DataFrame, batch_id: int
-    ) -> None:
-        may_be_stored = batch_id <= begun.entry.get("batch_id", -1)
-        guard = OffsetRange.spanning(batch) if may_be_stored else None
-        begun.add({"batch_id": batch_id})
+        return stream.writeStream.foreachBatch(self._land)
 
+    def _land(self, batch: DataFrame, batch_id: int) -> None:
+        writers = accepted_schemas(self._registry, self._feed)
         with storage.scratch_folder(self.spark, "staging") as folder:
             staging = Staging(self.spark, folder)
-            routes = validate(batch, staging, self._outputs, self._feed, guard)
+            staging.write_raw(batch)
+            span, progress = OffsetRange.spanning(staging.raw()), self._progress()
+            progress.claim(progress.reached(), {})
+            guard = span if progress.may_be_stored(span) else None
+            progress.claim({}, span.end)
+
+            routes = validate(staging.raw(), staging, self._outputs, writers, guard)
             landing = populate(staging, writers, self._outputs, guard)
         self._outputs.lake.register(landing.days)
+        progress.advance(span.end)
         self.last_batch = BatchCounts(
             batch_id,
             lake=routes.valid_count - landing.undecodable,
@@ -111,14 +126,51 @@ class StreamingUpsert(StreamJob):
 
 
 class StreamingDedup(StreamJob):
-    """Passes on each position once from a stream of lake rows in which replays repeat them."""
+    """Passes on each position once from a stream of lake rows in which replays repeat them.
+
+    A copy may come at any time, so no position can be forgotten. Each takes one bit, in a mask for
+    64 consecutive offsets. A batch reads only the masks in its range of offsets, and commits its
+    rows together with the masks that it has changed.
+    """
+
+    _MASK = "kafka_partition int, kafka_offset bigint, mask bigint, batch_id bigint"
+    _SEEN = Upserts("seen", POSITION, ["batch_id"])
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        schemas = {"rows": LAKE_ROW, "seen": StructType.fromDDL(self._MASK)}
+        self._tables = VersionedTables(spark, f"{folder}/tables", schemas)
 
     def result(self) -> DataFrame:
-        return storage.read_rows(self.spark, LAKE_ROW, f"{self.folder}/rows")
+        return self._tables.read("rows")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        firsts = first_arrivals(stream.select(*LAKE_ROW.names), POSITION)
-        return firsts.writeStream.format("parquet").option("path", f"{self.folder}/rows")
+        return stream.select(*LAKE_ROW.names).writeStream.foreachBatch(self._pass_on)
+
+    def _pass_on(self, batch: DataFrame, batch_id: int) -> None:
+        version, block = self._tables.current(), ["kafka_partition", "first_offset"]
+        if not version.takes_batch(batch_id):
+            return
+        marked = batch.selectExpr(
+            "*", "kafka_offset & -64 AS first_offset", "1L << int(kafka_offset & 63) AS bit"
+        )
+        arrived = marked.groupBy(*block).agg(F.bit_or("bit")).toDF(*POSITION, "arrived")
+        arrived = storage.checkpoint(arrived)
+        known = OffsetRange.spanning(arrived).select(self._SEEN.read(version))
+        changed = storage.checkpoint(
+            arrived.join(known, list(POSITION), "left")
+            .fillna(0, ["mask"])
+            .selectExpr(*POSITION, "arrived & ~mask AS unseen", "arrived | mask AS mask")
+            .where("unseen <> 0")
+        )
+        unseen = changed.withColumnRenamed("kafka_offset", "first_offset")
+        firsts = marked.dropDuplicates(list(POSITION)).join(unseen, block)
+        side_by_side(
+            self.spark,
+            lambda: version.append("rows", firsts.where("unseen & bit <> 0")),
+            lambda: self._SEEN.merge(version, changed.withColumn("batch_id", F.lit(batch_id))),
+        )
+        version.commit()
 
 
 class StreamingCsvLoad(StreamJob):

@@ -13,6 +13,7 @@ from lakewake.streaming.job import StreamJob
 IN_FILE_ORDER = "_metadata.row_index"
 
 _BYTES_PER_CORE_AND_BATCH = 128 * 2**20
+_MAX_ROWS_PER_FILE = 250_000
 _BYTES_PER_STATE_PARTITION = 32 * 2**20
 _MAX_STATE_PARTITIONS = 32_768
 
@@ -26,8 +27,9 @@ def catch_up(
     """
     # As a pattern, the path may be a single file; otherwise a stream accepts only folders.
     parent, name = posixpath.split(path)
-    stream = _file_stream(job.spark, f"{parent}/{{{name}}}", schema, max_bytes_per_batch)
-    job.start(stream, state_partitions=_state_partitions(job.spark, path)).awaitTermination()
+    reader = job.spark.readStream.options(**_byte_limit(job.spark, max_bytes_per_batch))
+    stream = reader.schema(schema).parquet(f"{parent}/{{{name}}}")
+    job.run(stream, state_partitions=_state_partitions(job.spark, path))
     return job.result()
 
 
@@ -36,15 +38,23 @@ def replay(
     job: StreamJob,
     portions: int = 3,
     arrival: str = IN_FILE_ORDER,
-    max_bytes_per_batch: int | None = None,
+    rows_per_batch: int | None = None,
 ) -> DataFrame:
     """Deliver all ``rows`` to ``job`` in ``portions``, and return the job's result.
 
-    Portions are equal ranges of the integer column ``arrival``, and are cut into batches as in
-    ``catch_up``. The job is stopped after each portion and resumed from its checkpoint for the
-    next, so a replay exercises recovery too.
+    Portions are equal ranges of the integer column ``arrival``. They are cut into batches of at
+    most ``rows_per_batch``, or else as in ``catch_up``. The job is stopped after each portion and
+    resumed from its checkpoint for the next, so a replay exercises recovery too.
     """
     spark = rows.sparkSession
+    files, limit = storage.HANDOVER_FILES, _byte_limit(spark, None)
+    if rows_per_batch is not None:
+        if rows_per_batch < 1:
+            raise ValueError("rows_per_batch must be positive")
+        # A batch is made of whole files, so the limit has to shape the files too.
+        count = math.ceil(rows_per_batch / _MAX_ROWS_PER_FILE)
+        files = {**files, "maxRecordsPerFile": rows_per_batch // count}
+        limit = {"maxFilesPerTrigger": count}
     timed = rows.withColumn("_arrival", F.col(arrival))
     first, last = timed.selectExpr("nvl(min(_arrival), 0)", "nvl(max(_arrival), 0)").first()
     portion = f"least(width_bucket(_arrival, {first}, {last} + 1D, {portions}), {portions})"
@@ -52,24 +62,20 @@ def replay(
     with storage.scratch_folder(spark, "replay") as folder:
         waiting, inbox = f"{folder}/waiting", storage.make_folder(spark, "inbox", folder)
         portioned = timed.withColumn("portion", F.expr(portion)).drop("_arrival")
-        storage.write_rows(
-            portioned, waiting, partition_by=["portion"], options=storage.HANDOVER_FILES
-        )
+        storage.write_rows(portioned, waiting, partition_by=["portion"], options=files)
         state_partitions = _state_partitions(spark, waiting)
 
-        stream = _file_stream(spark, f"{inbox}/*", rows.schema, max_bytes_per_batch)
+        stream = spark.readStream.options(**limit).schema(rows.schema).parquet(f"{inbox}/*")
         for number in range(1, portions + 1):
             if storage.exists(spark, f"{waiting}/portion={number}"):
-                storage.publish(spark, f"{waiting}/portion={number}", f"{inbox}/{number}")
-            job.start(stream, state_partitions=state_partitions).awaitTermination()
+                storage.rename(spark, f"{waiting}/portion={number}", f"{inbox}/{number}")
+            job.run(stream, state_partitions=state_partitions)
     return job.result()
 
 
-def _file_stream(
-    spark: SparkSession, path: str, schema: StructType, max_bytes_per_batch: int | None
-) -> DataFrame:
-    limit = max_bytes_per_batch or _BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit).parquet(path)
+def _byte_limit(spark: SparkSession, max_bytes_per_batch: int | None) -> dict[str, int]:
+    default = _BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
+    return {"maxBytesPerTrigger": max_bytes_per_batch or default}
 
 
 def _state_partitions(spark: SparkSession, path: str) -> int:

@@ -1,8 +1,10 @@
 import pytest
 
 from lakewake.cli import main
+from lakewake.commands import FOLDERS_LEFT
 from lakewake.operators.state import reconcile
 from lakewake.schemas import POSITION
+from lakewake.sources.database import SourceDatabase
 from lakewake.sources.source_store import SourceStore
 from tests.support import expected
 from tests.support.rows import assert_same_rows, csv_line, dicts, values
@@ -35,14 +37,27 @@ def test_a_csv_file_reaches_the_lake_through_the_commands(spark, tmp_path, data_
 
     run(f"update {source} --rows 3 --seed 1")
     run(f"snapshot {source} {topic}")
-    run(f"stream {topic} {lake} --once")
+    run(f"stream {topic} {lake} --once --max-per-batch 1")
+    assert run(f"ingest {topic} {lake}") == 0
     for upkeep in ("compact", "purge", "retain --keep-from 2020-01-01"):
-        run(f"{upkeep} {lake}")
+        assert run(f"{upkeep} {lake}") == FOLDERS_LEFT
+    main(["migrate", "currency string", *lake.split()])
+    run(f"declaration {lake}")
+    assert "`currency` STRING" in capsys.readouterr().out
     text = "SELECT count(*) || ' rows, ' || count_if(price <> 10) || ' updated' FROM f_events"
     main(["sql", text, *lake.split()])
     assert "200 rows, 3 updated" in capsys.readouterr().out
 
 
+def test_database_credentials_come_from_a_file(tmp_path, monkeypatch):
+    # Credentials made up for the test.
+    (tmp_path / "login").write_text("# user=old\nuser = loader\n\npassword=a=b#c\n")
+    opened = []
+    monkeypatch.setattr(SourceDatabase, "reset", lambda self: opened.append(self.properties))
+    run(f"reset --source jdbc:none --jdbc-properties {tmp_path}/login")
+    assert opened == [{"user": "loader", "password": "a=b#c"}]
+
+
 def test_a_strict_load_that_meets_a_bad_line_exits_with_an_error(tmp_path):
     (tmp_path / "events.csv").write_text("header\ncut short")
     assert run(f"load {tmp_path}/events.csv --source {tmp_path}/source --strict") == 1

@@ -1,12 +1,18 @@
+import json
+import time
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
-from lakewake.jobs.ingest import IngestJob, IngestRun, Outputs, RunInProgress
+from lakewake import storage
+from lakewake.jobs import ingest, maintenance
+from lakewake.jobs.ingest import IngestJob, IngestRun, Outputs
+from lakewake.jobs.progress import RunInProgress
 from lakewake.jobs.recovery import Recovery
-from lakewake.schemas import LAKE_ROW, MESSAGE
+from lakewake.plans.live import live_broker_ingest
+from lakewake.schemas import LAKE_ROW, MESSAGE, REGISTRY_ENTRY
 from lakewake.sources.journal import ConcurrentChange
 from lakewake.sources.registry import TableRegistry, UnknownSchema
 from lakewake.sources.staging import RouteCounts, Staging
@@ -84,6 +90,60 @@ def test_runs_do_not_overlap(job):
         job.run()
 
 
+def test_upkeep_waits_for_a_run_and_does_not_move_the_resume_point_back(spark, job):
+    lake = job.outputs.lake
+    lake.create()
+    lake.append(frame_of(spark, LAKE_ROW, [change(0, 1)]))
+    maintenance.drop_expired(lake, date.max)
+    running = IngestRun(job)
+    with pytest.raises(RunInProgress):
+        maintenance.compact(lake)
+    running.complete()
+    assert stored(job) == ROUTES[1:]
+
+
+def test_rows_that_another_writer_landed_are_not_landed_again(spark, job):
+    job.run()
+    job.outputs.lake.append(frame_of(spark, LAKE_ROW, [change(5, 5)]))
+    replace(job, topic=topic_of(spark, [*VALUES, insert(5), insert(6)])).run()
+    assert stored(job) == [*ROUTES, (5, "lake"), (6, "lake")]
+
+
+def test_a_store_without_atomic_renames_draws_a_warning(job, monkeypatch, caplog):
+    assert storage.renames_atomically(job.folder) and not storage.renames_atomically("s3a://b/lake")
+    monkeypatch.setattr(storage, "renames_atomically", lambda path: False)
+    IngestRun(job)
+    assert f"cannot be ruled out in {job.outputs.lake.location}" in caplog.text
+
+
+@pytest.mark.parametrize("run", [IngestJob.run, IngestJob.backfill])
+def test_each_payload_of_a_dirty_batch_is_decoded_once(spark, job, monkeypatch, run):
+    decode_frames, decoded = ingest.decode_frames, spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            decoded.add(len(batch))
+            yield batch
+
+    def count_and_decode(frames, *more):
+        if any(local(job.folder).name in path for path in frames.inputFiles()):
+            frames = frames.mapInArrow(count, frames.schema)
+        return decode_frames(frames, *more)
+
+    monkeypatch.setattr(ingest, "decode_frames", count_and_decode)
+    assert run(job).routes.valid_count == decoded.value == 3
+    assert stored(job) == ROUTES
+
+
+def test_timed_triggers_and_a_later_call_send_each_dead_letter_once(spark, folder, dataset_named):
+    dataset, started = dataset_named("sf0.001"), time.monotonic()
+    assert not live_broker_ingest(spark, dataset.folder, folder, 3, triggers=2).isEmpty()
+    assert time.monotonic() - started >= 3
+    assert live_broker_ingest(spark, dataset.folder, folder).isEmpty()
+    refused = [sent["kafka_offset"] for sent in dataset.pending if sent["route"] == "dlq"]
+    assert values(spark.read.parquet(f"{folder}/dlq"), "source_kafka_offset") == sorted(refused)
+
+
 def test_a_missing_schema_fails_the_run_and_loses_nothing(job, registry):
     with pytest.raises(UnknownSchema):
         replace(job, registry=TableRegistry(registry.entries.where("schema_id <> 7"))).run()
@@ -142,6 +202,16 @@ def test_staging_replaces_what_it_held(spark):
     assert staging.write_raw(topic_of(spark, VALUES[:2]).messages) == staging.raw().count() == 2
 
 
+def test_a_version_that_is_not_flat_quarantines_only_its_own_messages(spark, folder, registry):
+    nested = json.dumps({"fields": [{"name": "tags", "type": {"type": "array", "items": "long"}}]})
+    answer = json.dumps({"schema": nested})
+    entry = {"schema_id": 99, "subject": wire.SUBJECTS[7], "response": answer}
+    entries = registry.entries.union(frame_of(spark, REGISTRY_ENTRY, [entry]))
+    recovery = Recovery(spark, folder, TableRegistry(entries))
+    assert recovery.decode(topic_of(spark, [insert(1), wire.header(99) + b"\0"]).messages) == 1
+    assert values(recovery.quarantine(), "schema_id", "reason") == [(99, "undecodable")]
+
+
 def test_a_dead_letter_is_recovered_once_however_often_it_is_replayed(spark, folder, registry):
     recovery = Recovery(spark, folder, registry)
     assert recovery.replay(topic_of(spark, VALUES[2:] * 2).messages) == 1

@@ -1,12 +1,15 @@
 import shutil
 from datetime import date, timedelta
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
 from lakewake import storage
 from lakewake.jobs import maintenance
 from lakewake.jobs.derived import CurrentState, DailyTotals
+from lakewake.jobs.star_schema import unmatched_products, write_star_schema
 from lakewake.schemas import DATED_LAKE_ROW, LAKE_ROW
 from lakewake.sources.journal import ConcurrentChange
 from lakewake.sources.lake import LakeTable
@@ -77,18 +80,22 @@ def test_a_compacted_date_takes_more_rows_and_is_found_by_a_new_catalog(spark, l
     assert offsets(lake) == [0, 1, 2, 3, 4, 5]
 
 
-def test_a_compaction_that_stops_while_switching_folders_loses_nothing(lake, monkeypatch):
+@pytest.mark.parametrize("renames", [0, 1, 2, 5])
+def test_a_compaction_that_stops_while_switching_folders_loses_nothing(lake, monkeypatch, renames):
     append(lake, *CHANGES, *CHANGES)
-    point_catalog_at = lake._point_catalog_at
+    rename, done = storage.rename, []
 
-    def switch_one_date_and_fail(folders):
-        point_catalog_at(dict([min(folders.items())]))
-        raise OSError("the catalog went away")
+    def rename_some_and_fail(spark, path, target):
+        if path.startswith(lake.location) and "/date=" in path:
+            if len(done) == renames:
+                raise OSError("the store went away")
+            done.append(path)
+        rename(spark, path, target)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(lake, "_point_catalog_at", switch_one_date_and_fail)
+        patch.setattr(storage, "rename", rename_some_and_fail)
         maintenance.compact(lake)
-    assert offsets(lake) == [0, 1, 1, 2, 2]
+    assert offsets(lake) == [0, 1, 2]
     append(lake, change(3, 3, event_time=NEXT_DAY))
     assert offsets(lake) == [0, 1, 2, 3]
 
@@ -128,8 +135,51 @@ def foreign(spark, lake, tmp_path):
 
 def test_files_that_another_process_made_are_reported_and_not_deleted(foreign):
     upkeep = maintenance.drop_expired(foreign, date(2024, 3, 2))
-    assert upkeep.leftover_folders == [f"{foreign.location}/date=2024-03-01"]
+    (retired,) = upkeep.leftover_folders
+    assert [path.name for path in local(retired).iterdir()] == ["date=2024-03-01"]
     assert (offsets(foreign), len(data_files(foreign))) == ([1, 2], 3)
+    assert maintenance.purge_deleted(foreign).leftover_folders == [retired]
+
+
+def test_another_engine_finds_the_same_rows_after_upkeep_and_an_append(spark, foreign):
+    append(foreign, *CHANGES)
+    maintenance.compact(foreign)
+    maintenance.purge_deleted(foreign)
+    append(foreign, change(3, 3), change(4, 4, event_time=NEXT_DAY))
+
+    in_duckdb = duckdb.read_parquet(f"{local(foreign.location)}/date=*/*.parquet")
+    assert sorted(in_duckdb.df()["kafka_offset"]) == offsets(foreign) == [1, 2, 3, 4]
+    assert values(spark.read.parquet(foreign.location), "kafka_offset") == [1, 2, 3, 4]
+
+
+def test_added_columns_change_no_file_and_outlast_compaction_and_the_catalog(spark, lake):
+    append(lake, *CHANGES)
+    before = data_files(lake)
+    for _ in range(2):
+        lake.add_columns(StructType.fromDDL("quantity int"))
+    assert data_files(lake) == before
+    with pytest.raises(ValueError, match="different column quantity"):
+        lake.add_columns(StructType.fromDDL("quantity string"))
+
+    lake.append(frame_of(spark, lake.columns(), [change(3, 3, quantity=7)]))
+    maintenance.compact(lake)
+    spark.sql(f"DROP TABLE {lake.name}")
+    lake.create()
+    assert values(lake.read(), "quantity") == [None, None, None, 7]
+    declaration = lake.hive_declaration()
+    assert declaration.startswith("CREATE EXTERNAL TABLE") and "`quantity` INT" in declaration
+    assert "`event_time` TIMESTAMP," in declaration and "STORED AS PARQUET" in declaration
+
+
+def test_every_current_row_is_a_fact_and_a_broken_dimension_is_noticed(spark, folder):
+    changes = [*CHANGES, change(3, 3, event_time=None, product_id=5), change(4, 4, product_id=6)]
+    database = storage.unique_name("star")
+    star = write_star_schema(frame_of(spark, LAKE_ROW, changes), folder, database)
+    facts, products = map(spark.table, star)
+    assert values(facts, "id", "date") == [(2, NEXT_DAY.date()), (3, None), (4, NOON.date())]
+    assert spark.sql(f"SHOW PARTITIONS {star.facts}").count() == 3
+    broken = products.union(products).where("product_id = 5")
+    assert values(unmatched_products(facts, broken), "product_id") == [5, 6]
 
 
 def test_neither_a_new_catalog_nor_a_late_row_brings_back_dropped_files(spark, foreign):

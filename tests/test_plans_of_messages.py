@@ -1,11 +1,11 @@
 """The plans that decode or encode messages, against the same rules applied row by row."""
 
 from collections import Counter
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
-from lakewake.plans import health, ingest, live, source, state, streams
+from lakewake.plans import health, ingest, lake, live, source, state, streams
 from tests.support import expected, wire
 from tests.support.expected import grouped, position
 from tests.support.rows import assert_same_rows, comparable, dicts, without
@@ -59,8 +59,8 @@ def test_two_triggers_land_everything_once(dataset, result):
     assert_same_rows(result, per_date)
 
 
-@pytest.mark.parametrize("plan", [ingest.ingest_successive_runs])
-def test_each_message_is_handled_by_the_first_run_that_sees_it(dataset, result):
+def by_first_run(dataset):
+    """The pending messages, each with the number of the first of three runs that sees it."""
     horizons = [
         dict(sorted(position(sent) for sent in dataset.messages if sent["msg_time"] < moment))
         for moment in (datetime(2024, 3, 8), datetime(2024, 3, 11), datetime.max)
@@ -70,10 +70,43 @@ def test_each_message_is_handled_by_the_first_run_that_sees_it(dataset, result):
         partition, offset = position(message)
         return next(no for no, seen in enumerate(horizons, 1) if offset <= seen.get(partition, -1))
 
-    handled = ({**message, "run_no": first_run(message)} for message in dataset.pending)
+    return [{**message, "run_no": first_run(message)} for message in dataset.pending]
+
+
+@pytest.mark.parametrize("plan", [ingest.ingest_successive_runs])
+def test_each_message_is_handled_by_the_first_run_that_sees_it(dataset, result):
+    handled = by_first_run(dataset)
     assert_same_rows(result, offset_summary(handled, "run_no", "kafka_partition", "route"))
 
 
+@pytest.mark.parametrize("plan", [ingest.ingest_stream_handover])
+def test_job_and_stream_hand_over_without_repeating_a_message(dataset, result):
+    wanted = [(*position(sent), sent["route"], sent["run_no"], 1) for sent in by_first_run(dataset)]
+    assert sorted(tuple(row.values()) for row in result) == sorted(wanted)
+
+
+@pytest.mark.parametrize("plan", [ingest.lake_schema_migration])
+def test_a_migrated_lake_has_its_old_rows_and_every_version_of_the_new(dataset, result):
+    schemas, added = dataset.schemas(VALUE_SUBJECT), ("currency", "quantity", "is_gift")
+    wanted = [expected.dated(row) | dict.fromkeys(added) for row in dataset.table("lake_events")]
+    for sent in dataset.pending:
+        if row := expected.lake_row(sent, schemas):
+            record = wire.decode(schemas[wire.schema_id(sent["msg_value"])], sent["msg_value"][5:])
+            wanted.append(row | {name: record.get(name) for name in added})
+    assert_same_rows(result, wanted)
+    assert all(list(row)[-4:] == [*added, "date"] for row in result[:1])
+
+
+@pytest.mark.parametrize("plan", [lake.share_lake_after_upkeep])
+def test_a_new_table_finds_all_that_upkeep_and_a_further_run_leave(dataset, result):
+    landed = {position(row): expected.dated(row) for row in dataset.table("lake_events")}.values()
+    standing = {row["id"] for row in expected.live(landed)}
+    last = set(map(position, expected.live({**row, "op": None} for row in landed)))
+    kept = [row for row in landed if row["id"] in standing or position(row) in last]
+    recent = [row for row in kept if (row["date"] or date.max) >= date(2024, 2, 15)]
+    assert_same_rows(result, recent + rows_of(dataset.pending))
+
+
 @pytest.mark.parametrize("plan", [ingest.ingest_restart_after_stop])
 def test_a_restart_stores_each_pending_message_once(dataset, result):
     stored = {position(row): (row["route"], row["copies"]) for row in result}

@@ -25,7 +25,7 @@ def test_only_own_folders_are_deleted_or_overwritten(spark, folder, tmp_path):
     with pytest.raises(AnalysisException):
         storage.write_rows(spark.range(1), foreign, replace=True)
     with pytest.raises(PermissionError):
-        storage.publish(spark, foreign, f"{folder}/taken")
+        storage.rename(spark, foreign, f"{folder}/taken")
     assert storage.discard(spark, own)
     assert [path.name for path in tmp_path.iterdir()] == ["kept"]
 

@@ -2,17 +2,23 @@
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from lakewake import storage
-from lakewake.jobs.ingest import IngestJob, Outputs
+from lakewake.jobs.ingest import IngestJob, IngestRun, Outputs
 from lakewake.schemas import CSV_LINE, LAKE_ROW, MESSAGE, SLOT_SAMPLE
 from lakewake.small_tables import small_table
 from lakewake.sources.topics import TableTopic
-from lakewake.streaming.landing import BatchCounts, StreamingCsvLoad, StreamingIngest
+from lakewake.streaming.landing import (
+    BatchCounts,
+    StreamingCsvLoad,
+    StreamingDedup,
+    StreamingIngest,
+)
 from lakewake.streaming.monitors import LagEpisodes
 from lakewake.streaming.replay import catch_up, replay
-from lakewake.streaming.shop import SlidingRevenue, UserVisits
+from lakewake.streaming.shop import CartPurchases, SlidingRevenue, UserVisits
 from tests.support import wire
 from tests.support.rows import NOON, change, csv_line, frame_of, insert, local, message, values
 
@@ -21,6 +27,10 @@ def minute(count):
     return NOON + timedelta(minutes=count)
 
 
+def rows_written(folder):
+    return sum(pq.read_metadata(path).num_rows for path in local(folder).rglob("*.parquet"))
+
+
 @pytest.fixture
 def deliver(spark):
     """Run a job on more rows. With ``twice``, it then repeats that batch, as after a crash."""
@@ -29,13 +39,13 @@ def deliver(spark):
     def run(job, schema, rows, twice=False):
         storage.write_rows(frame_of(spark, schema, rows).coalesce(1), inbox)
         stream = spark.readStream.schema(schema).parquet(inbox)
-        job.start(stream, state_partitions=2).awaitTermination()
+        job.run(stream, state_partitions=2)
         if twice:
             commits = local(job.folder) / "checkpoint" / "commits"
             last = max(int(path.name) for path in commits.glob("[0-9]"))
             for path in commits.glob(f"*{last}*"):
                 path.unlink()
-            job.start(stream).awaitTermination()
+            job.run(stream)
         return job.result()
 
     return run
@@ -64,6 +74,61 @@ def test_a_stream_that_takes_over_from_the_scheduled_job_repeats_nothing(
     assert routes == list(enumerate(["lake", "dlq", "lake"]))
 
 
+def test_job_and_stream_take_turns_even_after_a_stopped_run(spark, folder, lake, registry, deliver):
+    outputs, routes = Outputs.under(folder, lake), ["lake", "dlq", "unreadable", "undecodable"]
+    # Made-up messages, one for each route in every turn.
+    contents = [insert(1), wire.header(3), None, wire.header(7)] * 4
+    sent = [message(*each) for each in enumerate(contents)]
+
+    def scheduled(count):
+        topic = TableTopic(frame_of(spark, MESSAGE, sent[:count]))
+        return IngestJob(topic, registry, outputs, f"{folder}/job", lease_seconds=0)
+
+    stopped = IngestRun(scheduled(4))
+    for step in (stopped.retrieve, stopped.validate, stopped.create_table, stopped.populate):
+        step()
+    deliver(StreamingIngest(folder, registry, outputs), MESSAGE, sent[:8])
+    assert [scheduled(12).run().landing.landed for _ in range(2)] == [0, 1]
+    deliver(StreamingIngest(folder, registry, outputs), MESSAGE, sent[8:])
+    stored = values(outputs.stored_positions(), "kafka_offset", "route")
+    assert stored == list(enumerate(routes * 4))
+
+
+def test_positions_are_remembered_as_bits(spark, folder, deliver):
+    job, late = StreamingDedup(spark, folder), [5, 63, 63, 640, 2**40]
+    deliver(job, LAKE_ROW, [change(offset, 1) for offset in range(640) if offset != 63])
+    passed = deliver(job, LAKE_ROW, [change(offset, 1) for offset in late], twice=True)
+    assert values(passed, "kafka_offset") == [*range(641), 2**40]
+    assert rows_written(f"{folder}/tables/seen") == 10 + 3
+
+
+def test_one_event_of_a_user_with_many_visits_writes_one_row(spark, folder, deliver):
+    job = UserVisits(spark, folder)
+    hourly = [change(at, at, user_id=1, event_time=minute(60 * at)) for at in range(5_000)]
+    deliver(job, LAKE_ROW, hourly)
+    visits = deliver(job, LAKE_ROW, [change(0, -1, user_id=1, event_time=minute(61))])
+    assert (visits.count(), rows_written(f"{folder}/visits")) == (5_000, 5_001)
+
+
+def test_a_reading_extends_a_long_stall_without_reading_its_earlier_days(spark, folder, deliver):
+    positions = {"slot_name": "slot", "current_wal_lsn": "2/0", "confirmed_flush_lsn": "1/0"}
+    *earlier, last = ({**positions, "sampled_at": minute(1440 * day)} for day in range(5))
+    job = LagEpisodes(spark, folder)
+    deliver(job, SLOT_SAMPLE, earlier)
+    # The stored readings are damaged on purpose, so that reading them would fail.
+    for path in local(folder).glob("readings/*/*.parquet"):
+        path.write_text("not a Parquet file")
+    assert values(deliver(job, SLOT_SAMPLE, [last]), "started_at", "samples") == [(minute(0), 5)]
+
+
+def test_the_pairs_of_a_hot_user_and_product_are_made_by_several_tasks(spark, folder, deliver):
+    kinds = enumerate(["cart"] * 50 + ["purchase"] * 2)
+    events = [change(no, no, event_type=kind, user_id=1, product_id=1) for no, kind in kinds]
+    pairs = deliver(CartPurchases(spark, folder), LAKE_ROW, events)
+    per_task = values(pairs.groupBy("_metadata.file_name").count(), "count")
+    assert len(per_task) == 2 and sum(per_task) == pairs.distinct().count() == 100
+
+
 def test_a_late_event_merges_two_visits(spark, folder, deliver):
     def events(*minutes):
         return [change(at, at, user_id=1, event_time=minute(at)) for at in minutes]
@@ -110,12 +175,13 @@ def test_a_repeated_batch_loads_no_line_twice(spark, folder, deliver):
     assert values(job.rejects(), "line_no") == [2]
 
 
-def test_the_size_limit_cuts_a_portion_into_several_batches(spark, folder):
-    lines = small_table(spark, [(no, csv_line(no)) for no in (1, 2, 3)], CSV_LINE)
+def test_no_batch_exceeds_the_row_limit_even_from_a_single_file(spark, folder):
+    lines = small_table(spark, [(no, csv_line(no)) for no in range(1, 8)], CSV_LINE).coalesce(1)
     job = StreamingCsvLoad(spark, folder)
-    loaded = replay(lines, job, portions=1, arrival="line_no", max_bytes_per_batch=1)
-    assert values(loaded, "id") == [1, 2, 3]
-    assert len(list(local(folder).glob("checkpoint/commits/[0-9]"))) == 3
+    loaded = replay(lines, job, portions=1, arrival="line_no", rows_per_batch=3)
+    assert values(loaded, "id") == list(range(1, 8))
+    batches = local(folder).glob("tables/events/part*")
+    assert sorted(rows_written(str(batch)) for batch in batches) == [1, 3, 3]
 
 
 def test_catching_up_reads_a_table_of_several_files_in_several_batches(spark, folder):
