@@ -4,16 +4,17 @@ from fractions import Fraction
 from functools import reduce
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewake import storage
 from lakewake.operators.skew import lookup
 from lakewake.operators.state import live_rows
-from lakewake.small_tables import small_table
 
-# Each of the largest baskets gets one bit of a long.
-_MAX_SET_ASIDE = 63
+# A set is written as its greatest product, after a prefix that lists the others.
+_SET = ["prefix", "last"]
+# A basket with more products than this has too many subsets to form without need.
+_LARGE_BASKET = 16
 # Sets that could combine are joined in blocks of about this many.
 _BLOCK_SETS = 256
 
@@ -34,71 +35,102 @@ def frequent_sets(
     """Every set of two to ``max_size`` products that is in enough baskets, with its exact count.
 
     Sets grow one product at a time, and only out of two frequent sets in the same basket that
-    differ in their last product. The largest baskets produce no candidates at all: as they are
-    fewer than a frequent set needs, every frequent set also turns up in another basket. Which of
-    them contain a candidate is then read off a bit mask.
+    differ in their last product. Candidates are counted as they are formed, and only the frequent
+    ones are stored. The largest baskets form no candidates at all: as they are fewer than a
+    frequent set needs, every frequent set also turns up in another basket. Which of them contain a
+    candidate is then read off bit masks.
     """
     with storage.scratch_folder(baskets.sparkSession, "frequent_sets") as scratch:
         items = storage.save_table(baskets, "items", scratch)
-        sizes = items.groupBy("basket").count()
-        support = max(min_baskets, ceil(sizes.count() * min_share))
-        largest = sizes.orderBy(F.desc("count"), "basket").limit(min(support - 1, _MAX_SET_ASIDE))
-        frequent = _frequent_products(items, [row.basket for row in largest.collect()], support)
-        occurrences = _merge_equal_baskets(storage.save_table(frequent, "frequent", scratch))
+        support = max(min_baskets, ceil(items.select("basket").distinct().count() * min_share))
+        popular = items.groupBy("product_id").count().where(f"count >= {support}")
+        items = lookup(items, popular, ["product_id"], "left_semi")
+        items = storage.save_table(items, "popular_items", scratch)
+        roles, figures = storage.save_counted(
+            _roles(items, support), "roles", scratch, set_aside="count(place)"
+        )
+        placed = lookup(items, roles, ["basket"]).selectExpr("*", "'' prefix", "product_id last")
+        occurrences = placed.where("place IS NULL").select("basket", *_SET, "copies")
+        masks = product_masks = None
+        if figures["set_aside"]:
+            masks = product_masks = storage.save_table(_masks(placed), "masks", scratch)
 
         found = []
         for _ in range(2, max_size + 1):
-            parents = storage.save_table(occurrences, "parents", scratch)
-            candidates = storage.save_table(_grow(parents), "candidates", scratch)
-            counts = candidates.groupBy("prefix", "last").agg(
-                F.expr("sum(copies) + bit_count(max(mask)) AS baskets")
-            )
-            found.append(storage.save_table(counts.where(f"baskets >= {support}"), "product_sets"))
-            occurrences = lookup(candidates, found[-1], ["prefix", "last"], "left_semi")
+            candidates = _grow(storage.save_table(occurrences, "parents", scratch))
+            counts = _count(candidates, masks, product_masks).where(f"baskets >= {support}")
+            frequent, figures = storage.save_counted(counts, "product_sets")
+            found.append(frequent)
+            if not figures["rows"]:
+                break
+            occurrences = lookup(_named(candidates), frequent, _SET, "left_semi")
+            masks = masks and frequent.selectExpr(*_SET, "inline(masks)")
 
     return reduce(DataFrame.union, found).selectExpr(
         "concat(prefix, last) AS products", "regexp_count(prefix, ',') + 1 AS set_size", "baskets"
     )
 
 
-def _frequent_products(items: DataFrame, set_aside: list[str], support: int) -> DataFrame:
-    """The frequent products in the other baskets, each with its ``mask`` of those set aside.
+def _roles(items: DataFrame, support: int) -> DataFrame:
+    """The baskets set aside, each with its ``place``, and one of each kind of the others.
 
-    A set is written as its greatest product, ``last``, after a ``prefix`` that lists the others.
+    That one stands for all its ``copies``, which are recognised by a 128-bit hash of the contents.
     """
-    bits = [(basket, 1 << place) for place, basket in enumerate(set_aside)]
-    by_basket = F.broadcast(small_table(items.sparkSession, bits, "basket string, bit bigint"))
-    marked = items.join(by_basket, "basket", "left")
-    products = (
-        marked.groupBy("product_id")
-        .agg(F.expr("count(*) AS baskets"), F.expr("coalesce(bit_or(bit), 0) AS mask"))
-        .where(f"baskets >= {support}")
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "product_id")) for seed in (1, 2))
+    baskets = (
+        items.groupBy("basket")
+        .agg(F.count("*").alias("size"), F.struct(*halves).alias("contents"))
+        .where("size > 1")
+    )
+    by_size = [F.desc("size"), "basket"]
+    largest = baskets.where(f"size > {_LARGE_BASKET}").orderBy(*by_size).limit(support - 1)
+    place = F.row_number().over(Window.orderBy(*by_size))
+    set_aside = largest.select("basket", place.alias("place"))
+    kinds = (
+        baskets.join(set_aside, "basket", "left_anti")
+        .groupBy("size", "contents")
+        .agg(F.expr("min(basket) AS basket"), F.expr("count(*) AS copies"))
     )
-    ordinary = lookup(marked.where("bit IS NULL"), products, ["product_id"], like=items)
-    return ordinary.selectExpr("basket", "'' AS prefix", "product_id AS last", "mask")
+    return kinds.select("basket", "copies").unionByName(set_aside, allowMissingColumns=True)
 
 
-def _merge_equal_baskets(products: DataFrame) -> DataFrame:
-    """Let one basket stand for all its ``copies``, so that their sets are formed only once.
+def _masks(placed: DataFrame) -> DataFrame:
+    """Per product and ``word`` of 64 baskets set aside, the ``mask`` of those that hold it."""
+    by_word = placed.where("place IS NOT NULL").groupBy(*_SET, F.expr("place DIV 64 AS word"))
+    return by_word.agg(F.expr("bit_or(1L << place % 64) AS mask"))
 
-    Baskets are compared by their contents if they fit one block. A larger one stands for itself.
-    """
-    sizes = products.groupBy("basket").count().where("count > 1")
-    sized = lookup(products, sizes, ["basket"])
-    small = (
-        sized.where(f"count <= {_BLOCK_SETS}")
-        .groupBy("basket")
-        .agg(F.expr("sort_array(collect_list(struct(prefix, last, mask))) AS contents"))
-        .groupBy("contents")
-        .agg(F.expr("min(basket) AS basket"), F.expr("count(*) AS copies"))
-        .selectExpr("basket", "inline(contents)", "copies")
+
+def _count(
+    candidates: DataFrame, masks: DataFrame | None, product_masks: DataFrame | None
+) -> DataFrame:
+    """The ``baskets`` of each candidate, and its own ``masks`` if any baskets are set aside."""
+    counts = candidates.groupBy(*_SET, "added").agg(F.expr("sum(copies) AS baskets"))
+    if masks is None:
+        return _named(counts)
+    added = product_masks.selectExpr("last AS added", "word", "mask AS added_mask")
+    both = "mask & added_mask"
+    return _named(
+        counts.join(masks, _SET, "left")
+        .join(added, ["added", "word"], "left")
+        .groupBy(*_SET, "added")
+        .agg(
+            F.expr(f"max(baskets) + nvl(sum(bit_count({both})), 0) AS baskets"),
+            F.expr(f"collect_list(struct(word, {both} AS mask)) FILTER (WHERE {both} <> 0) masks"),
+        )
     )
-    large = sized.where(f"count > {_BLOCK_SETS}").selectExpr(*products.columns, "1L AS copies")
-    return small.unionByName(large)
+
+
+def _named(grown: DataFrame) -> DataFrame:
+    """Make the ``added`` product the last of its set."""
+    written = {"prefix": F.expr("concat(prefix, last, ',')"), "last": F.col("added")}
+    return grown.withColumns(written).drop("added")
 
 
 def _grow(sets: DataFrame) -> DataFrame:
-    """Combine the sets of a basket that share a prefix. A large family is split over many tasks."""
+    """Each set with each greater product that its basket has ``added`` to the same prefix.
+
+    A large family of such sets is split over many tasks.
+    """
     family = ["basket", "prefix"]
     blocks = (
         sets.groupBy(*family)
@@ -108,18 +140,6 @@ def _grow(sets: DataFrame) -> DataFrame:
     )
     members = lookup(sets, blocks, family)
     lower = members.selectExpr(*sets.columns, "pmod(hash(last), blocks) AS block")
-    upper = members.selectExpr(
-        *family, "explode(sequence(0, blocks - 1)) AS block", "last AS added", "mask AS added_mask"
-    )
-    return (
-        lower.repartition(*family, "block")
-        .join(upper, [*family, "block"])
-        .where("last < added")
-        .selectExpr(
-            "basket",
-            "concat(prefix, last, ',') AS prefix",
-            "added AS last",
-            "mask & added_mask AS mask",
-            "copies",
-        )
-    )
+    upper = members.selectExpr(*family, "explode(sequence(0, blocks - 1)) block", "last AS added")
+    pairs = lower.repartition(*family, "block").join(upper, [*family, "block"])
+    return pairs.where("last < added").drop("block")

@@ -1,15 +1,20 @@
 """How central each product is in the paths that shoppers take from one view to the next."""
 
+import math
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lakewake import storage
 from lakewake.analytics.journeys import EVENT_ORDER, IN_JOURNEY, JOURNEY
-from lakewake.operators.ordered import OrderedGroups, next_row, whole_group
-from lakewake.operators.skew import lookup
+from lakewake.operators.ordered import OrderedGroups, next_row
+from lakewake.operators.skew import lookup, slice_rows
 from lakewake.operators.state import live_rows
 
-MAX_BROADCAST_SCORES = 2_000_000
+_LINK_KEY = ("product_id", "salt")
+_SLICES_PER_BUCKET = 20
+# Spark allows no more.
+_MAX_BUCKETS = 100_000
 
 
 def view_transitions(changes: DataFrame) -> DataFrame:
@@ -28,47 +33,57 @@ def view_transitions(changes: DataFrame) -> DataFrame:
     )
 
 
-def page_rank(
-    transitions: DataFrame,
-    iterations: int = 20,
-    damping: float = 0.85,
-    max_broadcast: int = MAX_BROADCAST_SCORES,
-) -> DataFrame:
+def page_rank(transitions: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank of the products. One without outgoing weight passes its score to all.
 
-    Up to ``max_broadcast`` products, the scores are sent to the links, which then never move.
+    The links are salted and bucketed once. After that only the scores are shuffled.
     """
-    with storage.scratch_folder(transitions.sparkSession, "page_rank") as scratch:
-        steps = storage.save_table(transitions, "transitions", scratch)
-        links = storage.save_table(_shares(steps), "links", scratch)
-        products = links.where("product_id = target").select("product_id")
-        count = max(products.count(), 1)
-        scores = products.withColumn("score", F.lit(1 / count))
-
-        for _ in range(iterations):
-            if count <= max_broadcast:
-                passed = links.join(F.broadcast(scores), "product_id")
-            else:
-                passed = lookup(links, scores, ["product_id"])
-            total = Observation()
-            received = storage.checkpoint(
-                passed.groupBy("target")
-                .agg(F.expr(f"{damping}D * sum(score * share) AS amount"))
-                .observe(total, F.expr("coalesce(sum(amount), 0) AS amount"))
-            )
-            # Scores sum to 1, so whatever did not travel along a link is spread evenly.
-            spread = (1 - total.get["amount"]) / count
-            scores = received.selectExpr("target AS product_id", f"amount + {spread}D AS score")
+    spark = transitions.sparkSession
+    with storage.scratch_folder(spark, "page_rank") as scratch:
+        steps, written = storage.save_counted(transitions, "transitions", scratch)
+        totals = steps.groupBy("product_id").agg(
+            F.expr("sum(weight) AS outgoing"),
+            F.expr(f"int(ceil(count(*) / {slice_rows(spark)})) AS salts"),
+        )
+        products, figures = storage.save_counted(totals, "products", scratch)
+        count = max(figures["rows"], 1)
+        scores = products.select("product_id", "salts", F.lit(1 / count).alias("score"))
+
+        buckets = math.ceil(max(written["rows"], 1) / (_SLICES_PER_BUCKET * slice_rows(spark)))
+        shares = _shares(steps, products)
+        with storage.bucketed_table(shares, min(buckets, _MAX_BUCKETS), *_LINK_KEY) as links:
+            for _ in range(iterations):
+                total = Observation()
+                received = storage.checkpoint(
+                    pass_on(scores, links).observe(total, F.expr("nvl(sum(amount), 0) AS total"))
+                )
+                # Scores sum to 1, so whatever did not travel along a link is spread evenly.
+                spread = (1 - damping * total.get["total"]) / count
+                scores = received.withColumn("score", damping * F.col("amount") + spread)
+        scores = scores.select("product_id", "score")
         return scores if iterations else storage.checkpoint(scores)
 
 
-def _shares(steps: DataFrame) -> DataFrame:
-    """Each link's share of its product's score, and an empty link from every product to itself."""
-    moves = steps.where("weight > 0")
-    shares = (
-        OrderedGroups.of(moves, ["product_id"], ["target"])
-        .scan(outgoing=whole_group(F.sum, "weight"))
-        .rows.selectExpr("product_id", "target", "weight / outgoing AS share")
+def pass_on(scores: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``amount`` that each product receives along the links, and its number of ``salts``."""
+    per_salt = scores.selectExpr("product_id", "score", "explode(sequence(0, salts - 1)) AS salt")
+    return (
+        links.join(per_salt.hint("shuffle_hash"), list(_LINK_KEY))
+        .groupBy(F.col("target").alias("product_id"))
+        .agg(F.expr("sum(score * share) AS amount"), F.expr("max(target_salts) AS salts"))
+    )
+
+
+def _shares(steps: DataFrame, products: DataFrame) -> DataFrame:
+    """Each link's share of its product's score, and an empty link from every product to itself.
+
+    The empty link keeps a product in the scores, and tells it how many salts it has.
+    """
+    moves = lookup(steps.where("weight > 0"), products, ["product_id"]).selectExpr(
+        "product_id",
+        "pmod(hash(target), salts) AS salt",
+        "target",
+        "weight / outgoing AS share",
+        "0 AS target_salts",
     )
-    stays = steps.select("product_id").distinct().selectExpr("product_id", "product_id", "0D")
-    return shares.union(stays)
+    return moves.union(products.selectExpr("product_id", "0", "product_id", "0D", "salts"))

@@ -8,10 +8,11 @@ from math import comb
 import pytest
 from pyspark.sql import functions as F
 
+from lakewake import storage
 from lakewake.analytics.baskets import frequent_sets
 from lakewake.analytics.conversion import score_carts
 from lakewake.analytics.estimates import dominant_values
-from lakewake.analytics.navigation import page_rank
+from lakewake.analytics.navigation import page_rank, pass_on
 from lakewake.analytics.segments import segment_users
 from lakewake.operators.components import connected_components
 from lakewake.operators.skew import SLICE_ROWS_SETTING
@@ -20,7 +21,7 @@ from lakewake.schemas import CHANGE_ORDER
 from lakewake.small_tables import small_table
 from lakewake.sources.tables import read_table
 from lakewake.storage import save_table
-from tests.support.rows import values
+from tests.support.rows import plan_text, values
 
 
 def test_long_chains_and_large_stars_are_connected_across_tasks(spark, folder):
@@ -34,16 +35,32 @@ def test_long_chains_and_large_stars_are_connected_across_tasks(spark, folder):
     assert values(summary, "first", "size") == [(0, 1000), (2000, 3000)]
 
 
-def test_page_rank_is_the_same_without_broadcasting(tiny_slices):
-    steps = [(0, target, target) for target in range(1, 40)] + [(1, 0, 1)]
-    steps += [(product, product, 0) for product in range(2, 40)]
-    transitions = small_table(tiny_slices, steps, "product_id bigint, target bigint, weight bigint")
-    sent, shuffled = (
-        dict(page_rank(transitions, iterations=3, max_broadcast=limit).collect())
-        for limit in (100, 0)
+def test_page_rank_is_the_same_when_a_hot_product_is_salted(spark, tiny_slices):
+    steps = [(0, target, target) for target in range(1, 200)] + [(1, 0, 1)]
+    steps += [(product, product, 0) for product in range(2, 200)]
+    schema = "product_id bigint, target bigint, weight bigint"
+    whole, salted = (
+        dict(page_rank(small_table(session, steps, schema), iterations=3).collect())
+        for session in (spark, tiny_slices)
     )
-    assert shuffled == pytest.approx(sent, rel=1e-12)
-    assert sum(sent.values()) == pytest.approx(1)
+    assert salted == pytest.approx(whole, rel=1e-12)
+    assert sum(whole.values()) == pytest.approx(1)
+
+
+def test_passing_scores_on_neither_shuffles_the_links_nor_broadcasts(spark):
+    products = spark.range(100).toDF("product_id")
+    rows = products.selectExpr("*", "0 AS salt", "0L AS target", "1D AS share", "1 AS target_salts")
+    with storage.bucketed_table(rows, 3, "product_id", "salt") as links:
+        text = plan_text(pass_on(products.selectExpr("*", "1 AS salts", "1D AS score"), links))
+    assert "Bucketed: true" in text and "Broadcast" not in text and text.count("Exchange") == 2
+
+
+def test_more_large_baskets_than_one_mask_holds_are_set_aside(spark):
+    large = spark.range(70 * 500).selectExpr("string(id DIV 500) AS basket", "id % 500 product_id")
+    small = spark.range(500).selectExpr("'small ' || (id DIV 4)", "id")
+    found = frequent_sets(large.union(small), min_baskets=71).groupBy("set_size", "baskets").count()
+    wanted = [(size, 71, 125 * comb(4, size)) for size in (2, 3, 4)]
+    assert values(found, "set_size", "baskets", "count") == wanted
 
 
 def test_a_huge_basket_is_counted_without_forming_its_subsets(spark):
