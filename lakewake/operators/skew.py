@@ -28,6 +28,7 @@ MAX_BROADCAST_ENTRIES = 512 * FAN_OUT
 
 _SAMPLES_PER_SLICE = 16
 _SAMPLE_SEED = 1
+_LEAST_SHARE = 128
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -39,9 +40,13 @@ def _samples_per_slice(spark: SparkSession) -> int:
     return min(_SAMPLES_PER_SLICE, slice_rows(spark))
 
 
-def _sample(rows: DataFrame) -> DataFrame:
-    spark = rows.sparkSession
-    return rows.sample(_samples_per_slice(spark) / slice_rows(spark), _SAMPLE_SEED)
+def _sample(rows: DataFrame, count: int | None = None) -> DataFrame:
+    """A few rows per slice. Of a known ``count`` of rows, a slice is at most one task's share."""
+    spark, per_slice = rows.sparkSession, slice_rows(rows.sparkSession)
+    if count is not None:
+        share = count / int(spark.conf.get("spark.sql.shuffle.partitions"))
+        per_slice = min(per_slice, max(share, _LEAST_SHARE))
+    return rows.sample(_samples_per_slice(spark) / per_slice, _SAMPLE_SEED)
 
 
 def _scattered(rows: DataFrame) -> Column:
@@ -107,14 +112,16 @@ def lookup(
     keys: Sequence[str],
     how: str = "inner",
     like: DataFrame | None = None,
+    count: int | None = None,
 ) -> DataFrame:
     """Join ``many``, in which a key may be hot, to ``few``, which has few rows for any key.
 
     The rows of a hot key are salted, and only that key's partners are repeated for each salt.
     ``how`` is inner, left, left_semi or left_anti. The sample costs one more scan of ``many``,
-    or of ``like``: a cheaper table in which the keys are at least as frequent.
+    or of ``like``: a cheaper table in which the keys are at least as frequent. Given the ``count``
+    of its rows, a key is also salted if it is small but would still overload its task.
     """
-    hot = _hot_groups(_sample((many if like is None else like).select(*keys)), keys)
+    hot = _hot_groups(_sample((many if like is None else like).select(*keys), count), keys)
     if not hot.entries:
         return many.join(few, list(keys), how)
 

@@ -112,6 +112,12 @@ def test_a_salted_lookup_equals_a_plain_join(skewed, how):
     assert_same_rows(dicts(lookup(skewed, few, ["key"], how)), dicts(skewed.join(few, "key", how)))
 
 
+def test_a_key_with_a_third_of_a_small_table_is_salted_if_the_size_is_known(spark):
+    many, few = spark.range(3_000).selectExpr("if(id % 3 = 0, 0, id) AS id"), spark.range(10)
+    assert "_salt" in plan_text(lookup(many, few, ["id"], count=3_000))
+    assert "_salt" not in plan_text(lookup(many, few, ["id"]))
+
+
 def test_rows_are_numbered_in_order_however_sparse_their_values(tiny_slices):
     numbers = [-(2**63), 2**63 - 1, *range(-20, 60), *range(1000, 3000, 70)]
     rows = small_table(tiny_slices, [(number,) for number in numbers], "value bigint")
