@@ -178,7 +178,7 @@ class IngestJob:
     outputs: Outputs
     folder: str
     feed: Feed = SHOP_EVENTS
-    lease_seconds: float = 3600
+    lease_seconds: float = DEFAULT_LEASE_SECONDS
 
     def run(self) -> RunReport:
         """Finish a stopped run if there is one; otherwise handle what is new in the topic."""

@@ -76,7 +76,8 @@ def repairs(source: DataFrame, landed: DataFrame, ts_ms: int) -> DataFrame:
     Each is captured at ``ts_ms``, or just after the last change of its own id if that is later.
     """
     event = F.struct(*EVENT_COLUMNS)
-    in_lake = last_changes(landed).select("id", F.when(F.expr(IS_LIVE), event).alias("old"), "ts_ms")
+    standing = F.when(F.expr(IS_LIVE), event)
+    in_lake = last_changes(landed).select("id", standing.alias("old"), "ts_ms")
     drift = _differences(in_lake, with_lake_price(source).select("id", event.alias("new")), "ts_ms")
     return drift.withColumn("ts_ms", F.expr(f"greatest({ts_ms}L, ts_ms, try_add(ts_ms, 1))"))
 

@@ -9,7 +9,7 @@ from lakewake import storage
 from lakewake.jobs.ingest import IngestJob, IngestRun, Outputs
 from lakewake.schemas import CSV_LINE, LAKE_ROW, MESSAGE, SLOT_SAMPLE
 from lakewake.small_tables import small_table
-from lakewake.sources.topics import TableTopic
+from lakewake.sources.topics import FolderTopic, TableTopic
 from lakewake.streaming.landing import (
     BatchCounts,
     StreamingCsvLoad,
@@ -94,6 +94,20 @@ def test_job_and_stream_take_turns_even_after_a_stopped_run(spark, folder, lake,
     assert stored == list(enumerate(routes * 4))
 
 
+def test_timed_triggers_send_each_dead_letter_once(spark, folder, lake, registry):
+    topic, refused = (FolderTopic(spark, f"{folder}/{name}", name, 1) for name in ("topic", "dlq"))
+    storage.ensure_folder(spark, topic.folder)
+    job = StreamingIngest(folder, registry, Outputs.under(folder, lake, refused))
+    query = job.start(topic.read_stream(job.start_offsets()), every="200 milliseconds")
+    try:
+        for offset in range(2):
+            topic.append(frame_of(spark, MESSAGE, [message(offset, wire.header(3))]))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(refused.messages(), "kafka_offset") == [0, 1]
+
+
 def test_positions_are_remembered_as_bits(spark, folder, deliver):
     job, late = StreamingDedup(spark, folder), [5, 63, 63, 640, 2**40]
     deliver(job, LAKE_ROW, [change(offset, 1) for offset in range(640) if offset != 63])
