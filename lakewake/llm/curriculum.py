@@ -54,8 +54,8 @@ def schedule_documents(
     The mix takes ``budget`` times the total ``size``, and at most ``max_epochs`` times that of any
     source; what a source cannot supply is shared among the others by weight. Each input row gives
     one row: the ``document`` as a struct of all its columns, so that no name can clash, its
-    ``size``, its source's ``source_size`` and ``target``, and ``positions``, one time per use.
-    Documents are taken whole, so a source misses its target by half a document at most.
+    ``size``, its source's ``source_size`` and ``target``, its random ``draw``, and ``positions``,
+    one time per use. Documents are taken whole, so a target is missed by half a document at most.
 
     Null is a source like any other. A source without a schedule is not taken, nor is a document
     whose size is null or not positive, which counts as 0. The order within a source follows from
@@ -97,14 +97,14 @@ def schedule_documents(
         rows.join(starts, ["source", "bucket"])
         .withColumn("middle", offset + F.col("size") / 2)
         .join(F.broadcast(small_table(spark, plans, _PLAN)), "source")
-        .select("document", "size", "source_size", "target", positions.alias("positions"))
+        .select("document", "size", "source_size", "target", "draw", positions.alias("positions"))
     )
 
 
 def training_order(scheduled: DataFrame) -> DataFrame:
     """One row per use of a ``document``, with its ``epoch``, range-sorted by ``position``."""
-    uses = scheduled.selectExpr("document", "posexplode(positions) AS (epoch, position)")
-    return uses.orderBy("position")
+    uses = scheduled.selectExpr("document", "draw", "posexplode(positions) AS (epoch, position)")
+    return uses.orderBy("position", "draw").drop("draw")
 
 
 def share_budget(

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewake import storage
@@ -56,7 +56,7 @@ def pack_documents(
     totals = stored.groupBy(*_PART).agg(
         F.sum("doc_tokens").alias("tokens"), F.min("local_offset").alias("first")
     )
-    so_far = Window.orderBy(*_PART).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = Window.orderBy(_by_number("file"), *_PART).rowsBetween(Window.unboundedPreceding, 0)
     shift = F.sum("tokens").over(so_far) - F.col("tokens") - F.col("first")
     shifts = totals.select(*_PART, shift.alias("shift"))
 
@@ -98,6 +98,12 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, length: int = SEQUENCE_LE
     )
 
 
+def _by_number(name: str) -> Column:
+    """``name`` with its numbers filled to one width, so that part-100000 follows part-99999."""
+    filled = F.regexp_replace(name, "[0-9]+", "000000000$0")
+    return F.regexp_replace(filled, "0*([0-9]{10,})", "$1")
+
+
 def _encode(
     docs: DataFrame, vocabulary: Vocabulary, end_id: int, doc_id: str, text: str, file_order: bool
 ) -> DataFrame:

@@ -71,9 +71,10 @@ def test_the_join_lists_every_link_between_different_texts_once(spark):
     texts = list(dict.fromkeys(tangled_texts()))
     docs = texts_table(spark, texts)
     row_of = dict(values(docs.withColumn("digest", text_digest("text")), "digest", "doc_id"))
+    links = similar_texts(docs, Similarity(3, 80), block_shingles=8_000)
     found = [
-        (*sorted([row_of[link["digest"]], row_of[link["other_digest"]]]), link["common"], link["total"])
-        for link in dicts(similar_texts(docs, Similarity(3, 80), block_shingles=8_000))
+        (*sorted([row_of[one], row_of[other]]), *sizes)
+        for one, other, *sizes in values(links, "digest", "other_digest", "common", "total")
     ]
     assert sorted(found) == list(all_links([shingles_of(text, 3) for text in texts], 80))
 

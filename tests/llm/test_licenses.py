@@ -33,7 +33,8 @@ def test_pruning_loses_no_match(spark, min_dice):
     for seed, template in enumerate(TEMPLATES * 2):
         notice = edited(template.text, seed, draw.randrange(3)).split()[draw.randrange(3) :]
         around = draw.choice(["\n", ". ", "\n\n", " "])
-        texts.append(around.join([prose(seed, draw.randrange(4)), " ".join(notice), prose(seed, 2)]))
+        before = prose(seed, draw.randrange(4))
+        texts.append(around.join([before, " ".join(notice), prose(seed, 2)]))
     result = dicts(scan_licenses(texts_table(spark, texts), min_dice=min_dice).orderBy("doc_id"))
     found = [{(match["license"], match["dice"]) for match in row["matches"]} for row in result]
     assert found == [by_all_templates(text, min_dice) for text in texts]
@@ -58,7 +59,9 @@ def test_the_query_finds_the_notices_without_python_or_shuffle(spark, corpus):
 
 
 def test_a_wrapped_header_and_a_second_notice_are_found_at_the_end_of_a_long_text(spark):
-    header = "# This Source Code Form is subject to the\n# terms of the MOZILLA PUBLIC LICENCE, v. 2.0."
+    header = (
+        "# This Source Code Form is subject to the\n# terms of the MOZILLA PUBLIC LICENCE, v. 2.0."
+    )
     text = f"{prose(1, 100_000)}. All rights reserved.\n#\n{header}\n#\n# {prose(2, 20)}"
     (row,) = dicts(scan_licenses(texts_table(spark, [text])))
     found = [(match["license"], match["dice"]) for match in row["matches"]]

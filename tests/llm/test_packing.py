@@ -4,6 +4,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +14,7 @@ from lakewake.llm.packing import assemble_sequences, pack_documents
 from lakewake.llm.queries import packed_pieces
 from lakewake.llm.tokenizing import Encoder, Vocabulary, word_vocabulary
 from tests.llm.support import odd_documents, prose, texts_table
-from tests.support.rows import assert_same_rows, dicts, values
+from tests.support.rows import assert_same_rows, dicts, local, values
 
 
 def encoded(vocabulary, texts):
@@ -85,8 +86,10 @@ def test_a_sorted_input_keeps_its_order_with_a_tokenizer_that_keeps_spaces(spark
 
 
 def test_files_are_packed_in_order_of_name_whatever_their_size(spark, folder):
-    texts_table(spark, (prose(seed, 20 * seed) for seed in range(24))).write.parquet(f"{folder}/t")
-    stored = spark.read.parquet(f"{folder}/t")
+    for number in range(24):
+        rows = pa.table({"doc_id": [number], "text": [prose(number, 20 * number)]})
+        pq.write_table(rows, local(folder) / f"part-{99_990 + number}.parquet")
+    stored = spark.read.parquet(folder)
     pieces = pack_documents(stored, word_vocabulary(), 2, file_order=True)
     assert [doc["doc_id"] for doc in unpacked(pieces, 4096)] == list(range(24))
 

@@ -31,7 +31,8 @@ DISGUISES = {
 @pytest.fixture(scope="module")
 def model(spark, dataset_named):
     folder = dataset_named("sf0.1").folder
-    return learn_toxicity(*(spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels")))
+    tables = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    return learn_toxicity(*tables)
 
 
 def scores(docs, model):
@@ -100,7 +101,8 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model):
 
 @pytest.mark.parametrize("max_ngrams", [12, 1000])
 def test_the_chances_after_a_history_add_up_to_one(spark, max_ngrams):
-    characters = learn_character_model(texts_table(spark, ["Abba, abab", "b-a"]), "text", max_ngrams)
+    docs = texts_table(spark, ["Abba, abab", "b-a"])
+    characters = learn_character_model(docs, max_ngrams=max_ngrams)
     history, _ = characters.advance(np.zeros(1, np.int64), symbols_of(np.array([ord("a")])))
     _, costs = characters.advance(history, np.arange(256))
     assert np.exp(-costs).sum() == pytest.approx(1)
