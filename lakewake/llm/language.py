@@ -165,5 +165,7 @@ def _bundle(weights: np.ndarray, ngrams: np.ndarray, space: Space) -> np.ndarray
     for start in range(0, len(ngrams), _NGRAMS_AT_A_TIME):
         some = slice(start, start + _NGRAMS_AT_A_TIME)
         bits = np.unpackbits(_bind(ngrams[some], space), axis=1)
-        negative += weights[:, some] @ bits.astype(np.float32)
+        # In a script with many letters, most n-grams belong to only a few of the texts.
+        rows = np.flatnonzero(weights[:, some].any(axis=1))
+        negative[rows] += weights[rows, some] @ bits.astype(np.float32)
     return weights.sum(axis=1, dtype=np.float64)[:, None] - 2 * negative
