@@ -1,6 +1,6 @@
 """Checking, decoding and encoding the framed messages of a change feed."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from lakewake.feed import Feed
 from lakewake.functions.avro import decode_record, encode_record
 from lakewake.functions.frames import framed, has_magic_byte, payload_of, schema_id_of
 from lakewake.functions.times import day_of, epoch_micros, from_epoch_micros
-from lakewake.operators.ordered import OrderedGroups, running_count
+from lakewake.operators.ordered import OrderedGroups, number_rows, running_count
 from lakewake.schemas import LAKE_ROW, MESSAGE, POSITION, WIRE_KEY, WIRE_RECORD, struct_of
 from lakewake.small_tables import small_table
 
@@ -159,21 +159,27 @@ def encode_changes(changes: DataFrame, feed: Feed, writers: Mapping[int, str]) -
 def assign_positions(
     records: DataFrame,
     key: str,
-    order: Collection[str],
+    order: Sequence[str],
     partitions: int,
     first_offsets: Mapping[int, int],
 ) -> DataFrame:
-    """Give each record a partition by its ``key`` and the next offset there, in ``order``."""
+    """Give each record a partition by its ``key`` and the next offset there, in ``order``.
+
+    ``order`` names integer columns that together have no repeats.
+    """
     placed = records.withColumn("kafka_partition", F.expr(f"pmod(hash({key}), {partitions})"))
     firsts = small_table(
         records.sparkSession,
         [(number, first_offsets.get(number, 0)) for number in range(partitions)],
         "kafka_partition int, _first bigint",
     )
-    by_partition = OrderedGroups.of(placed, ["kafka_partition"], list(order))
+    if len(order) == 1:
+        counted = number_rows(placed, order[0], "_count", within=("kafka_partition", partitions))
+    else:
+        by_partition = OrderedGroups.of(placed, ["kafka_partition"], order)
+        counted = by_partition.scan(_count=running_count(F.lit(True))).rows
     return (
-        by_partition.scan(_count=running_count(F.lit(True)))
-        .rows.join(F.broadcast(firsts), "kafka_partition")
+        counted.join(F.broadcast(firsts), "kafka_partition")
         .withColumn("kafka_offset", F.expr("_first + _count - 1"))
         .drop("_first", "_count")
     )

@@ -7,9 +7,9 @@ cannot see. Without hot groups the plan is a plain window.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -174,34 +174,42 @@ class OrderedGroups:
         return Window.partitionBy(*partition).orderBy(*self.order)
 
 
-def number_rows(rows: DataFrame, by: str, name: str, first: int = 1) -> DataFrame:
+def number_rows(
+    rows: DataFrame, by: str, name: str, first: int = 1, within: tuple[str, int] | None = None
+) -> DataFrame:
     """Number all rows consecutively in the order of ``by``, an integer column without repeats.
 
-    Equal input gives equal numbers however it is partitioned. ``rows`` is read twice.
+    ``within`` names an integer column and how many values it has; each value is then numbered by
+    itself. Equal input gives equal numbers however it is partitioned. ``rows`` is read twice.
     """
-    counted = _total_before(rows.withColumn("_weight", F.lit(1)), by)
-    return counted.withColumn(name, F.col("_before") + first).drop("_weight", "_before")
+    series, count = within or (F.lit(0), 1)
+    weighted = rows.select("*", series, F.lit(1)).toDF(*rows.columns, "_series", "_weight")
+    counted = _total_before(weighted, by, count)
+    return counted.withColumn(name, F.col("_before") + first).drop("_series", "_weight", "_before")
 
 
-def _total_before(rows: DataFrame, by: str) -> DataFrame:
-    """Add ``_before``: the sum of ``_weight`` over all rows with a lower ``by``.
+def _total_before(rows: DataFrame, by: str, series_count: int) -> DataFrame:
+    """Add ``_before``: the sum of ``_weight`` over the rows of the ``_series`` with a lower ``by``.
 
     As ``by`` has no repeats, a block of consecutive values has a known greatest size. The totals
     of the blocks are added up in Python if they are few, and otherwise by this same method.
     """
-    block_rows = max(2, slice_rows(rows.sparkSession))
+    block_rows, block = max(2, slice_rows(rows.sparkSession)), ["_series", "_block"]
     blocked = rows.withColumn("_block", F.expr(f"{by} DIV {block_rows}"))
-    totals = blocked.groupBy("_block").agg(F.sum("_weight")).toDF("_number", "_weight")
-
-    few = sorted(totals.limit(block_rows + 1).collect())
-    if len(few) <= block_rows:
-        before = accumulate((weight for _, weight in few), initial=0)
-        pairs = zip((number for number, _ in few), before, strict=False)
-        starts = F.broadcast(small_table(rows.sparkSession, pairs, "_block bigint, _start bigint"))
+    totals = blocked.groupBy(*block).agg(F.sum("_weight")).toDF("_series", "_number", "_weight")
+
+    few = sorted(totals.limit(block_rows + series_count).collect())
+    if len(few) < block_rows + series_count:
+        so_far, found = Counter(), []
+        for series, number, weight in few:
+            found.append((series, number, so_far[series]))
+            so_far[series] += weight
+        schema = "_series int, _block bigint, _start bigint"
+        starts = F.broadcast(small_table(rows.sparkSession, found, schema))
     else:
-        starts = _total_before(checkpoint(totals), "_number")
-        starts = starts.selectExpr("_number AS _block", "_before AS _start")
+        starts = _total_before(checkpoint(totals), "_number", series_count)
+        starts = starts.selectExpr("_series", "_number AS _block", "_before AS _start")
 
-    so_far = F.sum("_weight").over(_so_far(Window.partitionBy("_block").orderBy(by)))
-    before = F.col("_start") + so_far - F.col("_weight")
-    return blocked.join(starts, "_block").select(*rows.columns, before.alias("_before"))
+    in_block = F.sum("_weight").over(_so_far(Window.partitionBy(*block).orderBy(by)))
+    before = F.col("_start") + in_block - F.col("_weight")
+    return blocked.join(starts, block).select(*rows.columns, before.alias("_before"))

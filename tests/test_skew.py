@@ -125,6 +125,12 @@ def test_rows_are_numbered_in_order_however_sparse_their_values(tiny_slices):
     assert values(numbered, "place", "value") == list(enumerate(sorted(numbers), 10))
 
 
+def test_each_series_is_numbered_by_itself_even_if_they_outnumber_a_block(tiny_slices):
+    rows = tiny_slices.range(200).selectExpr("id", "int(id % 20) AS series")
+    numbered = ordered.number_rows(rows, "id", "place", first=0, within=("series", 20))
+    assert values(numbered, "id", "place") == [(number, number // 20) for number in range(200)]
+
+
 def test_a_sample_depends_on_the_seed_but_not_on_the_layout(spark):
     rows = spark.range(5000)
     sample = values(sample_rows(rows, 100, seed=1), "id")
