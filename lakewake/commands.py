@@ -144,7 +144,8 @@ def stream(spark: SparkSession, options: Options) -> None:
     """Keep landing the topic's new messages in the lake, as a stream."""
     topic, outputs = _ingest_ends(spark, options)
     registry, folder = _registry(spark, options), _ingest_folder(options)
-    job = StreamingIngest(folder, registry, outputs, _feed(options), options.lease)
+    in_order = bool(options.kafka) or not options.max_per_batch
+    job = StreamingIngest(folder, registry, outputs, _feed(options), options.lease, in_order)
     try:
         messages = topic.read_stream(job.start_offsets(), options.max_per_batch)
     except Exception:

@@ -29,7 +29,7 @@ def stream_ingest_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     Routes and outputs are those of the scheduled job, but no scheduler is needed. Returns the lake.
     """
     space = Workspace(spark, data_dir, "stream_ingest")
-    job = StreamingIngest(space.path("ingest"), space.registry, space.outputs)
+    job = StreamingIngest(space.path("ingest"), space.registry, space.outputs, in_order=False)
     return replay(space.table("topic_messages"), job)
 
 

@@ -44,6 +44,9 @@ class StreamingIngest(StreamJob):
     The two jobs share the lake's progress record, so either can take over from the other. The
     stream holds the lease from its start, and renews it with each batch. Only a batch that reaches
     into offsets which some job has begun to write is checked against what the outputs hold.
+
+    Unset ``in_order`` if a batch may run ahead of messages that a later one brings, as when a limit
+    parts the files of a folder. The resume point then stays where it is, so that none is skipped.
     """
 
     def __init__(
@@ -53,12 +56,14 @@ class StreamingIngest(StreamJob):
         outputs: Outputs,
         feed: Feed = SHOP_EVENTS,
         lease_seconds: float = DEFAULT_LEASE_SECONDS,
+        in_order: bool = True,
     ):
         super().__init__(outputs.lake.spark, folder)
         self._registry = registry
         self._outputs = outputs
         self._feed = feed
         self._lease_seconds = lease_seconds
+        self._in_order = in_order
         self._holder = storage.unique_name("stream")
         self.last_batch: BatchCounts | None = None
 
@@ -97,7 +102,8 @@ class StreamingIngest(StreamJob):
             routes = validate(staging.raw(), staging, self._outputs, writers, guard)
             landing = populate(staging, writers, self._outputs, guard)
         self._outputs.lake.register(landing.days)
-        progress.advance(span.end)
+        if self._in_order:
+            progress.advance(span.end)
         self.last_batch = BatchCounts(
             batch_id,
             lake=routes.valid_count - landing.undecodable,

@@ -9,6 +9,7 @@ from datetime import datetime
 from io import StringIO
 from pathlib import Path
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -71,6 +72,17 @@ def registry_entries() -> list[dict]:
     ]
 
 
+def unreliable(rows: DataFrame) -> DataFrame:
+    """The first attempt of every task that reads these rows fails after passing them on."""
+
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("lost on purpose")
+
+    return rows.coalesce(2).mapInArrow(fail_once, rows.schema)
+
+
 def local(folder: str) -> Path:
     return Path(folder.removeprefix("file:"))
 

@@ -94,6 +94,15 @@ def test_job_and_stream_take_turns_even_after_a_stopped_run(spark, folder, lake,
     assert stored == list(enumerate(routes * 4))
 
 
+def test_a_stream_that_ran_ahead_makes_the_scheduled_job_skip_nothing(
+    spark, folder, lake, registry, deliver
+):
+    outputs, sent = Outputs.under(folder, lake), [message(at, insert(at)) for at in range(3)]
+    deliver(StreamingIngest(folder, registry, outputs, in_order=False), MESSAGE, sent[1:2])
+    IngestJob(TableTopic(frame_of(spark, MESSAGE, sent)), registry, outputs, folder).run()
+    assert values(outputs.stored_positions(), "kafka_offset") == [0, 1, 2]
+
+
 def test_timed_triggers_send_each_dead_letter_once(spark, folder, lake, registry):
     topic, refused = (FolderTopic(spark, f"{folder}/{name}", name, 1) for name in ("topic", "dlq"))
     storage.ensure_folder(spark, topic.folder)

@@ -1,7 +1,5 @@
 """A task that is lost halfway and run again must not change any count or store any row twice."""
 
-from pyspark import TaskContext
-
 from lakewake.jobs.ingest import IngestJob, Outputs
 from lakewake.jobs.load import LoadReport, load_csv
 from lakewake.schemas import CSV_LINE, MESSAGE
@@ -10,18 +8,7 @@ from lakewake.sources.source_store import SourceStore
 from lakewake.sources.staging import RouteCounts
 from lakewake.sources.topics import TableTopic
 from tests.support import wire
-from tests.support.rows import csv_line, frame_of, insert, message, values
-
-
-def unreliable(rows):
-    """The first attempt of every task that reads these rows fails after passing them on."""
-
-    def fail_once(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise ConnectionError("lost on purpose")
-
-    return rows.coalesce(2).mapInArrow(fail_once, rows.schema)
+from tests.support.rows import csv_line, frame_of, insert, message, unreliable, values
 
 
 def test_an_ingest_lands_and_counts_each_message_once(spark, folder, lake, registry):
