@@ -1,4 +1,4 @@
-"""Made-up texts for the tests, and the operators' rules in plain Python."""
+"""Made-up texts for the tests, and helpers to work out what is expected of them."""
 
 import random
 import re

@@ -5,9 +5,7 @@ import pytest
 import corpus_pipeline
 from lakewake import storage
 from lakewake.llm.shingles import Similarity
-from tests.llm.test_jaccard import classes_by_all_pairs
-from tests.llm.test_packing import unpacked
-from tests.llm.test_repetition import by_counting
+from tests.llm.expected import by_counting, classes_by_all_pairs, unpacked
 from tests.support.rows import dicts, values
 
 

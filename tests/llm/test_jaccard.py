@@ -1,6 +1,4 @@
 import random
-import re
-from itertools import combinations
 
 import numpy as np
 import pytest
@@ -13,30 +11,9 @@ from lakewake.llm.jaccard import (
 )
 from lakewake.llm.queries import shingle_classes
 from lakewake.llm.shingles import Similarity, choose_matches
-from tests.llm.support import edited, least_reachable, odd_documents, prose, texts_table, words_of
-from tests.support.rows import assert_same_rows, dicts, values
-
-
-def shingles_of(text, width):
-    words = words_of(re.sub("[A-Z]+", lambda found: found[0].lower(), text or ""))
-    starts = range(max(len(words) - width + 1, 1) if words else 0)
-    return {" ".join(words[at : at + width]) for at in starts}
-
-
-def all_links(sets, percent):
-    for (first, one), (second, other) in combinations(enumerate(sets), 2):
-        if 100 * min(len(one), len(other)) >= percent * max(len(one), len(other), 1):
-            common = len(one & other)
-            if 100 * common >= percent * (total := len(one) + len(other) - common):
-                yield first, second, common, total
-
-
-def classes_by_all_pairs(docs, similarity):
-    sets = [shingles_of(doc["text"], similarity.shingle_words) for doc in docs]
-    ids = [doc["doc_id"] for doc in docs]
-    least = least_reachable(ids, (link[:2] for link in all_links(sets, similarity.percent)))
-    rows = zip(ids, map(len, sets), least, strict=True)
-    return [dict(zip(("doc_id", "n_shingles", "component_id"), row, strict=True)) for row in rows]
+from tests.llm.expected import all_links, classes_by_all_pairs, shingles_of
+from tests.llm.support import edited, odd_documents, prose, texts_table
+from tests.support.rows import assert_same_rows, dicts, unreliable, values
 
 
 def tangled_texts():
@@ -79,9 +56,9 @@ def test_the_join_lists_every_link_between_different_texts_once(spark):
     assert sorted(found) == list(all_links([shingles_of(text, 3) for text in texts], 80))
 
 
-def test_a_pair_exactly_at_the_threshold_links(spark):
+def test_a_pair_exactly_at_the_threshold_links_even_if_tasks_are_retried(spark):
     texts = [prose(1, 23), prose(1, 20), prose(2, 23), prose(2, 19)]
-    found = near_duplicate_classes(texts_table(spark, texts), Similarity(4, 85))
+    found = near_duplicate_classes(unreliable(texts_table(spark, texts)), Similarity(4, 85))
     assert values(found, *found.columns) == [(0, 20, 0), (1, 17, 0), (2, 20, 2), (3, 16, 3)]
 
 

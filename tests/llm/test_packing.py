@@ -13,8 +13,9 @@ from tokenizers import Tokenizer
 from lakewake.llm.packing import assemble_sequences, pack_documents
 from lakewake.llm.queries import packed_pieces
 from lakewake.llm.tokenizing import Encoder, Vocabulary, word_vocabulary
+from tests.llm.expected import unpacked
 from tests.llm.support import odd_documents, prose, texts_table
-from tests.support.rows import assert_same_rows, dicts, local, values
+from tests.support.rows import assert_same_rows, dicts, local, unreliable, values
 
 
 def encoded(vocabulary, texts):
@@ -23,20 +24,6 @@ def encoded(vocabulary, texts):
     return [[*each.ids, 2] for each in found]
 
 
-def unpacked(pieces, length):
-    """The documents in the order of the sequences, which must be filled without gaps."""
-    docs, filled = [], 0
-    for piece in dicts(pieces.orderBy("sequence_id", "offset")):
-        assert (piece["sequence_id"], piece["offset"]) == divmod(filled, length)
-        assert 0 < piece["length"] == len(piece["ids"]) / 4 <= length - piece["offset"]
-        filled += piece["length"]
-        if piece["start"] == 0:
-            docs.append({"doc_id": piece["doc_id"], "ids": ()})
-        assert piece["start"] == len(docs[-1]["ids"])
-        docs[-1]["ids"] += tuple(np.frombuffer(piece["ids"], "<u4").tolist())
-    return docs
-
-
 @pytest.mark.parametrize("specials_as_text", [False, True])
 def test_encoding_by_word_equals_encoding_whole_texts(specials_as_text):
     vocabulary = word_vocabulary(specials_as_text=specials_as_text)
@@ -85,6 +72,12 @@ def test_a_sorted_input_keeps_its_order_with_a_tokenizer_that_keeps_spaces(spark
     assert [list(doc["ids"]) for doc in found] == encoded(vocabulary, reversed(texts))
 
 
+def test_retried_tasks_leave_no_gap_and_pack_nothing_twice(spark):
+    docs = unreliable(texts_table(spark, (prose(seed, 9) for seed in range(20))))
+    found = unpacked(pack_documents(docs, word_vocabulary(), 2, length=64), 64)
+    assert [doc["doc_id"] for doc in found] == list(range(20))
+
+
 def test_files_are_packed_in_order_of_name_whatever_their_size(spark, folder):
     for number in range(24):
         rows = pa.table({"doc_id": [number], "text": [prose(number, 20 * number)]})

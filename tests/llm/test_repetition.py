@@ -1,51 +1,14 @@
 import random
-from collections import Counter
 
 import pytest
 
 from lakewake.llm.queries import repetition_quality
 from lakewake.llm.repetition import Limits, repetition
-from tests.llm.support import odd_documents, prose, texts_table, words_of
+from tests.llm.expected import by_counting
+from tests.llm.support import odd_documents, prose, texts_table
 from tests.support.rows import assert_same_rows, dicts, plan_text
 
 
-def by_counting(text):
-    words = words_of(text)
-    chars = sum(map(len, words))
-    lines = [line for line in (text or "").split("\n") if words_of(line)]
-    copies = list((Counter(lines) - Counter(set(lines))).elements())
-    shares = {
-        "dup_line_share": len(copies) / max(len(lines), 1),
-        "dup_line_char_share": len("".join(words_of(" ".join(copies)))) / max(chars, 1),
-    }
-    for n in range(2, 11):
-        grams = [tuple(words[at : at + n]) for at in range(len(words) - n + 1)]
-        counts, first = Counter(grams), {}
-        if n == 3:
-            twice = {at + k for at, gram in enumerate(grams) if counts[gram] > 1 for k in range(n)}
-        if n < 5:
-            top = max((len("".join(gram)) * k for gram, k in counts.items() if k > 1), default=0)
-            shares[f"top_{n}gram_share"] = min(top / max(chars, 1), 1)
-        else:
-            later = (at for at, gram in enumerate(grams) if first.setdefault(gram, at) < at)
-            covered = {at + k for at in later for k in range(n)}
-            shares[f"dup_{n}gram_share"] = sum(len(words[at]) for at in covered) / max(chars, 1)
-
-    failed = len(words) < 50 or 100 * len(twice) > 50 * len(words)
-    leeway = dict.fromkeys(shares, max(250 / max(len(words), 1), 1))
-    leeway["dup_line_share"] = max(10 / max(len(lines), 1), 1)
-    within = all(shares[name] <= limit * leeway[name] for name, limit in Limits().shares().items())
-    return shares | {
-        "n_words": len(words),
-        "word_chars": chars,
-        "n_symbols": sum(map((text or "").count, "#*$%&|<>")),
-        "n_dup_lines": len(copies),
-        "n_repeat_words": len(twice),
-        "base_failed": failed,
-        "kept": within and not failed,
-    }
-
-
 def measured(docs, limits=None):
     return dicts(docs.select(repetition("text", limits).alias("found")).select("found.*"))
 
