@@ -41,11 +41,11 @@ def _samples_per_slice(spark: SparkSession) -> int:
 
 
 def _sample(rows: DataFrame, count: int | None = None) -> DataFrame:
-    """A few rows per slice. Of a known ``count`` of rows, a slice is at most one task's share."""
+    """A few rows per slice. Of a known ``count`` of rows, two slices are at most a task's share."""
     spark, per_slice = rows.sparkSession, slice_rows(rows.sparkSession)
     if count is not None:
         share = count / int(spark.conf.get("spark.sql.shuffle.partitions"))
-        per_slice = min(per_slice, max(share, _LEAST_SHARE))
+        per_slice = min(per_slice, max(share, _LEAST_SHARE) / 2)
     return rows.sample(_samples_per_slice(spark) / per_slice, _SAMPLE_SEED)
 
 
