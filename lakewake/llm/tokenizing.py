@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
 from lakewake.llm.arrays import bounds_of, from_binary, to_binary
-from lakewake.llm.text import Spans, byte_class, chunks, split, with_line_feed
+from lakewake.llm.text import Spans, byte_class, chunks, split
 
 WORD_BPE_FILE = "word_bpe_49k.json"
 
@@ -58,6 +58,7 @@ class Encoder:
         if self._by_word:
             # No word holds a line feed, so its id can part the words that are encoded in one call.
             self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+            self._closes_word = _word_end_ids(self._tokenizer)
         self._tokenizer.encode_special_tokens = vocabulary.specials_as_text
         self._forget_words()
 
@@ -88,23 +89,45 @@ class Encoder:
             self._forget_words()
         places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
         unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._words) + np.arange(len(unknown))
+        plain = pc.utf8_is_alpha(distinct.take(unknown)).to_numpy(zero_copy_only=False)
+        for new, encode in ((unknown[plain], self._by_ends), (unknown[~plain], self._by_lines)):
+            places[new] = len(self._words) + np.arange(len(new))
+            self._words = pa.concat_arrays([self._words, distinct.take(new)])
+            self._ids = pa.concat_arrays([self._ids, encode(distinct.take(new))])
+        return self._ids.take(places)
 
-        new = distinct.take(unknown)
-        lines, line_bounds = from_binary(with_line_feed(new), np.uint8)
-        calls = to_binary(lines, np.append(line_bounds[::_WORDS_PER_CALL], len(lines)))
-        ids, _ = self._encode(calls.view(pa.string()).to_pylist())
+    def _by_ends(self, words: pa.Array) -> pa.Array:
+        """Encode words of letters, parting them by the tokens that end a word: the cheaper way."""
+        if self._closes_word.any():
+            ids = self._encode_joined(words, " ")
+            ends = np.flatnonzero(self._closes_word[ids]) + 1
+            if len(ends) == len(words):
+                return to_binary(ids, np.append(0, ends))
+        return self._by_lines(words)
+
+    def _by_lines(self, words: pa.Array) -> pa.Array:
+        ids = self._encode_joined(words, "\n")
         ends = np.flatnonzero(ids == self._tokenizer.token_to_id("\n"))
-        encoded = to_binary(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+        return to_binary(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, encoded])
-        return self._ids.take(places)
+    def _encode_joined(self, words: pa.Array, after_each: str) -> np.ndarray:
+        data, bounds = from_binary(pc.binary_join_element_wise(words, "", after_each), np.uint8)
+        calls = to_binary(data, np.append(bounds[::_WORDS_PER_CALL], len(data)))
+        return self._encode(calls.view(pa.string()).to_pylist())[0]
 
     def _forget_words(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
 
+def _word_end_ids(tokenizer: Tokenizer) -> np.ndarray:
+    """Whether each id is that of a token which the vocabulary marks as the end of a word."""
+    marked = np.zeros(tokenizer.get_vocab_size(), bool)
+    if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+        tokens = tokenizer.get_vocab().items()
+        marked[[number for token, number in tokens if token.endswith(suffix)]] = True
+    return marked
+
+
 def _cut_before_marks(words: Spans) -> Spans:
     data, starts, ends, bounds = words
     marks = np.flatnonzero(_MARK[data])
