@@ -6,6 +6,8 @@ stages but the last return the columns they were given, whatever their names, an
 for no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakewake import storage
@@ -18,6 +20,7 @@ from lakewake.llm.repetition import repetition
 from lakewake.llm.shingles import Similarity
 from lakewake.llm.text import word_count
 from lakewake.llm.tokenizing import word_vocabulary
+from lakewake.session import build_session
 from lakewake.sources.tables import table_path
 
 # Unrelated profiles have a cosine near 0, and a few sentences of a learned language 0.3 or more.
@@ -79,3 +82,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = storage.save_table(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder in which to save the pieces as Parquet")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
