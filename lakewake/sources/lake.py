@@ -42,8 +42,9 @@ class Extent(NamedTuple):
 
 
 def with_date(rows: DataFrame, columns: StructType = LAKE_ROW) -> DataFrame:
-    """The lake's columns, null where ``rows`` lack them, followed by the partition column."""
-    return rows.to(columns).withColumn("date", day_of("event_time"))
+    """The lake's columns, followed by the partition column. Only added ones may be absent."""
+    added = (name for name in rows.columns if name in columns.names[len(LAKE_ROW) :])
+    return rows.select(*LAKE_ROW.names, *added).to(columns).withColumn("date", day_of("event_time"))
 
 
 def extent_of(rows: DataFrame) -> Extent:
