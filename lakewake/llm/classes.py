@@ -9,9 +9,9 @@ from lakewake.operators.skew import lookup
 
 
 def assign_classes(
-    members: DataFrame, nodes: DataFrame, links: DataFrame, scratch: str
+    members: DataFrame, count: int, nodes: DataFrame, links: DataFrame, scratch: str
 ) -> DataFrame:
-    """Give each of ``members`` its node's columns and the least id of its class.
+    """Give each of the ``count`` members its node's columns and the least id of its class.
 
     ``members`` has an ``id`` and the ``digest`` of its content, which is null if it can link with
     nothing. ``nodes`` has one ``node`` number per digest, and ``links`` joins a ``node`` with an
@@ -20,13 +20,13 @@ def assign_classes(
     """
     led = nodes.join(connected_components(links, scratch), "node", "left")
     led = led.withColumn("leader", F.coalesce("leader", "node")).drop("node")
-    placed = storage.save_table(lookup(members, led, ["digest"], "left"), "classes")
+    placed = storage.save_table(lookup(members, led, ["digest"], "left", count=count), "classes")
     firsts = (
         placed.where("leader IS NOT NULL")
         .groupBy("leader")
         .agg(F.expr("min(struct(id IS NULL, id, digest)) AS first"))
     )
-    return lookup(placed, firsts, ["leader"], "left").selectExpr(
+    return lookup(placed, firsts, ["leader"], "left", count=count).selectExpr(
         *placed.drop("leader").columns,
         "coalesce(first.id, id) AS component_id",
         "first.digest AS first_digest",

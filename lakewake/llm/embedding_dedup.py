@@ -60,7 +60,7 @@ def near_duplicate_vectors(
     keyed = keyed.withColumn("digest", F.expr(f"if({usable}, {digest}, NULL)"))
 
     with storage.scratch_folder(rows.sparkSession, "embedding_dedup") as scratch:
-        members = storage.save_table(keyed.drop("vector"), "members", scratch)
+        members, stored = storage.save_counted(keyed.drop("vector"), "members", scratch)
         distinct, figures = storage.save_counted(
             keyed.where("digest IS NOT NULL")
             .groupBy("digest")
@@ -77,7 +77,7 @@ def near_duplicate_vectors(
         counted = nodes.join(totals, "node", "left").selectExpr(
             "digest", "node", "copies - 1 + coalesce(links, 0) AS n_links"
         )
-        classes = assign_classes(members, counted, found, scratch)
+        classes = assign_classes(members, stored["rows"], counted, found, scratch)
     return classes.selectExpr(
         "id AS vec_id", "coalesce(n_links, 0) n_links", "component_id", "id <=> component_id kept"
     )

@@ -14,6 +14,7 @@ shingle is one shingle. Shingles are compared by 64-bit hashes. Equal texts are
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -92,12 +93,12 @@ def similar_texts(
     """
     similarity = similarity or Similarity()
     with storage.scratch_folder(docs.sparkSession, "jaccard") as scratch:
-        _, sets = _members_and_sets(docs, F.lit(0), text, similarity, scratch)
-        links = _links(sets, similarity, block_shingles, scratch, every_link=True)
+        corpus = _shingle(docs, F.lit(0), text, similarity, scratch)
+        links = _links(corpus, similarity, block_shingles, scratch, every_link=True)
         pairs = links.selectExpr(
             "least(node, other) AS node", "greatest(node, other) AS other", "common", "total"
         ).distinct()
-        names = sets.select("node", "digest")
+        names = corpus.sets.select("node", "digest")
         named = pairs.join(names, "node").join(names.toDF("other", "other_digest"), "other")
         return storage.save_table(named.drop("node", "other"), "similar_texts")
 
@@ -108,34 +109,44 @@ def text_digest(text: Column | str) -> Column:
     return F.when(text.rlike(WORD), F.unhex(F.substring(F.sha2(text, 256), 1, 32)))
 
 
+class _Corpus(NamedTuple):
+    """Each of the ``rows`` with its digest, and the ordered sets with their number of ``keys``."""
+
+    members: DataFrame
+    rows: int
+    sets: DataFrame
+    keys: int
+
+
 def _classes(
     docs: DataFrame, similarity: Similarity, doc_id: str, text: str, block_shingles: int
 ) -> DataFrame:
     with storage.scratch_folder(docs.sparkSession, "jaccard") as scratch:
-        members, sets = _members_and_sets(docs, F.col(doc_id), text, similarity, scratch)
-        links = _links(sets, similarity, block_shingles, scratch, every_link=False)
-        return assign_classes(members, sets.select("digest", "node", "size"), links, scratch)
+        corpus = _shingle(docs, F.col(doc_id), text, similarity, scratch)
+        links = _links(corpus, similarity, block_shingles, scratch, every_link=False)
+        nodes = corpus.sets.select("digest", "node", "size")
+        return assign_classes(corpus.members, corpus.rows, nodes, links, scratch)
 
 
-def _members_and_sets(
+def _shingle(
     docs: DataFrame, doc_id: Column, text: str, similarity: Similarity, scratch: str
-) -> tuple[DataFrame, DataFrame]:
+) -> _Corpus:
     texts = docs.select(doc_id.alias("id"), readable(text).alias("text"))
     texts = texts.withColumn("digest", text_digest("text"))
     members = texts.selectExpr("id", "digest", "octet_length(text) AS bytes")
     members, figures = storage.save_counted(members, "members", scratch, size="sum(bytes)")
     worded = texts.where(F.col("text").rlike(WORD))
     sets = ordered_sets(worded, similarity, figures["rows"], figures["size"] or 0)
-    return members.drop("bytes"), storage.save_table(sets, "sets", scratch)
+    sets, totals = storage.save_counted(sets, "sets", scratch, keys="sum(size(keys))")
+    return _Corpus(members.drop("bytes"), figures["rows"], sets, totals["keys"] or 0)
 
 
 def _links(
-    sets: DataFrame, similarity: Similarity, block_shingles: int, scratch: str, every_link: bool
+    corpus: _Corpus, similarity: Similarity, block_shingles: int, scratch: str, every_link: bool
 ) -> DataFrame:
     """All links, or without ``every_link`` enough of them to give the same components."""
-    seats = storage.save_table(_seats(sets), "seats", scratch)
-    seats = _in_blocks(seats, block_shingles, "block", "blocks")
-    contents = sets.where("prefix > 0").select("node", "size", "shared", "matches", "prefix")
+    seats = _in_blocks(_seats(corpus), block_shingles, "block", "blocks", scratch)
+    contents = corpus.sets.where("prefix > 0").select("node", "size", "shared", "matches", "prefix")
 
     def join_tile(tile: pa.Table) -> pa.Table:
         return _join_tile(tile, similarity, every_link)
@@ -152,8 +163,7 @@ def _links(
     )
     if figures["strays"]:
         strays = seats.join(found.where("other IS NULL"), ["hub", "node"], "left_semi")
-        strays = storage.save_table(strays, "strays", scratch)
-        strays = _in_blocks(strays, block_shingles, "party", "parties")
+        strays = _in_blocks(strays, block_shingles, "party", "parties", scratch)
         hosts = lookup(seats, strays.select("hub", "parties").distinct(), ["hub"])
         hosts = hosts.selectExpr("hub", "node", "sequence(0, parties - 1)", "array(block)", "false")
         visits = strays.selectExpr(
@@ -171,9 +181,9 @@ def _links(
     return found.where("other IS NOT NULL")
 
 
-def _seats(sets: DataFrame) -> DataFrame:
+def _seats(corpus: _Corpus) -> DataFrame:
     """Each ``node`` at each ``hub`` where it may find a partner, with the ``weight`` of its set."""
-    postings = sets.where("prefix > 0").selectExpr(
+    postings = corpus.sets.where("prefix > 0").selectExpr(
         "node", f"size + {_SEAT_WEIGHT} AS weight", "lead_keys", "posexplode(keys) AS (rank, key)"
     )
     hubs = (
@@ -182,15 +192,20 @@ def _seats(sets: DataFrame) -> DataFrame:
         .where("needed")
         .select("key", "hub")
     )
-    return lookup(postings.select("key", "node", "weight"), hubs, ["key"]).drop("key").distinct()
+    seats = lookup(postings.select("key", "node", "weight"), hubs, ["key"], count=corpus.keys)
+    return seats.drop("key").distinct()
 
 
-def _in_blocks(seats: DataFrame, block_shingles: int, number: str, count: str) -> DataFrame:
+def _in_blocks(
+    seats: DataFrame, block_shingles: int, number: str, count: str, scratch: str
+) -> DataFrame:
     """Add the ``count`` of blocks that each hub's seats fill, and the ``number`` of the seat's."""
+    seats, figures = storage.save_counted(seats, "seats", scratch)
     sizes = seats.groupBy("hub").agg(
         F.expr(f"least(ceil(sum(weight) / {block_shingles}), count(*)) AS {count}")
     )
-    return lookup(seats, sizes, ["hub"]).withColumn(number, F.pmod(F.xxhash64("node"), count))
+    sized = lookup(seats, sizes, ["hub"], count=figures["rows"])
+    return sized.withColumn(number, F.pmod(F.xxhash64("node"), count))
 
 
 def _join_tile(tile: pa.Table, similarity: Similarity, every_link: bool) -> pa.Table:
