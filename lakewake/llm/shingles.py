@@ -37,8 +37,8 @@ _REMEMBERED_DIGESTS = 2**18
 # Frequencies travel as one byte on a logarithmic scale; level 0 is a shingle of one text only.
 _LEVELS_PER_DOUBLING = 4
 
-_QUESTION = "bucket bigint, shard bigint, fingerprints binary, counts binary"
-_ANSWER = "shard bigint, bucket bigint, levels binary"
+_QUESTION = "bucket int, shard int, fingerprints binary, counts binary"
+_ANSWER = "shard int, bucket int, levels binary"
 _SET = (
     "digest binary, node bigint, size bigint, shared binary, matches int, prefix bigint, "
     "keys array<bigint>, lead_keys bigint"
@@ -82,12 +82,13 @@ def ordered_sets(texts: DataFrame, similarity: Similarity, rows: int, size: int)
     """
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = max(partitions, math.ceil((size + rows * _ROW_BYTES) / _SHARD_BYTES))
-    # Both uses below read this one shuffle.
+    # Both uses below read this one shuffle. Shards and buckets are of even size, so dealing them
+    # out in turn gives even tasks, which hashing their numbers would not.
     sharded = (
         texts.select("digest", "text")
         .mapInArrow(_without_local_copies, "digest binary, text string")
-        .selectExpr(f"pmod(xxhash64(digest), {shards}) AS shard", "digest", "text")
-        .repartition("shard")
+        .selectExpr(f"int(pmod(xxhash64(digest), {shards})) AS shard", "digest", "text")
+        .repartitionById(partitions, "shard")
         .dropDuplicates(["shard", "digest"])
         .groupBy("shard")
     )
@@ -98,8 +99,10 @@ def ordered_sets(texts: DataFrame, similarity: Similarity, rows: int, size: int)
     def order(shard: pa.Table, answers: pa.Table) -> pa.Table:
         return _order(shard, answers, similarity)
 
-    answers = sharded.applyInArrow(ask, _QUESTION).groupBy("bucket").applyInArrow(_answer, _ANSWER)
-    return sharded.cogroup(answers.groupBy("shard")).applyInArrow(order, _SET)
+    questions = sharded.applyInArrow(ask, _QUESTION).repartitionById(partitions, "bucket")
+    answers = questions.groupBy("bucket").applyInArrow(_answer, _ANSWER)
+    answers = answers.repartitionById(partitions, "shard").groupBy("shard")
+    return sharded.cogroup(answers).applyInArrow(order, _SET)
 
 
 def _without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +142,7 @@ def _ask(shard: pa.Table, width: int, buckets: int) -> pa.Table:
     bounds = np.append(starts, len(shingles))
     return pa.table(
         {
-            "bucket": bucket.astype(np.int64),
+            "bucket": bucket.astype(np.int32),
             "shard": pa.repeat(shard["shard"][0], len(bucket)),
             "fingerprints": to_binary(shingles.astype(np.uint32), bounds),
             "counts": to_binary(counts.astype(np.uint16), bounds),
@@ -176,7 +179,7 @@ def _order(shard: pa.Table, answers: pa.Table, similarity: Similarity) -> pa.Tab
     return pa.table(
         {
             "digest": shard["digest"],
-            "node": rarity << 55 | shard["shard"].to_numpy() << 23 | np.arange(len(shard)),
+            "node": rarity << 55 | shard["shard"][0].as_py() << 23 | np.arange(len(shard)),
             "size": size,
             "shared": to_binary(hashes, bounds),
             "matches": matches.astype(np.int32),
