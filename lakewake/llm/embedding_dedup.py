@@ -1,7 +1,9 @@
 """Near-duplicate embeddings, found by the collision counts of ``projections``.
 
 Equal vectors are searched as one. A cell that is too large for a task is cut into blocks, and each
-pair of blocks is a *tile*. Tiles return counts and one link per vector, never the pairs.
+pair of blocks is a *tile*. Collisions are counted on sketches of a few dozen bytes, and a whole
+vector travels only to the tiles in which it has a pair to verify. Tiles return counts and one link
+per vector, never the pairs.
 
 A large group of near copies would still fill many tiles. The vectors within half the threshold's
 angle of one centre form a *core*: by the triangle inequality they all link, so they are counted
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewake import storage
+from lakewake.llm.arrays import from_binary, scramble, to_binary
 from lakewake.llm.classes import assign_classes
 from lakewake.llm.projections import Search, calibrate, unit_vectors
 from lakewake.operators.components import least_connected
@@ -30,6 +33,16 @@ _MIN_SAMPLED_CORE = 8
 _NO_CORE = -1
 _ROWS_AT_A_TIME = 2048
 
+_CELL = ["table", "cell", "dimensions"]
+_TILE = [*_CELL, "low", "high"]
+_PLACED = (
+    "node bigint, copies bigint, dimensions int, core bigint, cells array<bigint>, sketch binary"
+)
+_CANDIDATE = (
+    "table int, cell bigint, dimensions int, low bigint, high bigint, block bigint, node bigint, "
+    "party bigint"
+)
+
 
 def near_duplicate_vectors(
     rows: DataFrame,
@@ -64,17 +77,20 @@ def near_duplicate_vectors(
         distinct, figures = storage.save_counted(
             keyed.where("digest IS NOT NULL")
             .groupBy("digest")
-            .agg(F.first("vector").alias("vector"), F.count("*").alias("copies")),
+            .agg(F.first("vector").alias("vector"), F.count("*").alias("copies"))
+            .withColumn("node", F.monotonically_increasing_id()),
             "vectors",
             scratch,
         )
         search = calibrate(figures["rows"], threshold, recall, lines, seed)
         nodes = storage.save_table(_place(distinct, search), "nodes", scratch)
-        found = _search(_tiles(nodes, block_vectors), search)
+        candidates = _candidates(_tiles(nodes, block_vectors, scratch), search)
+        candidates = storage.save_table(candidates, "candidates", scratch)
+        found = _verify(candidates.join(distinct.drop("digest"), "node"), search)
         found = storage.save_table(found.unionByName(_core_links(nodes)), "links", scratch)
 
         totals = found.groupBy("node").agg(F.sum("links").alias("links"))
-        counted = nodes.join(totals, "node", "left").selectExpr(
+        counted = distinct.join(totals, "node", "left").selectExpr(
             "digest", "node", "copies - 1 + coalesce(links, 0) AS n_links"
         )
         classes = assign_classes(members, stored["rows"], counted, found, scratch)
@@ -106,7 +122,7 @@ def _find_centres(sample: pa.Array, threshold: float) -> dict[int, np.ndarray]:
 
 
 def _place(distinct: DataFrame, search: Search) -> DataFrame:
-    """Add to each vector a ``node`` number, its ``core`` and its ``cells``."""
+    """Replace each vector by its ``dimensions``, ``core``, ``cells`` and ``sketch``."""
     sample = distinct.orderBy("digest").limit(CORE_SAMPLE).select("vector").toArrow()
     centres = _find_centres(sample["vector"].combine_chunks(), search.threshold)
     # The margin keeps rounding errors from linking a pair just below the threshold.
@@ -121,14 +137,17 @@ def _place(distinct: DataFrame, search: Search) -> DataFrame:
                         cosines = unit @ centres[unit.shape[1]].T
                         inside = cosines.max(axis=1) >= within_core
                         core[inside] = cosines[inside].argmax(axis=1)
-                    cells = pa.array(list(search.cells(unit)))
-                    placed = chunk.take(rows).append_column("core", pa.array(core))
-                    yield placed.append_column("cells", cells)
+                    bounds = np.arange(len(rows) + 1) * search.lines
+                    yield (
+                        chunk.drop_columns("vector")
+                        .take(rows)
+                        .append_column("core", pa.array(core))
+                        .append_column("cells", pa.array(list(search.cells(unit))))
+                        .append_column("sketch", to_binary(search.sketches(unit).ravel(), bounds))
+                    )
 
-    nodes = distinct.withColumns(
-        {"node": F.monotonically_increasing_id(), "dimensions": F.size("vector")}
-    )
-    return nodes.mapInArrow(place_task, f"{nodes.schema.toDDL()}, core long, cells array<long>")
+    nodes = distinct.selectExpr("node", "copies", "size(vector) AS dimensions", "vector")
+    return nodes.mapInArrow(place_task, _PLACED)
 
 
 def _core_links(nodes: DataFrame) -> DataFrame:
@@ -143,64 +162,94 @@ def _core_links(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(nodes: DataFrame, block_vectors: int) -> DataFrame:
-    """Each vector once for every tile, of blocks ``low`` and ``high``, that its ``block`` is in.
+def _tiles(nodes: DataFrame, block_vectors: int, scratch: str) -> DataFrame:
+    """Each sketch once for every tile, of blocks ``low`` and ``high``, that its ``block`` is in.
 
-    Every core in a cell has blocks of its own, which do not meet each other.
+    Every core in a cell has blocks of its own, which do not meet each other. Most cells are one
+    block without a core, and only the others are looked up.
     """
-    cell = ["table", "cell", "dimensions"]
-    seats = nodes.selectExpr("node", "dimensions", "core", "posexplode(cells) AS (table, cell)")
-    whole_cell = Window.partitionBy(*cell)
+    seats = nodes.selectExpr(
+        "node", "sketch", "dimensions", "core", "posexplode(cells) AS (table, cell)"
+    )
+    whole_cell = Window.partitionBy(*_CELL)
     parts = (
-        seats.groupBy(*cell, "core")
+        seats.groupBy(*_CELL, "core")
         .agg(F.expr(f"ceil(count(*) / {block_vectors}) AS own"))
         .withColumn("first", F.sum("own").over(whole_cell.orderBy("core")) - F.col("own"))
         .withColumn("blocks", F.sum("own").over(whole_cell))
+        .where(f"blocks > 1 OR core <> {_NO_CORE}")
     )
     return (
-        lookup(seats, parts, [*cell, "core"])
+        lookup(seats, storage.save_table(parts, "crowded_cells", scratch), [*_CELL, "core"], "left")
+        .fillna({"own": 1, "first": 0, "blocks": 1})
         .withColumn("block", F.expr("first + pmod(xxhash64(node), own)"))
         .withColumn("skipped", F.expr(f"if(core = {_NO_CORE}, 0, own)"))
         .where("blocks > skipped")
-        .join(nodes.select("node", "vector", "copies", "cells"), "node")
         .withColumn("partner", F.expr("explode(sequence(0, blocks - skipped - 1))"))
         .withColumn("partner", F.expr("if(partner < first, partner, partner + skipped)"))
-        .selectExpr(
-            *cell,
-            "least(block, partner) AS low",
-            "greatest(block, partner) AS high",
-            "block",
-            "node",
-            "vector",
-            "copies",
-            "slice(cells, 1, table) AS earlier_cells",
-        )
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .select(*_TILE, "block", "node", "sketch")
     )
 
 
-def _search(tiles: DataFrame, search: Search) -> DataFrame:
-    def search_tile(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile, search)
+def _candidates(tiles: DataFrame, search: Search) -> DataFrame:
+    """The tiles in which each ``node`` has a pair to verify, and its ``block`` there.
 
-    by_tile = tiles.groupBy("table", "cell", "dimensions", "low", "high")
-    return by_tile.applyInArrow(search_tile, "node bigint, other bigint, links bigint")
+    A party that turns up again in a later table has no new pair there, so it is verified once.
+    """
 
+    def screen_tile(tile: pa.Table) -> pa.Table:
+        return _screen_tile(tile, search)
 
-def _search_tile(tile: pa.Table, search: Search) -> pa.Table:
-    """For each vector with links in the tile, their number and the least vector they lead to."""
-    block, node, copies = (tile[name].to_numpy() for name in ("block", "node", "copies"))
-    low, high, table = (tile[name][0].as_py() for name in ("low", "high", "table"))
+    return (
+        tiles.groupBy(*_TILE)
+        .applyInArrow(screen_tile, _CANDIDATE)
+        .groupBy("node", "party")
+        .agg(F.min(F.struct(*_TILE, "block")).alias("earliest"))
+        .select("node", "earliest.*")
+    )
+
+
+def _verify(candidates: DataFrame, search: Search) -> DataFrame:
+    def verify_tile(tile: pa.Table) -> pa.Table:
+        return _verify_tile(tile, search)
+
+    by_tile = candidates.groupBy(*_TILE)
+    return by_tile.applyInArrow(verify_tile, "node bigint, other bigint, links bigint")
+
+
+def _sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of a tile's two blocks, which may be the same, and which pairs of them to try."""
+    block = tile["block"].to_numpy()
+    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
     queries, others = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    return queries, others, (queries[:, None] < others) | (low != high)
+
+
+def _screen_tile(tile: pa.Table, search: Search) -> pa.Table:
+    """The rows in a passing pair, each with its ``party``: a hash of all whom such pairs connect."""
+    queries, others, wanted = _sides(tile)
+    sketches = from_binary(tile["sketch"], np.int8)[0].reshape(len(tile), search.lines)
+    row, column = np.nonzero(wanted & search.passing(sketches[queries], sketches[others]))
+    leader = least_connected(len(tile), np.stack([queries[row], others[column]]))
+    parties = np.zeros(len(tile), np.int64)
+    np.add.at(parties, leader, scramble(tile["node"].to_numpy()).view(np.int64))
+    screened = tile.drop_columns("sketch").append_column("party", pa.array(parties[leader]))
+    return screened.filter(np.bincount(leader)[leader] > 1)
+
+
+def _verify_tile(tile: pa.Table, search: Search) -> pa.Table:
+    """For each vector with links in the tile, their number and the least vector they lead to."""
+    queries, others, wanted = _sides(tile)
     unit = unit_vectors(tile["vector"].combine_chunks())
-    wanted = (queries[:, None] < others) | (low != high)
     row, column = search.links(unit[queries], unit[others], wanted)
 
     # A pair counts only in the first table in which it shares a cell.
     ends = np.stack([queries[row], others[column]])
-    earlier = tile["earlier_cells"].combine_chunks().flatten().to_numpy()
-    for cells in earlier.reshape(len(tile), table).T:
+    for cells in search.cells(unit).T[: tile["table"][0].as_py()]:
         ends = ends[:, cells[ends[0]] != cells[ends[1]]]
 
+    node, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     links = np.bincount(ends.ravel(), copies[ends[::-1]].ravel(), len(tile)).astype(np.int64)
     other = node[least_connected(len(tile), ends)]
     return pa.table({"node": node, "other": other, "links": links}).filter(links > 0)

@@ -2,7 +2,8 @@
 
 Two unit vectors at distance d lie N(0, d²) apart on a random Gaussian line. A vector *collides*
 with a query on a line if it falls in the window centred on the query, and only pairs that collide
-on enough lines are verified.
+on enough lines are verified. Counting needs only a vector's *sketch*: its place on each line,
+rounded to one byte. Windows are rounded outwards, so no collision is lost by that.
 
 A window holds a fixed share of the vectors on its line, however many there are. So that the work
 does not grow with the square of the input, further projections first cut the vectors by sign into
@@ -19,6 +20,8 @@ import pyarrow as pa
 # of the lines, and at a threshold of 0.95 an orthogonal pair does on 28%.
 _HALF_WINDOW = 1.6
 _CELL_VECTORS = 512
+# With this many steps, one byte spans four standard deviations to each side of a line's middle.
+_STEPS_PER_UNIT = 32
 
 
 @dataclass(frozen=True)
@@ -27,7 +30,7 @@ class Search:
 
     threshold: float
     lines: int
-    half_window: float
+    half_window: int
     collisions: int
     cell_bits: int
     tables: int
@@ -39,22 +42,30 @@ class Search:
         sides = sides.reshape(len(unit), self.tables, self.cell_bits)
         return sides @ (1 << np.arange(self.cell_bits))
 
+    def sketches(self, unit: np.ndarray) -> np.ndarray:
+        """The step at which each vector lies on each line."""
+        places = unit @ self._directions(1, unit.shape[1], self.lines)
+        return np.floor(places * _STEPS_PER_UNIT).clip(-128, 127).astype(np.int8)
+
+    def passing(self, queries: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """For each query's and other vector's sketch, whether the two collide on enough lines."""
+        return self._count_collisions(queries, others) >= self.collisions
+
     def links(self, queries: np.ndarray, others: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """The rows and columns of the ``wanted`` pairs that collide enough and prove close."""
-        passing = wanted & (self.count_collisions(queries, others) >= self.collisions)
+        passing = wanted & self.passing(self.sketches(queries), self.sketches(others))
         rows, columns = np.flatnonzero(passing.any(axis=1)), np.flatnonzero(passing.any(axis=0))
         close = queries[rows] @ others[columns].T >= self.threshold
         row, column = np.nonzero(passing[np.ix_(rows, columns)] & close)
         return np.stack([rows[row], columns[column]])
 
-    def count_collisions(self, queries: np.ndarray, others: np.ndarray) -> np.ndarray:
+    def _count_collisions(self, queries: np.ndarray, others: np.ndarray) -> np.ndarray:
         """For each query and other vector, on how many lines that lies in the query's window."""
-        lines = self._directions(1, queries.shape[1], self.lines).T
         rank_type = np.min_scalar_type(2 * len(others))
         counts = np.zeros((len(queries), len(others)), np.uint8)
         rank = np.empty(len(others), rank_type)
-        for centres, places in zip(lines @ queries.T, lines @ others.T, strict=True):
-            order = np.argsort(places)
+        for centres, places in zip(queries.T.astype(np.int16), others.T, strict=True):
+            order = np.argsort(places, kind="stable")
             rank[order] = np.arange(len(others))
             first = np.searchsorted(places[order], centres - self.half_window, "left")
             last = np.searchsorted(places[order], centres + self.half_window, "right")
@@ -83,7 +94,7 @@ def calibrate(vectors: int, threshold: float, recall: float, lines: int, seed: i
     cell_bits = (max(vectors - 1, 0) // _CELL_VECTORS).bit_length()
     same_cell = (1 - math.acos(threshold) / math.pi) ** cell_bits
     tables = math.ceil(math.log(loss) / math.log1p(-same_cell)) if cell_bits else 1
-    half_window = _HALF_WINDOW * math.sqrt(2 - 2 * threshold)
+    half_window = math.ceil(_HALF_WINDOW * math.sqrt(2 - 2 * threshold) * _STEPS_PER_UNIT)
     return Search(threshold, lines, half_window, collisions, cell_bits, tables, seed)
 
 
