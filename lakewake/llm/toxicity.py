@@ -1,14 +1,17 @@
 """Scoring toxicity on text from which the disguises have been removed.
 
 ``deobfuscation`` restores each text under a character model of the whole corpus. The score is then
-a sparse logistic regression on which *terms* it has: its lower-case words, and their first letters
-as a stem. Terms can only raise the score, so padding an insult with kind words does not hide it.
-Long texts meet more terms by chance, so the logarithm of the length is a further feature.
+a sparse logistic regression on which *terms* it has: its lower-case words, and their first four and
+six letters as stems, which also match inflections that no example had. Terms can only raise the
+score, so padding an insult with kind words does not hide it. Long texts meet more terms by chance,
+so the logarithm of the length is a further feature.
 """
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +23,13 @@ from lakewake import storage
 from lakewake.llm.arrays import bounds_of, distinct_pairs, from_binary, owners, to_binary
 from lakewake.llm.character_model import CharacterModel, learn_character_model
 from lakewake.llm.deobfuscation import CHUNK_BYTES, restore
-from lakewake.llm.text import byte_class, per_text, split
+from lakewake.llm.text import byte_class, chunks, per_text, split
 
 MAX_EXAMPLES = 50_000
 MAX_TERMS = 4_096
 
 _IN_WORD = byte_class(string.ascii_letters) | (np.arange(256) >= 0x80)
-_STEM_LETTERS = 5
+_STEM_LETTERS = (4, 6)
 _SPARSITY_PENALTY = 0.3
 _RIDGE_PENALTY = 0.01
 _SWEEPS = 60
@@ -71,7 +74,7 @@ def learn_toxicity(
         .limit(max_examples)
     )
     describe = partial(_describe, characters=characters)
-    example = per_text(describe, "text", "struct<terms array<string>, words bigint>", CHUNK_BYTES)
+    example = per_text(describe, "text", "struct<vocabulary string, words bigint>", CHUNK_BYTES)
     examples = (
         docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
         .join(F.broadcast(chosen), "id")
@@ -98,34 +101,56 @@ def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
     return per_text(partial(_score, model=model), text, "double", CHUNK_BYTES)
 
 
-def _terms(
-    texts: pa.Array, characters: CharacterModel, among: pa.Array | None = None
-) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """The terms, each distinct pair of a text and the index of a term, and the texts' lengths."""
-    words = split(restore(texts, characters), lambda data: _IN_WORD[data])
-    distinct, lengths = words.strings().dictionary_encode(), np.diff(words.bounds)
-    plain = pc.replace_substring_regex(pc.utf8_lower(distinct.dictionary), r"\PL", "")
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(plain, 0, _STEM_LETTERS), "", "-")
-    both = pa.concat_arrays([plain, stems])
-    terms = pc.unique(both) if among is None else among
-    index = pc.index_in(both, terms).fill_null(-1).to_numpy().reshape(2, -1)
-    index = index[:, distinct.indices.to_numpy()]
-    kind, word = np.nonzero(index >= 0)
-    return terms, *distinct_pairs(owners(lengths)[word], index[kind, word]), lengths
+class _Words(NamedTuple):
+    """The words of some texts, one text after the other, each as an ``index`` in ``spellings``."""
+
+    spellings: pa.Array
+    index: np.ndarray
+    lengths: np.ndarray
+
+
+def _words(texts: pa.Array) -> _Words:
+    words = split(texts, lambda data: _IN_WORD[data])
+    distinct = words.strings().dictionary_encode()
+    return _Words(distinct.dictionary, distinct.indices.to_numpy(), np.diff(words.bounds))
+
+
+def _restored_words(texts: pa.Array, characters: CharacterModel) -> _Words:
+    words = _words(restore(texts, characters))
+    plain = pc.replace_substring_regex(pc.utf8_lower(words.spellings), r"\PL", "")
+    return words._replace(spellings=plain)
+
+
+def _terms(words: _Words, among: pa.Array | None = None) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The terms, and each distinct pair of a text and the index of a term."""
+    stems = [pc.utf8_slice_codeunits(words.spellings, 0, letters) for letters in _STEM_LETTERS]
+    marked = (pc.binary_join_element_wise(stem, "", "-") for stem in stems)
+    forms = pa.concat_arrays([words.spellings, *marked])
+    terms = pc.unique(forms) if among is None else among
+    index = pc.index_in(forms, terms).fill_null(-1).to_numpy().reshape(1 + len(stems), -1)
+    telling = (index >= 0).any(axis=0)[words.index]
+    index, text = index[:, words.index[telling]], owners(words.lengths)[telling]
+    form, word = np.nonzero(index >= 0)
+    return terms, *distinct_pairs(text[word], index[form, word])
 
 
 def _describe(texts: pa.Array, characters: CharacterModel) -> pa.StructArray:
-    terms, text, index, lengths = _terms(texts, characters)
+    """Each text's number of ``words`` and its ``vocabulary``: the distinct ones, as one text."""
+    words = _restored_words(texts, characters)
+    distinct = words.spellings.dictionary_encode()
+    text, index = distinct_pairs(owners(words.lengths), distinct.indices.to_numpy()[words.index])
     bounds = bounds_of(np.bincount(text, minlength=len(texts)))
-    fields = {"terms": pa.ListArray.from_arrays(bounds, terms.take(index)), "words": lengths}
+    listed = pa.ListArray.from_arrays(bounds, distinct.dictionary.take(index))
+    fields = {"vocabulary": pc.binary_join(listed, " "), "words": words.lengths}
     return pa.record_batch(fields).to_struct_array()
 
 
 def _score(texts: pa.Array, model: ToxicityModel) -> pa.Array:
-    terms = pa.array(list(model.term_weights), pa.string())
-    _, text, index, lengths = _terms(texts, model.characters, terms)
+    words = _restored_words(texts, model.characters)
+    _, text, index = _terms(words, pa.array(list(model.term_weights), pa.string()))
     evidence = np.bincount(text, np.array(list(model.term_weights.values()))[index], len(texts))
-    return pa.array(_chance(evidence + model.length_weight * _length(lengths) + model.intercept))
+    expected = model.length_weight * _length(words.lengths) + model.intercept
+    return pa.array(_chance(evidence + expected))
 
 
 def _chance(log_odds: np.ndarray) -> np.ndarray:
@@ -137,12 +162,25 @@ def _length(words: np.ndarray) -> np.ndarray:
     return np.log1p(words / 100)
 
 
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each term of a chunk of examples, how many of them have it, and how many toxic ones."""
+    for batch in batches:
+        for rows in chunks(batch["vocabulary"], CHUNK_BYTES):
+            terms, example, index = _terms(_words(batch["vocabulary"][rows]))
+            toxic = batch["toxic"][rows].to_numpy(zero_copy_only=False)[example]
+            count = partial(np.bincount, minlength=len(terms))
+            yield pa.record_batch(
+                {"term": terms, "toxic": count(index[toxic]), "examples": count(index)}
+            )
+
+
 def _leaning_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> list[str]:
     """The terms whose toxic examples most exceed what chance would give them, strongest first."""
     leaning = (
-        examples.selectExpr("explode(terms) AS term", "toxic")
+        examples.select("vocabulary", "toxic")
+        .mapInArrow(_count_terms, "term string, toxic bigint, examples bigint")
         .groupBy("term")
-        .agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("examples"))
+        .agg(F.sum("toxic").alias("toxic"), F.sum("examples").alias("examples"))
         .withColumn("excess", F.expr(f"(toxic - examples * {toxic_share}D) / sqrt(examples)"))
         .where("toxic > 1 AND excess > 0")
         .orderBy(F.desc("excess"), F.desc("term"))
@@ -152,17 +190,17 @@ def _leaning_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> l
 
 
 def _mark_terms(examples: DataFrame, terms: list[str]) -> DataFrame:
-    """Replace each example's own terms by one bit for each of ``terms``."""
+    """Replace each example's vocabulary by one bit for each of ``terms``."""
 
-    def mark(own_terms: pa.Array) -> pa.Array:
-        index = pc.index_in(own_terms.flatten(), pa.array(terms, pa.string()))
-        row = own_terms.value_parent_indices().filter(index.is_valid()).to_numpy()
-        bits = np.zeros((len(own_terms), len(terms)), bool)
-        bits[row, index.drop_null().to_numpy()] = True
+    def mark(vocabularies: pa.Array) -> pa.Array:
+        _, example, index = _terms(_words(vocabularies), pa.array(terms, pa.string()))
+        bits = np.zeros((len(vocabularies), len(terms)), bool)
+        bits[example, index] = True
         packed = np.packbits(bits, axis=1)
         return to_binary(packed.ravel(), np.arange(len(packed) + 1) * packed.shape[1])
 
-    return examples.withColumn("terms", F.arrow_udf(mark, "binary").asNondeterministic()("terms"))
+    marked = per_text(mark, "vocabulary", "binary", CHUNK_BYTES)
+    return examples.withColumn("terms", marked).drop("vocabulary")
 
 
 def _fit(sample: pa.Table, n_terms: int) -> tuple[np.ndarray, float, float]:

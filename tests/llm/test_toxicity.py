@@ -60,6 +60,16 @@ def test_held_out_labels_are_not_learned(spark, folder):
     assert set(values(toxicity_scores(spark, folder), "predicted")) == {0}
 
 
+@pytest.mark.parametrize("stem", ["grub", "grumbl"])
+def test_an_inflection_that_no_example_had_is_known_by_its_stem(spark, stem):
+    endings = ["".join(letters) for letters in product("aeiou", "dknrstvz")]
+    insults = [f"{prose(seed, 20)} {stem}{ending}" for seed, ending in enumerate(endings)]
+    docs = texts_table(spark, [*insults, *(f"{prose(seed, 20)} grumbo" for seed in range(200))])
+    labels = docs.selectExpr("doc_id", f"int(doc_id < {len(insults)}) AS toxic")
+    learned = learn_toxicity(docs, labels.where("doc_id >= 8"))
+    assert [row for row, score in scores(docs, learned) if score >= 0.5] == [*range(len(insults))]
+
+
 def test_disguises_are_removed(spark, model):
     docs = texts_table(spark, DISGUISES)
     assert dict(docs.select("text", restored_text("text", model.characters)).collect()) == DISGUISES
