@@ -7,8 +7,8 @@ per vector, never the pairs.
 
 A large group of near copies would still fill many tiles. The vectors within half the threshold's
 angle of one centre form a *core*: by the triangle inequality they all link, so they are counted
-without being compared. A sample of ``CORE_SAMPLE`` vectors proposes the centres. It only saves
-work, and all other pairs are searched as usual.
+without being compared. A sample of ``CORE_SAMPLE`` vectors proposes the centres and the size of the
+cells. It only saves work, and all other pairs are searched as usual.
 """
 
 import math
@@ -82,8 +82,12 @@ def near_duplicate_vectors(
             "vectors",
             scratch,
         )
-        search = calibrate(figures["rows"], threshold, recall, lines, seed)
-        nodes = storage.save_table(_place(distinct, search), "nodes", scratch)
+        sample = distinct.orderBy("digest").limit(CORE_SAMPLE).select("vector").toArrow()
+        sample = [unit for _, unit in _by_length(sample["vector"].combine_chunks())]
+        cosines = np.concatenate([[], *((unit @ unit.T).ravel() for unit in sample)])
+        search = calibrate(figures["rows"], threshold, recall, lines, seed, cosines)
+        nodes = _place(distinct, search, _find_centres(sample, threshold))
+        nodes = storage.save_table(nodes, "nodes", scratch)
         candidates = _candidates(_tiles(nodes, block_vectors, scratch), search)
         candidates = storage.save_table(candidates, "candidates", scratch)
         found = _verify(candidates.join(distinct.drop("digest"), "node"), search)
@@ -107,10 +111,10 @@ def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows, unit_vectors(vectors.take(rows))
 
 
-def _find_centres(sample: pa.Array, threshold: float) -> dict[int, np.ndarray]:
+def _find_centres(sample: list[np.ndarray], threshold: float) -> dict[int, np.ndarray]:
     """By vector length, the mean direction of each crowd of near copies in the sample."""
     centres = {}
-    for _, unit in _by_length(sample):
+    for unit in sample:
         near, free, found = unit @ unit.T >= threshold, np.ones(len(unit), bool), []
         for row in np.argsort(-near.sum(axis=1), kind="stable"):
             if (crowd := near[row] & free).sum() >= _MIN_SAMPLED_CORE:
@@ -121,10 +125,8 @@ def _find_centres(sample: pa.Array, threshold: float) -> dict[int, np.ndarray]:
     return centres
 
 
-def _place(distinct: DataFrame, search: Search) -> DataFrame:
+def _place(distinct: DataFrame, search: Search, centres: dict[int, np.ndarray]) -> DataFrame:
     """Replace each vector by its ``dimensions``, ``core``, ``cells`` and ``sketch``."""
-    sample = distinct.orderBy("digest").limit(CORE_SAMPLE).select("vector").toArrow()
-    centres = _find_centres(sample["vector"].combine_chunks(), search.threshold)
     # The margin keeps rounding errors from linking a pair just below the threshold.
     within_core = math.cos(math.acos(search.threshold) / 2) + 1e-9
 
@@ -227,7 +229,7 @@ def _sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _screen_tile(tile: pa.Table, search: Search) -> pa.Table:
-    """The rows in a passing pair, each with its ``party``: a hash of all whom such pairs connect."""
+    """The rows in a passing pair, each with its ``party``: a hash of all that such pairs join."""
     queries, others, wanted = _sides(tile)
     sketches = from_binary(tile["sketch"], np.int8)[0].reshape(len(tile), search.lines)
     row, column = np.nonzero(wanted & search.passing(sketches[queries], sketches[others]))

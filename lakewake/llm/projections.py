@@ -8,9 +8,11 @@ rounded to one byte. Windows are rounded outwards, so no collision is lost by th
 A window holds a fixed share of the vectors on its line, however many there are. So that the work
 does not grow with the square of the input, further projections first cut the vectors by sign into
 cells of a few hundred, in several independent *tables*, and lines are sorted per cell.
+Embeddings often crowd into a narrow cone, where a cut parts few pairs. They then get more cuts.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +22,10 @@ import pyarrow as pa
 # of the lines, and at a threshold of 0.95 an orthogonal pair does on 28%.
 _HALF_WINDOW = 1.6
 _CELL_VECTORS = 512
+# What it costs to send a sketch to a cell, in pairs whose collisions could be counted instead.
+_SEAT_COST = 3 * _CELL_VECTORS
+# Further cuts only save work, and none is added that would need more tables than this.
+_MAX_TABLES = 256
 # With this many steps, one byte spans four standard deviations to each side of a line's middle.
 _STEPS_PER_UNIT = 32
 
@@ -78,8 +84,18 @@ class Search:
         return np.random.default_rng([self.seed, purpose]).standard_normal((dimensions, count))
 
 
-def calibrate(vectors: int, threshold: float, recall: float, lines: int, seed: int) -> Search:
-    """Choose the count and the tables so that each loses at most half of ``1 - recall``."""
+def calibrate(
+    vectors: int,
+    threshold: float,
+    recall: float,
+    lines: int,
+    seed: int,
+    cosines: Sequence[float] = (),
+) -> Search:
+    """Choose the count and the tables so that each loses at most half of ``1 - recall``.
+
+    The ``cosines`` of some random pairs say how finely to cut. The recall does not depend on them.
+    """
     if not (0 < threshold < 1 and 0 < recall < 1 and 0 < lines < 256):
         raise ValueError("threshold and recall must lie between 0 and 1, and lines from 1 to 255")
     loss = (1 - recall) / 2
@@ -91,13 +107,33 @@ def calibrate(vectors: int, threshold: float, recall: float, lines: int, seed: i
     ]
     collisions = int(np.searchsorted(np.cumsum(exactly), loss, "right"))
 
-    cell_bits = (max(vectors - 1, 0) // _CELL_VECTORS).bit_length()
-    same_cell = (1 - math.acos(threshold) / math.pi) ** cell_bits
-    tables = math.ceil(math.log(loss) / math.log1p(-same_cell)) if cell_bits else 1
+    cell_bits, tables = _choose_cells(vectors, threshold, loss, cosines)
     half_window = math.ceil(_HALF_WINDOW * math.sqrt(2 - 2 * threshold) * _STEPS_PER_UNIT)
     return Search(threshold, lines, half_window, collisions, cell_bits, tables, seed)
 
 
+def _choose_cells(
+    vectors: int, threshold: float, loss: float, cosines: Sequence[float]
+) -> tuple[int, int]:
+    """The numbers of cuts and of tables with the least estimated work."""
+    unlinked, edges = np.histogram(cosines, 1000, (-1, threshold))
+
+    def same_cell(cosine: np.ndarray | float, bits: int) -> np.ndarray:
+        return (1 - np.arccos(cosine) / np.pi) ** bits
+
+    def tables(bits: int) -> int:
+        return math.ceil(math.log(loss) / math.log1p(-same_cell(threshold, bits))) if bits else 1
+
+    def work(bits: int) -> float:
+        cellmates = vectors * (unlinked @ same_cell(edges[1:], bits)) / max(len(cosines), 1)
+        return tables(bits) * (_SEAT_COST + cellmates)
+
+    fewest = (max(vectors - 1, 0) // _CELL_VECTORS).bit_length()
+    finer = (bits for bits in range(fewest + 1, 63) if tables(bits) <= _MAX_TABLES)
+    best = min([fewest, *finer], key=work)
+    return best, tables(best)
+
+
 def unit_vectors(vectors: pa.Array) -> np.ndarray:
     """Finite, non-zero vectors of one length as rows of norm 1, in double precision."""
     rows = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
