@@ -2,7 +2,8 @@
 
 Only the last sequence needs padding. The first pass stores each document's ids with its offset
 inside its partition. A prefix sum over the partitions' totals then gives every document its global
-offset, and the second pass cuts it where it lies, without shuffling any token.
+offset, and the second pass cuts it where it lies, without shuffling any token. Only if the
+partitions are too many to broadcast their offsets, some hundreds of thousands, is there a shuffle.
 """
 
 from collections.abc import Iterator
@@ -21,6 +22,7 @@ from lakewake.llm.tokenizing import Encoder, Vocabulary
 SEQUENCE_LENGTH = 4096
 ID_LAYOUT = np.dtype("<u4")
 
+_MAX_BROADCAST_BYTES = 2**26
 _PART = ["file", "byte", "partition"]
 
 
@@ -58,12 +60,15 @@ def pack_documents(
     )
     so_far = Window.orderBy(_by_number("file"), *_PART).rowsBetween(Window.unboundedPreceding, 0)
     shift = F.sum("tokens").over(so_far) - F.col("tokens") - F.col("first")
-    shifts = totals.select(*_PART, shift.alias("shift"))
+    shifts, figures = storage.save_counted(
+        totals.select(*_PART, shift.alias("shift")), "shifts", size="sum(octet_length(file) + 48)"
+    )
+    small = (figures["size"] or 0) <= _MAX_BROADCAST_BYTES
 
     width = ID_LAYOUT.itemsize
     windows = f"sequence(begins DIV {length}, (begins + doc_tokens - 1) DIV {length})"
     return (
-        stored.join(F.broadcast(shifts), _PART)
+        stored.join(shifts.hint("broadcast" if small else "shuffle_hash"), _PART)
         .withColumn("begins", F.expr("local_offset + shift"))
         .withColumn("sequence_id", F.expr(f"explode({windows})"))
         .withColumn("start", F.expr(f"greatest(sequence_id * {length} - begins, 0)"))

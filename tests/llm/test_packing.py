@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from lakewake.llm import packing
 from lakewake.llm.packing import assemble_sequences, pack_documents
 from lakewake.llm.queries import packed_pieces
 from lakewake.llm.tokenizing import Encoder, Vocabulary, word_vocabulary
@@ -56,6 +57,16 @@ def test_the_query_puts_every_id_into_exactly_one_piece(spark, corpus):
     assert values(result, *result.columns) == sorted(wanted)
 
 
+def test_offsets_too_many_to_broadcast_give_the_same_pieces(spark, monkeypatch, capsys):
+    docs = texts_table(spark, (prose(seed, 30) for seed in range(40)))
+    wanted = dicts(pack_documents(docs, word_vocabulary(), 2, 64))
+    monkeypatch.setattr(packing, "_MAX_BROADCAST_BYTES", 0)
+    pieces = pack_documents(docs, word_vocabulary(), 2, 64)
+    pieces.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert_same_rows(dicts(pieces), wanted)
+
+
 def test_odd_rows_come_back_whole_and_no_rows_give_no_pieces(odd_docs):
     vocabulary, docs = word_vocabulary(), odd_documents()
     ids = encoded(vocabulary, (doc["text"] for doc in docs))
