@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.avro.functions import from_avro
@@ -95,12 +94,9 @@ def decode_record(
 
 @cache
 def _has_spark_avro() -> bool:
-    record = from_avro(F.lit(b""), _plain_schema([Field("id", "long", ())]))
-    try:
-        SparkSession.active().range(0).select(record)
-    except AnalysisException:
-        return False
-    return True
+    # Trying the function instead would make Spark log the failed query as an error.
+    loader = SparkSession.active()._jvm.Thread.currentThread().getContextClassLoader()
+    return loader.getResource("org/apache/spark/sql/avro/AvroDataToCatalyst.class") is not None
 
 
 def _plain_schema(fields: list[Field], *more: dict) -> str:
