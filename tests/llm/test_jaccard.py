@@ -1,5 +1,6 @@
 import random
 
+import duckdb
 import numpy as np
 import pytest
 
@@ -10,6 +11,7 @@ from lakewake.llm.jaccard import (
     text_digest,
 )
 from lakewake.llm.queries import shingle_classes
+from lakewake.llm.queries_sql import SHINGLE_CLASSES
 from lakewake.llm.shingles import Similarity, choose_matches
 from tests.llm.expected import all_links, classes_by_all_pairs, shingles_of
 from tests.llm.support import edited, odd_documents, prose, texts_table
@@ -34,6 +36,15 @@ def test_the_query_equals_comparing_all_pairs(spark, corpus):
     assert_same_rows(dicts(shingle_classes(spark, corpus.folder)), wanted)
 
 
+def test_the_query_equals_its_sql(spark, corpus):
+    with duckdb.connect() as database:
+        database.read_parquet(f"{corpus.folder}/documents.parquet").create_view("documents")
+        wanted = database.sql(SHINGLE_CLASSES).to_arrow_table()
+    found = shingle_classes(spark, corpus.folder).toArrow()
+    assert found.schema.types == wanted.schema.types
+    assert_same_rows(found.to_pylist(), wanted.to_pylist())
+
+
 @pytest.mark.parametrize(
     ("similarity", "block_shingles"),
     [(Similarity(4, 85), 2**18), (Similarity(5, 80), 2_000), (Similarity(1, 50, 3), 5_000)],
