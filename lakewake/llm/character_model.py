@@ -2,6 +2,9 @@
 
 A history is the last letters of the word so far, packed into one integer with the latest in the
 lowest bits. Symbol 0 is the boundary between words, so a word starts from history 0.
+
+The model grows with the corpus and leaves no n-gram out. Letters are folded onto 31 symbols, which
+bounds it all the same: even if every possible history occurs, it takes under 150 MB.
 """
 
 from collections.abc import Iterator
@@ -9,96 +12,68 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewake.llm.arrays import number_distinct
 from lakewake.llm.text import chunks, code_points, lower_letters, readable, split, with_line_feed
 
 BOUNDARY = 0
-MAX_NGRAMS = 500_000
+SYMBOLS = 32
 
 _ORDER = 5
-_BITS = 12
-_LENGTH_SHIFT = _ORDER * _BITS
+_BITS = (SYMBOLS - 1).bit_length()
 _CHUNK_BYTES = 2**22
 _NGRAMS_PER_TASK = 2**20
-# The chance of a letter about which nothing is known.
-_UNKNOWN_LETTER = 1 / 256
 
 
 def symbols_of(letters: np.ndarray) -> np.ndarray:
-    """The model's symbol for each lower-case code point; rare scripts share symbols."""
-    return np.where(letters > 0, letters % (2**_BITS - 1) + 1, BOUNDARY).astype(np.int64)
-
-
-def _last(symbols: int) -> int:
-    return 2 ** (_BITS * symbols) - 1
-
-
-class _Table(NamedTuple):
-    """Values by ascending keys. The last entry stands for every key that is absent."""
-
-    keys: np.ndarray
-    values: np.ndarray
-
-    def get(self, keys: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self.keys, keys)
-        return self.values[np.where(self.keys[at] == keys, at, -1)]
-
-
-def _table(keys: np.ndarray, values: np.ndarray, absent: float) -> _Table:
-    return _Table(np.append(keys, np.iinfo(np.int64).max), np.append(values, absent))
+    """The symbol of each lower-case code point. Alphabets share them, but a to z all differ."""
+    return np.where(letters > 0, letters % (SYMBOLS - 1) + 1, BOUNDARY).astype(np.int64)
 
 
 class CharacterModel(NamedTuple):
-    """The share of its history that each n-gram has, and what each history leaves to others."""
+    """Rows of ``costs`` by symbol, and for each history the row of its longest known ending."""
 
-    shares: _Table
-    leftovers: _Table
+    costs: np.ndarray
+    row_of: np.ndarray
 
     def advance(self, history: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The history after each ``symbol``, and the symbol's cost in nats."""
         extended = history << _BITS | symbol
-        ngrams, which = np.unique(extended, return_inverse=True)
-        chance = np.full(len(ngrams), _UNKNOWN_LETTER)
-        for length in range(1, _ORDER + 1):
-            keys = length << _LENGTH_SHIFT | ngrams & _last(length)
-            chance = self.shares.get(keys) + self.leftovers.get(keys >> _BITS) * chance
         # Further boundaries after the first are free.
-        cost = np.where(ngrams == 0, 0, -np.log(chance))[which]
-        return np.where(symbol == BOUNDARY, 0, extended & _last(_ORDER - 1)), cost
+        cost = np.where(extended == 0, 0.0, self.costs[self.row_of[history], symbol].astype(float))
+        return np.where(symbol == BOUNDARY, 0, extended % len(self.row_of)), cost
 
 
-def learn_character_model(
-    docs: DataFrame, text: str = "text", max_ngrams: int = MAX_NGRAMS
-) -> CharacterModel:
-    """Count the n-grams of every whole text, and keep the ``max_ngrams`` most frequent.
+def learn_character_model(docs: DataFrame, text: str = "text") -> CharacterModel:
+    """Count all n-grams of every whole text. Only their totals are collected, at 8 bytes each.
 
-    The chance of those left out goes to the shorter histories. Null and empty texts count for
-    nothing; without any letters, the model finds all letters equally likely.
+    Null and empty texts count for nothing, and a repeated text each time. Without any letters, the
+    model finds all symbols equally likely.
     """
-    suffixes = ", ".join(
-        f"{length << _LENGTH_SHIFT} | (ngram & {_last(length)})" for length in range(1, _ORDER + 1)
-    )
-    # A history is followed by at most as many n-grams as there are symbols.
-    history = Window.partitionBy(F.shiftright("key", _BITS))
-    kept = (
+    totals = (
         docs.select(readable(text).alias("text"))
         .mapInArrow(_count_ngrams, "ngram bigint, count bigint")
-        .selectExpr(f"explode(array({suffixes})) AS key", "count")
-        .groupBy("key")
-        .agg(F.sum("count").alias("count"))
-        .withColumn("share", F.col("count") / F.sum(F.col("count") + 1).over(history))
-        .orderBy(F.desc("count"), "key")
-        .limit(max_ngrams)
+        .groupBy(F.col("ngram").cast("int").alias("ngram"))
+        .agg(F.sum("count").cast("float").alias("count"))
         .toArrow()
-        .sort_by("key")
     )
-    keys, shares = kept["key"].to_numpy(), kept["share"].to_numpy()
-    histories, which = np.unique(keys >> _BITS, return_inverse=True)
-    leftovers = 1 - np.bincount(which, shares)
-    return CharacterModel(_table(keys, shares, 0.0), _table(histories, leftovers, 1.0))
+    return _smooth(totals["ngram"].to_numpy(), totals["count"].to_numpy())
+
+
+def _smooth(ngrams: np.ndarray, counts: np.ndarray) -> CharacterModel:
+    """The more kinds of symbol have followed a history, the more it leaves to the next shorter."""
+    chances, row_of = np.full((1, SYMBOLS), 1 / SYMBOLS, np.float32), np.zeros(1, np.int32)
+    for length in range(_ORDER):
+        seen = np.bincount(ngrams % SYMBOLS ** (length + 1), counts, SYMBOLS ** (length + 1))
+        histories = np.unique(ngrams // SYMBOLS % SYMBOLS**length)
+        seen, row_of = seen.reshape(-1, SYMBOLS)[histories], np.resize(row_of, SYMBOLS**length)
+        kinds = np.count_nonzero(seen, axis=1, keepdims=True)
+        own = (seen + kinds * chances[row_of[histories]]) / (seen.sum(1, keepdims=True) + kinds)
+        row_of[histories] = len(chances) + np.arange(len(histories))
+        chances = np.concatenate([chances, own], dtype=np.float32)
+    return CharacterModel(-np.log(chances.clip(np.finfo(np.float32).tiny)), row_of)
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

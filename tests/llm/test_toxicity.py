@@ -1,6 +1,7 @@
 """The insults here, and their disguises, are made up for the tests."""
 
 import random
+import string
 from itertools import product
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from lakewake.llm import deobfuscation
-from lakewake.llm.character_model import BOUNDARY, learn_character_model, symbols_of
+from lakewake.llm.character_model import BOUNDARY, SYMBOLS, learn_character_model, symbols_of
 from lakewake.llm.deobfuscation import restore, restored_text
 from lakewake.llm.queries import toxicity_scores
 from lakewake.llm.text import code_points, lower_letters
@@ -109,16 +110,27 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model):
         assert cost(symbols[own], costs[own], chosen[own]) == pytest.approx(least)
 
 
-@pytest.mark.parametrize("max_ngrams", [12, 1000])
-def test_the_chances_after_a_history_add_up_to_one(spark, max_ngrams):
-    docs = texts_table(spark, ["Abba, abab", "b-a"])
-    characters = learn_character_model(docs, max_ngrams=max_ngrams)
+def test_the_chances_after_a_history_add_up_to_one(spark):
+    characters = learn_character_model(texts_table(spark, ["Abba, abab", "b-a"]))
     history, _ = characters.advance(np.zeros(1, np.int64), symbols_of(np.array([ord("a")])))
-    _, costs = characters.advance(history, np.arange(256))
+    _, costs = characters.advance(history, np.arange(SYMBOLS))
     assert np.exp(-costs).sum() == pytest.approx(1)
     assert costs.argmin() == symbols_of(np.array(ord("b")))
 
 
+def test_an_ngram_seen_once_among_a_million_others_still_counts(spark):
+    def last_costs(characters, words):
+        history = np.zeros(len(words), np.int64)
+        for letters in np.array([list(word[:5].encode()) for word in words]).T:
+            history, costs = characters.advance(history, symbols_of(letters))
+        return costs
+
+    texts = [prose(seed, 20_000, string.ascii_lowercase) for seed in range(12)]
+    words = [word for text in texts for word in text.split() if len(word) >= 5]
+    # Random letters are equally likely, so only the five-gram's own count can make it cheaper.
+    assert last_costs(learn_character_model(texts_table(spark, texts)), words).max() < np.log(26)
+
+
 def test_odd_rows(spark, odd_docs):
     labels = [(0, 1), (1, 0), (4, None), (None, 1), (5, 0), (8, 0), (8, 1), (77, 1)]
     labels = small_table(spark, labels, "doc_id bigint, toxic int").selectExpr("*", "1 AS text")
