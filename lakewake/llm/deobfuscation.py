@@ -50,8 +50,9 @@ _SPACERS = " .-_*"
 
 # The channel's costs, in nats.
 _READ_AS_LETTER = 3.0
-_KEEP_INSIDE_WORD = 3.0
+_KEEP_INSIDE_WORD = 5.0
 _DROP_SPACER = 2.0
+_KEEP_IN_SPREAD_WORD = 1.0
 _DROP_FROM_PAIR = 9.0
 _DROP_FROM_RUN = 0.5
 
@@ -154,7 +155,11 @@ def _lattice(
     costs[repeats, _DROP] = np.where(in_run, _DROP_FROM_RUN, _DROP_FROM_PAIR)
     spacers = others[np.isin(points[others], list(_SPACERS.encode()))]
     inside = (place[spacers] > 0) & (place[spacers] < lengths[word[spacers]] - 1)
-    costs[spacers[inside], _DROP] = _DROP_SPACER
+    spacers = spacers[inside]
+    # Spacers with one character between them rarely part real words.
+    spread = np.isin(spacers - 2, spacers) | np.isin(spacers + 2, spacers)
+    costs[spacers, _KEEP] = np.where(spread, _KEEP_IN_SPREAD_WORD, 0)
+    costs[spacers, _DROP] = np.where(spread, 0, _DROP_SPACER)
     return readings, costs
 
 

@@ -1,6 +1,7 @@
 """The insults here, and their disguises, are made up for the tests."""
 
 import random
+import re
 import string
 from itertools import product
 
@@ -76,6 +77,18 @@ def test_disguises_are_removed(spark, model):
     assert dict(docs.select("text", restored_text("text", model.characters)).collect()) == DISGUISES
 
 
+@pytest.mark.parametrize(
+    "disguise",
+    [" ".join, ".".join, lambda word: word.translate(str.maketrans("oiet", "0137"))],
+    ids=["blanks", "dots", "digits"],
+)
+def test_nearly_every_word_comes_back_from_its_disguise(corpus, model, disguise):
+    text = " ".join(doc["text"] for doc in corpus.table("documents"))
+    words = random.Random(1).sample(re.findall(r"\b[a-z]{4,}\b", text), 2_000)
+    restored = restore(pa.array(map(disguise, words)), model.characters).to_pylist()
+    assert np.mean(np.array(restored) == np.array(words)) > 0.93
+
+
 def test_a_disguised_insult_scores_as_the_plain_one(spark, model):
     texts = [" the ".join(DISGUISES), " the ".join(DISGUISES.values()), "the of and"]
     (_, disguised), (_, plain), (_, harmless) = scores(texts_table(spark, texts), model)
