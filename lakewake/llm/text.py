@@ -32,9 +32,15 @@ def readable(text: Column | str) -> Column:
 
 
 def chunks(texts: pa.Array, size: int) -> Iterator[slice]:
-    """Cut ``texts`` between rows into stretches of about ``size`` bytes."""
-    starts = bounds_of(pc.binary_length(texts).to_numpy() + _ROW_BYTES)[:-1]
-    cuts = [0, *(np.flatnonzero(np.diff(starts // size)) + 1).tolist(), len(texts)]
+    """Cut ``texts`` between rows into stretches of about ``size`` bytes.
+
+    A text that would make its stretch much longer gets one of its own, so that work which grows
+    with rows times bytes stays bounded.
+    """
+    bounds = bounds_of(pc.binary_length(texts).to_numpy() + _ROW_BYTES)
+    stretch = bounds[:-1] // size
+    overlong = bounds[1:] > (stretch + 1) * size + size // 8
+    cuts = [0, *(np.flatnonzero((np.diff(stretch) > 0) | overlong[1:]) + 1).tolist(), len(texts)]
     return map(slice, cuts, cuts[1:])
 
 

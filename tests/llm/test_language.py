@@ -1,8 +1,13 @@
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from lakewake.llm import language
 from lakewake.llm.language import Space, identify_language, learn_prototypes
 from lakewake.llm.queries import document_languages
+from lakewake.llm.text import chunks
 from lakewake.small_tables import small_table
 from tests.llm.support import prose, texts_table
 from tests.support.rows import dicts, values
@@ -25,6 +30,18 @@ def test_held_out_documents_are_identified(spark, corpus):
     assert len(right) > 150 and np.mean(right) > 0.98
 
 
+def test_a_long_text_of_many_letters_after_short_ones_needs_little_memory():
+    ideographs = "".join(map(chr, range(0x4E00, 0x5A00)))
+    texts = pa.array([*["a few words"] * 450, prose(1, 30_000, ideographs), "more"])
+    tracemalloc.start()
+    try:
+        weighed = [language._weigh_ngrams(texts[rows], 3)[0] for rows in chunks(texts, 2**18)]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sum(map(len, weighed)) == len(texts) and peak < 50 * 2**20
+
+
 def test_nothing_is_learned_from_held_out_documents(spark, folder):
     held_out = "crc32(string(doc_id)) % 5 = 0"
     docs = texts_table(spark, (prose(seed, 20) for seed in range(40))).selectExpr(
