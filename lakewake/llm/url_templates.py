@@ -42,6 +42,8 @@ class Rule(NamedTuple):
 class TreeSettings:
     # A segment that fewer pages have is a variable.
     min_support: int = 5
+    # At this depth all the rest of a path is one segment, so a crawler trap costs linear work.
+    max_depth: int = 32
     # A branch stays apart if its share of bad labels is this many standard errors from the rest's.
     max_z_score: float = 2.0
     # The purity expected of an unknown host, and how many labels that expectation counts for.
@@ -140,7 +142,8 @@ def _rebuild_paths(steps: DataFrame, stays: str) -> DataFrame:
 
 
 def _generalise_variables(paths: DataFrame, settings: TreeSettings) -> DataFrame:
-    steps = paths.selectExpr("*", "posexplode(split(btrim(shape, '/'), '/')) AS (depth, segment)")
+    segments = f"split(btrim(shape, '/'), '/', {settings.max_depth})"
+    steps = paths.selectExpr("*", f"posexplode({segments}) AS (depth, segment)")
     steps = _with_totals(steps, ["host", "depth", "segment"], "segment", "pages")
     return _rebuild_paths(steps, f"segment_pages >= {settings.min_support}")
 

@@ -81,6 +81,14 @@ def test_odd_rows_and_no_rows(spark):
     assert judge_urls(pages.limit(0), F.lit(True)).isEmpty()
 
 
+def test_very_deep_paths_are_judged_to_their_ends(spark):
+    # A made-up crawler trap.
+    trap = "/loop" * 50_000
+    pages = [(f"http://a.test{trap}/junk", True), (f"http://a.test{trap}/news", False)] * 10
+    found = set(values(judged(spark, pages), "template", "verdict"))
+    assert found == {(f"{trap}/junk", "block"), (f"{trap}/news", "allow")}
+
+
 def test_only_visible_text_makes_a_page_look_like_spam(spark):
     # Made-up pages.
     pages = {
