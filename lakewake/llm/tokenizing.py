@@ -17,7 +17,7 @@ from lakewake.llm.text import Spans, byte_class, chunks, split
 
 WORD_BPE_FILE = "word_bpe_49k.json"
 
-_CHUNK_BYTES = 2**22
+_CHUNK_BYTES = 2**21
 _REMEMBERED_BYTES = 2**25
 _WORDS_PER_CALL = 128
 _LETTER = byte_class(string.ascii_letters)
@@ -75,6 +75,8 @@ class Encoder:
                 bounds = bounds[words.bounds]
             else:
                 ids, bounds = self._encode(texts[rows].to_pylist())
+            # Arrow would keep the memory it has freed, out of reach of numpy and the tokenizer.
+            pa.default_memory_pool().release_unused()
             yield rows, np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
