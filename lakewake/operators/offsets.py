@@ -20,7 +20,9 @@ EARLIEST_OFFSET = -2
 EARLIEST = "earliest"
 
 _NO_LOWER_BOUND = -(2**63)
-_PREDICATE_TERMS = 64
+# Every row is tested against the terms in turn, in one generated method. A few dozen terms take
+# that method past the 8,000 bytes up to which the JVM compiles it, and the scan runs interpreted.
+_PREDICATE_TERMS = 8
 
 
 def next_offsets(rows: DataFrame) -> dict[int, int]:
