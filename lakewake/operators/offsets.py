Read the outputs once to report on successive ingest runs

Symptom: ingest_successive_runs scanned the lake, the dead letters and the quarantine once per run, so its report cost the size of the lake times the number of runs.
Evidence: at ten times sf0.1 the report stage read 4.46 M rows in 156 tasks and took 2.9 of 20.4 CPU seconds, the most of any stage after the lake's import.
Fix: the outputs are scanned once for the range that all runs cover, and a broadcast join on the runs' bounds (one row per run and partition) gives each position its run.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 981 -> 476 s, shuffle 1.23 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 1.96 GB, longest task 29 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1702 -> 1230 s, shuffle 7.34 -> 7.34 GB, spill 0.00 -> 0.00 GB, read 12.57 -> 11.70 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1104 -> 515 s, shuffle 1.24 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 2.11 -> 1.96 GB, longest task 30 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -24,6 +24,10 @@ _NO_LOWER_BOUND = -(2**63)
 # that method past the 8,000 bytes up to which the JVM compiles it, and the scan runs interpreted.
 _PREDICATE_TERMS = 8
 
+# The bounds of a range as a table, and the condition on which rows join it.
+_BOUNDS = "_number int, _start bigint, _end bigint"
+_IN_BOUNDS = "kafka_partition = _number AND kafka_offset >= _start AND kafka_offset < _end"
+
 
 def next_offsets(rows: DataFrame) -> dict[int, int]:
     """For each partition in ``rows``, the offset after its greatest."""
@@ -89,9 +93,15 @@ class OffsetRange:
         rows = rows.where(" OR ".join(terms) or "false")
         if per_term == 1:
             return rows
-        table = small_table(rows.sparkSession, bounds, "_number int, _start bigint, _end bigint")
-        inside = "kafka_partition = _number AND kafka_offset >= _start AND kafka_offset < _end"
-        return rows.join(F.broadcast(table), F.expr(inside), "left_semi")
+        table = small_table(rows.sparkSession, bounds, _BOUNDS)
+        return rows.join(F.broadcast(table), F.expr(_IN_BOUNDS), "left_semi")
+
+
+def assign_runs(rows: DataFrame, ranges: Mapping[int, OffsetRange]) -> DataFrame:
+    """Each row with the ``run_no`` of every range that holds it, in one pass over ``rows``."""
+    bounds = [(run_no, *stretch) for run_no, span in ranges.items() for stretch in span.bounds()]
+    table = small_table(rows.sparkSession, bounds, f"run_no int, {_BOUNDS}")
+    return rows.join(F.broadcast(table), F.expr(_IN_BOUNDS)).select(*rows.columns, "run_no")
 
 
 def pending_range(landed: DataFrame, messages: DataFrame) -> OffsetRange:

@@ -15,7 +15,13 @@ from lakewake.jobs.ingest import IngestJob, IngestRun, populate, retrieve, valid
 from lakewake.jobs.progress import RunInProgress
 from lakewake.jobs.recovery import Recovery
 from lakewake.operators.messages import VALID, frame_faults, route_by_header, split_frames
-from lakewake.operators.offsets import OffsetRange, next_offsets, not_yet_stored, pending_range
+from lakewake.operators.offsets import (
+    OffsetRange,
+    assign_runs,
+    next_offsets,
+    not_yet_stored,
+    pending_range,
+)
 from lakewake.plans.workspace import Workspace
 from lakewake.schemas import POSITION
 from lakewake.small_tables import small_table
@@ -87,10 +93,10 @@ def ingest_successive_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = [_job(space, _as_of(messages, moment)).run() for moment in RUN_TIMES]
     reports.append(_job(space).run())
 
-    stored = space.outputs.stored_positions()
-    by_run = [run.offsets.select(stored).withColumn("run_no", F.lit(run.run_no)) for run in reports]
+    covered = OffsetRange(reports[0].offsets.start, reports[-1].offsets.following())
+    stored = covered.select(space.outputs.stored_positions())
     return (
-        reduce(DataFrame.union, by_run)
+        assign_runs(stored, {run.run_no: run.offsets for run in reports})
         .groupBy("run_no", "kafka_partition", "route")
         .agg(
             F.expr("count(*) AS messages"),

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from lakewake.operators.offsets import OffsetRange
+from lakewake.operators.offsets import OffsetRange, assign_runs
 from lakewake.schemas import LAKE_ROW
 from lakewake.storage import save_table
 from tests.support.rows import change, frame_of, values
@@ -43,3 +43,16 @@ def test_a_range_keeps_repeats_and_holds_no_null_position(spark, partitions):
         for index, (number, offset) in enumerate(grid * 2)
         if number in ends and starts.get(number, offset) <= offset < ends[number]
     ]
+
+
+def test_runs_are_assigned_the_rows_that_their_ranges_select(spark):
+    grid = [(number, offset) for number in range(3) for offset in range(6)]
+    rows = rows_at(spark, [*grid, (0, 1), (None, 1), (0, None)])
+    ranges = {
+        1: OffsetRange({0: 1}, {0: 3, 1: 2}),
+        2: OffsetRange({0: 3, 1: 2}, {0: 2}),
+        3: OffsetRange({0: 2, 1: 3}, {0: 5, 1: 6}),
+    }
+    wanted = [(run, row) for run, span in ranges.items() for row in values(span.select(rows), "id")]
+    assert values(assign_runs(rows, ranges), "run_no", "id") == wanted
+    assert assign_runs(rows, {2: ranges[2]}).isEmpty()

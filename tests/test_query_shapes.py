@@ -5,7 +5,7 @@ import pytest
 from lakewake.operators.csv_lines import parse_lines, rejected_lines
 from lakewake.operators.messages import good_changes, route_by_header
 from lakewake.operators.offsets import OffsetRange
-from lakewake.plans import health, shop, state
+from lakewake.plans import health, ingest, shop, state
 from lakewake.sources.tables import read_table
 from tests.support import wire
 from tests.support.rows import plan_text
@@ -49,6 +49,13 @@ def test_offset_bounds_reach_the_scan_however_many_partitions_there_are(session,
     assert selected.count() == sum(9 - start for start in starts.values())
 
 
+def test_the_outputs_are_read_once_to_report_on_all_runs(session, data_dir):
+    text = plan_text(ingest.ingest_successive_runs(session, data_dir))
+    assert text.count("FileScan parquet spark_catalog") == 1
+    assert text.count("Exchange hashpartitioning") == 1
+    assert "GreaterThanOrEqual(kafka_offset" in text
+
+
 @pytest.mark.parametrize("aggregation", [state.current_state, health.duplicate_offset_audit])
 def test_hot_keys_are_combined_before_the_only_shuffle(session, data_dir, aggregation):
     _, below_the_shuffle = plan_text(aggregation(session, data_dir)).split("Exchange")
