@@ -96,6 +96,11 @@ class OffsetRange:
         table = small_table(rows.sparkSession, bounds, _BOUNDS)
         return rows.join(F.broadcast(table), F.expr(_IN_BOUNDS), "left_semi")
 
+    def exclude(self, rows: DataFrame) -> DataFrame:
+        """The rows that ``select`` leaves out, those with a null position among them."""
+        table = small_table(rows.sparkSession, self.bounds(), _BOUNDS)
+        return rows.join(F.broadcast(table), F.expr(_IN_BOUNDS), "left_anti")
+
 
 def assign_runs(rows: DataFrame, ranges: Mapping[int, OffsetRange]) -> DataFrame:
     """Each row with the ``run_no`` of every range that holds it, in one pass over ``rows``."""
@@ -130,9 +135,15 @@ def offsets_option(topic: str, offsets: Mapping[int, int], partitions: Iterable[
 
 
 def not_yet_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The replay guard: the ``rows`` whose position does not occur in ``stored``."""
-    known = stored.select(*POSITION).distinct()
-    return rows.join(known, list(POSITION), "left_anti").select(*rows.columns)
+    """The replay guard: the ``rows`` whose position does not occur in ``stored``.
+
+    Only rows between a partition's least and greatest stored offset can occur there, so only they
+    are shuffled for the comparison. Both inputs are read twice and should be stored tables.
+    """
+    known = stored.select(*POSITION).dropna()
+    span = OffsetRange.spanning(known)
+    holes = span.select(rows).join(known.distinct(), list(POSITION), "left_anti")
+    return span.exclude(rows).unionByName(holes)
 
 
 def mark_pending(messages: DataFrame, landed: DataFrame) -> DataFrame:

@@ -4,10 +4,10 @@ import re
 
 import pytest
 
-from lakewake.operators.offsets import OffsetRange, assign_runs
+from lakewake.operators.offsets import OffsetRange, assign_runs, not_yet_stored
 from lakewake.schemas import LAKE_ROW
 from lakewake.storage import save_table
-from tests.support.rows import change, frame_of, values
+from tests.support.rows import change, frame_of, plan_text, values
 
 LARGEST_COMPILED_METHOD = 8000
 
@@ -56,3 +56,34 @@ def test_runs_are_assigned_the_rows_that_their_ranges_select(spark):
     wanted = [(run, row) for run, span in ranges.items() for row in values(span.select(rows), "id")]
     assert values(assign_runs(rows, ranges), "run_no", "id") == wanted
     assert assign_runs(rows, {2: ranges[2]}).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "stored",
+    [
+        [],
+        [(0, None), (None, 1), (None, None)],
+        [(0, 1), (0, 1), (0, 4), (0, None), (1, 0), (2, 5), (99, 2)],
+        [(number, number % 3 + step) for number in range(20) if number != 4 for step in (0, 2)],
+    ],
+)
+def test_the_replay_guard_keeps_all_but_the_stored_positions(spark, stored):
+    grid = [(number, offset) for number in range(21) for offset in range(6)]
+    positions = [*grid, *grid, (None, 1), (0, None), (None, None)]
+    kept = not_yet_stored(rows_at(spark, positions), rows_at(spark, stored))
+    assert kept.schema == LAKE_ROW
+    assert values(kept, "id") == [
+        index for index, at in enumerate(positions) if None in at or at not in stored
+    ]
+
+
+def test_the_replay_guard_shuffles_only_rows_among_the_stored_offsets(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    rows = rows_at(session, [(0, offset) for offset in range(20)])
+    text = plan_text(not_yet_stored(rows, rows_at(session, [(0, 3), (0, 6)])))
+    (shuffled,) = (part for part in text.split("Exchange hashpartitioning")[1:] if "brand" in part)
+    assert "GreaterThanOrEqual(kafka_offset,3)" in shuffled
+    assert "LessThan(kafka_offset,7)" in shuffled
+    assert "Exchange" not in plan_text(not_yet_stored(rows, rows_at(session, [])))
