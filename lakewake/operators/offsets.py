@@ -134,15 +134,20 @@ def offsets_option(topic: str, offsets: Mapping[int, int], partitions: Iterable[
     return json.dumps({topic: by_partition})
 
 
-def not_yet_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+def not_yet_stored(rows: DataFrame, stored: DataFrame, repeats: bool = True) -> DataFrame:
     """The replay guard: the ``rows`` whose position does not occur in ``stored``.
 
     Only rows between a partition's least and greatest stored offset can occur there, so only they
     are shuffled for the comparison. Both inputs are read twice and should be stored tables.
+
+    Repeated positions in ``stored`` are merged before the shuffle, so that they flood no task.
+    Unset ``repeats`` to save that work where there are none; the result is the same.
     """
     known = stored.select(*POSITION).dropna()
     span = OffsetRange.spanning(known)
-    holes = span.select(rows).join(known.distinct(), list(POSITION), "left_anti")
+    if repeats:
+        known = known.distinct()
+    holes = span.select(rows).join(known, list(POSITION), "left_anti")
     return span.exclude(rows).unionByName(holes)
 
 

@@ -1,5 +1,6 @@
 """From the topic into the lake: the whole job, its single steps, and recovery of bad messages."""
 
+import time
 from contextlib import suppress
 from dataclasses import astuple, fields, replace
 from functools import reduce
@@ -25,6 +26,7 @@ from lakewake.operators.offsets import (
 from lakewake.plans.workspace import Workspace
 from lakewake.schemas import POSITION
 from lakewake.small_tables import small_table
+from lakewake.sources.lake import Extent
 from lakewake.sources.staging import RouteCounts, Staging
 from lakewake.sources.tables import read_table
 from lakewake.sources.topics import FolderTopic, TableTopic
@@ -190,9 +192,11 @@ def replay_guard_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark, data_dir, "backfill")
     lake = space.import_lake()
     in_topic = OffsetRange.spanning(space.table("topic_messages"))
-    known = space.save(in_topic.select(lake.read()).select(*POSITION), "known_positions")
-    written = _job(space).backfill().landing.days
-    return not_yet_stored(in_topic.select(lake.read(written)), known)
+    known = space.save(in_topic.select(lake.read()).select(*POSITION).distinct(), "known_positions")
+    began = time.time()
+    landing = _job(space).backfill().landing
+    written = lake.read_back(Extent(landing.landed, landing.days), began)
+    return not_yet_stored(in_topic.select(written), known, repeats=False)
 
 
 def retrieve_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -191,6 +191,17 @@ class LakeTable:
         rows = self.spark.table(self.name)
         return rows if days is None else rows.where(_on_days(days))
 
+    def read_back(self, written: Extent, since: float) -> DataFrame:
+        """At least the rows ``written`` after ``since`` (epoch seconds), skipping older files.
+
+        The store dates files by its own clock. Unless the newer ones hold exactly as many rows as
+        were written, the dates are therefore read whole.
+        """
+        rows = self.read(written.days)
+        modified = F.col("_metadata.file_modification_time")
+        recent = rows.where(modified >= F.timestamp_seconds(F.lit(since)))
+        return recent if recent.count() == written.rows else rows
+
     def sql(self, text: str) -> DataFrame:
         """Run SQL in which the table may be named without its database."""
         self._finish_switch()

@@ -1,3 +1,4 @@
+import os
 import shutil
 from datetime import date, timedelta
 
@@ -44,6 +45,22 @@ def test_the_table_is_external_snappy_and_partitioned_by_date(spark, lake):
     assert all(path.name.endswith(".snappy.parquet") for path in data_files(lake))
 
 
+@pytest.mark.parametrize(
+    ("since", "wanted"), [(200, [3, 3, 4]), (50, [0, 2, 3, 3, 4]), (350, [0, 2, 3, 3, 4])]
+)
+def test_reading_back_skips_older_files_unless_the_clocks_disagree(spark, lake, since, wanted):
+    append(lake, *CHANGES)
+    older, later_times = data_files(lake), iter([300, 400])
+    added = [change(3, 3), change(3, 3), change(4, 4, event_time=None)]
+    written = lake.append(frame_of(spark, LAKE_ROW, added))
+    for path in data_files(lake):
+        os.utime(path, (0, 100 if path in older else next(later_times)))
+
+    rows = lake.read_back(written, since)
+    assert rows.columns == DATED_LAKE_ROW.names
+    assert values(rows, "kafka_offset") == wanted
+
+
 def test_a_date_filter_touches_no_other_folder(lake):
     append(lake, *CHANGES)
     # The other dates' files are damaged on purpose, so that reading them would fail.

@@ -67,10 +67,11 @@ def test_runs_are_assigned_the_rows_that_their_ranges_select(spark):
         [(number, number % 3 + step) for number in range(20) if number != 4 for step in (0, 2)],
     ],
 )
-def test_the_replay_guard_keeps_all_but_the_stored_positions(spark, stored):
+@pytest.mark.parametrize("repeats", [True, False])
+def test_the_replay_guard_keeps_all_but_the_stored_positions(spark, stored, repeats):
     grid = [(number, offset) for number in range(21) for offset in range(6)]
     positions = [*grid, *grid, (None, 1), (0, None), (None, None)]
-    kept = not_yet_stored(rows_at(spark, positions), rows_at(spark, stored))
+    kept = not_yet_stored(rows_at(spark, positions), rows_at(spark, stored), repeats)
     assert kept.schema == LAKE_ROW
     assert values(kept, "id") == [
         index for index, at in enumerate(positions) if None in at or at not in stored

@@ -56,6 +56,12 @@ def test_the_outputs_are_read_once_to_report_on_all_runs(session, data_dir):
     assert "GreaterThanOrEqual(kafka_offset" in text
 
 
+def test_a_backfill_reads_back_only_the_files_that_it_added(session, data_dir):
+    lines = plan_text(ingest.replay_guard_backfill(session, data_dir)).splitlines()
+    lake_scans = [line for line in lines if "FileScan parquet spark_catalog" in line]
+    assert lake_scans and all("file_modification_time" in scan for scan in lake_scans)
+
+
 @pytest.mark.parametrize("aggregation", [state.current_state, health.duplicate_offset_audit])
 def test_hot_keys_are_combined_before_the_only_shuffle(session, data_dir, aggregation):
     _, below_the_shuffle = plan_text(aggregation(session, data_dir)).split("Exchange")
